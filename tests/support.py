@@ -1,13 +1,17 @@
-"""Comparing results, and building small tables."""
+"""Comparing results, and stopping jobs halfway."""
 
 import math
 import os
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidymill.sources.filesystem import Location
+
 
 def shared_tables(name: str) -> str:
     """One of the data folders below ``TEST_DATA_DIR``."""
@@ -64,3 +68,41 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def connected_groups(links) -> set[frozenset]:
+    """The connected components of a small graph."""
+    group_of = {}
+    for ends in links:
+        smaller, larger = sorted((group_of.setdefault(end, {end}) for end in ends), key=len)
+        if smaller is not larger:
+            larger |= smaller
+            group_of.update(dict.fromkeys(smaller, larger))
+    return set(map(frozenset, group_of.values()))
+
+
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+def stopping_before_publish(skip: int = 0):
+    """Let ``skip`` table changes through, then stop the job when the next has written its files but no manifest."""
+    return _stopping(skip, published=False)
+
+
+def stopping_after_publish(skip: int = 0):
+    """Let ``skip`` table changes through, then stop the job as soon as the next has taken effect."""
+    return _stopping(skip, published=True)
+
+
+def _stopping(skip: int, published: bool):
+    publish, calls = Location.publish, count()
+
+    def publish_or_stop(*args):
+        stops = next(calls) >= skip
+        if published or not stops:
+            publish(*args)
+        if stops:
+            raise Stopped
+
+    return patch.object(Location, "publish", publish_or_stop)

@@ -128,6 +128,10 @@ MONTHLY_WEAKEST_COUNTRIES = f"""
     SELECT *, (rank() OVER (PARTITION BY ym ORDER BY sales NULLS LAST))::INT AS top
     FROM ({MONTHLY_COUNTRY_SALES}) QUALIFY top <= 3"""
 
+COUNTRY_RANKING_PREVIEW = f"""
+    SELECT (row_number() OVER (ORDER BY ym, top, country NULLS LAST))::INT AS row_no, *
+    FROM ({MONTHLY_TOP_COUNTRIES_BY_SALES}) QUALIFY row_no <= 20"""
+
 TRIMMED_LEDGER = f"""
     SELECT record_id, exported_at, {", ".join(f"{trimmed(name)} AS {name}" for name in LEDGER_TEXTS)} FROM ledger_rows"""
 

@@ -10,15 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymill.functions.columns import length_or_zero
-from tidymill.functions.csv_text import data_records, header_record, raw_fields, unquoted
-from tidymill.functions.text import cleaned_name, null_if_empty
 from tidymill.finance.records import FIELDS, PARTITION_FIELDS
-from tidymill.operators.cleaning import dash_dates, label_columns, trim_columns
+from tidymill.functions.columns import constant_texts, length_or_zero
+from tidymill.functions.csv_text import data_records, field_count, fields, header_record
+from tidymill.functions.text import cleaned_name, trimmed
+from tidymill.operators.cleaning import dash_dates, label_columns
 from tidymill.operators.joins import lookup_join
 from tidymill.plans.scratch import materialize
 from tidymill.plans.shaping import evaluate_once
-from tidymill.functions.text import trimmed
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +28,7 @@ OTHER_COLUMNS = "other_columns"
 
 
 def _raw_names() -> Column:
-    return F.transform(raw_fields(header_record("body")), unquoted)
+    return fields(header_record("body"))
 
 
 def _is_repeated(name: Column, names: str) -> Column:
@@ -46,7 +45,7 @@ def with_header_status(files: DataFrame) -> DataFrame:
     status = (
         F.when(names.isNull(), "empty")
         .when(F.array_contains(names, "") | (F.size(F.array_distinct(names)) < F.size(names)), "bad_header")
-        .when(F.size(F.array_except(F.lit(list(REQUIRED_FIELDS)), names)) > 0, "missing_columns")
+        .when(F.size(F.array_except(constant_texts(REQUIRED_FIELDS), names)) > 0, "missing_columns")
         .otherwise("ok")
     )
     named = files.withColumn("names", F.transform(_raw_names(), lambda name: F.lower(cleaned_name(name))))
@@ -69,7 +68,7 @@ def header_fields(files: DataFrame) -> DataFrame:
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: its status, its records and how many are ragged, and the earlier file it is a copy of."""
-    widths = F.transform(data_records("body"), lambda record: F.size(raw_fields(record)))
+    widths = F.transform(data_records("body"), field_count)
     measured = with_header_status(files).select(
         "file_id", "status", F.size("names").alias("width"), widths.alias("widths"), F.sha2("body", 256).alias("digest")
     )
@@ -96,7 +95,7 @@ def check_headers(files: DataFrame) -> DataFrame:
 
 def unusable_files(headers: DataFrame) -> DataFrame:
     """The files that are left out of a load, with the reason as ``status``."""
-    return headers.where(F.col("status") != "ok").drop("body")
+    return headers.where(F.col("status") != "ok").drop("body").distinct()
 
 
 def report_unusable(headers: DataFrame, report_folder: str | None = None) -> DataFrame:
@@ -124,7 +123,7 @@ def clean_records(files: DataFrame, keep: Sequence[str] = (), further: Sequence[
     month name partitions, so there blank text is null too.
     """
     names = [*FIELDS, *further]
-    wanted = F.lit(names)
+    wanted = constant_texts(names)
     layouts = with_header_status(files).where(F.col("status") == "ok").select(
         F.struct(*keep).alias("kept"),
         "body",
@@ -134,13 +133,9 @@ def clean_records(files: DataFrame, keep: Sequence[str] = (), further: Sequence[
         ).alias("others"),
     )
     records = layouts.select("kept", "positions", "others", F.explode(data_records("body")).alias("record"))
-
-    def field(position: Column) -> Column:
-        return null_if_empty(unquoted(F.get("fields", position)))
-
-    others = F.when(F.size("others") > 0, F.transform_values("others", lambda _, position: trimmed(field(position))))
-    rows = records.withColumn("fields", raw_fields("record")).select(
-        "kept.*", *(field(F.col("positions")[i]).alias(name) for i, name in enumerate(names)), others.alias(OTHER_COLUMNS)
+    values = F.transform(fields("record"), lambda field: F.when(field != "", trimmed(field)))
+    others = F.when(F.size("others") > 0, F.transform_values("others", lambda _, position: F.get("values", position)))
+    rows = records.withColumn("values", values).select(
+        "kept.*", *(F.expr(f"get(values, positions[{i}])").alias(name) for i, name in enumerate(names)), others.alias(OTHER_COLUMNS)
     )
-    plain = [name for name in names if name not in ("date", *PARTITION_FIELDS)]
-    return label_columns(dash_dates(trim_columns(rows, plain), ["date"]), PARTITION_FIELDS)
+    return label_columns(dash_dates(rows, ["date"]), PARTITION_FIELDS)

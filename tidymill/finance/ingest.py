@@ -12,7 +12,7 @@ from tidymill.operators.cleaning import dash_dates, label_columns
 from tidymill.operators.compaction import compact
 from tidymill.operators.merging import insert_missing
 from tidymill.sources.catalog import append_to_table, read_partitioned
-from tidymill.sources.files import read_whole_files
+from tidymill.sources.csv_bodies import read_csv_bodies
 from tidymill.sources.snapshots import Delivery, SnapshotTable
 
 
@@ -32,7 +32,7 @@ def ingest_folder(
     spark: SparkSession, folder: str, table: str = "financial", location: str | None = None, report_folder: str | None = None
 ) -> DataFrame:
     """:func:`ingest_files` for all CSV files below a folder."""
-    return ingest_files(read_whole_files(spark, folder), table, location, report_folder)
+    return ingest_files(read_csv_bodies(spark, folder), table, location, report_folder)
 
 
 def store_ledger(ledger: DataFrame, table: str, location: str | None = None) -> None:

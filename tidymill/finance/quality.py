@@ -2,10 +2,10 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymill.finance.records import complete_sales, typed_sales
+from tidymill.finance.records import MONEY_FIELDS, complete_sales, typed_sales
 from tidymill.functions.columns import constant_texts
 from tidymill.functions.dates import month_end, month_name, month_of
 from tidymill.functions.numbers import total_or_zero
@@ -14,13 +14,13 @@ from tidymill.operators.cleaning import text_columns
 from tidymill.operators.joins import lookup_join
 from tidymill.operators.quantiles import exact_quantiles
 from tidymill.operators.reshape import stack_columns
-from tidymill.plans.shaping import constant_frame, evaluate_once
+from tidymill.plans.shaping import constant_frame
 
-_SOUND_COLUMNS = ("record_id", "exported_at", "segment", "country", "product", "units", "sales", "cogs", "profit", "sale_day", "remark")
+_TYPED_COLUMNS = ("record_id", "exported_at", "segment", "country", "product", "units", *MONEY_FIELDS, "sale_day", "remark")
 
 
-def split_by_validity(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The sound rows, typed, and the faulty rows as they came, with all their ``reasons``."""
+def _reasons() -> Column:
+    """All faults of a typed row, joined by commas; empty for a sound row."""
     sales, cogs, profit = map(F.col, ("sales", "cogs", "profit"))
     faults = {
         "country": F.isnull("country"),
@@ -32,22 +32,24 @@ def split_by_validity(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
         "period": month_of("sale_day") != F.col("month"),
         "balance": F.abs(sales - cogs - profit) * 100 > 1,
     }
-    reasons = F.concat_ws(",", *(F.when(applies, fault) for fault, applies in faults.items()))
+    return F.concat_ws(",", *(F.when(applies, fault) for fault, applies in faults.items()))
 
-    def checked(*values: str) -> DataFrame:
-        return evaluate_once(typed_sales(ledger, "month", *values)).withColumn("reasons", reasons)
 
-    sound = checked(*_SOUND_COLUMNS).where(F.col("reasons") == "").select(*_SOUND_COLUMNS)
-    faulty = checked(*_SOUND_COLUMNS, "raw").where(F.col("reasons") != "").select("raw.*", "reasons")
-    return sound, faulty
+def validate(ledger: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Sort the ledger into two new Parquet tables below ``folder``, in one pass, and return both.
 
-
-def validate(ledger: DataFrame, sound_folder: str, quarantine_folder: str) -> DataFrame:
-    """Write the sound and the faulty rows to two new Parquet tables, and return the quarantine."""
-    sound, faulty = split_by_validity(ledger)
-    sound.write.parquet(sound_folder)
-    faulty.write.parquet(quarantine_folder)
-    return ledger.sparkSession.read.schema(faulty.schema).parquet(quarantine_folder)
+    ``verdict=sound`` holds typed rows. ``verdict=quarantined`` holds the others as they came, with
+    all their ``reasons``.
+    """
+    is_faulty = F.col("reasons") != ""
+    checked = typed_sales(ledger, *_TYPED_COLUMNS, "month", "raw").withColumn("reasons", _reasons())
+    rows = checked.select(*_TYPED_COLUMNS, F.when(is_faulty, F.col("raw")).alias("raw"), "reasons")
+    rows = rows.withColumn("verdict", F.when(is_faulty, "quarantined").otherwise("sound"))
+    rows.write.partitionBy("verdict").parquet(folder)
+
+    stored = ledger.sparkSession.read.schema(rows.schema).parquet(folder)
+    is_sound = F.col("verdict") == "sound"
+    return stored.where(is_sound).select(*_TYPED_COLUMNS), stored.where(~is_sound).select("raw.*", "reasons")
 
 
 def column_profile(table: DataFrame) -> DataFrame:

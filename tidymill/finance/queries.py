@@ -101,6 +101,11 @@ def monthly_weakest_countries(spark: SparkSession, data_dir: str, k: int = 3) ->
     return ranking.bottom_k_per_group(monthly_country_sales(spark, data_dir), ["ym"], "sales", k)
 
 
+def country_ranking_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty rows of the monthly ranking of countries by sales."""
+    return ranking.preview(monthly_top_countries_by_sales(spark, data_dir), ["ym", "top", F.asc_nulls_last("country")])
+
+
 # Cleaning steps and extracts
 
 
@@ -211,8 +216,8 @@ def ledger_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sound records typed and quarantine the others; return each quarantined record's reasons."""
-    folder = scratch_folder(spark, "validation")
-    return quality.validate(_ledger(spark, data_dir), f"{folder}/sound", f"{folder}/quarantine").select("record_id", "reasons")
+    _, quarantine = quality.validate(_ledger(spark, data_dir), f"{scratch_folder(spark, 'validation')}/ledger")
+    return quarantine.select("record_id", "reasons")
 
 
 def ledger_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tidymill.functions.dates import written_month
 from tidymill.functions.numbers import exact_ratio, two_decimals
 from tidymill.operators.cleaning import format_two_decimals, label_columns, read_money, read_numbers
 from tidymill.operators.ranking import bottom_k_per_group, top_k_per_group
-from tidymill.sources.files import read_whole_files
+from tidymill.sources.csv_bodies import read_csv_bodies
 
 
 def prepare(records: DataFrame, signed: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -72,16 +72,16 @@ def monthly_reports(prepared: DataFrame, countries: int = 3, products: int = 2)
         F.col("is_country"),
         F.array(entry("sales", sales, F.array(sales), countries), entry("profit_ratio", quotient[0], quotient, countries)),
     ).otherwise(F.array(entry("units", units, F.array(units), products), entry("low_profit", profit, F.array(-profit), products)))
-    contenders = sums.withColumn("quotient", F.when(F.col("is_country"), exact_ratio("profit", "cogs"))).select(
+    contenders = sums.withColumn("quotient", exact_ratio(F.when(F.col("is_country"), profit), "cogs")).select(
         "ym", F.coalesce("country", "product").alias("name"), F.inline(entries)
     )
-    ranked = top_k_per_group(contenders, ["report", "ym"], F.when(F.col("value").isNotNull(), F.col("merit")), max(countries, products))
+    ranked = top_k_per_group(contenders, ["report", "ym"], "merit", max(countries, products))
     return ranked.where(F.col("top") <= F.col("k")).select("report", "ym", "name", "value", "top")
 
 
 def reports_from_folder(spark: SparkSession, folder: str, signed: bool = False, report_folder: str | None = None) -> DataFrame:
     """All four rankings straight from the CSV files below a folder. Unusable files are reported and left out."""
-    files = read_whole_files(spark, folder)
+    files = read_csv_bodies(spark, folder)
     report_unusable(check_headers(files), report_folder)
     return monthly_reports(prepare(clean_records(files), signed))
 

@@ -27,12 +27,20 @@ def data_records(body: ColumnOrName) -> Column:
     return F.slice(F.regexp_extract_all(body, F.lit(_RECORD), 0), 2, F.octet_length(body))
 
 
-def raw_fields(record: ColumnOrName) -> Column:
-    """An array of a record's fields, still quoted, so that only those in use need unquoting."""
+def _raw_fields(record: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.concat(as_column(record), F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 
 
-def unquoted(field: Column) -> Column:
-    """A field's text without CSV quoting. Padding is kept."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+def field_count(record: ColumnOrName) -> Column:
+    """The number of fields in a record, empty ones included."""
+    return F.size(_raw_fields(record))
+
+
+def fields(record: ColumnOrName) -> Column:
+    """An array of a record's fields without CSV quoting. Padding is kept."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+    return F.transform(_raw_fields(record), unquoted)

@@ -1,5 +1,7 @@
 """Numbers and accounting-style money as exact decimals. Unreadable text gives null, never an error."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ NUMBER = "decimal(18,6)"
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
 
-# Two different ratios of 28-digit totals differ within their first 56 decimals.
-_RATIO_PLACES_PER_STEP = 8
-_RATIO_STEPS = 7
+# Two different ratios of 28-digit totals differ within their first 56 decimals: seven groups of eight.
+_RATIO_GROUPS = 7
+_GROUP_BASE = 10**8
 
 
 def is_number(text: ColumnOrName) -> Column:
@@ -77,15 +79,13 @@ def exact_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
 
     Doubles and Spark's decimal division both round, which makes or breaks ties in a ranking. This
     is long division: the first element is the quotient cut after eight decimals, and so is safe to
-    round for display; each further element holds the next eight. Null where :func:`ratio` is.
+    round for display; each further element holds the next eight. Where :func:`ratio` is null, so
+    are all elements, and the array sorts lowest.
     """
-    remainder, divisor = as_column(numerator).cast(TOTAL), as_column(denominator).cast(TOTAL)
-    is_defined = remainder.isNotNull() & (divisor != 0)
-    base = 10**_RATIO_PLACES_PER_STEP
-    groups = []
-    for _ in range(_RATIO_STEPS):
-        shifted = remainder * base
-        remainder = shifted % divisor
-        groups.append(((shifted - remainder) / divisor).cast("decimal(28,0)"))
-    unit = F.lit(f"1e-{_RATIO_PLACES_PER_STEP}").cast(f"decimal({_RATIO_PLACES_PER_STEP},{_RATIO_PLACES_PER_STEP})")
-    return F.when(is_defined, F.array(groups[0] * unit, *groups[1:]))
+    dividend = as_column(numerator).cast(TOTAL) * _GROUP_BASE
+    divisor = F.nullifzero(as_column(denominator).cast(TOTAL))
+    groups = [((dividend - dividend % divisor) / divisor).cast("decimal(28,0)") * (1 / Decimal(_GROUP_BASE))]
+    while len(groups) < _RATIO_GROUPS:
+        dividend = dividend % divisor * _GROUP_BASE
+        groups.append(F.call_function("div", dividend, divisor))
+    return F.array(*groups)

@@ -9,7 +9,7 @@ from tidymill.plans.shaping import shuffle_width
 from tidymill.sources.snapshots import SnapshotTable
 
 
-def compact(table: SnapshotTable, rows_per_file: int = 5_000_000) -> DataFrame:
+def compact(table: SnapshotTable, rows_per_file: int = 2_000_000) -> DataFrame:
     """Merge each partition's small files into files of about ``rows_per_file``, as one atomic change.
 
     Whole files are packed into bins and each bin becomes one file, so a partition never gains
@@ -26,6 +26,8 @@ def compact(table: SnapshotTable, rows_per_file: int = 5_000_000) -> DataFrame:
     crowded = table.partitions_of(outcome.where(F.col("files_after") < F.col("files_before")))
     if crowded:
         binned = lookup_join(table.read(crowded).select("*", file), files.select("_file", "_bin"), ["_file"])
-        merged = binned.repartition(shuffle_width(table.spark), *keys, "_bin").drop("_file", "_bin")
-        table.replace(crowded, merged, rebalance=False)
+        # Consecutive task numbers keep a partition's bins apart, which hashing them would not.
+        width = max(shuffle_width(table.spark), files.agg(F.max("_bin")).first()[0] + 1)
+        task = F.pmod(F.hash(F.struct(*keys)) + F.col("_bin"), F.lit(width)).cast("int")
+        table.replace(crowded, binned.repartitionById(width, task).drop("_file", "_bin"), rebalance=False)
     return outcome

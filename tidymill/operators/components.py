@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     levels = [_contract(_oriented(links.toDF("a", "b"), seed=0))]
     while True:
-        bridges = levels[-1].where(F.col("root") != F.col("parent")).select("root", "parent").toDF("a", "b")
+        bridges = levels[-1].select("root", F.explode("other_roots")).toDF("a", "b")
         n_bridges = bridges.count()
         if not n_bridges:
             break
@@ -38,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         levels.append(_contract(placed))
 
-    parents = [level.where(F.col("root") == F.col("parent")).select("node", "root") for level in levels]
+    parents = [level.select("node", "root") for level in levels]
     roots = parents.pop()
     for level in reversed(parents):
         joined = lookup_join(level, roots.toDF("root", "final"), ["root"], "left")
@@ -51,7 +51,7 @@ def _oriented(links: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(links: DataFrame) -> DataFrame:
-    """One row per node and block of links that holds it: its ``root`` there, and one ``parent`` among these."""
+    """Each ``node`` with its ``root`` in one block of links, and its ``other_roots`` in the other blocks."""
     block_size = LINKS_PER_TASK
 
     def join_up(block):
@@ -81,6 +81,8 @@ def _contract(links: DataFrame) -> DataFrame:
         if held:
             yield join_up(pa.Table.from_batches(held))
 
-    # A node has one row per block, so even a hub's window is a million times smaller than the graph.
-    members = links.mapInArrow(in_blocks, "node string, root string")
-    return materialize(members.withColumn("parent", F.min("root").over(Window.partitionBy("node"))))
+    # Blocks depend on the order of rows, which a retried task may see differently, so they are stored first.
+    members = materialize(links.mapInArrow(in_blocks, "node string, root string"))
+    # A node has one root per block, so even a hub's set is a million times smaller than the graph.
+    other_roots = F.array_remove(F.collect_set("root"), F.min("root"))
+    return materialize(members.groupBy("node").agg(F.min("root").alias("root"), other_roots.alias("other_roots")))

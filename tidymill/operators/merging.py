@@ -2,9 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidymill.operators.ranking import first_k_per_group
 from tidymill.plans.scratch import materialize
 from tidymill.sources.snapshots import Delivery, SnapshotTable
 
@@ -17,7 +18,7 @@ def insert_missing(table: SnapshotTable, rows: DataFrame, key: Sequence[str]) ->
     Rows of one key must be copies. They then share a partition, so only the keys of the delivery's
     own partitions are read, and no stored file is rewritten.
     """
-    new = rows.dropDuplicates(list(key))
+    new = first_k_per_group(rows, key, key, 1).drop("row_no")
     if table.version:
         new = new.join(table.read(table.partitions_of(rows)).select(*key), list(key), "left_anti")
     table.append(new)
@@ -39,26 +40,26 @@ def fold_into(table: SnapshotTable, rows: DataFrame, fold: Fold, delivery: Deliv
     table.replace(touched, fold(table.read(touched).unionByName(rows, allowMissingColumns=True)), delivery)
 
 
-def upsert_latest(table: SnapshotTable, rows: DataFrame, key: str, time: str, row_id: str) -> None:
+def upsert_latest(table: SnapshotTable, rows: DataFrame, key: Column, time: str, row_id: str) -> None:
     """Keep for each key the row with the greatest ``time`` and then the greatest unique ``row_id``.
 
-    Winners are chosen from these columns alone, so wide rows that lose are never shuffled by key.
-    Only partitions that gain or lose a row are rewritten.
+    Winners are chosen from these columns alone, so wide rows are never shuffled by key. Only the
+    partitions that lose a row are rewritten.
     """
-    version = F.struct(time, row_id, *table.partition_by)
 
-    def newest(frame: DataFrame, name: str) -> DataFrame:
-        return frame.groupBy(key).agg(F.max(version).alias(name))
+    def versions(frame: DataFrame, name: str) -> DataFrame:
+        return frame.select(key.alias("key"), F.struct(time, row_id, *table.partition_by).alias(name))
 
-    def matching(frame: DataFrame, versions: DataFrame, how: str) -> DataFrame:
-        return frame.join(versions.select(F.col(row_id).alias("_id")), F.col(row_id) == F.col("_id"), how)
+    def matching(frame: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
+        return frame.join(chosen.select(F.col(row_id).alias("_id")), F.col(row_id) == F.col("_id"), how)
 
+    newest = versions(rows, "new").groupBy("key").agg(F.max("new").alias("new"))
     if not table.version:
-        table.append(matching(rows, newest(rows, "new").select("new.*"), "left_semi"))
+        table.append(matching(rows, newest.select("new.*"), "left_semi"))
         return
-    contest = newest(rows, "new").join(table.read().select(key, version.alias("old")), key, "left")
+    contest = newest.join(versions(table.read(), "old"), "key", "left")
     changes = materialize(contest.where(F.col("old").isNull() | (F.col("new") > F.col("old"))))
     winners, losers = changes.select("new.*"), changes.where(F.col("old").isNotNull()).select("old.*")
-    touched = table.partitions_of(winners.union(losers))
-    staying = matching(table.read(touched), losers, "left_anti")
-    table.replace(touched, staying.unionByName(matching(rows, winners, "left_semi")))
+    shrinking = table.partitions_of(losers)
+    staying = matching(table.read(shrinking), losers, "left_anti")
+    table.replace(shrinking, staying.unionByName(matching(rows, winners, "left_semi")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidymill.functions.columns import ColumnOrName
 from tidymill.plans.scratch import materialize
+from tidymill.plans.shaping import shuffle_width
 
 
 def _in_ranges(
@@ -31,6 +32,7 @@ def _in_ranges(
     )
     # Only one group can cross each border, so there is at most one such row per shuffle partition.
     rows = ranged.join(F.broadcast(continued), ["_group", "_range"], "left")
+    rows = rows.repartitionById(shuffle_width(frame.sparkSession), "_range")
     return rows, Window.partitionBy("_group", "_range").orderBy(*order)
 
 

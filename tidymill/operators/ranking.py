@@ -13,20 +13,28 @@ from tidymill.functions.columns import ColumnOrName, as_column
 
 
 def rank_in_group(
-    frame: DataFrame, by: Sequence[str], measure: ColumnOrName, descending: bool = True, name: str = "top"
+    frame: DataFrame,
+    by: Sequence[str],
+    measure: ColumnOrName,
+    descending: bool = True,
+    nulls_first: bool = False,
+    name: str = "top",
 ) -> DataFrame:
-    """Add each row's rank in its group. Nulls come last; ties share a rank and leave gaps.
+    """Add each row's rank in its group. Ties share a rank and leave gaps.
 
     Without a limit on the rank, each group is sorted by one task. For groups that grow with the
     data, use :func:`tidymill.operators.ordering.full_ranking`.
     """
     measure = as_column(measure)
-    order = measure.desc_nulls_last() if descending else measure.asc_nulls_last()
+    if descending:
+        order = measure.desc_nulls_first() if nulls_first else measure.desc_nulls_last()
+    else:
+        order = measure.asc_nulls_first() if nulls_first else measure.asc_nulls_last()
     return frame.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(order)))
 
 
 def top_k_per_group(frame: DataFrame, by: Sequence[str], measure: ColumnOrName, k: int) -> DataFrame:
-    """The rows ranked 1 to ``k`` by highest measure, with their rank ``top``. Ties can give more than k."""
+    """The rows ranked 1 to ``k`` by highest measure, nulls last, with their rank ``top``. Ties can give more."""
     return rank_in_group(frame, by, measure).where(F.col("top") <= k)
 
 

@@ -4,14 +4,19 @@ Each job parses only the members it needs, against a declared schema. A file tha
 no JSON object never stops a job, and adds nothing to it, not even the policies before the cut.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymill.functions.columns import length_or_zero
 from tidymill.functions.text import is_written_as
 from tidymill.plans.shaping import evaluate_once
+from tidymill.policies.exports import ITEM_LISTS
 from tidymill.sources.files import STRICT_JSON, read_whole_files
 
+_ITEM_MEMBERS = ("policyItems", "denyPolicyItems", "allowExceptions", "denyExceptions")
+
 _ITEMS = """array<struct<
     accesses: array<struct<type: string, isAllowed: boolean>>,
     users: array<string>, groups: array<string>, delegateAdmin: boolean>>"""
@@ -113,3 +118,38 @@ def write_catalog(files: DataFrame, folder: str) -> DataFrame:
     policies = catalog(files)
     policies.write.parquet(folder)
     return files.sparkSession.read.schema(policies.schema).parquet(folder)
+
+
+def as_exports(files: DataFrame) -> DataFrame:
+    """The readable files as rows of ``policy_exports``. A file that names no host is a site of its own."""
+
+    def renamed(struct: Column, **members: str) -> list[Column]:
+        return [struct[member].alias(name) for name, member in members.items()]
+
+    def item(source: Column) -> list[Column]:
+        accesses = _each(source["accesses"], lambda access: renamed(access, access_type="type", is_allowed="isAllowed"))
+        people = renamed(source, users="users", user_groups="groups", delegate_admin="delegateAdmin")
+        return [accesses.alias("accesses"), *people]
+
+    def resource(entry: Column) -> list[Column]:
+        scope = renamed(entry["value"], patterns="values", is_excludes="isExcludes", is_recursive="isRecursive")
+        return [entry["key"].alias("kind"), *scope]
+
+    def policy(source: Column) -> list[Column]:
+        return [
+            *renamed(source, policy_id="id", policy_version="version", service="service", policy_name="name"),
+            *renamed(source, policy_priority="policyPriority", is_enabled="isEnabled", is_audit_enabled="isAuditEnabled"),
+            _each(F.map_entries(source["resources"]), resource).alias("resources"),
+            *(_each(source[member], item).alias(name) for name, member in zip(ITEM_LISTS, _ITEM_MEMBERS)),
+        ]
+
+    document = F.col("document")
+    site = F.coalesce(document["metaDataInfo"]["Host name"], F.concat(F.lit("file "), "file_id"))
+    readable = parse(files, FULL_SCHEMA, "file_id", "received_at").where(document.isNotNull())
+    exports = readable.select("file_id", site, "received_at", _each(document["policies"], policy))
+    return exports.toDF("export_id", "site", "exported_at", "policies")
+
+
+def _each(structs: Column, fields: Callable[[Column], list[Column]]) -> Column:
+    """An array of structs rebuilt with other fields. Null elements stay null."""
+    return F.transform(structs, lambda struct: F.when(struct.isNotNull(), F.struct(*fields(struct))))

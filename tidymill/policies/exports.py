@@ -3,14 +3,24 @@
 Anything nested may be null. A null list counts as empty and a null struct as absent.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymill.operators.ranking import latest_per_key
+from tidymill.sources.datasets import load
 
 ITEM_LISTS = ("policy_items", "deny_policy_items", "allow_exceptions", "deny_exceptions")
 EXPORT_ORDER = ("exported_at", "export_id")
 
+# The policy fields that :func:`pairs` needs.
+PAIR_FIELDS = ("service", "policy_items.users")
+
+
+def load_exports(spark: SparkSession, data_dir: str, *policy_fields: str) -> DataFrame:
+    """The exports of a data folder, with only the named fields of each policy."""
+    fields = [f"policies.{field}" for field in policy_fields]
+    return load(spark, data_dir, "policy_exports", ["site", *EXPORT_ORDER, *fields])
+
 
 def current(exports: DataFrame) -> DataFrame:
     """Each site's last export. From here on a site is one document, so grouping by site needs no further shuffle."""

@@ -5,18 +5,12 @@ from pyspark.sql import functions as F
 
 from tidymill.plans.scratch import scratch_folder
 from tidymill.policies import access, documents, history, review, roles
-from tidymill.policies.exports import EXPORT_ORDER, ITEM_LISTS, mentions, policies
+from tidymill.policies.exports import ITEM_LISTS, PAIR_FIELDS, load_exports, mentions, policies
 from tidymill.sources.datasets import load
 
-PAIR_FIELDS = ("service", "policy_items.users")
 _ADMIN_FIELDS = (*PAIR_FIELDS, "policy_items.delegate_admin")
 
 
-def load_exports(spark: SparkSession, data_dir: str, *policy_fields: str) -> DataFrame:
-    """The exports with only the named fields of each policy."""
-    return load(spark, data_dir, "policy_exports", ["site", *EXPORT_ORDER, *(f"policies.{field}" for field in policy_fields)])
-
-
 def _of_all_lists(*item_fields: str) -> list[str]:
     return [f"{name}.{field}" for name in ITEM_LISTS for field in item_fields]
 
@@ -34,6 +28,11 @@ def policy_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.write_catalog(load(spark, data_dir, "policy_files"), f"{scratch_folder(spark, 'catalog')}/policies")
 
 
+def policy_exports_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readable JSON files in the layout of ``policy_exports``, so that every review also runs on raw files."""
+    return documents.as_exports(load(spark, data_dir, "policy_files"))
+
+
 # Flattening all exports, old ones included
 
 

@@ -1,7 +1,7 @@
 """Named, partitioned Parquet tables in Spark's catalog."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,10 @@ def append_to_table(rows: DataFrame, name: str, partition_by: Sequence[str], loc
     writer.saveAsTable(name)
 
 
+def _column_list(fields: Iterable[StructField]) -> str:
+    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
+
+
 def _aligned_with_table(rows: DataFrame, name: str) -> DataFrame:
     def absent(fields: StructType, other: StructType) -> list[StructField]:
         known = {column.lower() for column in other.names}
@@ -38,7 +42,7 @@ def _aligned_with_table(rows: DataFrame, name: str) -> DataFrame:
 
     spark = rows.sparkSession
     stored = spark.table(name).schema
-    new = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in absent(rows.schema, stored))
+    new = _column_list(absent(rows.schema, stored))
     if new:
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({new})", args={"name": name})
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent(stored, rows.schema)})
@@ -56,8 +60,9 @@ def attach_table(spark: SparkSession, name: str, location: str, partition_by: Se
     folder = Location(spark, location)
     if spark.catalog.tableExists(name) or not folder.glob(f"{partition_by[0]}=*"):
         return
-    schema = read_partitioned(spark, location, partition_by).schema
-    spark.catalog.createTable(name, folder.uri(), "parquet", schema)
+    columns, keys = _column_list(read_partitioned(spark, location, partition_by).schema), ", ".join(map(quoted, partition_by))
+    statement = f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION :folder"
+    spark.sql(statement, args={"name": name, "folder": folder.uri()})
     spark.catalog.recoverPartitions(name)
 
 

@@ -1,0 +1,74 @@
+"""CSV files with headers of their own, as rows of text of bounded size.
+
+Spark cannot split CSV that has quoted line breaks, since a task that starts in the middle of a
+file does not know whether it stands inside quotes. But that depends only on whether an odd number
+of quotes came before, which a running count over blocks of lines tells. A very large file is thus
+cut between records and shared among tasks, provided that its quotes are balanced.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tidymill.functions.csv_text import header_record
+from tidymill.operators.joins import lookup_join
+from tidymill.plans.scratch import materialize
+from tidymill.sources.files import read_whole_files
+
+WHOLE_FILE_BYTES = 64 << 20
+LINES_PER_BLOCK = 2_000
+
+# From inside a quoted field to the end of its record, or else to the end of the text.
+_REST_OF_RECORD = r'(?s)\A(?:[^"]*+"(?:[^"\n]++|"[^"]*+")*+\n|.*)'
+
+
+def read_csv_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``body`` of the CSV files below a folder.
+
+    A file of up to ``WHOLE_FILE_BYTES`` is one row and is not shuffled. A larger one comes as
+    several rows, each with the file's header and some of its records.
+    """
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    small = read_whole_files(spark, folder, where=~is_large)
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    if lines.isEmpty():
+        return small
+    return small.unionByName(_with_headers(_whole_records(_blocks(lines))))
+
+
+def _joined_in_order(order: str, text: Column) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))["text"], "").alias("text")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Consecutive lines joined into blocks, which sort in file order by ``block``."""
+    numbered = lines.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    block = F.struct("file_block_start", F.expr(f"line div {LINES_PER_BLOCK}"))
+    blocks = numbered.groupBy(F.col("file_path").alias("file_name"), block.alias("block"))
+    return materialize(blocks.agg(_joined_in_order("line", F.concat("value", F.lit("\n")))))
+
+
+def _whole_records(blocks: DataFrame) -> DataFrame:
+    """The blocks, with the end of each record that was cut moved back to the block in which it begins."""
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    text, cut = F.col("text"), F.col("cut")
+    cuts = (
+        blocks.select(
+            "file_name",
+            "block",
+            F.length(text).alias("length"),
+            (F.length(text) - F.length(F.replace(text, F.lit('"')))).alias("quotes"),
+            F.length(F.regexp_extract(text, _REST_OF_RECORD, 0)).alias("rest"),
+        )
+        .withColumn("cut", F.when(F.sum("quotes").over(earlier) % 2 == 1, F.col("rest")).otherwise(0))
+        .withColumn("begun_in", F.last(F.when(cut < F.col("length"), F.col("block")), ignorenulls=True).over(earlier))
+    )
+    halves = F.stack(F.lit(2), "begun_in", F.left(text, cut), "block", F.substr(text, cut + 1)).alias("owner", "text")
+    parts = lookup_join(blocks, cuts, ["file_name", "block"]).select("file_name", "block", halves).where(text != "")
+    return materialize(parts.groupBy("file_name", "owner").agg(_joined_in_order("block", text)))
+
+
+def _with_headers(pieces: DataFrame) -> DataFrame:
+    starts = pieces.select("file_name", "owner", header_record("text").alias("header")).dropna()
+    headers = starts.groupBy("file_name").agg(F.min(F.struct("owner", "header")).alias("first"))
+    header = F.when(F.col("owner") != F.col("first.owner"), F.col("first.header"))
+    return lookup_join(pieces, headers, ["file_name"], "left").select("file_name", F.concat_ws("\n", header, "text").alias("body"))

@@ -1,6 +1,6 @@
 """Text, CSV and JSON files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ _CSV_RECORDS_PER_FILE = 2_000_000
 # Spark accepts single quotes and NaN unless told otherwise; JSON does not.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -21,14 +21,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line_text")
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+def read_whole_files(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
     """One row per file below ``path``: its full ``file_name``, and its UTF-8 text as ``body``.
 
-    A byte order mark is dropped. Spark does not list files of zero bytes.
+    A byte order mark is dropped. Spark does not list files of zero bytes. ``where`` is a condition
+    on ``_metadata`` that keeps files from being opened at all.
     """
     text = F.col("value")
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    if where is not None:
+        files = files.where(where)
     return files.select(F.col("_metadata.file_path").alias("file_name"), body.alias("body"))
 
 
@@ -53,6 +56,7 @@ def write_csv(frame: DataFrame, path: str, **options) -> None:
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """One row per JSON file, which may span lines. A malformed file gives a row of nulls.
 
-    Without a ``schema``, an extra pass over all files infers one.
+    A file that is a list of objects gives a row for each. Without a ``schema``, an extra pass over
+    all files infers one.
     """
     return spark.read.options(**STRICT_JSON).json(path, schema, multiLine=True, mode="PERMISSIVE", recursiveFileLookup=True)

@@ -8,7 +8,7 @@ from tidymill.finance.files import clean_records, unusable_files, with_header_st
 from tidymill.finance.records import PARTITION_FIELDS, complete_sales
 from tidymill.functions.dates import month_name
 from tidymill.functions.numbers import money, total
-from tidymill.operators.ranking import top_k_per_group
+from tidymill.operators.ranking import rank_in_group
 from tidymill.sources.snapshots import SnapshotTable
 from tidymill.streaming.job import StreamJob
 from tidymill.streaming.totals import batch_delivery
@@ -54,14 +54,24 @@ class TopCountries(StreamJob):
         return SnapshotTable(self.spark, f"{self.location}/ranking")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = complete_sales(stream, "record_id", "month", "country", "sales").dropDuplicates(["record_id"])
-        totals = records.groupBy("month", "country").agg(total("sales").alias("sales"))
-        return totals.writeStream.outputMode("complete").foreachBatch(self._rank)
-
-    def _rank(self, totals: DataFrame, batch_id: int) -> None:
-        # Written even when a batch is replayed: the result is the same, and the state store commits only if it is read.
-        named = totals.select(month_name("month").alias("sale_month"), "country", "sales")
-        self._ranking().replace(None, top_k_per_group(named, ["sale_month"], "sales", 3))
+        # Unlike dropDuplicates, an aggregation merges copies before the shuffle, so one record sent
+        # a billion times is no burden. A record is new if all its sightings carry one batch's time.
+        records = complete_sales(stream, "record_id", "month", "country", "sales")
+        sightings = records.withColumn("batch_time", F.current_timestamp()).groupBy(*records.columns)
+        seen = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        return seen.where("is_new").writeStream.outputMode("update").foreachBatch(self._revise)
+
+    def _revise(self, new_records: DataFrame, batch_id: int) -> None:
+        ranking = self._ranking()
+        if ranking.has_applied(batch_delivery(batch_id)):
+            # The state store commits a replayed batch only if it is read.
+            new_records.count()
+            return
+        amounts = new_records.select(month_name("month").alias("sale_month"), "country", "sales")
+        if ranking.version:
+            amounts = amounts.unionByName(ranking.read().drop("top"))
+        totals = amounts.groupBy("sale_month", "country").agg(total("sales").alias("sales"))
+        ranking.replace(None, rank_in_group(totals, ["sale_month"], "sales"), batch_delivery(batch_id))
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         conf = stream.sparkSession.conf
@@ -74,5 +84,5 @@ class TopCountries(StreamJob):
             for name in unset:
                 conf.unset(name)
 
-    def read(self) -> DataFrame:
-        return self._ranking().read()
+    def read(self, k: int = 3) -> DataFrame:
+        return self._ranking().read().where(F.col("top") <= k)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidymill.functions.columns import is_true, text_array
 from tidymill.functions.numbers import number
 from tidymill.functions.text import label
-from tidymill.operators.merging import insert_missing, upsert_latest
+from tidymill.operators.merging import upsert_latest
 from tidymill.operators.reshape import split_to_columns, split_to_rows, tagged_values
 from tidymill.sources.snapshots import SnapshotTable
 from tidymill.surveys.questionnaire import answer_columns
@@ -52,29 +52,35 @@ def quality_flags(responses: DataFrame, min_flat_scores: int = 17) -> DataFrame:
 class ResponseStore:
     """The latest version of every response, with all its columns, and a quarantine for rows without an id.
 
-    The table is partitioned by quarter of export. A response is re-exported soon after its first
-    version, so a delivery rewrites the recent quarters only.
+    The table is partitioned by quarter of export. A response is exported again soon after its
+    first version, so a delivery rewrites recent quarters only. The quarantine is one more
+    partition, which makes a delivery one pass over its wide rows and one atomic change.
     """
 
+    _QUARANTINE = "quarantine"
+
     def __init__(self, spark: SparkSession, location: str):
-        self._latest = SnapshotTable(spark, f"{location}/latest", ["export_quarter"])
-        self._quarantine = SnapshotTable(spark, f"{location}/quarantine")
+        self._table = SnapshotTable(spark, location, ["shelf"])
 
     def upsert(self, delivery: DataFrame) -> None:
         """Merge exported rows in. Repeating a delivery, or applying an older one later, changes nothing."""
-        key = label("response_id")
-        insert_missing(self._quarantine, delivery.where(key.isNull()), ["row_id"])
+        response_id = label("response_id")
         quarter = F.concat_ws("-Q", F.year("exported_at"), F.quarter("exported_at"))
-        keyed = delivery.where(key.isNotNull()).withColumns({"response_id": key, "export_quarter": quarter})
-        upsert_latest(self._latest, keyed, key="response_id", time="exported_at", row_id="row_id")
+        shelf = F.when(response_id.isNull(), self._QUARANTINE).otherwise(quarter)
+        rows = delivery.withColumns({"response_id": response_id, "shelf": shelf})
+        # A row without an id is a version of nothing but itself.
+        key = F.struct("response_id", F.when(F.isnull("response_id"), F.col("row_id")))
+        upsert_latest(self._table, rows, key, time="exported_at", row_id="row_id")
 
     def latest(self) -> DataFrame:
-        return self._latest.read().drop("export_quarter")
+        """One row per response id."""
+        return self._table.read().where(F.col("shelf") != self._QUARANTINE).drop("shelf")
+
+    def quarantined(self) -> DataFrame:
+        """The rows that came without a response id."""
+        return self._table.read().where(F.col("shelf") == self._QUARANTINE).drop("shelf")
 
     def overview(self) -> DataFrame:
         """Which row stands for each response, and how many answers it gives."""
         latest = self.latest()
         return latest.select("response_id", "row_id", "end_date", F.size(given_answers(latest)).alias("n_answers"))
-
-    def quarantined(self) -> DataFrame:
-        return self._quarantine.read()

@@ -29,10 +29,12 @@ def frequent_words(lines: DataFrame, share: float = 0.001, error: float = 0.0001
         .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("summary"))
     )
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(summary, {tracked}), {reported})")
+    # The constant key is needed: without one, a task that holds no summary fails to serialize its empty merge.
     return (
-        summaries.agg(F.sum("n").alias("n_total"), leaders.alias("leaders"))
+        summaries.groupBy(F.lit("all"))
+        .agg(F.sum("n").alias("n_total"), leaders.alias("leaders"))
         .select(F.inline_outer("leaders").alias("word", "n_uses"), "n_total")
-        .where(F.col("n_uses") >= F.floor(F.col("n_total") * share * 1000) / 1000)
+        .where(F.col("n_uses") / F.col("n_total") >= share)
     )
 
 
