@@ -16,8 +16,10 @@ import pyarrow.parquet as pq
 from tests.support import shared_tables
 
 MONEY = [
-    "$1,234.50", " $(12.00) ", "($5.00)", "$-", " $ -  ", "-$3.10", "$ 12", "1.005", "-1.005", "(0.004)", "-0", "50", "$50.00",
-    "999,999.994", "1234567890123", "1.1234567", "1.", ".5", "+5", "1e3", "$", "$(75", "( 5)", "(-5)", "--5", "n/a", "", " ",
+    "$1,234.50", " $(12.00) ", "($5.00)", "$-", " $ -  ", "-$3.10", "$ 12", "1.005", "-1.005", "(0.004)", "-0", "50",
+    "$50.00",
+    "999,999.994", "1234567890123", "1.1234567", "1.", ".5", "+5", "1e3", "$", "$(75", "( 5)", "(-5)", "--5", "n/a", "",
+    " ",
     None, "１２", "5 ", "\t7\n", "7\x7f", "1$2,3",
 ]
 UNITS = ["1", "2", " 3 ", "3.0", "2.505", "-4", "0", "-0.004", "0.000001", "1,200", "12 pcs", "NaN", "", None]
@@ -27,12 +29,33 @@ YEARS = ["2021", "2022", "2022", " 2022 ", "2023", "2023"]
 ODD_YEARS = ["1899", "2100", "22", "２０２２", "a/b=c", "%41", "{*}", "..", "", " ", None]
 MONTHS = ["1", "01", "2", " 3", "03", "10", "11", "12"]
 ODD_MONTHS = ["0", "13", "003", "x", "", None]
-REMARKS = [None, None, "", " padded ", 'say "hi", twice', "two\nlines", "crlf\r\ninside", '"', "\\", '\\"', "#note", "nul\x00byte"]
-ANSWERS = [" 3 ", "\t5\n", "4.0", "0", "6", "99", "-1", "1,2", "３", "not sure", "null", " ", "a:b, c", "lone\rreturn", *REMARKS]
+REMARKS = [
+    None,
+    None,
+    "",
+    " padded ",
+    'say "hi", twice',
+    "two\nlines",
+    "crlf\r\ninside",
+    '"',
+    "\\",
+    '\\"',
+    "#note",
+    "nul\x00byte",
+]
+ANSWERS = [
+    " 3 ", "\t5\n", "4.0", "0", "6", "99", "-1", "1,2", "３", "not sure", "null", " ", "a:b, c", "lone\rreturn", *REMARKS
+]
 USERS = ["ann", "Ann", " ann", "bob", "cy", "dee", "eve", "lake", "", "\U0001f600", "�", None]
 SERVICES = ["lake", "Lake", "bus", "mart", "s5", "s6", "s7", "", None]
-PATTERNS = ["*", "/*", "/", "", "/a", "/a/", "/a/*", "/ab", "/a/b", "/a//b", "/A/b", "/a/*/c", "/a/b/c", "a_*", "a_b", "axb", "%", None]
-LINES = ["", " ", "   ", "a", "a a a", " a", "a  b ", "A a, a", "a\tb", "\t", "\U0001f600 �", "x\ny z", "x\r\ny", "x\r", "a b"]
+PATTERNS = [
+    "*", "/*", "/", "", "/a", "/a/", "/a/*", "/ab", "/a/b", "/a//b", "/A/b", "/a/*/c", "/a/b/c", "a_*", "a_b", "axb",
+    "%", None,
+]
+LINES = [
+    "", " ", "   ", "a", "a a a", " a", "a  b ", "A a, a", "a\tb", "\t", "\U0001f600 �", "x\ny z", "x\r\ny", "x\r",
+    "a b",
+]
 
 _BRANDS = ["North & Co", "sun.ray", "Zed", "äpfel", "value"]
 _CODES = [f"{topic}{i}" for topic in ("quiet-", "price.", "re buy_", "look`") for i in range(len(_BRANDS))]
@@ -66,7 +89,9 @@ def _sale(rng: random.Random) -> dict:
         "month_number": ODD_MONTHS,
         "sale_date": [" 2022-3/7 ", "2024/2/29", "2022/0/1", "1899/1/1", "2022/3/7 10:00", "7/3/2022", "", None],
     }
-    return sale | {name: rng.choice(pool) for name, pool in spoilers.items() if rng.random() < (0.3 if pool is MONEY else 0.03)}
+    return sale | {
+        name: rng.choice(pool) for name, pool in spoilers.items() if rng.random() < (0.3 if pool is MONEY else 0.03)
+    }
 
 
 def _ledger_rows(rng: random.Random) -> list[dict]:
@@ -77,12 +102,17 @@ def _ledger_rows(rng: random.Random) -> list[dict]:
 
 def _sales_file(rng: random.Random) -> str:
     headers = {
-        "segment": "Segment", "country": " COUNTRY （国） ", "product": 'Product (a, "b")', "units_sold": "Units Sold(x)（y）",
+        "segment": "Segment",
+        "country": " COUNTRY （国） ",
+        "product": 'Product (a, "b")',
+        "units_sold": "Units Sold(x)（y）",
         "net_sales": "Sales (net\nof tax)", "cogs": "cogs", "profit": "\tProfit", "sale_date": "Date",
         "month_number": "Month_Number", "sale_year": "Year", "remark": "Remark",
     }
     headers.pop(rng.choice(["segment", "remark", "profit", None, None]), None)
-    headers |= rng.choice([{}, {}, {}, {"x": "Order  Desk"}, {"x": "a.b`c"}, {"x": "body"}, {"x": "(note)"}, {"x": "sales"}, {"x": ""}])
+    headers |= rng.choice(
+        [{}, {}, {}, {"x": "Order  Desk"}, {"x": "a.b`c"}, {"x": "body"}, {"x": "(note)"}, {"x": "sales"}, {"x": ""}]
+    )
     order = rng.sample(list(headers), len(headers))
     text = io.StringIO()
     ending = rng.choice(["\n", "\r\n"])
@@ -92,13 +122,18 @@ def _sales_file(rng: random.Random) -> str:
     for _ in range(rng.choice([0, 5, 30])):
         sale = _sale(rng)
         fields = [sale.get(name, " desk ") for name in order]
-        writer.writerow(rng.choice([fields] * 12 + [fields[:4], [*fields, "stray"], [], [" "], [""], [""] * len(order)]))
+        writer.writerow(
+            rng.choice([fields] * 12 + [fields[:4], [*fields, "stray"], [], [" "], [""], [""] * len(order)])
+        )
     return text.getvalue().removesuffix(rng.choice(["", ending]))
 
 
 def _files(rng: random.Random, bodies: list) -> list[dict]:
     bodies = [*bodies, None, None, "", "", "\n\r\n", " ", *bodies[:3], bodies[0]]
-    return [{"file_id": 99 - i, "file_name": f"file {i % 7}", "received_at": _moment(rng, 2022), "body": b} for i, b in enumerate(bodies)]
+    return [
+        {"file_id": 99 - i, "file_name": f"file {i % 7}", "received_at": _moment(rng, 2022), "body": b}
+        for i, b in enumerate(bodies)
+    ]
 
 
 def _survey_tables(rng: random.Random) -> dict[str, pa.Table]:
@@ -118,13 +153,17 @@ def _survey_tables(rng: random.Random) -> dict[str, pa.Table]:
         known, mood = rng.sample(range(len(_BRANDS)), rng.randint(0, 5)), rng.randint(1, 5)
         spread = rng.choice([0, 1, 1, 2])
         answers = {
-            code: rng.choice(ANSWERS) if rng.random() < 0.1 * spread else str(min(5, max(1, mood + rng.randint(-spread, spread))))
+            code: rng.choice(ANSWERS) if rng.random() < 0.1 * spread else str(
+                min(5, max(1, mood + rng.randint(-spread, spread)))
+            )
             for i, code in enumerate(_CODES)
             if i % len(_BRANDS) in known
         }
         described = {
             "response_id": rng.choice([None, "", " ", "r1", " r1", "R1", "#2", *[f"r{row_id % 90}"] * 9]),
-            "end_date": rng.choice(["2022-12-31 10:00", " 2023-01-05", "2023-02-", "2023-04-01 1 2", "2023-13-01", "2023/01/05", "", None]),
+            "end_date": rng.choice(
+                ["2022-12-31 10:00", " 2023-01-05", "2023-02-", "2023-04-01 1 2", "2023-13-01", "2023/01/05", "", None]
+            ),
             "market": rng.choice(COUNTRIES),
             "age_band": rng.choice(["young", " young", "old", "OLD", "", None]),
             "duration_seconds": rng.choice([*UNITS, "16", "600"]),
@@ -132,7 +171,11 @@ def _survey_tables(rng: random.Random) -> dict[str, pa.Table]:
             "panel_tags": rng.choice([None, "", ",", "a:b", " a : b ,a:b,", "start:10:30,panel:,bare,:x"]),
         }
         responses.append({"row_id": row_id, "exported_at": _moment(rng), **described, **answers})
-    columns = [("row_id", pa.int64()), ("exported_at", pa.timestamp("us")), *((name, pa.string()) for name in [*described, *_CODES])]
+    columns = [
+        ("row_id", pa.int64()),
+        ("exported_at", pa.timestamp("us")),
+        *((name, pa.string()) for name in [*described, *_CODES]),
+    ]
     return {
         "survey_mapping": pa.Table.from_pylist([dict(zip(["attribute", *_BRANDS], row)) for row in sheet]),
         "survey_responses": pa.Table.from_pylist(responses, pa.schema(columns)),
@@ -152,7 +195,9 @@ def _policy(rng: random.Random) -> dict:
 
     def item():
         return {
-            "accesses": _some(rng, lambda: {"access_type": rng.choice(["view", "view", "post", None]), "is_allowed": flag()}, 3),
+            "accesses": _some(
+                rng, lambda: {"access_type": rng.choice(["view", "view", "post", None]), "is_allowed": flag()}, 3
+            ),
             "users": _some(rng, lambda: rng.choice(USERS), 4),
             "user_groups": _some(rng, lambda: rng.choice(["team", "ann"]), 1),
             "delegate_admin": rng.choice([True, False, False, None]),
@@ -174,7 +219,10 @@ def _policy(rng: random.Random) -> dict:
         "policy_priority": rng.choice([0, 0, 1, None]),
         "is_enabled": flag(),
         "resources": _some(rng, resource, 2),
-        **{name: _some(rng, item, 3) for name in ("policy_items", "deny_policy_items", "allow_exceptions", "deny_exceptions")},
+        **{
+            name: _some(rng, item, 3)
+            for name in ("policy_items", "deny_policy_items", "allow_exceptions", "deny_exceptions")
+        },
     }
 
 
@@ -193,13 +241,19 @@ def _policy_file(rng: random.Random) -> str:
                 "name": rng.choice(REMARKS),
                 "description": rng.choice(LINES),
                 "isEnabled": rng.choice([True, False, None]),
-                "resources": rng.choice([None, *[{kind: rng.choice([None, {}, {"values": ["*"]}]) for kind in kinds}] * 4]),
-                "policyItems": _some(rng, lambda: sparse({"users": _some(rng, lambda: rng.choice(USERS), 2), "conditions": []}), 3),
+                "resources": rng.choice(
+                    [None, *[{kind: rng.choice([None, {}, {"values": ["*"]}]) for kind in kinds}] * 4]
+                ),
+                "policyItems": _some(
+                    rng, lambda: sparse({"users": _some(rng, lambda: rng.choice(USERS), 2), "conditions": []}), 3
+                ),
                 "denyPolicyItems": [{"users": ["denied"]}],
             }
         )
 
-    document = sparse({"metaDataInfo": sparse({"Host name": "h\"1"}), "policies": _some(rng, policy, 4), "totalCount": 9})
+    document = sparse(
+        {"metaDataInfo": sparse({"Host name": "h\"1"}), "policies": _some(rng, policy, 4), "totalCount": 9}
+    )
     return json.dumps(document, indent=rng.choice([None, 2]), ensure_ascii=rng.random() < 0.5)
 
 
@@ -207,21 +261,32 @@ def tables(seed: int = 7) -> dict[str, pa.Table]:
     """All input tables by name."""
     rng = random.Random(seed)
     cut_off = '{"policies": [{"service": "cut", "policyItems": [{"users": ["lost"]}]}'
-    not_objects = [cut_off, cut_off + "]", f"[{cut_off}]}}]", "null", "7", "try again later", "{'policies': []}", "\x01"]
+    not_objects = [
+        cut_off, cut_off + "]", f"[{cut_off}]}}]", "null", "7", "try again later", "{'policies': []}", "\x01"
+    ]
     rows = {
         "ledger_rows": _ledger_rows(rng),
         "ledger_files": _files(rng, [_sales_file(rng) for _ in range(40)]),
         "policy_files": _files(rng, [*(_policy_file(rng) for _ in range(30)), "\n {} \n", *not_objects]),
         "policy_exports": [
-            {"export_id": 500 - i, "site": rng.choice(["", "hub", "hub", "Hub", *"abcdefgh"]), "exported_at": _moment(rng)}
+            {
+                "export_id": 500 - i,
+                "site": rng.choice(["", "hub", "hub", "Hub", *"abcdefgh"]),
+                "exported_at": _moment(rng),
+            }
             | {"policies": _some(rng, lambda: _policy(rng), 16)}
             for i in range(70)
         ],
         "text_lines": [
-            {"line_id": i, "file_id": rng.randint(1, 60), "written_at": _moment(rng), "line_text": rng.choice(LINES)} for i in range(300)
+            {"line_id": i, "file_id": rng.randint(1, 60), "written_at": _moment(rng), "line_text": rng.choice(LINES)}
+            for i in range(300)
         ],
         "documents": [
-            {"doc_id": i, "lang": rng.choice(["en", " en", "", None]), "text": rng.choice([None, "", "\n".join(rng.sample(LINES, 4))])}
+            {
+                "doc_id": i,
+                "lang": rng.choice(["en", " en", "", None]),
+                "text": rng.choice([None, "", "\n".join(rng.sample(LINES, 4))]),
+            }
             for i in range(60)
         ],
     }

@@ -29,7 +29,18 @@ def test_file_jobs_show_or_write_their_results(spark, tmp_path, capsys):
     (tmp_path / "sheet.csv").write_text("Statement,Zed\nquiet,q1\n")
     main(["policy-users", f"{tmp_path}/p.json", "--by-user"])
     main(["word-count", f"{tmp_path}/wide.csv", "--output", f"{tmp_path}/counts"])
-    main(["survey-long", f"{tmp_path}/wide.csv", f"{tmp_path}/sheet.csv", f"{tmp_path}/long", "--ids", "Id", "--filler", "none"])
+    main(
+        [
+            "survey-long",
+            f"{tmp_path}/wide.csv",
+            f"{tmp_path}/sheet.csv",
+            f"{tmp_path}/long",
+            "--ids",
+            "Id",
+            "--filler",
+            "none",
+        ]
+    )
     assert "|ann  |lake" in capsys.readouterr().out
     assert_rows(spark.read.parquet(f"{tmp_path}/counts"), [("Id,q1", 1), ("r1,", 1)])
     assert_rows(spark.read.csv(f"{tmp_path}/long", header=True), [("r1", "Zed", "quiet", "none")])
@@ -38,7 +49,16 @@ def test_file_jobs_show_or_write_their_results(spark, tmp_path, capsys):
 def test_queries_and_streams_run_by_name(spark, awkward_dir, tmp_path):
     main(["query", "site_services", awkward_dir, "--output", f"{tmp_path}/services"])
     assert_rows(spark.read.parquet(f"{tmp_path}/services"), tuples(QUERIES["site_services"](spark, awkward_dir)))
-    main(["stream", "word-counts", table_path(awkward_dir, "text_lines"), f"{tmp_path}/job", "--output", f"{tmp_path}/counts"])
+    main(
+        [
+            "stream",
+            "word-counts",
+            table_path(awkward_dir, "text_lines"),
+            f"{tmp_path}/job",
+            "--output",
+            f"{tmp_path}/counts",
+        ]
+    )
     assert_rows(spark.read.parquet(f"{tmp_path}/counts"), tuples(count_tokens(load(spark, awkward_dir, "text_lines"))))
     with pytest.raises(SystemExit, match="--mapping"):
         main(["stream", "brand-scores", table_path(awkward_dir, "survey_responses"), f"{tmp_path}/scores"])
@@ -46,7 +66,12 @@ def test_queries_and_streams_run_by_name(spark, awkward_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "table, source",
-    [("ledger", "ledger_rows"), ("totals", "ledger_rows"), ("responses", "survey_responses"), ("policies", "policy_exports")],
+    [
+        ("ledger", "ledger_rows"),
+        ("totals", "ledger_rows"),
+        ("responses", "survey_responses"),
+        ("policies", "policy_exports"),
+    ],
 )
 def test_merging_again_and_compacting_change_no_row(spark, awkward_dir, tmp_path, table, source):
     merge = ["merge", table, table_path(awkward_dir, source), str(tmp_path)]

@@ -21,7 +21,9 @@ SALES_FILES = {
         ' Aland ,"24"" rack",3," $1,200.50 ",$100,$(20.00),2022/1/5,01,2022, High \r\n'
         'Bland,"two\nlines", ,$-,$50,$25,,01,2022\r\n'
     ),
-    "february.csv": "YEAR,MONTH NUMBER,DATE,PROFIT,COGS,SALES,UNITS SOLD,PRODUCT,COUNTRY\n\n2022,2,x,1,0,9,1,lamp,Aland,stray",
+    "february.csv": (
+        "YEAR,MONTH NUMBER,DATE,PROFIT,COGS,SALES,UNITS SOLD,PRODUCT,COUNTRY\n\n2022,2,x,1,0,9,1,lamp,Aland,stray"
+    ),
     "no profit.csv": "Country,Product,Units Sold,Sales,COGS,Date,Month Number,Year\nCland,lamp,1,1,1,2022/1/1,1,2022\n",
 }
 
@@ -49,7 +51,9 @@ def test_a_folder_is_loaded_cleaned_and_its_unusable_files_are_reported(spark, s
         ("Aland", "lamp", "1", "9", "x", "2", None),
     ]
     assert_rows(spark.table(table).select(columns), expected)
-    assert [column.name for column in spark.catalog.listColumns(table) if column.isPartition] == ["year", "month_number"]
+    assert [
+        column.name for column in spark.catalog.listColumns(table) if column.isPartition
+    ] == ["year", "month_number"]
     for report in (unusable, spark.read.parquet(f"{tmp_path}/report")):
         assert_rows(report.select(F.col("file_name").endswith("profit.csv"), "status"), [(True, "missing_columns")])
     assert "missing_columns" in caplog.text
@@ -62,10 +66,14 @@ def test_reports_agree_from_files_from_a_table_and_from_its_location(spark, sale
     table, location = scratch_table(spark, "financial")
     ingest.ingest_folder(spark, sales_folder, table, location)
     direct = tuples(reports.reports_from_folder(spark, sales_folder))
-    assert {("profit_ratio", "2022-01", "Aland", "0.20", 2), ("profit_ratio", "2022-2", "Aland", None, 1)} <= set(direct)
+    assert {
+        ("profit_ratio", "2022-01", "Aland", "0.20", 2), ("profit_ratio", "2022-2", "Aland", None, 1)
+    } <= set(direct)
     assert_rows(reports.reports_from_table(spark, table), direct)
     assert_rows(reports.reports_from_table(spark, location), direct)
-    assert ("profit_ratio", "2022-01", "Aland", "-0.20", 2) in tuples(reports.reports_from_table(spark, table, signed=True))
+    assert ("profit_ratio", "2022-01", "Aland", "-0.20", 2) in tuples(
+        reports.reports_from_table(spark, table, signed=True)
+    )
 
 
 def test_overlapping_repeated_and_stopped_loads_store_each_record_once(spark, ledger, tmp_path):
@@ -97,8 +105,12 @@ def test_a_delivery_is_merged_into_the_totals_once_and_leaves_other_months_alone
         totals.merge_totals(late, location, "late")
     merged = totals.stored_totals(spark, location)
     assert merged.agg(F.sum("n_rows")).first()[0] == first.agg(F.sum("n_rows")).first()[0] + late.count()
-    assert_rows(merged.select(F.col("sale_month") == "2021-10", "outcome").distinct(), [(True, "updated"), (False, "kept")])
-    assert {path.split("/")[-2] for path in set(first.inputFiles()) ^ set(merged.inputFiles())} == {"sale_month=2021-10"}
+    assert_rows(
+        merged.select(F.col("sale_month") == "2021-10", "outcome").distinct(), [(True, "updated"), (False, "kept")]
+    )
+    assert {
+        path.split("/")[-2] for path in set(first.inputFiles()) ^ set(merged.inputFiles())
+    } == {"sale_month=2021-10"}
 
 
 def test_validation_keeps_every_row_on_one_side(ledger, tmp_path):
@@ -151,8 +163,15 @@ def test_product_summaries_of_several_deliveries_merge(spark, tmp_path):
 def test_quantile_estimates_are_amounts_close_in_rank(spark):
     rng = random.Random(1)
     sizes = {"hot": 30_000, None: 7, "single": 1}
-    groups = {segment: sorted(Decimal(rng.randint(-(10**13), 10**13)).scaleb(-2) for _ in range(n)) for segment, n in sizes.items()}
-    rows = [(segment, str(amount), "2022", "3") for segment in groups for amount in rng.sample(groups[segment], sizes[segment])]
+    groups = {
+        segment: sorted(Decimal(rng.randint(-(10**13), 10**13)).scaleb(-2) for _ in range(n))
+        for segment, n in sizes.items()
+    }
+    rows = [
+        (segment, str(amount), "2022", "3")
+        for segment in groups
+        for amount in rng.sample(groups[segment], sizes[segment])
+    ]
     frame = constant_frame(spark, rows, "segment string, net_sales string, sale_year string, month_number string")
     estimates = sketches.sales_quantiles(frame.repartition(40)).collect()
     assert {row.segment: row.n_rows for row in estimates} == sizes

@@ -30,34 +30,59 @@ def as_text(function, **options):
 
 
 def test_trimming_removes_control_characters_but_no_other_white_space(spark):
-    check(spark, text.trimmed, {"\t a b \n": "a b", "\x00a\x1f": "a", "\xa0a\x7f": "\xa0a\x7f", "é": "é", " ": "", None: None})
+    check(
+        spark,
+        text.trimmed,
+        {"\t a b \n": "a b", "\x00a\x1f": "a", "\xa0a\x7f": "\xa0a\x7f", "é": "é", " ": "", None: None},
+    )
     check(spark, text.label, {" A ": "A", "!": "!", "\t": None, "": None, None: None})
 
 
 def test_header_names_are_cleaned_alike_in_rows_and_in_schemas(spark):
-    expected = {" Units Sold (pcs) ": "Units_Sold", "Month Number（月）(n)": "Month_Number", "Net  Sales": "Net__Sales", "(a\nb)": ""}
+    expected = {
+        " Units Sold (pcs) ": "Units_Sold",
+        "Month Number（月）(n)": "Month_Number",
+        "Net  Sales": "Net__Sales",
+        "(a\nb)": "",
+    }
     check(spark, text.cleaned_name, expected)
     assert {header: text.cleaned_schema_name(header) for header in expected} == expected
 
 
 def test_tokens_keep_leading_and_inner_empty_pieces_only(spark):
-    check(spark, text.tokens, {"a  b": ["a", "", "b"], " a": ["", "a"], "a  ": ["a"], "": [""], "  ": None, "a\tb": ["a\tb"]})
+    check(
+        spark,
+        text.tokens,
+        {"a  b": ["a", "", "b"], " a": ["", "a"], "a  ": ["a"], "": [""], "  ": None, "a\tb": ["a\tb"]},
+    )
 
 
 def test_signed_money(spark):
     readable = {" $2,750.50 ": "2750.50", "$ 12": "12.00", " $-  ": "0.00", "$(1,200.25)": "-1200.25", "($5)": "-5.00"}
-    edges = {"-$12.50": "-12.50", "1.005": "1.01", "(1.005)": "-1.01", "-0.004": "0.00", "999999999999.995": "1000000000000.00"}
+    edges = {
+        "-$12.50": "-12.50",
+        "1.005": "1.01",
+        "(1.005)": "-1.01",
+        "-0.004": "0.00",
+        "999999999999.995": "1000000000000.00",
+    }
     unreadable = dict.fromkeys([None, "", "$", "$(5", "n/a", "1e3", "( 5)", "1234567890123", "1.1234567", "１２"])
     check(spark, as_text(numbers.money), readable | edges | unreadable)
 
 
 def test_unsigned_money_reads_brackets_as_positive_and_a_minus_as_zero(spark):
-    check(spark, as_text(numbers.money, signed=False), {"$(1,200.25)": "1200.25", "-$12.50": "0.00", "$-": "0.00", "-x": None})
+    check(
+        spark,
+        as_text(numbers.money, signed=False),
+        {"$(1,200.25)": "1200.25", "-$12.50": "0.00", "$-": "0.00", "-x": None},
+    )
 
 
 def test_single_precision_is_available_for_matching_older_figures(spark):
     check(spark, as_text(numbers.money, float32=True), {"$1,234,567.89": "1234567.88", "1.005": "1.00", "x": None})
-    assert apply(spark, lambda v: numbers.two_decimals(v, float32=True), [1234567.89, None], "double") == ["1234567.88", None]
+    assert apply(
+        spark, lambda v: numbers.two_decimals(v, float32=True), [1234567.89, None], "double"
+    ) == ["1234567.88", None]
 
 
 def test_numbers_are_not_cleaned_like_money(spark):
@@ -73,7 +98,9 @@ def test_money_survives_its_accounting_form_and_its_plain_form(spark, amounts):
 
 def test_exact_ratios_sort_and_tie_as_fractions_do(spark):
     huge = 10**24
-    cents = [(1, 3), (2, 6), (-1, 3), (1, -3), (0, 5), (huge, huge + 1), (huge + 1, huge + 2), (-huge, huge + 1), (10**17, 1)]
+    cents = [
+        (1, 3), (2, 6), (-1, 3), (1, -3), (0, 5), (huge, huge + 1), (huge + 1, huge + 2), (-huge, huge + 1), (10**17, 1)
+    ]
     rows = [(i, Decimal(p).scaleb(-2), Decimal(c).scaleb(-2)) for i, (p, c) in enumerate(cents)]
     frame = constant_frame(spark, rows, "i int, p decimal(28,2), c decimal(28,2)")
     keys = [row[0] for row in frame.select(numbers.exact_ratio("p", "c")).collect()]
@@ -89,10 +116,26 @@ def test_exact_ratios_are_displayed_with_halves_away_from_zero(spark):
 
 def test_days_and_months(spark):
     check(spark, dates.dashed_date, {" 2014/1/5 ": "2014-1-5", "soon/ish": "soon-ish"})
-    check(spark, dates.calendar_day, {" 2024/2/29": date(2024, 2, 29), "2023/2/29": None, "1899-1-1": None, "2022-3-7 9:00": None})
-    check(spark, lambda v: dates.written_month(F.lit(" 2014"), v), {"1": "2014-1", "01": "2014-01", " ": "2014", None: "2014"})
-    check(spark, lambda v: dates.month_name(dates.calendar_month(F.lit("2022"), v)), {" 3": "2022-03", "12": "2022-12", "13": None})
-    check(spark, lambda v: dates.month_name(dates.leading_month(v)), {" 0007-04-x": "0007-04", "2023-4-05": None, "2023-04": None})
+    check(
+        spark,
+        dates.calendar_day,
+        {" 2024/2/29": date(2024, 2, 29), "2023/2/29": None, "1899-1-1": None, "2022-3-7 9:00": None},
+    )
+    check(
+        spark,
+        lambda v: dates.written_month(F.lit(" 2014"), v),
+        {"1": "2014-1", "01": "2014-01", " ": "2014", None: "2014"},
+    )
+    check(
+        spark,
+        lambda v: dates.month_name(dates.calendar_month(F.lit("2022"), v)),
+        {" 3": "2022-03", "12": "2022-12", "13": None},
+    )
+    check(
+        spark,
+        lambda v: dates.month_name(dates.leading_month(v)),
+        {" 0007-04-x": "0007-04", "2023-4-05": None, "2023-04": None},
+    )
     with pytest.raises(ValueError):
         dates.month_index("2023-13")
 
@@ -104,7 +147,9 @@ def test_csv_text_is_read_as_it_was_written(spark, records, ending):
     csv.writer(body, lineterminator=ending).writerows(records)
 
     def read(value):
-        return F.transform(F.array_prepend(csv_text.data_records(value), csv_text.header_record(value)), csv_text.fields)
+        return F.transform(
+            F.array_prepend(csv_text.data_records(value), csv_text.header_record(value)), csv_text.fields
+        )
 
     assert apply(spark, read, [ending + body.getvalue()]) == [records]
 
@@ -112,4 +157,6 @@ def test_csv_text_is_read_as_it_was_written(spark, records, ending):
 def test_csv_fields_and_records_of_any_length(spark):
     long_field = 'a "b",\n' * 200_000
     record = '"' + long_field.replace('"', '""') + '"' + ",x" * 50_000
-    assert apply(spark, lambda v: csv_text.fields(csv_text.header_record(v)), [record]) == [[long_field] + ["x"] * 50_000]
+    assert apply(spark, lambda v: csv_text.fields(csv_text.header_record(v)), [record]) == [
+        [long_field] + ["x"] * 50_000
+    ]

@@ -55,8 +55,12 @@ def test_reshaping_takes_column_names_and_separators_literally(spark):
 
 
 def test_ties_share_a_rank_and_nulls_come_last(spark):
-    totals = constant_frame(spark, zip("mmmmm", "ABCDE", [30, 20, 20, 10, None]), "month string, name string, total int")
-    best, worst = ranking.top_k_per_group(totals, ["month"], "total", 3), ranking.bottom_k_per_group(totals, ["month"], "total", 2)
+    totals = constant_frame(
+        spark, zip("mmmmm", "ABCDE", [30, 20, 20, 10, None]), "month string, name string, total int"
+    )
+    best, worst = ranking.top_k_per_group(totals, ["month"], "total", 3), ranking.bottom_k_per_group(
+        totals, ["month"], "total", 2
+    )
     assert_rows(best.select("name", "top"), [("A", 1), ("B", 2), ("C", 2)])
     assert_rows(worst.select("name", "top"), [("D", 1), ("B", 2), ("C", 2)])
     assert ranking.rank_in_group(totals, ["month"], "total", nulls_first=True).where("top = 1").first().name == "E"
@@ -74,7 +78,9 @@ def test_running_totals_and_ranks_equal_a_window_but_split_the_hot_group(skewed,
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_gives_the_same_rows(spark, skewed, small_limits, how):
-    lookup = constant_frame(spark, [("hot", 1), ("hot", 2), ("k3", 3), (None, 4), ("absent", 5)], "key string, extra int")
+    lookup = constant_frame(
+        spark, [("hot", 1), ("hot", 2), ("k3", 3), (None, 4), ("absent", 5)], "key string, extra int"
+    )
     assert_rows(lookup_join(skewed, lookup, ["key"], how), tuples(skewed.join(lookup, "key", how)))
 
 
@@ -98,7 +104,9 @@ def test_exact_quantiles(spark):
     groups = {key: sorted(Decimal(int(rng.gauss(0, 30) ** 3)).scaleb(-2) for _ in range(n)) for key, n in sizes.items()}
     wanted = {"low": Fraction(0), "third": Fraction(1, 3), "half": Fraction(1, 2), "high": Fraction(1)}
     frame = constant_frame(spark, [(key, v) for key in groups for v in groups[key]], "key string, v decimal(18,2)")
-    expected = [(key, n, *(groups[key][max(1, math.ceil(q * n)) - 1] for q in wanted.values())) for key, n in sizes.items()]
+    expected = [
+        (key, n, *(groups[key][max(1, math.ceil(q * n)) - 1] for q in wanted.values())) for key, n in sizes.items()
+    ]
     assert_rows(exact_quantiles(frame, ["key"], "v", wanted), expected)
 
 
@@ -122,7 +130,9 @@ def test_components_of_a_long_chain_a_hub_and_scattered_links(spark, monkeypatch
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, connected_groups(links)))
 
 
-@pytest.mark.parametrize("threshold, max_array_size", [(Fraction(4, 5), 5_000), (Fraction(4, 5), 20), (Fraction(1, 2), 5_000)])
+@pytest.mark.parametrize(
+    "threshold, max_array_size", [(Fraction(4, 5), 5_000), (Fraction(4, 5), 20), (Fraction(1, 2), 5_000)]
+)
 def test_similar_sets_misses_no_pair(spark, monkeypatch, threshold, max_array_size):
     monkeypatch.setattr("tidymill.operators.similarity.MAX_ARRAY_SIZE", max_array_size)
     rng = random.Random(5)
@@ -130,10 +140,18 @@ def test_similar_sets_misses_no_pair(spark, monkeypatch, threshold, max_array_si
     for family in range(60):
         base = rng.sample(range(90), family + 1)
         for member in range(4):
-            sets[f"{family}.{member}"] = {"common", *map(str, base[rng.randint(0, family // 6) :] + rng.sample(range(90), member // 2))}
-    members = constant_frame(spark, [(owner, e) for owner in sets for e in sets[owner]] * 2, "owner string, element string")
+            sets[f"{family}.{member}"] = {
+                "common", *map(str, base[rng.randint(0, family // 6) :] + rng.sample(range(90), member // 2))
+            }
+    members = constant_frame(
+        spark, [(owner, e) for owner in sets for e in sets[owner]] * 2, "owner string, element string"
+    )
     overlaps = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)]
-    expected = [(a, b, n, n / union) for a, b, n, union in overlaps if n >= threshold * union and min(len(sets[a]), len(sets[b])) >= 3]
+    expected = [
+        (a, b, n, n / union)
+        for a, b, n, union in overlaps
+        if n >= threshold * union and min(len(sets[a]), len(sets[b])) >= 3
+    ]
     assert len(expected) > 200
     assert_rows(similar_sets(members, threshold, min_size=3), expected)
 
@@ -141,5 +159,7 @@ def test_similar_sets_misses_no_pair(spark, monkeypatch, threshold, max_array_si
 def test_sets_of_common_elements_give_few_candidates(spark):
     rng = random.Random(6)
     distinct = {tuple(sorted(rng.sample(range(40), 6))) for _ in range(2000)}
-    sets = constant_frame(spark, [(i, 6, list(s)) for i, s in enumerate(distinct)], "set int, size int, elements array<int>")
+    sets = constant_frame(
+        spark, [(i, 6, list(s)) for i, s in enumerate(distinct)], "set int, size int, elements array<int>"
+    )
     assert candidate_pairs(sets, Fraction(4, 5)).count() < 0.005 * math.comb(len(distinct), 2)

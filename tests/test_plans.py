@@ -38,7 +38,9 @@ def test_comparisons_within_a_response_form_no_pairs(spark, sample_dir, name):
     assert "Join" not in plan and plan.count("Exchange ") == 1
 
 
-@pytest.mark.parametrize("name", ["financial_reports_signed", "monthly_top_products_by_units", "file_keywords", "policy_items_tagged"])
+@pytest.mark.parametrize(
+    "name", ["financial_reports_signed", "monthly_top_products_by_units", "file_keywords", "policy_items_tagged"]
+)
 def test_rankings_are_cut_before_the_shuffle(spark, sample_dir, name):
     lines = plan_of(QUERIES[name](spark, sample_dir)).split("\n")
     assert any("WindowGroupLimit" in line and line.endswith("Partial") for line in lines)
@@ -50,7 +52,8 @@ def test_only_needed_columns_and_nested_fields_are_read(spark, sample_dir):
     plan = plan_of(QUERIES["monthly_top_countries_by_sales"](session, sample_dir))
     assert "ReadSchema: struct<country:string,net_sales:string,month_number:string,sale_year:string>" in plan
     plan = plan_of(QUERIES["policy_user_services"](session, sample_dir))
-    assert "ReadSchema: struct<policies:array<struct<service:string,policy_items:array<struct<users:array<string>>>>>>" in plan
+    policy = "struct<service:string,policy_items:array<struct<users:array<string>>>>"
+    assert f"ReadSchema: struct<policies:array<{policy}>>" in plan
 
 
 def test_a_period_is_read_from_its_own_partitions(spark, sample_dir):
@@ -64,7 +67,10 @@ def test_generated_code_stays_small_enough_to_be_compiled(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     debug = session._jvm.org.apache.spark.sql.execution.debug.package
-    for frame in (label_columns(load(session, sample_dir, "ledger_rows")), QUERIES["financial_reports_signed"](session, sample_dir)):
+    for frame in (
+        label_columns(load(session, sample_dir, "ledger_rows")),
+        QUERIES["financial_reports_signed"](session, sample_dir),
+    ):
         stages = debug.codegenStringSeq(frame._jdf.queryExecution().executedPlan())
         # The JVM only interprets methods of over 8,000 bytes, which is about six times slower.
         assert all(0 < stages.apply(i)._3().maxMethodCodeSize() < 8_000 for i in range(stages.size()))

@@ -27,7 +27,11 @@ def present(values):
 
 def test_a_folder_is_read_past_broken_files(spark, tmp_path):
     items = [{"users": ["u1", "u2"]}, {"groups": ["g"]}, {"users": ["u1"]}]
-    document = {"policies": [{"service": "lake", "policyItems": items, "denyPolicyItems": [{"users": ["u3"]}]}, {"service": "bare"}]}
+    document = {
+        "policies": [
+            {"service": "lake", "policyItems": items, "denyPolicyItems": [{"users": ["u3"]}]}, {"service": "bare"}
+        ]
+    }
     (tmp_path / "whole.json").write_text(json.dumps(document, indent=2))
     # Cut off on purpose.
     (tmp_path / "cut.json").write_text(json.dumps(document).replace("lake", "lost")[:-1])
@@ -43,13 +47,23 @@ def test_unreadable_files_are_quarantined_with_their_text(spark, awkward_dir, tm
 
 def test_exports_survive_the_trip_through_json_files(spark, awkward_dir):
     def item(entry):
-        accesses = entry["accesses"] and [a and {"type": a["access_type"], "isAllowed": a["is_allowed"]} for a in entry["accesses"]]
-        return {"accesses": accesses, "users": entry["users"], "groups": entry["user_groups"], "delegateAdmin": entry["delegate_admin"]}
+        accesses = entry["accesses"] and [
+            a and {"type": a["access_type"], "isAllowed": a["is_allowed"]} for a in entry["accesses"]
+        ]
+        return {
+            "accesses": accesses,
+            "users": entry["users"],
+            "groups": entry["user_groups"],
+            "delegateAdmin": entry["delegate_admin"],
+        }
 
     def policy(entry):
         # A JSON object holds each kind once.
         entry["resources"] = list({r["kind"]: r for r in present(entry["resources"]) if r["kind"]}.values())
-        scope = {r["kind"]: dict(zip(["values", "isExcludes", "isRecursive"], list(r.values())[1:])) for r in entry["resources"]}
+        scope = {
+            r["kind"]: dict(zip(["values", "isExcludes", "isRecursive"], list(r.values())[1:]))
+            for r in entry["resources"]
+        }
         lists = [entry[name] and [i and item(i) for i in entry[name]] for name in exports.ITEM_LISTS]
         members = "id version service name policyPriority isEnabled isAuditEnabled resources"
         members += " policyItems denyPolicyItems allowExceptions denyExceptions"
@@ -76,7 +90,9 @@ def test_the_policy_store_ignores_the_order_of_deliveries(spark, awkward_dir, tm
         SELECT DISTINCT ON (site, policy_id) site, policy_id, export_id, service, NOT is_current FROM listed
         WHERE policy_id IS NOT NULL ORDER BY step DESC, policy_version DESC NULLS LAST, policy_no DESC"""
     stored = PolicyStore(spark, str(tmp_path), buckets=3).read()
-    assert_rows(stored.select("site", "policy_id", "export_id", "service", "is_deleted"), tuples(select(awkward_dir, expected)))
+    assert_rows(
+        stored.select("site", "policy_id", "export_id", "service", "is_deleted"), tuples(select(awkward_dir, expected))
+    )
 
 
 @pytest.mark.parametrize("limits", ["monkeypatch", "small_limits"])
@@ -128,7 +144,12 @@ def scope_of(policy):
         return pattern.rstrip("/") or pattern[:1]
 
     return sorted(
-        (r["kind"], list(dict.fromkeys(map(tidy, present(r["patterns"])))), bool(r["is_excludes"]), bool(r["is_recursive"]))
+        (
+            r["kind"],
+            list(dict.fromkeys(map(tidy, present(r["patterns"])))),
+            bool(r["is_excludes"]),
+            bool(r["is_recursive"]),
+        )
         for r in present(policy["resources"])
         if r["kind"] is not None
     )
@@ -148,7 +169,10 @@ def applies(policy, parts):
         return any(re.fullmatch(re.escape(form).replace(r"\*", ".*"), name) for form in forms)
 
     return scope_of(policy) and all(
-        any(kind == own and any(hits(pattern, name, recursive) for pattern in patterns) != excludes for own, name in parts)
+        any(
+            kind == own and any(hits(pattern, name, recursive) for pattern in patterns) != excludes
+            for own, name in parts
+        )
         for kind, patterns, excludes, recursive in scope_of(policy)
     )
 
@@ -159,7 +183,7 @@ def covered(items):
         for item in present(items)
         for entry in present(item["accesses"])
         if entry["is_allowed"] and entry["access_type"] is not None
-        for subject in [(user, None) for user in present(item["users"])] + [(None, group) for group in present(item["user_groups"])]
+        for subject in [*product(present(item["users"]), [None]), *product([None], present(item["user_groups"]))]
     }
 
 
@@ -185,22 +209,29 @@ def test_effective_access_equals_trying_every_policy_on_every_resource(spark, da
 def test_roles_change_nobodys_access_and_each_pays_for_itself(spark, data_dir):
     roles = {(row.site, row.role): row for row in queries.policy_role_mining(spark, data_dir).collect()}
     rewritten = queries.policy_role_migration(spark, data_dir).collect()
+    original = tuples(select(data_dir, "SELECT site, policy_no, policy_items FROM listed WHERE is_current"))
     restored = {
-        (row.site, row.policy_no, row.item_no): sorted(row.users + [user for role in row.roles for user in roles[row.site, role].members])
+        (row.site, row.policy_no, row.item_no): sorted(
+            row.users + [user for role in row.roles for user in roles[row.site, role].members]
+        )
         for row in rewritten
     }
     assert restored == {
         (site, policy_no, item_no): sorted(set(present(item["users"])))
-        for site, policy_no, items in tuples(select(data_dir, "SELECT site, policy_no, policy_items FROM listed WHERE is_current"))
+        for site, policy_no, items in original
         for item_no, item in enumerate(items or [], 1)
         if item and present(item["users"])
     }
-    assert Counter((row.site, role) for row in rewritten for role in row.roles) == {key: row.n_items for key, row in roles.items()}
+    assert Counter((row.site, role) for row in rewritten for role in row.roles) == {
+        key: row.n_items for key, row in roles.items()
+    }
     assert all(role.names_saved > 0 for role in roles.values())
 
 
 def test_few_roles_replace_most_names(spark, sample_dir):
-    n_names, n_users = tuples(select(sample_dir, "SELECT count(*), count(DISTINCT user_name) FROM named WHERE is_current"))[0]
+    n_names, n_users = tuples(
+        select(sample_dir, "SELECT count(*), count(DISTINCT user_name) FROM named WHERE is_current")
+    )[0]
     roles = queries.policy_role_mining(spark, sample_dir).collect()
     assert len(roles) < n_users / 3
     assert sum(len(role.members) * role.n_items for role in roles) > 0.8 * n_names

@@ -25,7 +25,9 @@ def parted(spark, parts=PARTS, n=0):
 
 
 def test_csv_keeps_awkward_text_and_refuses_to_overwrite(spark, tmp_path):
-    values = [" padded ", 'a "b", c', "two\nlines", "crlf\r\n", "cr\rx", "back\\", '\\"', "#note", '"', '""', "null", None]
+    values = [
+        " padded ", 'a "b", c', "two\nlines", "crlf\r\n", "cr\rx", "back\\", '\\"', "#note", '"', '""', "null", None
+    ]
     frame = constant_frame(spark, [*zip(values, values[::-1]), ("", "x")], "a string, b string")
     files.write_csv(frame, f"{tmp_path}/out")
     assert_rows(files.read_csv(spark, f"{tmp_path}/out"), [*zip(values, values[::-1]), (None, "x")])

@@ -1,6 +1,5 @@
 """Each continuous job, stopped in the middle of a batch and resumed, ends with the result of one batch run."""
 
-from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -26,11 +25,19 @@ from tidymill.text.counting import count_tokens, word_uses
 
 
 def file_totals(table, _):
-    return files.clean_records(table, ["file_id"]).groupBy("file_id", "year", "month_number").agg(F.count("*"), F.sum(money("sales")))
+    return (
+        files.clean_records(table, ["file_id"])
+        .groupBy("file_id", "year", "month_number")
+        .agg(F.count("*"), F.sum(money("sales")))
+    )
 
 
 def top_countries(table, _):
-    return trends.rank_moves(table.distinct()).select("sale_month", "country", "sales", "sales_rank").where("sales_rank <= 3")
+    return (
+        trends.rank_moves(table.distinct())
+        .select("sale_month", "country", "sales", "sales_rank")
+        .where("sales_rank <= 3")
+    )
 
 
 def brand_scores(table, mapping):
@@ -62,7 +69,9 @@ def word_windows(table, _):
         (WordWindows, "text_lines", 1, word_windows),
     ],
 )
-def test_a_stopped_job_resumes(spark, awkward_dir, tmp_path, monkeypatch, stopping, kind, name, changes_before_stop, in_one_batch):
+def test_a_stopped_job_resumes(
+    spark, awkward_dir, tmp_path, monkeypatch, stopping, kind, name, changes_before_stop, in_one_batch
+):
     monkeypatch.setattr("tidymill.streaming.totals.FOLD_EVERY", 2)
     table, mapping = load(spark, awkward_dir, name), load(spark, awkward_dir, "survey_mapping")
 
@@ -94,13 +103,13 @@ def test_arriving_files_keep_further_columns_and_unusable_ones_are_reported(spar
 
 
 def test_a_running_job_revises_its_ranking_and_leaves_the_session_as_it_was(spark, tmp_path):
-    schema = "record_id long, exported_at timestamp_ntz, country string, net_sales string, sale_year string, month_number string"
+    schema = "record_id long, country string, net_sales string, sale_year string, month_number string"
     (tmp_path / "arrivals").mkdir()
     settings, job = spark.conf.getAll, TopCountries(spark, f"{tmp_path}/job")
     running = job.start(read_arrivals(spark, f"{tmp_path}/arrivals", schema), every="100 milliseconds")
 
     def leader_after(*sales):
-        rows = [(record_id, datetime(2023, 1, 1), country, amount, "2021", "1") for record_id, country, amount in sales]
+        rows = [(*sale, "2021", "1") for sale in sales]
         constant_frame(spark, rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/arrivals")
         for _ in range(2):
             running.processAllAvailable()

@@ -35,9 +35,12 @@ def ratings_in(spark, folder):
 
 
 def test_csv_responses_become_a_long_csv_folder(spark, tmp_path, caplog):
-    (tmp_path / "sheet.csv").write_text("Attribute,North & Co,Sun-Ray\nquiet,low-noise_1,low-noise_2\ncheap,price.1,\nnew,stale,\n")
+    (tmp_path / "sheet.csv").write_text(
+        "Attribute,North & Co,Sun-Ray\nquiet,low-noise_1,low-noise_2\ncheap,price.1,\nnew,stale,\n"
+    )
     (tmp_path / "wide.csv").write_text(
-        'ResponseId,EndDate,low-noise_1,low-noise_2,price.1,Unused\nr1,2020-03-01,"yes, very",10:30,,x\nr2,,"two\nlines", 2 ,3,y\n'
+        "ResponseId,EndDate,low-noise_1,low-noise_2,price.1,Unused\n"
+        'r1,2020-03-01,"yes, very",10:30,,x\nr2,,"two\nlines", 2 ,3,y\n'
     )
     inputs, ids = (spark, f"{tmp_path}/wide.csv", f"{tmp_path}/sheet.csv"), ["ResponseId", "EndDate"]
     expected = [
@@ -62,7 +65,9 @@ def test_a_large_table_is_not_taken_for_a_mapping_sheet(spark, sample_dir):
 
 
 def test_only_mapped_columns_are_kept(spark, data_dir):
-    codes = run_sql(data_dir, f"WITH {SURVEY_PARTS} SELECT question FROM questions SEMI JOIN cells USING (question) ORDER BY 1")
+    codes = run_sql(
+        data_dir, f"WITH {SURVEY_PARTS} SELECT question FROM questions SEMI JOIN cells USING (question) ORDER BY 1"
+    )
     expected = run_sql(data_dir, "FROM survey_responses").select(["response_id", "end_date", *codes[0].to_pylist()])
     found = queries.mapped_answer_sheet(spark, data_dir)
     assert found.columns == expected.column_names
@@ -93,11 +98,15 @@ def test_a_cross_table_too_large_for_memory_is_raked_to_the_same_weights(spark,
 
 
 def test_the_score_matrix_has_the_shape_of_the_sheet(spark, data_dir, rated):
-    sheet, means = run_sql(data_dir, "FROM survey_mapping"), rated.groupby(["attribute", "brand"]).rating.mean().to_dict()
+    sheet, means = (
+        run_sql(data_dir, "FROM survey_mapping"), rated.groupby(["attribute", "brand"]).rating.mean().to_dict()
+    )
     attributes = set(sheet["attribute"].to_pylist()) - {None}
     matrix = queries.brand_score_matrix(spark, data_dir)
     assert matrix.columns == sheet.column_names
-    assert_rows(matrix, [(name, *(means.get((name, brand)) for brand in sheet.column_names[1:])) for name in attributes])
+    assert_rows(
+        matrix, [(name, *(means.get((name, brand)) for brand in sheet.column_names[1:])) for name in attributes]
+    )
 
 
 def test_strengths_make_expected_points_equal_actual_points(spark, data_dir, rated):
@@ -109,7 +118,9 @@ def test_strengths_make_expected_points_equal_actual_points(spark, data_dir, rat
     assert set(found) == set(rated.brand) and sum(row.strength for row in found.values()) == pytest.approx(1)
     for a, own in found.items():
         others = [b for b in found if b != a]
-        expected = sum((scored[a, b] + scored[b, a] + 2) * own.strength / (own.strength + found[b].strength) for b in others)
+        expected = sum(
+            (scored[a, b] + scored[b, a] + 2) * own.strength / (own.strength + found[b].strength) for b in others
+        )
         assert own.points == sum(scored[a, b] for b in others)
         assert expected == pytest.approx(own.points + len(others), rel=1e-10)
 
@@ -164,14 +175,19 @@ def test_preferred_brands_are_predicted_well_above_chance_without_peeking(spark,
     known = found.dropna().toPandas()
     assert (known.actual_brand == known.predicted_brand).mean() > (1 / known.n_candidates).mean() + 0.15
 
-    erased = ratings.responses.withColumn("preferred_brand", F.when(F.col("exported_at") < CUTOFF, F.col("preferred_brand")))
+    erased = ratings.responses.withColumn(
+        "preferred_brand", F.when(F.col("exported_at") < CUTOFF, F.col("preferred_brand"))
+    )
     blind = respondent_models.predict_preferred_brand(Ratings(erased, ratings.questionnaire), CUTOFF)
     assert_rows(blind.drop("actual_brand"), tuples(found.drop("actual_brand")))
 
 
 def test_every_skipped_rating_gets_an_estimate_on_the_scale(spark, data_dir, rated):
     is_hidden = (rated.attribute == "runs quietly") & (rated.exported_at >= CUTOFF)
-    visible, hidden = (part.set_index(["row_id", "brand", "attribute"]).rating.to_dict() for part in (rated[~is_hidden], rated[is_hidden]))
+    visible, hidden = (
+        part.set_index(["row_id", "brand", "attribute"]).rating.to_dict()
+        for part in (rated[~is_hidden], rated[is_hidden])
+    )
     attributes = {key[2] for key in visible}
     skipped = {(*key[:2], attribute) for key in visible for attribute in attributes} - set(visible)
     found = queries.survey_rating_imputation(spark, data_dir)
@@ -183,12 +199,15 @@ def test_withheld_ratings_are_estimated_well_without_peeking(spark, sample_dir):
     ratings = ratings_in(spark, sample_dir)
     found = respondent_models.impute_ratings(ratings, "runs quietly", CUTOFF)
     withheld = found.dropna().toPandas()
-    assert np.sqrt(((withheld.estimate - withheld.hidden_rating) ** 2).mean()) < 0.8 * withheld.hidden_rating.std(ddof=0)
+    assert np.sqrt(
+        ((withheld.estimate - withheld.hidden_rating) ** 2).mean()
+    ) < 0.8 * withheld.hidden_rating.std(ddof=0)
 
     codes = {cell.question for cell in ratings.questionnaire.cells if cell.attribute == "runs quietly"}
     codes -= {cell.question for cell in ratings.questionnaire.cells if cell.attribute != "runs quietly"}
     reversed_scale = {
-        code: F.when(F.col("exported_at") >= CUTOFF, F.translate(as_column(code), "12345", "54321")).otherwise(as_column(code))
+        code: F.when(F.col("exported_at") >= CUTOFF, F.translate(as_column(code), "12345", "54321"))
+        .otherwise(as_column(code))
         for code in codes
     }
     altered = Ratings(ratings.responses.withColumns(reversed_scale), ratings.questionnaire)

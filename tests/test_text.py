@@ -31,15 +31,22 @@ def test_frequent_words(spark, data_dir):
 
 def test_frequent_words_among_far_more_words_than_a_summary_holds(spark):
     # Exactly at the threshold, just too rare, and unique.
-    word = F.expr("CASE WHEN id % 1000 < 100 THEN 'in' || id % 1000 WHEN id % 1010 < 101 THEN 'out' || id % 1010 ELSE 'w' || id END")
+    word = F.expr("""
+        CASE WHEN id % 1000 < 100 THEN 'in' || id % 1000
+             WHEN id % 1010 < 101 THEN 'out' || id % 1010
+             ELSE 'w' || id END""")
     lines = spark.range(0, 600_000, 1, 3).select(word.alias("line_text"))
-    assert_frequent_words(sketches.frequent_words(lines).collect(), dict(counting.count_tokens(lines).toPandas().values))
+    assert_frequent_words(
+        sketches.frequent_words(lines).collect(), dict(counting.count_tokens(lines).toPandas().values)
+    )
 
 
 def test_vocabulary_growth(spark, data_dir):
     statement = f"""
-        SELECT day, count(*), count(DISTINCT word), sum(count(DISTINCT word) FILTER (day = first_day)) OVER (ORDER BY day)::BIGINT
-        FROM (SELECT word, written_at::DATE AS day, min(day) OVER (PARTITION BY word) AS first_day FROM {WORDS}) GROUP BY day"""
+        SELECT day, count(*), count(DISTINCT word),
+               sum(count(DISTINCT word) FILTER (day = first_day)) OVER (ORDER BY day)::BIGINT
+        FROM (SELECT word, written_at::DATE AS day, min(day) OVER (PARTITION BY word) AS first_day FROM {WORDS})
+        GROUP BY day"""
     estimates = tuples(queries.approx_vocabulary_growth(spark, data_dir))
     for estimate, exact in zip(estimates, tuples(run_sql(data_dir, statement)), strict=True):
         assert estimate[:2] == exact[:2] and estimate[2:] == pytest.approx(exact[2:], rel=0.04, abs=2)

@@ -120,7 +120,9 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in positional:
             added.add_argument(argument)
         if has_result:
-            added.add_argument("--output", help="a new Parquet folder for the whole result; else its first rows are shown")
+            added.add_argument(
+                "--output", help="a new Parquet folder for the whole result; else its first rows are shown"
+            )
         return added
 
     added = command("ingest-sales", _ingest_sales, "folder")

@@ -2,7 +2,9 @@
 
 from tidymill.functions.duckdb_sql import label, matching, money, number, trimmed
 
-LEDGER_TEXTS = "segment country product units_sold net_sales cogs profit sale_date month_number sale_year remark".split()
+LEDGER_TEXTS = (
+    "segment country product units_sold net_sales cogs profit sale_date month_number sale_year remark".split()
+)
 FILE_TEXTS = "segment country product units_sold sales cogs profit date month_number year remark".split()
 
 _YEAR = matching("sale_year", "(19|20)[0-9]{2}")
@@ -10,7 +12,8 @@ _MONTH = matching("month_number", "0?[1-9]|1[0-2]")
 _DAY = matching("replace(sale_date, '/', '-')", "(19|20)[0-9]{2}-[0-9]{1,2}-[0-9]{1,2}")
 
 LABELLED_LEDGER = f"""
-    (SELECT record_id, exported_at, {", ".join(f"{label(name)} AS {name}" for name in LEDGER_TEXTS)} FROM ledger_rows)"""
+    (SELECT record_id, exported_at, {", ".join(f"{label(name)} AS {name}" for name in LEDGER_TEXTS)}
+        FROM ledger_rows)"""
 
 TYPED_LEDGER = f"""
     (SELECT *, strftime(month_start, '%Y-%m') AS sale_month FROM (
@@ -28,7 +31,8 @@ FILE_PARTS = rf"""
         SELECT file_id, generate_subscripts(found, 1) AS line_no,
                regexp_extract_all(unnest(found) || ',', '((?:"[^"]*")*[^,]*),', 1) AS raw
         FROM (SELECT file_id, list_filter(
-                  regexp_extract_all(body, '(?:"[^"]*")*[^,\r\n]*(?:,(?:"[^"]*")*[^,\r\n]*)*'), lambda l: l <> '') AS found
+                  regexp_extract_all(body, '(?:"[^"]*")*[^,\r\n]*(?:,(?:"[^"]*")*[^,\r\n]*)*'),
+                  lambda l: l <> '') AS found
               FROM ledger_files)),
     fields AS (
         SELECT file_id, line_no, field_no,
@@ -46,7 +50,8 @@ FILE_PARTS = rf"""
                              ELSE 'ok' END AS status
         FROM ledger_files LEFT JOIN headers USING (file_id) GROUP BY file_id),
     file_records AS (
-        SELECT * REPLACE (replace(date, '/', '-') AS date, nullif(month_number, '') AS month_number, nullif(year, '') AS year)
+        SELECT * REPLACE (replace(date, '/', '-') AS date, nullif(month_number, '') AS month_number,
+               nullif(year, '') AS year)
         FROM (SELECT file_id, {", ".join(f"max(value) FILTER (name = '{name}') AS {name}" for name in FILE_TEXTS)}
               FROM (SELECT file_id, line_no, lower(cleaned_name) AS name, {trimmed("nullif(field, '')")} AS value
                     FROM fields JOIN headers USING (file_id, field_no) JOIN statuses USING (file_id)
@@ -65,12 +70,13 @@ def prepared(signed: bool = False, records: str = f"({LEDGER_IN_FILE_LAYOUT})")
 
 
 _PROFIT, _COST = "CAST(sum(profit) * 100 AS HUGEINT)", "nullif(CAST(sum(cogs) * 100 AS HUGEINT), 0)"
-_RATIO_IN_HUNDREDTHS = f"sign({_PROFIT}) * sign({_COST}) * ((200 * abs({_PROFIT}) + abs({_COST})) // (2 * abs({_COST})))"
+_HUNDREDTHS = f"(200 * abs({_PROFIT}) + abs({_COST})) // (2 * abs({_COST}))"
+_ROUNDED_RATIO = f"(sign({_PROFIT}) * sign({_COST}) * ({_HUNDREDTHS}))::DECIMAL(30, 0) * 0.01"
 
 # Per report: what is ranked, its value, its order and the last rank kept.
 _REPORTS = {
     "sales": ("country", "sum(sales)", "sum(sales) DESC", 3),
-    "profit_ratio": ("country", f"({_RATIO_IN_HUNDREDTHS})::DECIMAL(30, 0) * 0.01", f"{_PROFIT} * {10**20} // {_COST} DESC", 3),
+    "profit_ratio": ("country", _ROUNDED_RATIO, f"{_PROFIT} * {10**20} // {_COST} DESC", 3),
     "units": ("product", "sum(units_sold)", "sum(units_sold) DESC", 2),
     "low_profit": ("product", "sum(profit)", "sum(profit) ASC", 2),
 }
@@ -133,7 +139,8 @@ COUNTRY_RANKING_PREVIEW = f"""
     FROM ({MONTHLY_TOP_COUNTRIES_BY_SALES}) QUALIFY row_no <= 20"""
 
 TRIMMED_LEDGER = f"""
-    SELECT record_id, exported_at, {", ".join(f"{trimmed(name)} AS {name}" for name in LEDGER_TEXTS)} FROM ledger_rows"""
+    SELECT record_id, exported_at, {", ".join(f"{trimmed(name)} AS {name}" for name in LEDGER_TEXTS)}
+    FROM ledger_rows"""
 
 DASHED_SALE_DATES = f"SELECT record_id, replace({trimmed('sale_date')}, '/', '-') AS sale_date FROM ledger_rows"
 
@@ -146,7 +153,8 @@ CLEAN_MONEY_COLUMNS = f"SELECT record_id, sales, cogs, profit FROM {TYPED_LEDGER
 PLAIN_MONEY_TEXT = f"""
     SELECT record_id, sales::VARCHAR AS sales, cogs::VARCHAR AS cogs, profit::VARCHAR AS profit FROM {TYPED_LEDGER}"""
 
-_REPORT_COLUMNS = "country, product, units_sold, net_sales AS sales, cogs, profit, sale_year AS year, month_number AS month"
+_REPORT_COLUMNS = """
+    country, product, units_sold, net_sales AS sales, cogs, profit, sale_year AS year, month_number AS month"""
 
 REPORT_COLUMNS = f"SELECT {_REPORT_COLUMNS} FROM ledger_rows"
 
@@ -177,8 +185,9 @@ NORMALIZE_HEADERS = f"WITH {FILE_PARTS} SELECT * FROM headers"
 
 LEDGER_FILE_AUDIT = f"""
     WITH {FILE_PARTS},
-    widths AS (SELECT file_id, line_no, len(raw) - first(len(raw)) OVER (PARTITION BY file_id ORDER BY line_no) AS excess
-               FROM lines),
+    widths AS (
+        SELECT file_id, line_no, len(raw) - first(len(raw)) OVER (PARTITION BY file_id ORDER BY line_no) AS excess
+        FROM lines),
     copies AS (SELECT file_id, nullif(min(file_id) OVER (PARTITION BY body), file_id) AS copy_of
                FROM ledger_files WHERE body IS NOT NULL)
     SELECT file_id, status, count(*) FILTER (line_no > 1) AS n_records,
@@ -195,7 +204,8 @@ LEDGER_VALIDATION = f"""
 
 LEDGER_COLUMN_PROFILE = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_null,
-               count(*) FILTER ({trimmed(name)} = '') AS n_blank, count(*) FILTER ({trimmed(name)} <> {name}) AS n_padded,
+               count(*) FILTER ({trimmed(name)} = '') AS n_blank,
+               count(*) FILTER ({trimmed(name)} <> {name}) AS n_padded,
                count(DISTINCT {label(name)}) AS n_distinct, max(length({name}))::INT AS max_length
         FROM ledger_rows"""
     for name in LEDGER_TEXTS
@@ -218,11 +228,14 @@ LEDGER_LATE_BOOKINGS = f"""
 PRODUCT_SALES_OUTLIERS = f"""
     WITH sold AS (SELECT record_id, product, sales FROM {TYPED_LEDGER} WHERE sales > 0),
     sorted AS (SELECT product, count(*) AS n, list(sales ORDER BY sales) AS amounts FROM sold GROUP BY ALL),
-    quartiles AS (SELECT product, amounts[ceil(n / 4)::INT] AS q1, amounts[ceil(3 * n / 4)::INT] AS q3 FROM sorted WHERE n >= 20)
-    SELECT record_id, product, sales, q1, q3 FROM sold JOIN quartiles USING (product) WHERE sales > q3 + 3 * (q3 - q1)"""
+    quartiles AS (SELECT product, amounts[ceil(n / 4)::INT] AS q1, amounts[ceil(3 * n / 4)::INT] AS q3
+                  FROM sorted WHERE n >= 20)
+    SELECT record_id, product, sales, q1, q3 FROM sold JOIN quartiles USING (product)
+    WHERE sales > q3 + 3 * (q3 - q1)"""
 
 SALES_REPORT_PREVIEW = f"""
-    SELECT (row_number() OVER (ORDER BY sales DESC NULLS LAST, sale_month, country NULLS LAST, product NULLS LAST))::INT AS row_no, *
+    SELECT (row_number() OVER (
+        ORDER BY sales DESC NULLS LAST, sale_month, country NULLS LAST, product NULLS LAST))::INT AS row_no, *
     FROM (SELECT sale_month, country, product, sum(sales)::DECIMAL(28, 2) AS sales
           FROM {TYPED_LEDGER} WHERE sale_month IS NOT NULL GROUP BY ALL)
     QUALIFY row_no <= 20"""
@@ -230,7 +243,8 @@ SALES_REPORT_PREVIEW = f"""
 FINANCIAL_ROLLUP = f"""
     SELECT (4 - bit_count(grouping(sale_year, sale_month, country, product)))::INT AS depth,
            sale_year, sale_month, country, product, count(*) AS n_rows, sum(units)::DOUBLE AS units,
-           sum(sales)::DECIMAL(28, 2) AS sales, sum(cogs)::DECIMAL(28, 2) AS cogs, sum(profit)::DECIMAL(28, 2) AS profit,
+           sum(sales)::DECIMAL(28, 2) AS sales, sum(cogs)::DECIMAL(28, 2) AS cogs,
+           sum(profit)::DECIMAL(28, 2) AS profit,
            sum(profit)::DOUBLE / nullif(sum(cogs), 0) AS profit_ratio
     FROM (SELECT *, year(month_start)::INT AS sale_year FROM {TYPED_LEDGER} WHERE sale_month IS NOT NULL)
     GROUP BY ROLLUP (sale_year, sale_month, country, product) HAVING n_rows > 0"""
@@ -254,11 +268,15 @@ COUNTRY_RANK_MOVES = f"""
 
 PRODUCT_SALES_TREND = f"""
     WITH monthly AS {_monthly("product", "sales")},
-    calendar AS (SELECT product, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
-                 FROM monthly GROUP BY product),
-    series AS (SELECT product, month_start, coalesce(sales, 0) AS sales FROM calendar LEFT JOIN monthly USING (product, month_start))
+    calendar AS (
+        SELECT product,
+               unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+        FROM monthly GROUP BY product),
+    series AS (
+        SELECT product, month_start, year(month_start) AS sale_year, coalesce(sales, 0) AS sales
+        FROM calendar LEFT JOIN monthly USING (product, month_start))
     SELECT product, strftime(month_start, '%Y-%m') AS sale_month, sales,
-           (sum(sales) OVER (PARTITION BY product, year(month_start) ORDER BY month_start))::DECIMAL(28, 2) AS year_to_date,
+           (sum(sales) OVER (PARTITION BY product, sale_year ORDER BY month_start))::DECIMAL(28, 2) AS year_to_date,
            (sum(sales) OVER (months ROWS 2 PRECEDING))::DECIMAL(28, 2) AS trailing_3,
            CASE WHEN lag(sales, 12) OVER months > 0
                 THEN (sales - lag(sales, 12) OVER months)::DOUBLE / lag(sales, 12) OVER months END AS yearly_growth
@@ -266,9 +284,11 @@ PRODUCT_SALES_TREND = f"""
 
 PRODUCT_ABC_CLASSES = f"""
     SELECT product, sales, row_no, so_far::DOUBLE / overall AS cumulative_share,
-           CASE WHEN so_far - sales < 0.8 * overall THEN 'A' WHEN so_far - sales < 0.95 * overall THEN 'B' ELSE 'C' END AS abc_class
+           CASE WHEN so_far - sales < 0.8 * overall THEN 'A'
+                WHEN so_far - sales < 0.95 * overall THEN 'B' ELSE 'C' END AS abc_class
     FROM (SELECT *, row_number() OVER best AS row_no, sum(sales) OVER best AS so_far, sum(sales) OVER () AS overall
-          FROM (SELECT product, sum(sales)::DECIMAL(28, 2) AS sales FROM {TYPED_LEDGER} WHERE product IS NOT NULL GROUP BY ALL)
+          FROM (SELECT product, sum(sales)::DECIMAL(28, 2) AS sales
+                FROM {TYPED_LEDGER} WHERE product IS NOT NULL GROUP BY ALL)
           WHERE sales > 0 WINDOW best AS (ORDER BY sales DESC, product))"""
 
 PRODUCT_LOSS_STREAKS = f"""
@@ -288,7 +308,8 @@ PRICE_VOLUME_BRIDGE = f"""
     SELECT this.product, this.sale_year, this.s AS sales, earlier.s AS previous_sales,
            ((this.u - earlier.u) * earlier.s)::DOUBLE / earlier.u AS volume_effect,
            (this.s * earlier.u - earlier.s * this.u)::DOUBLE / earlier.u AS price_effect
-    FROM yearly AS this JOIN yearly AS earlier ON earlier.product = this.product AND earlier.sale_year = this.sale_year - 1"""
+    FROM yearly AS this JOIN yearly AS earlier
+      ON earlier.product = this.product AND earlier.sale_year = this.sale_year - 1"""
 
 PRODUCT_PRICE_ELASTICITY = f"""
     SELECT product, count(*) AS n_rows,

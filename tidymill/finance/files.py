@@ -31,8 +31,9 @@ def _raw_names() -> Column:
     return fields(header_record("body"))
 
 
-def _is_repeated(name: Column, names: str) -> Column:
-    return F.size(names) - F.size(F.array_remove(names, name)) > 1
+def _comparable(raw_names: Column | str) -> Column:
+    """Header names in the form in which they are matched: cleaned, and in lower case."""
+    return F.transform(raw_names, lambda name: F.lower(cleaned_name(name)))
 
 
 def with_header_status(files: DataFrame) -> DataFrame:
@@ -48,21 +49,21 @@ def with_header_status(files: DataFrame) -> DataFrame:
         .when(F.size(F.array_except(constant_texts(REQUIRED_FIELDS), names)) > 0, "missing_columns")
         .otherwise("ok")
     )
-    named = files.withColumn("names", F.transform(_raw_names(), lambda name: F.lower(cleaned_name(name))))
-    return evaluate_once(named).withColumn("status", status)
+    return evaluate_once(files.withColumn("names", _comparable(_raw_names()))).withColumn("status", status)
 
 
 def header_fields(files: DataFrame) -> DataFrame:
     """Every header field with its cleaned name, and ``empty`` or ``repeated`` as its ``problem``."""
     headers = files.select("file_id", _raw_names().alias("raw_names"))
-    headers = evaluate_once(headers.withColumn("names", F.transform("raw_names", lambda name: F.lower(cleaned_name(name)))))
+    headers = evaluate_once(headers.withColumn("names", _comparable("raw_names")))
     name = F.col("names")[F.col("position")]
+    is_repeated = F.size("names") - F.size(F.array_remove("names", name)) > 1
     return headers.select("file_id", "names", F.posexplode("raw_names").alias("position", "raw_name")).select(
         "file_id",
         (F.col("position") + 1).alias("field_no"),
         "raw_name",
         cleaned_name("raw_name").alias("cleaned_name"),
-        F.when(name == "", "empty").when(_is_repeated(name, "names"), "repeated").alias("problem"),
+        F.when(name == "", "empty").when(is_repeated, "repeated").alias("problem"),
     )
 
 
@@ -124,18 +125,19 @@ def clean_records(files: DataFrame, keep: Sequence[str] = (), further: Sequence[
     """
     names = [*FIELDS, *further]
     wanted = constant_texts(names)
-    layouts = with_header_status(files).where(F.col("status") == "ok").select(
-        F.struct(*keep).alias("kept"),
-        "body",
-        F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int")).alias("positions"),
-        F.map_filter(
-            F.map_from_arrays("names", F.sequence(F.lit(0), F.size("names") - 1)), lambda name, _: ~F.array_contains(wanted, name)
-        ).alias("others"),
-    )
+    # Per file, where each wanted column stands (-1 if nowhere), and where each of the others does.
+    positions = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
+    position_by_name = F.map_from_arrays("names", F.sequence(F.lit(0), F.size("names") - 1))
+    other_positions = F.map_filter(position_by_name, lambda name, _: ~F.array_contains(wanted, name))
+    usable = with_header_status(files).where(F.col("status") == "ok")
+    layouts = usable.withColumns({"kept": F.struct(*keep), "positions": positions, "others": other_positions})
+
     records = layouts.select("kept", "positions", "others", F.explode(data_records("body")).alias("record"))
     values = F.transform(fields("record"), lambda field: F.when(field != "", trimmed(field)))
     others = F.when(F.size("others") > 0, F.transform_values("others", lambda _, position: F.get("values", position)))
     rows = records.withColumn("values", values).select(
-        "kept.*", *(F.expr(f"get(values, positions[{i}])").alias(name) for i, name in enumerate(names)), others.alias(OTHER_COLUMNS)
+        "kept.*",
+        *(F.expr(f"get(values, positions[{i}])").alias(name) for i, name in enumerate(names)),
+        others.alias(OTHER_COLUMNS),
     )
     return label_columns(dash_dates(rows, ["date"]), PARTITION_FIELDS)

@@ -16,7 +16,9 @@ from tidymill.sources.csv_bodies import read_csv_bodies
 from tidymill.sources.snapshots import Delivery, SnapshotTable
 
 
-def ingest_files(files: DataFrame, table: str, location: str | None = None, report_folder: str | None = None) -> DataFrame:
+def ingest_files(
+    files: DataFrame, table: str, location: str | None = None, report_folder: str | None = None
+) -> DataFrame:
     """Append the cleaned records of sales files to a catalog table, and return the unusable files.
 
     Columns beyond the standard ones pass through to the table. Loading a file twice doubles its
@@ -29,7 +31,11 @@ def ingest_files(files: DataFrame, table: str, location: str | None = None, repo
 
 
 def ingest_folder(
-    spark: SparkSession, folder: str, table: str = "financial", location: str | None = None, report_folder: str | None = None
+    spark: SparkSession,
+    folder: str,
+    table: str = "financial",
+    location: str | None = None,
+    report_folder: str | None = None,
 ) -> DataFrame:
     """:func:`ingest_files` for all CSV files below a folder."""
     return ingest_files(read_csv_bodies(spark, folder), table, location, report_folder)

@@ -15,7 +15,8 @@ def market_curve(records: np.ndarray, sales: np.ndarray, horizon: int) -> np.nda
     """The relative size of the whole market in each past month and ``horizon`` further ones.
 
     Growth is the median change from year to year, and the season is taken from record counts, so
-    that one mistyped amount moves neither.
+    that one mistyped amount moves neither. A month's neighbours get one vote beside its own years,
+    so a peak counts as season only if it recurs.
     """
 
     def monthly_growth(series: np.ndarray) -> float:
@@ -27,7 +28,8 @@ def market_curve(records: np.ndarray, sales: np.ndarray, horizon: int) -> np.nda
     detrended = np.log(records[active]) - monthly_growth(records) * active
     season = np.zeros(12)
     for month in np.unique(active % 12):
-        season[month] = np.median(detrended[active % 12 == month]) - np.median(detrended)
+        around = np.median(detrended[(active - month + 1) % 12 <= 2])
+        season[month] = np.median([*detrended[active % 12 == month], around]) - np.median(detrended)
     steps = np.arange(len(records) + horizon)
     return np.exp(season[steps % 12] + monthly_growth(sales) * steps)
 

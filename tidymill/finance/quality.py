@@ -16,7 +16,9 @@ from tidymill.operators.quantiles import exact_quantiles
 from tidymill.operators.reshape import stack_columns
 from tidymill.plans.shaping import constant_frame
 
-_TYPED_COLUMNS = ("record_id", "exported_at", "segment", "country", "product", "units", *MONEY_FIELDS, "sale_day", "remark")
+_TYPED_COLUMNS = (
+    "record_id", "exported_at", "segment", "country", "product", "units", *MONEY_FIELDS, "sale_day", "remark"
+)
 
 
 def _reasons() -> Column:
@@ -66,7 +68,9 @@ def column_profile(table: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n"), F.count_if(raw != value).alias("n_padded"), F.max(F.length(raw)).alias("length"))
     )
     # One empty group per column, so that a table without rows is profiled too.
-    seeds = constant_frame(table.sparkSession, [(i, 0, 0) for i in range(len(names))], "position int, n long, n_padded long")
+    seeds = constant_frame(
+        table.sparkSession, [(i, 0, 0) for i in range(len(names))], "position int, n long, n_padded long"
+    )
     return (
         per_value.unionByName(seeds, allowMissingColumns=True)
         .groupBy(constant_texts(names)[F.col("position")].alias("column_name"))

@@ -131,7 +131,8 @@ def record_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_money_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's sales, cost and profit as exact signed amounts."""
-    return cleaning.read_money(with_field_names(_ledger(spark, data_dir)).select("record_id", *MONEY_FIELDS), MONEY_FIELDS)
+    amounts = with_field_names(_ledger(spark, data_dir)).select("record_id", *MONEY_FIELDS)
+    return cleaning.read_money(amounts, MONEY_FIELDS)
 
 
 def plain_money_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +147,8 @@ def ledger_in_file_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight raw columns that the rankings need."""
-    month = F.col("month_number").alias("month")
-    return ledger_in_file_layout(spark, data_dir).select("country", "product", "units_sold", *MONEY_FIELDS, "year", month)
+    records, month = ledger_in_file_layout(spark, data_dir), F.col("month_number").alias("month")
+    return records.select("country", "product", "units_sold", *MONEY_FIELDS, "year", month)
 
 
 def record_margins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +169,8 @@ def sales_of_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         "ledger": cleaning.dash_dates(ledger_in_file_layout(spark, data_dir), ["date"]),
         "files": files.clean_records(spread(load(spark, data_dir, "ledger_files"))),
     }
-    return cleaning.label_columns(union_tagged({name: rows.select(*FIELDS) for name, rows in feeds.items()}, "feed"), FIELDS)
+    both = union_tagged({name: rows.select(*FIELDS) for name, rows in feeds.items()}, "feed")
+    return cleaning.label_columns(both, FIELDS)
 
 
 # Storage

@@ -9,7 +9,9 @@ from tidymill.functions.text import label
 from tidymill.plans.shaping import evaluate_once
 
 # The fields of a sales record, as files and the sales table name them.
-FIELDS = ("segment", "country", "product", "units_sold", "sales", "cogs", "profit", "date", "month_number", "year", "remark")
+FIELDS = (
+    "segment", "country", "product", "units_sold", "sales", "cogs", "profit", "date", "month_number", "year", "remark"
+)
 MONEY_FIELDS = ("sales", "cogs", "profit")
 PARTITION_FIELDS = ("year", "month_number")
 
@@ -42,7 +44,11 @@ def with_field_names(rows: DataFrame) -> DataFrame:
 
 def typed_sales(ledger: DataFrame, *values: str) -> DataFrame:
     """The named values of every ledger row, null where unreadable. Money is signed; ``month`` is an index."""
-    return ledger.select(*(_VALUES[name][0](*_VALUES[name][1:]).alias(name) for name in values))
+    columns = []
+    for name in values:
+        read, *sources = _VALUES[name]
+        columns.append(read(*sources).alias(name))
+    return ledger.select(columns)
 
 
 def complete_sales(ledger: DataFrame, *required: str, optional: tuple[str, ...] = ()) -> DataFrame:

@@ -1,8 +1,8 @@
 """The four monthly rankings of countries and products.
 
 Months are taken as written, so ``2022-3`` and ``2022-03`` are ranked apart. Measures are summed and
-ranked exactly, and formatted last. By default money is read without its sign, as these reports
-always have been; ``signed=True`` counts losses and returns as negative.
+ranked exactly, and formatted last. By default money is read without its sign: ``(N)`` counts as
+plus N and ``-N`` as zero. ``signed=True`` counts losses and returns as negative.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,25 +61,37 @@ def monthly_reports(prepared: DataFrame, countries: int = 3, products: int = 2)
     One scan feeds one aggregation over both groupings, and one window ranks every report.
     """
     sums = prepared.groupingSets([["ym", "country"], ["ym", "product"]], "ym", "country", "product").agg(
-        (F.grouping("product") == 1).alias("is_country"), *(F.sum(name).alias(name) for name in ("units_sold", *MONEY_FIELDS))
+        (F.grouping("product") == 1).alias("is_country"),
+        *(F.sum(name).alias(name) for name in ("units_sold", *MONEY_FIELDS)),
     )
 
-    def entry(report: str, value: Column, merit: Column, k: int) -> Column:
-        return F.struct(F.lit(report).alias("report"), two_decimals(value).alias("value"), merit.alias("merit"), F.lit(k).alias("k"))
-
-    sales, units, profit, quotient = map(F.col, ("sales", "units_sold", "profit", "quotient"))
-    entries = F.when(
-        F.col("is_country"),
-        F.array(entry("sales", sales, F.array(sales), countries), entry("profit_ratio", quotient[0], quotient, countries)),
-    ).otherwise(F.array(entry("units", units, F.array(units), products), entry("low_profit", profit, F.array(-profit), products)))
-    contenders = sums.withColumn("quotient", exact_ratio(F.when(F.col("is_country"), profit), "cogs")).select(
-        "ym", F.coalesce("country", "product").alias("name"), F.inline(entries)
+    is_country, sales, units, profit = map(F.col, ("is_country", "sales", "units_sold", "profit"))
+    quotient = F.col("quotient")
+    country_entries = F.array(
+        _entry("sales", sales, F.array(sales), countries), _entry("profit_ratio", quotient[0], quotient, countries)
+    )
+    product_entries = F.array(
+        _entry("units", units, F.array(units), products), _entry("low_profit", profit, F.array(-profit), products)
+    )
+    entries = sums.withColumn("quotient", exact_ratio(F.when(is_country, profit), "cogs")).select(
+        "ym",
+        F.coalesce("country", "product").alias("name"),
+        F.inline(F.when(is_country, country_entries).otherwise(product_entries)),
     )
-    ranked = top_k_per_group(contenders, ["report", "ym"], "merit", max(countries, products))
+    ranked = top_k_per_group(entries, ["report", "ym"], "merit", max(countries, products))
     return ranked.where(F.col("top") <= F.col("k")).select("report", "ym", "name", "value", "top")
 
 
-def reports_from_folder(spark: SparkSession, folder: str, signed: bool = False, report_folder: str | None = None) -> DataFrame:
+def _entry(report: str, value: Column, merit: Column, k: int) -> Column:
+    """A group's entry in one report. ``merit`` sorts highest first, and is an array so that it can be a ratio."""
+    return F.struct(
+        F.lit(report).alias("report"), two_decimals(value).alias("value"), merit.alias("merit"), F.lit(k).alias("k")
+    )
+
+
+def reports_from_folder(
+    spark: SparkSession, folder: str, signed: bool = False, report_folder: str | None = None
+) -> DataFrame:
     """All four rankings straight from the CSV files below a folder. Unusable files are reported and left out."""
     files = read_csv_bodies(spark, folder)
     report_unusable(check_headers(files), report_folder)

@@ -69,8 +69,9 @@ def merge_totals(delivery: DataFrame, location: str, name: str) -> None:
 def stored_totals(spark: SparkSession, location: str) -> DataFrame:
     """The stored totals, with the ``outcome`` of the latest delivery: ``inserted``, ``updated`` or ``kept``."""
     table = _totals_table(spark, location)
-    outcome = F.when(F.col("first_load") == table.version, "inserted").when(F.col("last_load") == table.version, "updated")
-    return table.read().select(*GROUP, "n_rows", *MONEY_FIELDS, outcome.otherwise("kept").alias("outcome"))
+    is_new, is_changed = F.col("first_load") == table.version, F.col("last_load") == table.version
+    outcome = F.when(is_new, "inserted").when(is_changed, "updated").otherwise("kept")
+    return table.read().select(*GROUP, "n_rows", *MONEY_FIELDS, outcome.alias("outcome"))
 
 
 def partition_totals(stored: DataFrame) -> DataFrame:

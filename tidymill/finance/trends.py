@@ -44,15 +44,15 @@ def sales_trend(ledger: DataFrame) -> DataFrame:
         .withColumn("until", F.coalesce(F.lead(month).over(series) - 1, month))
         .select("product", "sales", F.posexplode(F.sequence(month, "until")).alias("months_on", "month"))
         .withColumn("sales", F.when(F.col("months_on") == 0, sales).otherwise(0))
-        .withColumns({"so_far": F.sum(sales).over(series), "year_earlier": F.lag(sales, 12).over(series)})
+        .withColumn("year_earlier", F.lag(sales, 12).over(series))
     )
-    until_december = F.last(F.when(month % 12 == 0, F.col("so_far") - sales), ignorenulls=True).over(series)
+    this_year = Window.partitionBy("product", year_of(month)).orderBy("month")
     earlier = F.col("year_earlier")
     return gap_free.select(
         "product",
         month_name(month).alias("sale_month"),
         "sales",
-        (F.col("so_far") - F.coalesce(until_december, F.lit(0))).cast(TOTAL).alias("year_to_date"),
+        F.sum(sales).over(this_year).cast(TOTAL).alias("year_to_date"),
         F.sum(sales).over(series.rowsBetween(-2, 0)).cast(TOTAL).alias("trailing_3"),
         F.when(earlier > 0, ratio(sales - earlier, earlier)).alias("yearly_growth"),
     )
@@ -98,11 +98,15 @@ def price_and_volume_effects(ledger: DataFrame) -> DataFrame:
         .where((units > 0) & (sales > 0))
         .groupBy("product", year_of("month").alias("sale_year"))
         .agg(total(sales).alias("sales"), F.sum(units).alias("units"))
-        .withColumns({f"previous_{name}": previous_period(name, ["product"], "sale_year") for name in ("sales", "units")})
+        .withColumns(
+            {f"previous_{name}": previous_period(name, ["product"], "sale_year") for name in ("sales", "units")}
+        )
         .where(old_sales.isNotNull())
     )
     volume = ratio(units - old_units, old_units) * old_sales
     # In cents the cross products are exact, so an unchanged price gives exactly 0, unless they overflow.
     cross = F.try_multiply(sales * 100, old_units) - F.try_multiply(old_sales * 100, units)
     price = F.coalesce(ratio(cross, old_units * 100), sales - old_sales - volume)
-    return years.select("product", "sale_year", sales, old_sales, volume.alias("volume_effect"), price.alias("price_effect"))
+    return years.select(
+        "product", "sale_year", sales, old_sales, volume.alias("volume_effect"), price.alias("price_effect")
+    )

@@ -25,4 +25,5 @@ def money(text: str, signed: bool = True) -> str:
     form = matching(f"regexp_replace({text}, '[$,]', '', 'g')", rf"-?{_DIGITS}|\({_DIGITS}\)|-")
     size = f"round(CAST('0' || trim({form}, '(-)') AS DECIMAL(20, 6)), 2)"
     bracketed, dashed = (-1, -1) if signed else (1, 0)
-    return f"CAST({size} * CASE left({form}, 1) WHEN '(' THEN {bracketed} WHEN '-' THEN {dashed} ELSE 1 END AS DECIMAL(18, 2))"
+    sign = f"CASE left({form}, 1) WHEN '(' THEN {bracketed} WHEN '-' THEN {dashed} ELSE 1 END"
+    return f"CAST({size} * {sign} AS DECIMAL(18, 2))"

@@ -32,8 +32,8 @@ def number(text: ColumnOrName) -> Column:
 def money(text: ColumnOrName, signed: bool = True, float32: bool = False) -> Column:
     """An amount such as ``$1,234.50``, ``$(12.00)``, ``-$3`` or ``$-``, rounded half up to cents.
 
-    A lone dash is zero. If ``signed``, both ``(N)`` and ``-N`` are negative. Otherwise amounts are
-    read the way the classic monthly reports read them: ``(N)`` is plus N and ``-N`` is zero.
+    A lone dash is zero. If ``signed``, both ``(N)`` and ``-N`` are negative. Otherwise no amount
+    is: ``(N)`` is plus N and ``-N`` is zero.
     ``float32`` reproduces figures from systems that hold amounts in single precision.
     """
 

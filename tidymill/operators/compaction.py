@@ -21,7 +21,9 @@ def compact(table: SnapshotTable, rows_per_file: int = 2_000_000) -> DataFrame:
     rows_before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.desc("_rows"), "_file")) - F.col("_rows")
     files = table.read().groupBy(*keys, file).agg(F.count("*").alias("_rows"))
     files = materialize(files.withColumn("_bin", F.floor(rows_before / rows_per_file)))
-    outcome = files.groupBy(*keys).agg(F.count("*").alias("files_before"), F.count_distinct("_bin").alias("files_after"))
+    outcome = files.groupBy(*keys).agg(
+        F.count("*").alias("files_before"), F.count_distinct("_bin").alias("files_after")
+    )
 
     crowded = table.partitions_of(outcome.where(F.col("files_after") < F.col("files_before")))
     if crowded:

@@ -12,7 +12,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.operators.joins import lookup_join
@@ -55,6 +55,7 @@ def _contract(links: DataFrame) -> DataFrame:
     block_size = LINKS_PER_TASK
 
     def join_up(block):
+        """Number the nodes by their order, then hook higher roots onto lower ones until no link joins two."""
         ends = pc.dictionary_encode(pa.chunked_array(block["a"].chunks + block["b"].chunks).combine_chunks())
         codes, n_nodes = ends.indices.to_numpy(), len(ends.dictionary)
         order = np.empty(n_nodes, np.int64)

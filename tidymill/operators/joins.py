@@ -55,28 +55,35 @@ def salted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str =
     key = _key_hash(left, right, on)
     grids = [(hashed, *_grid(n_left, n_right, how)) for hashed, n_left, n_right in _hot_keys(left, right, key)]
     if not grids:
-        return left.join(right, list(on), how)
+        return _shuffled_join(left, right, on, how)
 
-    spark = left.sparkSession
-    hot = F.broadcast(constant_frame(spark, grids, "_key long, _height int, _width int"))
+    hot = F.broadcast(constant_frame(left.sparkSession, grids, "_key long, _height int, _width int"))
     height, width = F.coalesce("_height", F.lit(1)), F.coalesce("_width", F.lit(1))
 
     def salted(side: DataFrame, pieces: Column, copies: Column, cell: Column) -> DataFrame:
-        # The partition id parts exact copies of a row and, unlike a random number, is the same on a retry.
-        draw = F.xxhash64(F.spark_partition_id(), *(as_column(name) for name, kind in side.dtypes if "map<" not in kind))
-        cells = (
+        # The partition id separates exact copies of a row and, unlike a random number, is the same on a retry.
+        hashable = [as_column(name) for name, kind in side.dtypes if "map<" not in kind]
+        draw = F.xxhash64(F.spark_partition_id(), *hashable)
+        return (
             side.join(hot, key == F.col("_key"), "left")
             .withColumn("_piece", F.pmod(draw, pieces))
             .withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
             .select(*map(as_column, side.columns), cell.alias("_cell"))
         )
-        # A fixed width keeps adaptive execution from merging cells that are small only before the join.
-        return cells.repartition(shuffle_width(spark), *on, "_cell")
 
     piece, copy = F.col("_piece"), F.col("_copy")
     left_cells = salted(left, height, width, piece * width + copy)
     right_cells = salted(right, width, height, copy * width + piece)
-    return left_cells.join(right_cells, [*on, "_cell"], how).drop("_cell")
+    return _shuffled_join(left_cells, right_cells, [*on, "_cell"], how).drop("_cell")
+
+
+def _shuffled_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """A join that trusts no size estimate: exploded inputs and many-to-many outputs are larger than they seem.
+
+    The hint rules out a broadcast, and the fixed width keeps adaptive execution from merging tasks.
+    """
+    width = shuffle_width(left.sparkSession)
+    return left.repartition(width, *on).join(right.repartition(width, *on).hint("merge"), list(on), how)
 
 
 def _key_hash(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Column:

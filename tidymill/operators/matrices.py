@@ -39,7 +39,8 @@ def sum_over_batches(
                 totals = part if totals is None else totals + part
         if totals is not None:
             cells = np.nonzero(totals.any(axis=0))
-            yield pa.record_batch([*(index.astype(np.int32) for index in cells), *(m[cells] for m in totals)], names=names)
+            columns = [index.astype(np.int32) for index in cells] + [measure[cells] for measure in totals]
+            yield pa.record_batch(columns, names=names)
 
     schema = ", ".join([f"{name} int" for name in axes] + [f"{name} long" for name in measures])
     partial = frame.select(vector).mapInArrow(add_up, schema)

@@ -21,13 +21,14 @@ def _in_ranges(
     """The rows with ``_before``, their group's sums over earlier ranges, and the window of one range."""
     group = F.struct(*by) if by else F.lit(0)
     # Range borders come from a sample, so they are fixed by storing the result before it is read twice.
-    ranged = materialize(frame.repartitionByRange(*by, *order).withColumns({"_range": F.spark_partition_id(), "_group": group}))
+    ranges = frame.repartitionByRange(*by, *order)
+    ranged = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_group": group}))
     earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     continued = (
         ranged.groupBy("_group", "_range")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .withColumns({"_ranges_before": F.count("*").over(earlier), **{name: F.sum(name).over(earlier) for name in amounts}})
-        .where(F.col("_ranges_before") > 0)
+        .withColumns({name: F.sum(name).over(earlier) for name in amounts})
+        .dropna(subset=list(amounts))
         .select("_group", "_range", F.struct(*amounts).alias("_before"))
     )
     # Only one group can cross each border, so there is at most one such row per shuffle partition.

@@ -3,12 +3,18 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymill.plans.scratch import materialize
 
 
+def _position(q: Fraction) -> Column:
+    """``ceil(q * n_rows)`` in integer arithmetic, and at least 1."""
+    rounded_up = F.expr(f"(n_rows * {q.numerator} + {q.denominator - 1}) div {q.denominator}")
+    return F.greatest(rounded_up, F.lit(1)).alias("_position")
+
+
 def exact_quantiles(frame: DataFrame, by: Sequence[str], amount: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
     """Per group, ``n_rows`` and for each quantile q the amount at sorted position ``ceil(q * n_rows)``.
 
@@ -22,13 +28,7 @@ def exact_quantiles(frame: DataFrame, by: Sequence[str], amount: str, quantiles:
     counts = materialize(frame.groupBy(*by, amount).agg(F.count("*").alias("_n")).withColumn("_band", band))
 
     group = Window.partitionBy(*by)
-    positions = [
-        F.struct(
-            F.lit(name).alias("_quantile"),
-            F.expr(f"greatest(1, (n_rows * {q.numerator} + {q.denominator - 1}) div {q.denominator})").alias("_position"),
-        )
-        for name, q in quantiles.items()
-    ]
+    positions = [F.struct(F.lit(name).alias("_quantile"), _position(q)) for name, q in quantiles.items()]
     wanted = (
         counts.groupBy(*by, "_band")
         .agg(F.sum("_n").alias("_in_band"))

@@ -44,10 +44,9 @@ def tagged_values(columns: Sequence[str], separator: str = ":") -> Column:
 
 def tag_with_column_name(frame: DataFrame, columns: Sequence[str], separator: str = ":") -> DataFrame:
     """Prefix every value of the listed columns with its column's name. Null stays null."""
-    positions = {name: position for position, name in enumerate(columns)}
-    return frame.withColumn("_tagged", tagged_values(columns, separator)).selectExpr(
-        *(f"_tagged[{positions[name]}] AS {quoted(name)}" if name in positions else quoted(name) for name in frame.columns)
-    )
+    tagged = {name: f"_tagged[{position}] AS {quoted(name)}" for position, name in enumerate(columns)}
+    expressions = [tagged.get(name, quoted(name)) for name in frame.columns]
+    return frame.withColumn("_tagged", tagged_values(columns, separator)).selectExpr(*expressions)
 
 
 def pack_columns(

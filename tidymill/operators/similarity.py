@@ -40,7 +40,8 @@ def similar_sets(members: DataFrame, threshold: Fraction, min_size: int = 1) ->
     if oversized.isEmpty():
         pairs = _pairs_of_arrays(members, threshold, min_size)
     else:
-        large = lookup_join(members, sizes.where(F.col("size") >= max(min_size, int(MAX_ARRAY_SIZE * threshold))), ["owner"])
+        smallest_partner = max(min_size, int(MAX_ARRAY_SIZE * threshold))
+        large = lookup_join(members, sizes.where(F.col("size") >= smallest_partner), ["owner"])
         ordinary = lookup_join(members, oversized, ["owner"], "left_anti")
         pairs = _pairs_of_arrays(ordinary, threshold, min_size).unionByName(_pairs_with_oversized(large, threshold))
     return pairs.select(
@@ -59,7 +60,8 @@ def _times(size: Column, share: Fraction) -> Column:
 def _keep_similar(overlaps: DataFrame, threshold: Fraction, *names: str) -> DataFrame:
     shared = F.col("n_shared").cast("long")
     union = F.col("size_a") + F.col("size_b") - shared
-    return overlaps.where(shared >= _times(union, threshold)).select(*names, shared.alias("n_shared"), union.alias("n_union"))
+    similar = overlaps.where(shared >= _times(union, threshold))
+    return similar.select(*names, shared.alias("n_shared"), union.alias("n_union"))
 
 
 def _sizes_fit(threshold: Fraction, name: str) -> Column:
@@ -73,9 +75,11 @@ def _side(frame: DataFrame, side: str, *names: str) -> DataFrame:
 
 
 def _pairs_with_oversized(large: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar pairs whose larger set is oversized. Few sets are large enough to take part."""
     large = materialize(large)
+    oversized = large.where(F.col("size") > MAX_ARRAY_SIZE)
     overlaps = (
-        salted_join(_side(large, "a", "owner", "size"), _side(large.where(F.col("size") > MAX_ARRAY_SIZE), "b", "owner", "size"), ["element"])
+        salted_join(_side(large, "a", "owner", "size"), _side(oversized, "b", "owner", "size"), ["element"])
         .where(_sizes_fit(threshold, "owner"))
         .groupBy("owner_a", "owner_b", "size_a", "size_b")
         .agg(F.count("*").alias("n_shared"))
@@ -84,6 +88,7 @@ def _pairs_with_oversized(large: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _pairs_of_arrays(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """The similar pairs of ordinary sets: candidates among the distinct sets, verified, then traced to their owners."""
     frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
     owners = materialize(
         lookup_join(members, frequencies, ["element"])
@@ -102,8 +107,10 @@ def _pairs_of_arrays(members: DataFrame, threshold: Fraction, min_size: int) ->
         owners.groupBy("set", "size").count().where(F.col("count") > 1).select("set", "set", "size", "size")
     )
     for side in "ab":
-        pairs = salted_join(materialize(pairs), _side(owners.select("set", "owner"), side, "set", "owner"), [f"set_{side}"])
-    return pairs.where((F.col("set_a") != F.col("set_b")) | (F.col("owner_a") < F.col("owner_b"))).drop("set_a", "set_b")
+        owners_of_sets = _side(owners.select("set", "owner"), side, "set", "owner")
+        pairs = salted_join(materialize(pairs), owners_of_sets, [f"set_{side}"])
+    is_first_listing = (F.col("set_a") != F.col("set_b")) | (F.col("owner_a") < F.col("owner_b"))
+    return pairs.where(is_first_listing).drop("set_a", "set_b")
 
 
 def candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -130,4 +137,9 @@ def candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     smallest_partner = F.ceil(_times(size, threshold))
     as_smaller = signatures("a", F.ceil(_times(size, 2 * threshold / (1 + threshold))), F.array(parts_for(size)))
     as_larger = signatures("b", smallest_partner, F.sequence(parts_for(smallest_partner), parts_for(size)))
-    return salted_join(as_smaller, as_larger, ["signature"]).where(_sizes_fit(threshold, "set")).select("set_a", "set_b").distinct()
+    return (
+        salted_join(as_smaller, as_larger, ["signature"])
+        .where(_sizes_fit(threshold, "set"))
+        .select("set_a", "set_b")
+        .distinct()
+    )

@@ -17,10 +17,15 @@ def _rulings(policy_rows: DataFrame, with_groups: bool = False, memberships: Dat
 
     An exception list lifts only the matching list of its own policy.
     """
-    covered = items(policy_rows, *_POLICY).select("*", F.inline("accesses")).where(F.col("is_allowed") & F.isnotnull("access_type"))
+    covered = (
+        items(policy_rows, *_POLICY)
+        .select("*", F.inline("accesses"))
+        .where(F.col("is_allowed") & F.isnotnull("access_type"))
+    )
 
     def naming(names: str, subject: str) -> DataFrame:
-        return covered.select(*_POLICY, "list_name", "access_type", F.explode(names).alias(subject)).dropna(subset=[subject])
+        named = covered.select(*_POLICY, "list_name", "access_type", F.explode(names).alias(subject))
+        return named.dropna(subset=[subject])
 
     subjects = naming("users", "user_name").withColumn("group_name", F.lit(None).cast("string"))
     if with_groups:
@@ -43,7 +48,11 @@ def access_conflicts(exports: DataFrame) -> DataFrame:
     """Per service, user and access type: ``allowed``, ``denied`` or, if both, ``conflict``. Resources are ignored."""
     allows, denies = F.bool_or("allows"), F.bool_or("denies")
     verdict = F.when(allows & denies, "conflict").when(allows, "allowed").otherwise("denied")
-    return _rulings(enabled_policies(exports)).groupBy("site", "service", "user_name", "access_type").agg(verdict.alias("verdict"))
+    return (
+        _rulings(enabled_policies(exports))
+        .groupBy("site", "service", "user_name", "access_type")
+        .agg(verdict.alias("verdict"))
+    )
 
 
 def effective_access(exports: DataFrame, memberships: DataFrame | None = None) -> DataFrame:
@@ -63,9 +72,10 @@ def effective_access(exports: DataFrame, memberships: DataFrame | None = None) -
     """
     in_force = materialize(enabled_policies(exports).withColumn("resources", _tidy_resources()))
     applying = materialize(_applying_policies(in_force.where(F.size("resources") > 0)))
+    rulings = _rulings(in_force, with_groups=True, memberships=memberships)
     decision = F.max(F.struct("priority", "denies", (-F.col("policy_no")).alias("earliest"), "policy_id"))
     return (
-        salted_join(applying, _rulings(in_force, True, memberships), _POLICY)
+        salted_join(applying, rulings, _POLICY)
         .groupBy("site", "service", "resource", *_SUBJECT, "access_type")
         .agg(
             F.when(decision["denies"], "denied").otherwise("allowed").alias("verdict"),
@@ -79,7 +89,9 @@ def _tidy_resources() -> Column:
     """A policy's resources sorted by kind, without nulls, and with no pattern ending in a slash but the root."""
 
     def tidy(resource: Column) -> Column:
-        patterns = F.transform(F.array_compact(resource["patterns"]), lambda pattern: F.regexp_replace(pattern, r"(?<!^)/+\z", ""))
+        patterns = F.transform(
+            F.array_compact(resource["patterns"]), lambda pattern: F.regexp_replace(pattern, r"(?<!^)/+\z", "")
+        )
         return F.struct(
             resource["kind"].alias("kind"),
             F.coalesce(F.array_distinct(patterns), F.array()).alias("patterns"),
@@ -95,13 +107,18 @@ def _named_resources() -> Column:
 
     def choices(resource: Column) -> Column:
         rest = F.array(F.when(resource["kind"] == "path", "/*").otherwise("*"))
-        names = F.when(resource["is_excludes"], F.array_union(resource["patterns"], rest)).otherwise(resource["patterns"])
+        patterns = resource["patterns"]
+        names = F.when(resource["is_excludes"], F.array_union(patterns, rest)).otherwise(patterns)
         return F.transform(names, lambda name: F.struct(resource["kind"].alias("kind"), name.alias("name")))
 
     def extended(combinations: Column, resource: Column) -> Column:
-        return F.flatten(F.transform(combinations, lambda parts: F.transform(choices(resource), lambda part: F.array_append(parts, part))))
+        def with_each_choice(parts: Column) -> Column:
+            return F.transform(choices(resource), lambda part: F.array_append(parts, part))
+
+        return F.flatten(F.transform(combinations, with_each_choice))
 
-    return F.aggregate("resources", F.array(F.array()).cast("array<array<struct<kind: string, name: string>>>"), extended)
+    one_empty_combination = F.array(F.array()).cast("array<array<struct<kind: string, name: string>>>")
+    return F.aggregate("resources", one_empty_combination, extended)
 
 
 def _matches(resource: Column, part: Column) -> Column:

@@ -138,7 +138,8 @@ def as_exports(files: DataFrame) -> DataFrame:
     def policy(source: Column) -> list[Column]:
         return [
             *renamed(source, policy_id="id", policy_version="version", service="service", policy_name="name"),
-            *renamed(source, policy_priority="policyPriority", is_enabled="isEnabled", is_audit_enabled="isAuditEnabled"),
+            *renamed(source, policy_priority="policyPriority"),
+            *renamed(source, is_enabled="isEnabled", is_audit_enabled="isAuditEnabled"),
             _each(F.map_entries(source["resources"]), resource).alias("resources"),
             *(_each(source[member], item).alias(name) for name, member in zip(ITEM_LISTS, _ITEM_MEMBERS)),
         ]

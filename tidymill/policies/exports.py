@@ -3,7 +3,7 @@
 Anything nested may be null. A null list counts as empty and a null struct as absent.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymill.operators.ranking import latest_per_key
@@ -27,10 +27,13 @@ def current(exports: DataFrame) -> DataFrame:
     return latest_per_key(exports, ["site"], EXPORT_ORDER)
 
 
-def policies(exports: DataFrame, *keep: Column | str) -> DataFrame:
+def policies(exports: DataFrame, *keep: str) -> DataFrame:
     """One row per policy: ``keep``, its ``policy_no`` in the export from 1, and its fields."""
-    listed = exports.select(*keep, F.posexplode("policies").alias("policy_no", "policy")).where(F.col("policy").isNotNull())
-    return listed.withColumn("policy_no", F.col("policy_no") + 1).select("*", "policy.*").drop("policy")
+    return (
+        exports.select(*keep, F.posexplode("policies").alias("policy_no", "policy"))
+        .where(F.col("policy").isNotNull())
+        .select(*keep, (F.col("policy_no") + 1).alias("policy_no"), "policy.*")
+    )
 
 
 def enabled_policies(exports: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def items(policy_rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def mentions(policy_rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per name in the users of a policy's ``policy_items``: ``keep``, the item's other fields and ``user_name``."""
+    """One row per user entry of a policy's ``policy_items``: ``keep``, the item's other fields, ``user_name``."""
     allowing = policy_rows.select(*keep, F.inline("policy_items"))
     return allowing.withColumn("user_name", F.explode("users")).drop("users")
 

@@ -20,7 +20,8 @@ def _transitions(exports: DataFrame) -> DataFrame:
     votes of one kind only has changed. No site's history is ever gathered in one task. A pair
     that is still held ends at the step after the last export, where the export columns are null.
     """
-    timeline = materialize(running_totals(exports.select("site", *EXPORT_ORDER), ["site"], EXPORT_ORDER, {"step": F.lit(1)}))
+    dates = exports.select("site", *EXPORT_ORDER)
+    timeline = materialize(running_totals(dates, ["site"], EXPORT_ORDER, {"step": F.lit(1)}))
     held = pairs(exports.select("export_id", "policies").join(timeline, "export_id"), "site", "step")
     votes = held.select(*_PAIR, F.posexplode(F.array("step", F.col("step") + 1)).alias("is_against", "step"))
     return (
@@ -80,7 +81,8 @@ def _latest_states(rows: DataFrame) -> DataFrame:
 
 
 def _settled(rows: DataFrame) -> DataFrame:
+    """Stored and new rows reduced to the latest of each policy and site, with ``is_deleted`` worked out anew."""
     rows = rows.drop("is_deleted")
-    site_rows = rows.where(F.col("policy_id").isNull())
-    last_exports = latest_per_key(site_rows, ["site"], EXPORT_ORDER).select("export_id", F.lit(False).alias("is_deleted"))
+    site_rows = latest_per_key(rows.where(F.col("policy_id").isNull()), ["site"], EXPORT_ORDER)
+    last_exports = site_rows.select("export_id", F.lit(False).alias("is_deleted"))
     return _latest_states(rows).join(last_exports, "export_id", "left").fillna({"is_deleted": True})

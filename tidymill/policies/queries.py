@@ -25,7 +25,8 @@ def policy_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the policies of all JSON files as a flat table, and return it."""
-    return documents.write_catalog(load(spark, data_dir, "policy_files"), f"{scratch_folder(spark, 'catalog')}/policies")
+    folder = f"{scratch_folder(spark, 'catalog')}/policies"
+    return documents.write_catalog(load(spark, data_dir, "policy_files"), folder)
 
 
 def policy_exports_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def policy_access_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_items_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allow, deny and exception lists in one table, each row tagged with its list."""
-    return review.tagged_items(load_exports(spark, data_dir, "policy_id", "service", *_of_all_lists("users", "delegate_admin")))
+    fields = ["policy_id", "service", *_of_all_lists("users", "delegate_admin")]
+    return review.tagged_items(load_exports(spark, data_dir, *fields))
 
 
 def policy_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,8 @@ def policy_user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_access_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which accesses each user is allowed, denied or both, per service."""
-    return access.access_conflicts(load_exports(spark, data_dir, "service", "is_enabled", *_of_all_lists("users", "accesses")))
+    fields = ["service", "is_enabled", *_of_all_lists("users", "accesses")]
+    return access.access_conflicts(load_exports(spark, data_dir, *fields))
 
 
 def policy_wildcard_grants(spark: SparkSession, data_dir: str) -> DataFrame:

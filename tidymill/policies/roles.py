@@ -69,7 +69,8 @@ def _best_roles(items: DataFrame) -> DataFrame:
     fits = candidates.select(*_ROLE, "user", "is_role").join(lists, ["site", "user"])
 
     size = F.size("members")
-    saving = F.sum("n_items").over(Window.partitionBy(*_ROLE)) * (size - 1) - F.when(F.col("is_role"), 0).otherwise(size)
+    cost_to_define = F.when(F.col("is_role"), 0).otherwise(size)
+    saving = F.sum("n_items").over(Window.partitionBy(*_ROLE)) * (size - 1) - cost_to_define
     offers = fits.where(F.size(F.array_except("members", "left")) == 0).withColumn("saving", saving)
     chosen = first_k_per_group(offers, ["site", "left"], [F.desc("saving"), "members"], 1)
     # Counted again, since some of the lists that a role fits have chosen another.

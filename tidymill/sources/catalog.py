@@ -60,7 +60,8 @@ def attach_table(spark: SparkSession, name: str, location: str, partition_by: Se
     folder = Location(spark, location)
     if spark.catalog.tableExists(name) or not folder.glob(f"{partition_by[0]}=*"):
         return
-    columns, keys = _column_list(read_partitioned(spark, location, partition_by).schema), ", ".join(map(quoted, partition_by))
+    columns = _column_list(read_partitioned(spark, location, partition_by).schema)
+    keys = ", ".join(map(quoted, partition_by))
     statement = f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION :folder"
     spark.sql(statement, args={"name": name, "folder": folder.uri()})
     spark.catalog.recoverPartitions(name)

@@ -41,7 +41,8 @@ def _joined_in_order(order: str, text: Column) -> Column:
 
 def _blocks(lines: DataFrame) -> DataFrame:
     """Consecutive lines joined into blocks, which sort in file order by ``block``."""
-    numbered = lines.select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("line"))
+    line = F.monotonically_increasing_id().alias("line")
+    numbered = lines.select("value", "_metadata.file_path", "_metadata.file_block_start", line)
     block = F.struct("file_block_start", F.expr(f"line div {LINES_PER_BLOCK}"))
     blocks = numbered.groupBy(F.col("file_path").alias("file_name"), block.alias("block"))
     return materialize(blocks.agg(_joined_in_order("line", F.concat("value", F.lit("\n")))))
@@ -68,7 +69,9 @@ def _whole_records(blocks: DataFrame) -> DataFrame:
 
 
 def _with_headers(pieces: DataFrame) -> DataFrame:
+    """The pieces with their file's header in front, except for the first piece, which has it already."""
     starts = pieces.select("file_name", "owner", header_record("text").alias("header")).dropna()
     headers = starts.groupBy("file_name").agg(F.min(F.struct("owner", "header")).alias("first"))
     header = F.when(F.col("owner") != F.col("first.owner"), F.col("first.header"))
-    return lookup_join(pieces, headers, ["file_name"], "left").select("file_name", F.concat_ws("\n", header, "text").alias("body"))
+    body = F.concat_ws("\n", header, "text").alias("body")
+    return lookup_join(pieces, headers, ["file_name"], "left").select("file_name", body)

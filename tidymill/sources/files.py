@@ -59,4 +59,5 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
     A file that is a list of objects gives a row for each. Without a ``schema``, an extra pass over
     all files infers one.
     """
-    return spark.read.options(**STRICT_JSON).json(path, schema, multiLine=True, mode="PERMISSIVE", recursiveFileLookup=True)
+    reader = spark.read.options(**STRICT_JSON, multiLine=True, mode="PERMISSIVE", recursiveFileLookup=True)
+    return reader.json(path, schema)

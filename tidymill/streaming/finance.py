@@ -21,7 +21,7 @@ _ON_DISK_STATE = {
 
 
 class FileIngest(StreamJob):
-    """Appends the cleaned records of each arriving sales file, exactly once, to a table partitioned by year and month."""
+    """Appends each arriving sales file's cleaned records, exactly once, to a table partitioned by year and month."""
 
     def records(self) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.location}/records", PARTITION_FIELDS)
@@ -40,7 +40,9 @@ class FileIngest(StreamJob):
     def read(self) -> DataFrame:
         """Control totals of the table: records and signed sales per file, year and month."""
         amounts = self.records().read().withColumn("sales", money("sales"))
-        return amounts.groupBy("file_id", *PARTITION_FIELDS).agg(F.count("*").alias("n_records"), total("sales").alias("sales"))
+        return amounts.groupBy("file_id", *PARTITION_FIELDS).agg(
+            F.count("*").alias("n_records"), total("sales").alias("sales")
+        )
 
 
 class TopCountries(StreamJob):

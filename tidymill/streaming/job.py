@@ -7,7 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
-def read_arrivals(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000) -> DataFrame:
+def read_arrivals(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
+) -> DataFrame:
     """The Parquet files of a folder as a stream, oldest first, in batches of bounded size."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

@@ -8,7 +8,7 @@ from tidymill.functions.text import label
 from tidymill.operators.ranking import latest_per_key
 from tidymill.sources.snapshots import SnapshotTable
 from tidymill.streaming.job import StreamJob
-from tidymill.streaming.totals import StoredTotals, batch_delivery, is_fold_due
+from tidymill.streaming.totals import StoredTotals, append_batch
 from tidymill.surveys.long_form import IDS, to_long
 from tidymill.surveys.questionnaire import Questionnaire
 from tidymill.surveys.ratings import Ratings
@@ -27,7 +27,8 @@ class LongAnswers(SurveyJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         long = to_long(stream, Questionnaire.resolve(self.mapping, stream), ids=("row_id", *IDS))
-        return long.where(F.col("value").isNotNull()).writeStream.format("parquet").option("path", f"{self.location}/answers")
+        given = long.where(F.col("value").isNotNull())
+        return given.writeStream.format("parquet").option("path", f"{self.location}/answers")
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.location}/answers")
@@ -38,11 +39,12 @@ class BrandScores(SurveyJob):
 
     Each batch first logs the versions that it makes current, each with the ratings it withdraws,
     and then adds the difference to the scores. The second step reads the log, so a stop between
-    the two is harmless.
+    the two is harmless. Every batch scans the log's compact rows once, so prefer large batches.
     """
 
     def _scores(self) -> StoredTotals:
-        return StoredTotals(self.spark, f"{self.location}/scores", ["brand", "attribute"], {"n_ratings": F.sum, "points": F.sum})
+        measures = {"n_ratings": F.sum, "points": F.sum}
+        return StoredTotals(self.spark, f"{self.location}/scores", ["brand", "attribute"], measures)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         key = label("response_id")
@@ -50,30 +52,31 @@ class BrandScores(SurveyJob):
         rated = ratings.per_response(key.alias("response_id"), F.struct("exported_at", "row_id").alias("version"))
 
         def update(batch: DataFrame, batch_id: int) -> None:
-            self._scores().add(_differences(self._log_versions(batch, batch_id), ratings), batch_id)
+            newest = _latest(batch).persist()
+            try:
+                self._scores().add(_differences(self._log_versions(newest, batch_id), ratings), batch_id)
+            finally:
+                newest.unpersist()
 
         return rated.writeStream.foreachBatch(update)
 
-    def _log_versions(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Log the batch's responses that are newer than any seen before, and return them from the log."""
+    def _log_versions(self, newest: DataFrame, batch_id: int) -> DataFrame:
+        """Log those of a batch's responses that are newer than any seen before, and return them from the log."""
         log = SnapshotTable(self.spark, f"{self.location}/versions")
-        newest = _latest(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        if not log.version:
-            log.append(newest.withColumn("withdrawn", F.lit(None).cast("array<tinyint>")), batch_delivery(batch_id))
-        else:
-            known = _latest(log.read().join(batch.select("response_id"), "response_id", "left_semi"))
-            old = known.select("response_id", F.col("version").alias("old_version"), F.col("grid").alias("withdrawn"))
-            is_newer = F.col("old_version").isNull() | (F.col("version") > F.col("old_version"))
-            accepted = newest.join(old, "response_id", "left").where(is_newer).drop("old_version")
-            if is_fold_due(log):
-                log.replace(None, _latest(log.read().unionByName(accepted)), batch_delivery(batch_id))
-            else:
-                log.append(accepted, batch_delivery(batch_id))
+        known = _latest(log.read().join(newest, "response_id", "left_semi")) if log.version else newest.limit(0)
+        old = known.select("response_id", F.col("version").alias("old_version"), F.col("grid").alias("withdrawn"))
+        accepted = (
+            newest.join(old, "response_id", "left")
+            .where(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))
+            .drop("old_version")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        )
+        append_batch(log, accepted, batch_id, fold=_latest)
         return log.read().where(F.col("batch_id") == batch_id)
 
     def read(self) -> DataFrame:
         scores = self._scores().read().where(F.col("n_ratings") > 0)
-        return scores.select("brand", "attribute", "n_ratings", (F.col("points") / F.col("n_ratings")).alias("mean_rating"))
+        return scores.withColumn("mean_rating", F.col("points") / F.col("n_ratings")).drop("points")
 
 
 def _latest(versions: DataFrame) -> DataFrame:
@@ -84,5 +87,7 @@ def _differences(accepted: DataFrame, ratings: Ratings) -> DataFrame:
     """Per brand and attribute, the ratings and points that new versions add, less those they withdraw."""
     signed = accepted.select(F.stack(F.lit(2), F.lit(1), "grid", F.lit(-1), "withdrawn").alias("sign", "grid"))
     cells = signed.select("sign", F.posexplode("grid").alias("position", "rating")).where(F.col("rating") > 0)
-    totals = cells.groupBy("position").agg(F.sum("sign").alias("n_ratings"), F.sum(F.col("sign") * F.col("rating")).alias("points"))
+    totals = cells.groupBy("position").agg(
+        F.sum("sign").alias("n_ratings"), F.sum(F.col("sign") * F.col("rating")).alias("points")
+    )
     return ratings.named(totals.select(*ratings.grid_position("position"), "n_ratings", "points"))

@@ -17,7 +17,10 @@ class WordCounts(StreamJob):
         return StoredTotals(self.spark, f"{self.location}/counts", ["word"], {"count": F.sum})
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda lines, batch_id: self._counts().add(count_tokens(lines), batch_id))
+        return stream.writeStream.foreachBatch(self._count)
+
+    def _count(self, lines: DataFrame, batch_id: int) -> None:
+        self._counts().add(count_tokens(lines), batch_id)
 
     def read(self) -> DataFrame:
         return self._counts().read()

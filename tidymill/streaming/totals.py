@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tidymill.operators.merging import Fold
 from tidymill.sources.snapshots import Delivery, SnapshotTable
 
 FOLD_EVERY = 32
@@ -14,9 +15,12 @@ def batch_delivery(batch_id: int) -> Delivery:
     return Delivery("stream", batch_id)
 
 
-def is_fold_due(table: SnapshotTable) -> bool:
-    """Whether the table's next change should also merge what the batches before it appended."""
-    return table.version > 0 and table.version % FOLD_EVERY == 0
+def append_batch(table: SnapshotTable, rows: DataFrame, batch_id: int, fold: Fold) -> None:
+    """Append a batch's rows once. Every ``FOLD_EVERY`` batches, the whole table is replaced by its ``fold``."""
+    if table.version and table.version % FOLD_EVERY == 0:
+        table.replace(None, fold(table.read().unionByName(rows)), batch_delivery(batch_id))
+    else:
+        table.append(rows, batch_delivery(batch_id))
 
 
 class StoredTotals:
@@ -26,16 +30,15 @@ class StoredTotals:
     merges the parts, and every ``FOLD_EVERY`` batches they are merged for good.
     """
 
-    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str], measures: Mapping[str, Callable[[str], Column]]):
+    def __init__(
+        self, spark: SparkSession, location: str, keys: Sequence[str], measures: Mapping[str, Callable[[str], Column]]
+    ):
         self._table = SnapshotTable(spark, location)
         self._keys, self._measures = keys, measures
 
     def add(self, partial: DataFrame, batch_id: int) -> None:
         """Add a batch's totals, unless that batch has been added."""
-        if is_fold_due(self._table):
-            self._table.replace(None, self._merged(self._table.read().unionByName(partial)), batch_delivery(batch_id))
-        else:
-            self._table.append(partial, batch_delivery(batch_id))
+        append_batch(self._table, partial, batch_id, self._merged)
 
     def read(self) -> DataFrame:
         return self._merged(self._table.read())

@@ -33,10 +33,12 @@ _ANSWER_COUNTS = "(SELECT question, count(value) AS n_answers FROM answers GROUP
 
 ANSWERS_PER_CELL = f"""
     WITH {SURVEY_PARTS}
-    SELECT attribute, brand, question, n_answers FROM cells LEFT JOIN {_ANSWER_COUNTS} USING (question) WHERE question <> ''"""
+    SELECT attribute, brand, question, n_answers FROM cells LEFT JOIN {_ANSWER_COUNTS} USING (question)
+    WHERE question <> ''"""
 
 ANSWERS_PER_QUESTION = f"""
-    WITH {SURVEY_PARTS} SELECT question, n_answers, attribute, brand FROM {_ANSWER_COUNTS} LEFT JOIN cells USING (question)"""
+    WITH {SURVEY_PARTS} SELECT question, n_answers, attribute, brand
+    FROM {_ANSWER_COUNTS} LEFT JOIN cells USING (question)"""
 
 ANSWER_SHEET = f"SELECT row_id, * {_NOT_ANSWERS} FROM survey_responses"
 
@@ -44,7 +46,8 @@ ALL_ANSWERS = f"WITH {SURVEY_PARTS} SELECT row_id, question, value FROM answers"
 
 SURVEY_ANSWERS_LABELLED = f"""
     WITH {SURVEY_PARTS}
-    SELECT row_id, question, brand, attribute, value FROM answers LEFT JOIN cells USING (question) WHERE value IS NOT NULL"""
+    SELECT row_id, question, brand, attribute, value FROM answers LEFT JOIN cells USING (question)
+    WHERE value IS NOT NULL"""
 
 SURVEY_PACK_ANSWERS = f"""
     WITH {SURVEY_PARTS}
@@ -61,9 +64,11 @@ SURVEY_SPLIT_TAGS = f"""
     FROM ({PANEL_TAG_PIECES})"""
 
 RESPONSE_END_TIMES = """
-    SELECT row_id, string_split(end_date, ' ')[1] AS end_day, string_split(end_date, ' ')[2] AS end_time FROM survey_responses"""
+    SELECT row_id, string_split(end_date, ' ')[1] AS end_day, string_split(end_date, ' ')[2] AS end_time
+    FROM survey_responses"""
 
-FILLED_RESPONDENTS = f"SELECT row_id, exported_at, ifnull(nullif(COLUMNS({_TEXT_FIELDS}), ''), 'null') FROM survey_responses"
+FILLED_RESPONDENTS = f"""
+    SELECT row_id, exported_at, ifnull(nullif(COLUMNS({_TEXT_FIELDS}), ''), 'null') FROM survey_responses"""
 
 TAGGED_TRAITS = """
     SELECT row_id, 'market:' || market AS market, 'age_band:' || age_band AS age_band,
@@ -109,7 +114,8 @@ BRAND_MONTHLY_SHIFTS = f"""
 ATTRIBUTE_CORRELATIONS = f"""
     WITH {SURVEY_PARTS}
     SELECT a.attribute AS attribute_a, b.attribute AS attribute_b, count(*) AS n_observations,
-           CASE WHEN min(a.rating) < max(a.rating) AND min(b.rating) < max(b.rating) THEN corr(a.rating, b.rating) END AS correlation
+           CASE WHEN min(a.rating) < max(a.rating) AND min(b.rating) < max(b.rating)
+               THEN corr(a.rating, b.rating) END AS correlation
     FROM ratings AS a JOIN ratings AS b USING (row_id, brand) WHERE a.attribute < b.attribute GROUP BY ALL"""
 
 BRAND_HEAD_TO_HEAD = f"""
@@ -120,7 +126,8 @@ BRAND_HEAD_TO_HEAD = f"""
 
 BRAND_COMMENT_WORDS = rf"""
     WITH {SURVEY_PARTS}
-    SELECT brand, word, count(*) AS n_uses, (row_number() OVER (PARTITION BY brand ORDER BY n_uses DESC, word))::INT AS row_no
+    SELECT brand, word, count(*) AS n_uses,
+           (row_number() OVER (PARTITION BY brand ORDER BY n_uses DESC, word))::INT AS row_no
     FROM (SELECT brand, unnest(regexp_extract_all(value, '[^\x00-\x20]+')) AS word
           FROM answers JOIN cells USING (question) WHERE value IS NOT NULL AND {number("value")} IS NULL)
     GROUP BY brand, word QUALIFY row_no <= 10"""

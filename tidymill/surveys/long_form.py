@@ -21,7 +21,9 @@ def mapped_columns(responses: DataFrame, questionnaire: Questionnaire, ids: Sequ
     return responses.select(*map(as_column, [*ids, *questionnaire.questions]))
 
 
-def to_long(responses: DataFrame, questionnaire: Questionnaire, ids: Sequence[str] = IDS, filler: str | None = None) -> DataFrame:
+def to_long(
+    responses: DataFrame, questionnaire: Questionnaire, ids: Sequence[str] = IDS, filler: str | None = None
+) -> DataFrame:
     """``ids``, ``brand``, ``attribute`` and ``value`` for every response and mapped cell, answered or not.
 
     Answers pass through whole and unchanged. A ``filler`` stands in for blank ids and answers.

@@ -22,7 +22,15 @@ logger = logging.getLogger(__name__)
 
 # The columns that describe a response. All others are answer columns.
 RESPONSE_FIELDS = (
-    "row_id", "exported_at", "response_id", "end_date", "market", "age_band", "duration_seconds", "preferred_brand", "panel_tags",
+    "row_id",
+    "exported_at",
+    "response_id",
+    "end_date",
+    "market",
+    "age_band",
+    "duration_seconds",
+    "preferred_brand",
+    "panel_tags",
 )
 
 # The sheet decides which columns a plan reads, so it is fetched like a schema. A table with far

@@ -1,5 +1,7 @@
 """Models that say something about each respondent: segment, preferred brand and skipped ratings."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -28,7 +30,9 @@ def segments(ratings: Ratings, k: int = 4, seed: int = 1) -> DataFrame:
     """
     spark, attribute_nos = ratings.responses.sparkSession, range(ratings.shape[1])
     means = [F.avg(F.when(F.col("attribute_no") == i, F.col("rating"))).alias(f"mean_{i}") for i in attribute_nos]
-    profiles = materialize(ratings.long("row_id").groupBy("row_id").agg(F.count("*").cast("int").alias("n_ratings"), *means))
+    profiles = materialize(
+        ratings.long("row_id").groupBy("row_id").agg(F.count("*").cast("int").alias("n_ratings"), *means)
+    )
     counts = profiles.agg(*(F.count(name).alias(name) for name in profiles.columns)).first()
     in_use = [f"mean_{i}" for i in attribute_nos if counts[f"mean_{i}"]]
     complete = profiles.dropna(subset=["row_id", *in_use])
@@ -40,7 +44,9 @@ def segments(ratings: Ratings, k: int = 4, seed: int = 1) -> DataFrame:
     centres = np.array(to_arrays(assigned.groupBy("prediction").avg(*in_use), [k])).T
     own_centre = F.lit(centres.tolist())[F.col("prediction")]
     distance = F.sqrt(_sum(F.zip_with(F.array(*in_use), own_centre, lambda own, centre: (own - centre) ** 2)))
-    return assigned.select("row_id", "n_ratings", (F.col("prediction") + 1).alias("segment"), distance.alias("distance"))
+    return assigned.select(
+        "row_id", "n_ratings", (F.col("prediction") + 1).alias("segment"), distance.alias("distance")
+    )
 
 
 def predict_preferred_brand(ratings: Ratings, new_from: str) -> DataFrame:
@@ -89,7 +95,9 @@ def _fitted_score(examples: DataFrame) -> Column:
     """The linear score of ``features``; with no passed-over candidate to learn from, the best-rated one wins."""
     if examples.where(~F.col("is_stated")).isEmpty():
         return F.col("features")[0]
-    training = examples.select(array_to_vector("features").alias("features"), F.col("is_stated").cast("double").alias("label"))
+    training = examples.select(
+        array_to_vector("features").alias("features"), F.col("is_stated").cast("double").alias("label")
+    )
     weights = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training).coefficients.toArray()
     return _sum(F.zip_with("features", F.lit(weights.tolist()), lambda feature, weight: feature * weight))
 
@@ -106,10 +114,15 @@ def impute_ratings(ratings: Ratings, hide_attribute: str | None = None, hide_fro
     hidden_no = attributes.index(hide_attribute) if hide_attribute in attributes else -1
     visible = F.transform("ratings", lambda rating, i: F.when(F.col("hides") & (i == hidden_no), 0).otherwise(rating))
     hides = is_true(F.col("exported_at") >= F.lit(hide_from)).alias("hides")
-    profiles = materialize(ratings.per_brand("row_id", hides).withColumn("visible", visible)).where(F.array_max("visible") > 0)
+    profiles = materialize(ratings.per_brand("row_id", hides).withColumn("visible", visible))
+    profiles = profiles.where(F.array_max("visible") > 0)
 
-    cells = profiles.select("brand_no", F.posexplode("visible").alias("attribute_no", "rating")).where(F.col("rating") > 0)
-    counts, sums = to_arrays(cells.groupBy("brand_no", "attribute_no").agg(F.count("*"), F.sum("rating")), ratings.shape)
+    cells = (
+        profiles.select("brand_no", F.posexplode("visible").alias("attribute_no", "rating"))
+        .groupBy("brand_no", "attribute_no")
+        .agg(F.count_if(F.col("rating") > 0), F.sum("rating"))
+    )
+    counts, sums = to_arrays(cells, ratings.shape)
     moments = to_arrays(pairwise_moments(profiles, "visible"), [len(attributes)] * 2)
     estimates = _expected_ratings(*_normal_model(counts, sums, moments))("brand_no", "visible")
 
@@ -137,7 +150,7 @@ def _normal_model(
     return means, directions * np.maximum(variances, min_variance) @ directions.T
 
 
-def _expected_ratings(means: np.ndarray, covariance: np.ndarray):
+def _expected_ratings(means: np.ndarray, covariance: np.ndarray) -> Callable[..., Column]:
     """A column function giving, for a brand and its ratings, the expected rating on every attribute."""
     width = len(covariance)
 

@@ -30,7 +30,9 @@ def score_matrix(ratings: Ratings) -> DataFrame:
     """A sheet shaped like the mapping, with a mean rating in each cell and null where there is none."""
     brands, attributes = ratings.questionnaire.brands, ratings.questionnaire.attributes
     means = ratings.long().groupBy("attribute_no", "brand_no").agg(*_count_and_mean())
-    rows = means.groupBy("attribute_no").agg(F.map_from_entries(F.collect_list(F.struct("brand_no", "mean_rating"))).alias("means"))
+    rows = means.groupBy("attribute_no").agg(
+        F.map_from_entries(F.collect_list(F.struct("brand_no", "mean_rating"))).alias("means")
+    )
     sheet = constant_frame(means.sparkSession, enumerate(attributes), "attribute_no int, attribute string")
     cells = (F.try_element_at("means", F.lit(brand_no)).alias(brand) for brand_no, brand in enumerate(brands))
     return sheet.join(rows, "attribute_no", "left").select("attribute", *cells)
@@ -39,14 +41,19 @@ def score_matrix(ratings: Ratings) -> DataFrame:
 def market_scores(ratings: Ratings) -> DataFrame:
     """Per market, brand and attribute: the count, mean and spread of the ratings, and the share of 4s and 5s."""
     scores = ratings.long(label("market").alias("market")).groupBy("market", "brand_no", "attribute_no")
-    share = _top_two_count() / F.count("*")
-    return ratings.named(scores.agg(*_count_and_mean(), F.stddev_samp("rating").alias("sd_rating"), share.alias("top_two_share")))
+    share = (_top_two_count() / F.count("*")).alias("top_two_share")
+    return ratings.named(scores.agg(*_count_and_mean(), F.stddev_samp("rating").alias("sd_rating"), share))
 
 
 def top_brands(ratings: Ratings, k: int = 3, min_ratings: int = 3) -> DataFrame:
     """Per month and attribute, the brands ranked 1 to ``k`` by mean among those with enough ratings."""
-    means = _dated(ratings).groupBy(F.col("month").alias("survey_month"), "attribute_no", "brand_no").agg(*_count_and_mean())
-    best = top_k_per_group(means.where(F.col("n_ratings") >= min_ratings), ["survey_month", "attribute_no"], "mean_rating", k)
+    means = (
+        _dated(ratings)
+        .groupBy(F.col("month").alias("survey_month"), "attribute_no", "brand_no")
+        .agg(*_count_and_mean())
+        .where(F.col("n_ratings") >= min_ratings)
+    )
+    best = top_k_per_group(means, ["survey_month", "attribute_no"], "mean_rating", k)
     return ratings.named(best).withColumn("survey_month", month_name("survey_month"))
 
 
@@ -77,7 +84,8 @@ def correlations(ratings: Ratings) -> DataFrame:
         return (n * product - first * second).cast("double")
 
     spread = F.sqrt(scatter("sum_xx", "sum_x", "sum_x") * scatter("sum_yy", "sum_y", "sum_y"))
-    correlation = F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), scatter("sum_xy", "sum_x", "sum_y") / spread)))
+    quotient = scatter("sum_xy", "sum_x", "sum_y") / spread
+    correlation = F.when(spread > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), quotient)))
     name = ratings.questionnaire.attribute_name
     return (
         pairwise_moments(ratings.per_brand(), "ratings")
@@ -111,7 +119,9 @@ def duels(ratings: Ratings) -> DataFrame:
                 lower += equal
         return wins, wins.transpose(0, 2, 1), draws
 
-    return sum_over_batches(ratings.per_response(), "grid", outcomes, ["attribute_no", "a", "b"], ["a_wins", "b_wins", "draws"])
+    return sum_over_batches(
+        ratings.per_response(), "grid", outcomes, ["attribute_no", "a", "b"], ["a_wins", "b_wins", "draws"]
+    )
 
 
 def head_to_head(ratings: Ratings) -> DataFrame:

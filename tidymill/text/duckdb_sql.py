@@ -22,8 +22,10 @@ DOCUMENT_WORD_COUNT = r"""
     FROM (SELECT doc_id, lang, unnest(regexp_extract_all(text, '[^ \r\n]+')) AS word FROM documents) GROUP BY ALL"""
 
 WORD_PAIR_COUNT = f"""
-    SELECT first_word, second_word, count(*) AS n_uses, count(*) / sum(count(*)) OVER (PARTITION BY first_word) AS follow_share
-    FROM (SELECT word AS first_word, lead(word) OVER (PARTITION BY line_id ORDER BY word_no) AS second_word FROM {WORDS})
+    SELECT first_word, second_word, count(*) AS n_uses,
+           count(*) / sum(count(*)) OVER (PARTITION BY first_word) AS follow_share
+    FROM (SELECT word AS first_word, lead(word) OVER (PARTITION BY line_id ORDER BY word_no) AS second_word
+        FROM {WORDS})
     WHERE second_word IS NOT NULL GROUP BY first_word, second_word"""
 
 FILE_KEYWORDS = f"""
