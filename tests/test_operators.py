@@ -72,8 +72,8 @@ def test_running_totals_and_ranks_equal_a_window_but_split_the_hot_group(skewed,
     totals = running_totals(skewed, by, [F.desc("id")], {"so_far": F.col("amount")})
     assert_rows(totals, tuples(skewed.withColumn("so_far", F.sum("amount").over(window.orderBy(F.desc("id"))))))
     assert largest_task_share(totals) < 0.4
-    ranks = skewed.withColumn("place", F.rank().over(window.orderBy("amount")))
-    assert_rows(full_ranking(skewed, by, ["amount"], "place"), tuples(ranks))
+    ranks = skewed.withColumn("place", F.rank().over(window.orderBy(F.desc("amount"))))
+    assert_rows(full_ranking(skewed, by, "amount", "place"), tuples(ranks))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -16,6 +16,7 @@ def statement_for(name):
 STATED = [name for name in QUERIES if statement_for(name)]
 JOINING = [
     "ledger_file_audit",
+    "monthly_product_ranks",
     "product_sales_outliers",
     "survey_answers_labelled",
     "policy_path_overlaps",

@@ -42,6 +42,11 @@ def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         files.read_csv(spark, str(tmp_path)).collect()
 
 
+def test_csv_from_a_spreadsheet_may_have_a_mark_and_unused_columns_without_proper_names(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text('"id",note,note,,q\r\nr1,x,y,z,"a\nb"\r\n', encoding="utf-8-sig", newline="")
+    assert_rows(files.read_csv(spark, str(tmp_path)).select("id", "q"), [("r1", "a\nb")])
+
+
 def test_lines_end_at_lf_cr_or_both(spark, tmp_path):
     (tmp_path / "text").write_bytes(b"a\rb\r\n\nc")
     assert_rows(files.read_lines(spark, str(tmp_path)), zip(["a", "b", "", "c"]))
@@ -113,6 +118,12 @@ def test_a_stopped_change_is_invisible_and_a_retried_one_counts_once(spark, tmp_
     assert_rows(SnapshotTable(spark, str(tmp_path)).read(), [(0, "a"), (0, "b")])
 
 
+def test_the_latest_of_many_versions_is_opened(spark, tmp_path):
+    for version in range(12):
+        SnapshotTable(spark, str(tmp_path)).replace(None, parted(spark, ["a"], n=version))
+    assert_rows(SnapshotTable(spark, str(tmp_path)).read(), [(11, "a")])
+
+
 def test_snapshots_refuse_misuse(spark, tmp_path):
     first, second = SnapshotTable(spark, str(tmp_path), ["part"]), SnapshotTable(spark, str(tmp_path), ["part"])
     with pytest.raises(FileNotFoundError):

@@ -88,7 +88,7 @@ def _monthly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_product_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank of every product by signed sales in each month."""
-    return full_ranking(_monthly_product_sales(spark, data_dir), ["ym"], [F.desc_nulls_last("sales")], "top")
+    return full_ranking(_monthly_product_sales(spark, data_dir), ["ym"], "sales")
 
 
 def monthly_best_selling_products(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

@@ -7,41 +7,15 @@ ranges of its group add up to.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidymill.functions.columns import ColumnOrName
+from tidymill.functions.columns import ColumnOrName, as_column
+from tidymill.operators.joins import lookup_join
 from tidymill.plans.scratch import materialize
 from tidymill.plans.shaping import shuffle_width
 
 
-def _in_ranges(
-    frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], amounts: Mapping[str, Column]
-) -> tuple[DataFrame, WindowSpec]:
-    """The rows with ``_before``, their group's sums over earlier ranges, and the window of one range."""
-    group = F.struct(*by) if by else F.lit(0)
-    # Range borders come from a sample, so they are fixed by storing the result before it is read twice.
-    ranges = frame.repartitionByRange(*by, *order)
-    ranged = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_group": group}))
-    earlier = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    continued = (
-        ranged.groupBy("_group", "_range")
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .withColumns({name: F.sum(name).over(earlier) for name in amounts})
-        .dropna(subset=list(amounts))
-        .select("_group", "_range", F.struct(*amounts).alias("_before"))
-    )
-    # Only one group can cross each border, so there is at most one such row per shuffle partition.
-    rows = ranged.join(F.broadcast(continued), ["_group", "_range"], "left")
-    rows = rows.repartitionById(shuffle_width(frame.sparkSession), "_range")
-    return rows, Window.partitionBy("_group", "_range").orderBy(*order)
-
-
-def _shifted(rows: DataFrame, in_range: Mapping[str, Column]) -> DataFrame:
-    shifted = {name: value + F.coalesce(F.col("_before")[name], F.lit(0)) for name, value in in_range.items()}
-    return rows.withColumns(shifted).drop("_group", "_range", "_before")
-
-
 def running_totals(
     frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], amounts: Mapping[str, Column]
 ) -> DataFrame:
@@ -50,12 +24,42 @@ def running_totals(
     ``order`` must be total within a group. An empty ``by`` makes the table one group, and the
     amount ``lit(1)`` numbers the rows.
     """
-    rows, window = _in_ranges(frame, by, order, amounts)
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return _shifted(rows, {name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+    # Range borders come from a sample, so they are fixed by storing the result before it is read twice.
+    placement = {"_group": F.struct(*by) if by else F.lit(0), "_range": F.spark_partition_id()}
+    ranged = materialize(frame.repartitionByRange(*by, *order).withColumns(placement))
 
+    earlier_ranges = Window.partitionBy("_group").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried_over = (
+        ranged.groupBy(*placement)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .withColumns({name: F.sum(name).over(earlier_ranges) for name in amounts})
+        .dropna(subset=list(amounts))
+        .select(*placement, F.struct(*amounts).alias("_before"))
+    )
 
-def full_ranking(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """Add every row's rank in its group. Ties share a rank and leave gaps."""
-    rows, window = _in_ranges(frame, by, order, {name: F.lit(1)})
-    return _shifted(rows, {name: F.rank().over(window)})
+    so_far = Window.partitionBy(*placement).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = {
+        name: F.sum(amount).over(so_far) + F.coalesce(F.col("_before")[name], F.lit(0))
+        for name, amount in amounts.items()
+    }
+    # Only one group can cross each border, so at most one row per shuffle partition is broadcast.
+    return (
+        ranged.join(F.broadcast(carried_over), list(placement), "left")
+        .repartitionById(shuffle_width(frame.sparkSession), "_range")
+        .withColumns(totals)
+        .drop(*placement, "_before")
+    )
+
+
+def full_ranking(frame: DataFrame, by: Sequence[str], measure: str, name: str = "top") -> DataFrame:
+    """Add every row's rank in its group by highest measure, nulls last. Ties share a rank and leave gaps.
+
+    Distinct values are ranked and joined back, since no range border could cut through a large tie.
+    """
+    frame = materialize(frame)
+    values = frame.groupBy(*by, measure).agg(F.count("*").alias("_tied"))
+    counted = running_totals(values, by, [F.desc_nulls_last(measure)], {"_up_to": F.col("_tied")})
+    # As a struct, the key also matches where a part of it is null.
+    key = F.struct(*by, measure).alias("_value")
+    ranks = counted.select(key, (F.col("_up_to") - F.col("_tied") + 1).alias(name))
+    return lookup_join(frame.select("*", key), ranks, ["_value"]).select(*map(as_column, frame.columns), name)

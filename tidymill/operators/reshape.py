@@ -39,7 +39,8 @@ def unpivot(
 def tagged_values(columns: Sequence[str], separator: str = ":") -> Column:
     """An array with ``name:value`` for each listed column, and null where the value is null."""
     tags = constant_texts(name + separator for name in columns)
-    return F.zip_with(tags, text_array(columns), lambda tag, value: F.concat(tag, value))
+    # Concatenating null gives null anyway, but most values of a wide table are null and the test is far cheaper.
+    return F.zip_with(tags, text_array(columns), lambda tag, value: F.when(value.isNotNull(), F.concat(tag, value)))
 
 
 def tag_with_column_name(frame: DataFrame, columns: Sequence[str], separator: str = ":") -> DataFrame:

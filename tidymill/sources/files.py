@@ -41,7 +41,10 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True, **options)
     A file with another header fails the job instead of filling the wrong columns. If no value
     holds a line break, ``multiline=False`` lets Spark split large files among tasks.
     """
-    return spark.read.options(**{**_CSV_DIALECT, "multiLine": multiline, "enforceSchema": False, **options}).csv(path)
+    # Spark's header check also rejects repeated and empty names, so a single file is spared it.
+    is_single = len(spark.read.text(path).inputFiles()) == 1
+    settings = {**_CSV_DIALECT, "multiLine": multiline, "enforceSchema": is_single, **options}
+    return spark.read.options(**settings).csv(path)
 
 
 def write_csv(frame: DataFrame, path: str, **options) -> None:

@@ -32,6 +32,11 @@ class Location:
         found = self._system.globStatus((self / pattern)._path) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def last(self, pattern: str) -> Location | None:
+        """The matching entry that sorts last, found without fetching the other names from the JVM."""
+        found = self._system.globStatus((self / pattern)._path)
+        return self / found[len(found) - 1].getPath().getName() if found else None
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

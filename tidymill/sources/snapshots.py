@@ -44,9 +44,9 @@ class SnapshotTable:
         self.spark = spark
         self._data, self._manifests = Location(spark, f"{location}/data"), Location(spark, f"{location}/manifests")
         self._manifest = {"version": 0, "partition_by": list(partition_by or ()), "folders": [], "deliveries": {}}
-        published = self._manifests.glob("*.json")
-        if published:
-            self._manifest = json.loads((self._manifests / published[-1]).read_text())
+        latest = self._manifests.last("*.json")
+        if latest:
+            self._manifest = json.loads(latest.read_text())
         if partition_by is not None and list(partition_by) != self.partition_by:
             raise ValueError(f"{location} is partitioned by {self.partition_by}, not by {list(partition_by)}")
 

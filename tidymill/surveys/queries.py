@@ -108,7 +108,7 @@ def tagged_traits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_traits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same traits as one tag list per response, to hand back to the panel."""
+    """Each respondent's tagged traits as one comma-separated list, to hand back to the panel."""
     return reshape.pack_columns(tagged_traits(spark, data_dir), ["row_id"], _TRAITS, "tags")
 
 
