@@ -14,6 +14,7 @@ from tidymill.plans.shaping import constant_frame
 from tidymill.policies import access, documents, exports, queries
 from tidymill.policies.duckdb_sql import EXPORT_PARTS
 from tidymill.policies.history import PolicyStore
+from tidymill.policies.roles import proposed_roles
 from tidymill.sources.datasets import SCHEMAS, load
 
 
@@ -228,6 +229,13 @@ def test_roles_change_nobodys_access_and_each_pays_for_itself(spark, data_dir):
     assert all(role.names_saved > 0 for role in roles.values())
 
 
+def test_a_team_of_any_size_becomes_a_role(spark):
+    everyone = [f"user {i}" for i in range(50_000)]
+    listed = [{"policy_items": [{"users": everyone}, {"users": [*everyone, "guest"]}, {"users": everyone[:2]}]}]
+    export = constant_frame(spark, [(1, "site", datetime(2023, 1, 1), listed)], SCHEMAS["policy_exports"])
+    assert_rows(proposed_roles(export).select(F.size("members"), "n_items"), [(50_000, 2)])
+
+
 def test_few_roles_replace_most_names(spark, sample_dir):
     n_names, n_users = tuples(
         select(sample_dir, "SELECT count(*), count(DISTINCT user_name) FROM named WHERE is_current")

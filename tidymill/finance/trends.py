@@ -12,6 +12,7 @@ from tidymill.functions.dates import month_name, previous_period, year_of
 from tidymill.functions.numbers import TOTAL, ratio, total
 from tidymill.operators.ordering import running_totals
 from tidymill.operators.ranking import rank_in_group
+from tidymill.plans.scratch import materialize
 
 
 def monthly_total(ledger: DataFrame, by: str, amount: str) -> DataFrame:
@@ -80,12 +81,12 @@ def loss_streaks(ledger: DataFrame, min_months: int = 2) -> DataFrame:
 
 def abc_classes(ledger: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """Products with positive sales, best first, classed by the share that the products before them hold."""
-    products = complete_sales(ledger, "product", "sales").groupBy("product").agg(total("sales").alias("sales"))
+    totals = complete_sales(ledger, "product", "sales").groupBy("product").agg(total("sales").alias("sales"))
+    products = materialize(totals.where(F.col("sales") > 0))
     amounts = {"row_no": F.lit(1), "so_far": F.col("sales")}
-    ordered = running_totals(products.where(F.col("sales") > 0), [], [F.desc("sales"), "product"], amounts)
-    before, overall = (F.col("so_far") - F.col("sales")) * 100, F.col("overall")
+    before, overall = (F.col("so_far") - F.col("sales")) * 100, products.agg(total("sales")).scalar()
     abc_class = F.when(before < overall * a_percent, "A").when(before < overall * b_percent, "B").otherwise("C")
-    return ordered.withColumn("overall", ordered.agg(total("sales")).scalar()).select(
+    return running_totals(products, [], [F.desc("sales"), "product"], amounts).select(
         "product", "sales", "row_no", ratio("so_far", overall).alias("cumulative_share"), abc_class.alias("abc_class")
     )
 

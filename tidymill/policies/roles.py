@@ -12,11 +12,14 @@ from tidymill.operators.ranking import first_k_per_group
 from tidymill.plans.scratch import materialize
 from tidymill.policies.exports import current, policies
 
-_ROLE = ("site", "members")
 
+def _fingerprint(users: Column | str) -> Column:
+    """Stands in for a sorted list of users, so that a long list is not copied once per member."""
+    return F.sha2(F.to_json(users), 256)
 
-def _role_name(members: Column) -> Column:
-    return F.concat(F.lit("role_"), F.sha2(F.to_json(members), 256).substr(1, 12))
+
+def _role_name(members: Column | str) -> Column:
+    return F.concat(F.lit("role_"), _fingerprint(members).substr(1, 12))
 
 
 def _covered_items(exports: DataFrame, roles_per_item: int) -> DataFrame:
@@ -33,61 +36,78 @@ def _covered_items(exports: DataFrame, roles_per_item: int) -> DataFrame:
         )
         .where(F.size("left") > 0)
     )
-    members = F.col("members")
+    after_choice = {
+        "roles": F.array_compact(F.array_append("roles", F.col("members"))),
+        "left": F.coalesce(F.array_except("left", "members"), "left"),
+    }
     for _ in range(roles_per_item):
-        items = materialize(items)
-        items = (
-            items.join(_best_roles(items), ["site", "left"], "left")
-            .withColumns(
-                {
-                    "roles": F.array_compact(F.array_append("roles", members)),
-                    "left": F.coalesce(F.array_except("left", members), "left"),
-                }
-            )
-            .drop("members")
-        )
+        items = materialize(items.withColumn("list", _fingerprint("left")))
+        choices = _best_roles(materialize(_user_sets(items)))
+        items = items.join(choices, ["site", "list"], "left").withColumns(after_choice).drop("list", "members")
     return items
 
 
-def _best_roles(items: DataFrame) -> DataFrame:
-    """For each list of users ``left``, the ``members`` of the role inside it that saves its site most names.
-
-    Candidates are the remaining lists themselves and the roles found so far. A candidate is only
-    checked against the lists that hold its rarest member. All windows lie within one export.
-    """
+def _user_sets(items: DataFrame) -> DataFrame:
+    """A site's candidate roles: the distinct lists of users left in its items, and the roles found so far."""
     remaining = items.select("site", F.col("left").alias("members"), F.lit(False).alias("is_role"))
-    sets = (
+    return (
         remaining.union(items.select("site", F.explode("roles"), F.lit(True)))
         .where(F.size("members") > 1)
-        .groupBy(*_ROLE)
+        .groupBy("site", "members")
         .agg(F.count_if(~F.col("is_role")).alias("n_items"), F.bool_or("is_role").alias("is_role"))
-        .withColumn("user", F.explode("members"))
+        .withColumns({"role": _fingerprint("members"), "size": F.size("members")})
     )
+
+
+def _fits(sets: DataFrame) -> DataFrame:
+    """Each candidate ``role`` with every ``list`` that names all its members.
+
+    A candidate is checked only against the lists that hold its rarest member.
+    """
+    entries = sets.withColumn("user", F.explode("members")).drop("members")
+    lists = entries.where(F.col("n_items") > 0).select("site", F.col("role").alias("list"), "user", "n_items")
     popularity = F.count("*").over(Window.partitionBy("site", "user"))
-    candidates = first_k_per_group(sets.withColumn("popularity", popularity), _ROLE, ["popularity", "user"], 1)
-    lists = sets.where(F.col("n_items") > 0).select("site", "user", F.col("members").alias("left"), "n_items")
-    fits = candidates.select(*_ROLE, "user", "is_role").join(lists, ["site", "user"])
+    rarest = first_k_per_group(
+        entries.withColumn("popularity", popularity), ["site", "role"], ["popularity", "user"], 1
+    )
+    return (
+        rarest.select("site", "role", "user")
+        .join(lists, ["site", "user"])
+        .drop("user")
+        .join(entries.drop("n_items"), ["site", "role"])
+        .join(lists, ["site", "list", "user"], "left_semi")
+        .groupBy("site", "role", "size", "is_role", "list", "n_items")
+        .count()
+        .where(F.col("count") == F.col("size"))
+    )
 
-    size = F.size("members")
+
+def _best_roles(sets: DataFrame) -> DataFrame:
+    """For each ``list``, the ``members`` of the role inside it that saves its site most names.
+
+    Every window lies within one site, which is a single document.
+    """
+    size = F.col("size")
     cost_to_define = F.when(F.col("is_role"), 0).otherwise(size)
-    saving = F.sum("n_items").over(Window.partitionBy(*_ROLE)) * (size - 1) - cost_to_define
-    offers = fits.where(F.size(F.array_except("members", "left")) == 0).withColumn("saving", saving)
-    chosen = first_k_per_group(offers, ["site", "left"], [F.desc("saving"), "members"], 1)
+    saving = F.sum("n_items").over(Window.partitionBy("site", "role")) * (size - 1) - cost_to_define
+    offers = _fits(sets).repartition("site").withColumn("saving", saving)
+    chosen = first_k_per_group(offers, ["site", "list"], [F.desc("saving"), "role"], 1)
     # Counted again, since some of the lists that a role fits have chosen another.
-    return chosen.withColumn("saving", saving).where(F.col("saving") > 0).select("site", "left", "members")
+    worthwhile = chosen.withColumn("saving", saving).where(F.col("saving") > 0)
+    return worthwhile.join(sets, ["site", "role"]).select("site", "list", "members")
 
 
 def proposed_roles(exports: DataFrame, roles_per_item: int = 3) -> DataFrame:
     """One row per role: its ``members``, where it would be used, and the ``names_saved`` net of its definition."""
     uses = _covered_items(exports, roles_per_item).withColumn("members", F.explode("roles"))
     size, n_items = F.size("members"), F.count("*")
-    roles = uses.groupBy(*_ROLE).agg(
+    roles = uses.groupBy("site", "members").agg(
         F.sort_array(F.collect_set("service")).alias("services"),
         F.sort_array(F.collect_set("policy_id")).alias("policy_ids"),
         n_items.alias("n_items"),
         (n_items * (size - 1) - size).alias("names_saved"),
     )
-    return roles.select("site", _role_name(F.col("members")).alias("role"), *roles.columns[1:])
+    return roles.select("site", _role_name("members").alias("role"), *roles.columns[1:])
 
 
 def rewritten_items(exports: DataFrame, roles_per_item: int = 3) -> DataFrame:
