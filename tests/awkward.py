@@ -16,44 +16,32 @@ import pyarrow.parquet as pq
 from tests.support import shared_tables
 
 MONEY = [
-    "$1,234.50", " $(12.00) ", "($5.00)", "$-", " $ -  ", "-$3.10", "$ 12", "1.005", "-1.005", "(0.004)", "-0", "50",
-    "$50.00",
-    "999,999.994", "1234567890123", "1.1234567", "1.", ".5", "+5", "1e3", "$", "$(75", "( 5)", "(-5)", "--5", "n/a", "",
-    " ",
-    None, "１２", "5 ", "\t7\n", "7\x7f", "1$2,3",
+    "$1,234.50", " $(12.00) ", "($5.00)", "$-", " $ -  ", "-$3.10", "$ 12", "1.005", "-1.005", "(0.004)",
+    "-0", "50", "$50.00", "999,999.994", "1234567890123", "1.1234567", "1.", ".5", "+5", "1e3", "$", "$(75",
+    "( 5)", "(-5)", "--5", "n/a", "", " ", None, "１２", "5 ", "\t7\n", "7\x7f", "1$2,3",
 ]
 UNITS = ["1", "2", " 3 ", "3.0", "2.505", "-4", "0", "-0.004", "0.000001", "1,200", "12 pcs", "NaN", "", None]
-COUNTRIES = ["Aland", " Aland\t", "ALAND", "Île", "Île", " Aland", "\U0001f600", "�", "a,b", "", " ", None]
+COUNTRIES = ["Aland", " Aland\t", "ALAND", "Île", "Île", " Aland", "\U0001f600", "\ufffd", "a,b", "", " ", None]
 PRODUCTS = ["lamp", "lamp ", "Lamp", '24" rack', "hinge, brass", "#1", "back\\slash", "", None]
 YEARS = ["2021", "2022", "2022", " 2022 ", "2023", "2023"]
 ODD_YEARS = ["1899", "2100", "22", "２０２２", "a/b=c", "%41", "{*}", "..", "", " ", None]
 MONTHS = ["1", "01", "2", " 3", "03", "10", "11", "12"]
 ODD_MONTHS = ["0", "13", "003", "x", "", None]
 REMARKS = [
-    None,
-    None,
-    "",
-    " padded ",
-    'say "hi", twice',
-    "two\nlines",
-    "crlf\r\ninside",
-    '"',
-    "\\",
-    '\\"',
-    "#note",
-    "nul\x00byte",
+    None, None, "", " padded ", 'say "hi", twice', "two\nlines", "crlf\r\ninside", '"', "\\", '\\"',
+    "#note", "nul\x00byte",
 ]
 ANSWERS = [
     " 3 ", "\t5\n", "4.0", "0", "6", "99", "-1", "1,2", "３", "not sure", "null", " ", "a:b, c", "lone\rreturn", *REMARKS
 ]
-USERS = ["ann", "Ann", " ann", "bob", "cy", "dee", "eve", "lake", "", "\U0001f600", "�", None]
+USERS = ["ann", "Ann", " ann", "bob", "cy", "dee", "eve", "lake", "", "\U0001f600", "\ufffd", None]
 SERVICES = ["lake", "Lake", "bus", "mart", "s5", "s6", "s7", "", None]
 PATTERNS = [
     "*", "/*", "/", "", "/a", "/a/", "/a/*", "/ab", "/a/b", "/a//b", "/A/b", "/a/*/c", "/a/b/c", "a_*", "a_b", "axb",
     "%", None,
 ]
 LINES = [
-    "", " ", "   ", "a", "a a a", " a", "a  b ", "A a, a", "a\tb", "\t", "\U0001f600 �", "x\ny z", "x\r\ny", "x\r",
+    "", " ", "   ", "a", "a a a", " a", "a  b ", "A a, a", "a\tb", "\t", "\U0001f600 \ufffd", "x\ny z", "x\r\ny", "x\r",
     "a b",
 ]
 
@@ -106,8 +94,13 @@ def _sales_file(rng: random.Random) -> str:
         "country": " COUNTRY （国） ",
         "product": 'Product (a, "b")',
         "units_sold": "Units Sold(x)（y）",
-        "net_sales": "Sales (net\nof tax)", "cogs": "cogs", "profit": "\tProfit", "sale_date": "Date",
-        "month_number": "Month_Number", "sale_year": "Year", "remark": "Remark",
+        "net_sales": "Sales (net\nof tax)",
+        "cogs": "cogs",
+        "profit": "\tProfit",
+        "sale_date": "Date",
+        "month_number": "Month_Number",
+        "sale_year": "Year",
+        "remark": "Remark",
     }
     headers.pop(rng.choice(["segment", "remark", "profit", None, None]), None)
     headers |= rng.choice(

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, run_sql, stopping_before_publish, tuples
 from tidymill.finance import ingest, models, quality, queries, reports, sketches, totals
-from tidymill.finance.duckdb_sql import TYPED_LEDGER
+from tidymill.finance.duckdb_sql import LABELLED_LEDGER, TYPED_LEDGER
+from tidymill.functions.duckdb_sql import money
 from tidymill.plans.shaping import constant_frame
 from tidymill.sources.catalog import scratch_table
 from tidymill.sources.datasets import load
@@ -21,10 +22,11 @@ SALES_FILES = {
         ' Aland ,"24"" rack",3," $1,200.50 ",$100,$(20.00),2022/1/5,01,2022, High \r\n'
         'Bland,"two\nlines", ,$-,$50,$25,,01,2022\r\n'
     ),
-    "february.csv": (
+    "février 100% [2].csv": (
         "YEAR,MONTH NUMBER,DATE,PROFIT,COGS,SALES,UNITS SOLD,PRODUCT,COUNTRY\n\n2022,2,x,1,0,9,1,lamp,Aland,stray"
     ),
     "no profit.csv": "Country,Product,Units Sold,Sales,COGS,Date,Month Number,Year\nCland,lamp,1,1,1,2022/1/1,1,2022\n",
+    "zero.csv": "",
 }
 
 
@@ -55,7 +57,8 @@ def test_a_folder_is_loaded_cleaned_and_its_unusable_files_are_reported(spark, s
         column.name for column in spark.catalog.listColumns(table) if column.isPartition
     ] == ["year", "month_number"]
     for report in (unusable, spark.read.parquet(f"{tmp_path}/report")):
-        assert_rows(report.select(F.col("file_name").endswith("profit.csv"), "status"), [(True, "missing_columns")])
+        reasons = report.select(F.url_decode(F.substring_index("file_name", "/", -1)), "status")
+        assert_rows(reasons, [("no profit.csv", "missing_columns"), ("zero.csv", "empty")])
     assert "missing_columns" in caplog.text
 
     ingest.ingest_folder(spark, sales_folder, table, location)
@@ -95,6 +98,15 @@ def test_compacting_the_ledger_keeps_its_control_totals(spark, ledger, tmp_path)
     assert_rows(ingest.compact_ledger(spark, str(tmp_path)), [(*row, 2, 1) for row in before])
 
 
+def test_compaction_keeps_all_rows_in_one_file_per_partition(spark, data_dir):
+    result = queries.financial_table_compaction(spark, data_dir)
+    statement = f"""
+        SELECT sale_year, month_number, count(*), count(DISTINCT record_id), sum({money("net_sales")})
+        FROM {LABELLED_LEDGER} GROUP BY ALL"""
+    assert_rows(result.drop("files_before", "files_after"), tuples(run_sql(data_dir, statement)))
+    assert all(1 == row.files_after <= row.files_before <= 4 for row in result.collect())
+
+
 def test_a_delivery_is_merged_into_the_totals_once_and_leaves_other_months_alone(spark, ledger, tmp_path):
     location, late = str(tmp_path), ledger.where("sale_year = '2021' AND month_number = '10'")
     totals.merge_totals(ledger, location, "history")

@@ -15,7 +15,7 @@ from tidymill.plans.shaping import constant_frame
 from tidymill.policies.exports import pairs
 from tidymill.sources.datasets import load, table_path
 from tidymill.streaming.finance import FileIngest, TopCountries
-from tidymill.streaming.job import read_arrivals
+from tidymill.streaming.job import read_arrivals, replay
 from tidymill.streaming.policies import PairRegister
 from tidymill.streaming.surveys import BrandScores, LongAnswers, SurveyJob
 from tidymill.streaming.text import WordCounts, WordWindows
@@ -84,6 +84,13 @@ def test_a_stopped_job_resumes(
     assert_rows(run(), tuples(in_one_batch(table, mapping)))
 
 
+def test_a_table_is_replayed_whole_in_several_batches(spark, data_dir, tmp_path):
+    stream, sizes = replay(spark, table_path(data_dir, "text_lines")), []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start().awaitTermination()
+    assert len(sizes) == 3 and sum(sizes) == load(spark, data_dir, "text_lines").count()
+
+
 def test_long_answers_continue_with_new_arrivals_only(spark, awkward_dir, tmp_path):
     responses, arrivals = load(spark, awkward_dir, "survey_responses"), f"{tmp_path}/arrivals"
     job = LongAnswers(spark, f"{tmp_path}/job", load(spark, awkward_dir, "survey_mapping"))

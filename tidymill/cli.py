@@ -16,6 +16,7 @@ from tidymill.policies.history import PolicyStore
 from tidymill.session import build_session
 from tidymill.sources.filesystem import Location
 from tidymill.sources.snapshots import SnapshotTable
+from tidymill.streaming import queries as stream_queries
 from tidymill.streaming.finance import FileIngest, TopCountries
 from tidymill.streaming.job import read_arrivals
 from tidymill.streaming.policies import PairRegister
@@ -29,7 +30,7 @@ from tidymill.text.counting import count_tokens_in_files
 
 QUERIES = {
     name: function
-    for module in (finance_queries, survey_queries, policy_queries, text_queries)
+    for module in (finance_queries, survey_queries, policy_queries, text_queries, stream_queries)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
 }

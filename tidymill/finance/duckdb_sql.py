@@ -318,3 +318,13 @@ PRODUCT_PRICE_ELASTICITY = f"""
     FROM (SELECT product, ln(sales::DOUBLE / units) AS x, ln(units) AS y FROM {TYPED_LEDGER}
           WHERE product IS NOT NULL AND units > 0 AND sales > 0)
     GROUP BY product HAVING n_rows >= 30"""
+
+FINANCIAL_INGEST_THEN_REPORT = f"""
+    WITH {FILE_PARTS}, prepared AS {prepared(records="file_records")} {four_rankings("prepared")}"""
+
+FINANCIAL_TOTALS_MERGE = f"""
+    SELECT sale_month, country, product, count(*) AS n_rows, sum(sales)::DECIMAL(28, 2) AS sales,
+           sum(cogs)::DECIMAL(28, 2) AS cogs, sum(profit)::DECIMAL(28, 2) AS profit,
+           CASE WHEN max(exported_at) < '2023-07-01' THEN 'kept'
+                WHEN min(exported_at) >= '2023-07-01' THEN 'inserted' ELSE 'updated' END AS outcome
+    FROM {TYPED_LEDGER} WHERE sale_month IS NOT NULL GROUP BY ALL"""

@@ -1,13 +1,12 @@
 """Sales CSV files, each with a header of its own: checking them and reading their records.
 
-Every function takes one row per file, with the file's text in ``body``. Files are read where they
-lie, so nothing here shuffles their text.
+Files come as rows with their text in ``body``, and are taken apart by the task that reads them.
 """
 
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymill.finance.records import FIELDS, PARTITION_FIELDS
@@ -18,6 +17,8 @@ from tidymill.operators.cleaning import dash_dates, label_columns
 from tidymill.operators.joins import lookup_join
 from tidymill.plans.scratch import materialize
 from tidymill.plans.shaping import evaluate_once
+from tidymill.sources.csv_bodies import read_csv_bodies
+from tidymill.sources.files import list_files
 
 logger = logging.getLogger(__name__)
 
@@ -94,6 +95,13 @@ def check_headers(files: DataFrame) -> DataFrame:
     return materialize(with_header_status(files).drop("body"))
 
 
+def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The files below a folder, and their checked headers. Files of zero bytes appear in the latter only."""
+    files = read_csv_bodies(spark, folder)
+    headers = check_headers(files).join(list_files(spark, folder), "file_name", "full")
+    return files, headers.fillna({"status": "empty"})
+
+
 def unusable_files(headers: DataFrame) -> DataFrame:
     """The files that are left out of a load, with the reason as ``status``."""
     return headers.where(F.col("status") != "ok").drop("body").distinct()

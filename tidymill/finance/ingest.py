@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymill.finance.files import check_headers, clean_records, further_columns, report_unusable
+from tidymill.finance.files import check_headers, clean_records, further_columns, read_folder, report_unusable
 from tidymill.finance.records import LEDGER_PARTITION_FIELDS, PARTITION_FIELDS, with_field_names
 from tidymill.finance.totals import partition_totals
 from tidymill.operators.cleaning import dash_dates, label_columns
 from tidymill.operators.compaction import compact
 from tidymill.operators.merging import insert_missing
 from tidymill.sources.catalog import append_to_table, read_partitioned
-from tidymill.sources.csv_bodies import read_csv_bodies
 from tidymill.sources.snapshots import Delivery, SnapshotTable
 
 
@@ -24,10 +23,7 @@ def ingest_files(
     Columns beyond the standard ones pass through to the table. Loading a file twice doubles its
     rows. Give a ``location`` to keep the table readable by sessions with another catalog.
     """
-    headers = check_headers(files)
-    unusable = report_unusable(headers, report_folder)
-    append_to_table(clean_records(files, further=further_columns(headers)), table, PARTITION_FIELDS, location)
-    return unusable
+    return _ingest(files, check_headers(files), table, location, report_folder)
 
 
 def ingest_folder(
@@ -38,7 +34,15 @@ def ingest_folder(
     report_folder: str | None = None,
 ) -> DataFrame:
     """:func:`ingest_files` for all CSV files below a folder."""
-    return ingest_files(read_csv_bodies(spark, folder), table, location, report_folder)
+    return _ingest(*read_folder(spark, folder), table, location, report_folder)
+
+
+def _ingest(
+    files: DataFrame, headers: DataFrame, table: str, location: str | None, report_folder: str | None
+) -> DataFrame:
+    unusable = report_unusable(headers, report_folder)
+    append_to_table(clean_records(files, further=further_columns(headers)), table, PARTITION_FIELDS, location)
+    return unusable
 
 
 def store_ledger(ledger: DataFrame, table: str, location: str | None = None) -> None:

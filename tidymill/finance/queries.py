@@ -15,7 +15,7 @@ from tidymill.operators.reshape import union_tagged
 from tidymill.plans.scratch import scratch_folder
 from tidymill.plans.shaping import evaluate_once, spread
 from tidymill.sources.catalog import scratch_table
-from tidymill.sources.datasets import load
+from tidymill.sources.datasets import load, split_at
 from tidymill.sources.files import read_csv, write_csv
 
 
@@ -71,6 +71,15 @@ def financial_reports_from_table(spark: SparkSession, data_dir: str) -> DataFram
     return reports.reports_from_table(spark, _stored_ledger(spark, data_dir))
 
 
+def financial_ingest_then_report(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
+    """Load the files received before the cutoff, append the later ones, and rank from the table alone."""
+    table, location = scratch_table(spark, "financial")
+    report_folder = scratch_folder(spark, "unusable")
+    for received in split_at(load(spark, data_dir, "ledger_files"), "received_at", cutoff):
+        ingest.ingest_files(received, table, location, report_folder)
+    return reports.reports_from_table(spark, table)
+
+
 def monthly_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed sales per country and month as written."""
     return reports.monthly_sums(_prepared(spark, data_dir, signed=True), "country", sales="sales")
@@ -196,6 +205,23 @@ def financial_period_read(
     return ingest.read_period(spark, _stored_ledger(spark, data_dir), year, months)
 
 
+def financial_totals_merge(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01") -> DataFrame:
+    """Store monthly totals as of the cutoff, merge in what was exported since, and show what that changed."""
+    location = scratch_folder(spark, "totals")
+    history, since = split_at(_ledger(spark, data_dir), "exported_at", cutoff)
+    totals.merge_totals(history, location, f"before {cutoff}")
+    totals.merge_totals(since, location, f"from {cutoff}")
+    return totals.stored_totals(spark, location)
+
+
+def financial_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger in one load per quarter of export, compact it, and return each partition's totals and files."""
+    ledger, location = _ledger(spark, data_dir), scratch_folder(spark, "ledger")
+    for quarter in (1, 2, 3, 4):
+        ingest.append_delivery(ledger.where(F.quarter("exported_at") == quarter), location, f"quarter {quarter}")
+    return ingest.compact_ledger(spark, location)
+
+
 def ledger_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ledger's records as a CSV folder, and return what a reader of that folder gets."""
     folder = f"{scratch_folder(spark, 'export')}/ledger"

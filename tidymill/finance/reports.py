@@ -8,14 +8,13 @@ plus N and ``-N`` as zero. ``signed=True`` counts losses and returns as negative
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymill.finance.files import check_headers, clean_records, report_unusable
+from tidymill.finance.files import clean_records, read_folder, report_unusable
 from tidymill.finance.ingest import open_sales_table
 from tidymill.finance.records import MONEY_FIELDS
 from tidymill.functions.dates import written_month
 from tidymill.functions.numbers import exact_ratio, two_decimals
 from tidymill.operators.cleaning import format_two_decimals, label_columns, read_money, read_numbers
 from tidymill.operators.ranking import bottom_k_per_group, top_k_per_group
-from tidymill.sources.csv_bodies import read_csv_bodies
 
 
 def prepare(records: DataFrame, signed: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -93,8 +92,8 @@ def reports_from_folder(
     spark: SparkSession, folder: str, signed: bool = False, report_folder: str | None = None
 ) -> DataFrame:
     """All four rankings straight from the CSV files below a folder. Unusable files are reported and left out."""
-    files = read_csv_bodies(spark, folder)
-    report_unusable(check_headers(files), report_folder)
+    files, headers = read_folder(spark, folder)
+    report_unusable(headers, report_folder)
     return monthly_reports(prepare(clean_records(files), signed))
 
 

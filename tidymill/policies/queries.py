@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidymill.plans.scratch import scratch_folder
 from tidymill.policies import access, documents, history, review, roles
 from tidymill.policies.exports import ITEM_LISTS, PAIR_FIELDS, load_exports, mentions, policies
-from tidymill.sources.datasets import load
+from tidymill.sources.datasets import load, split_at
 
 _ADMIN_FIELDS = (*PAIR_FIELDS, "policy_items.delegate_admin")
 
@@ -74,6 +74,15 @@ def policy_access_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.access_history(load_exports(spark, data_dir, *PAIR_FIELDS))
 
 
+def policy_current_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01") -> DataFrame:
+    """Store the policies as of the cutoff, merge in later exports, and list each one's latest state."""
+    store = history.PolicyStore(spark, scratch_folder(spark, "policies"))
+    for delivery in split_at(load(spark, data_dir, "policy_exports"), "exported_at", cutoff):
+        store.upsert(delivery)
+    columns = ["site", "policy_id", "export_id", "policy_version", "service", "is_enabled", "is_deleted"]
+    return store.read().select(columns)
+
+
 # Reviewing current policies
 
 

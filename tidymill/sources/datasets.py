@@ -51,6 +51,11 @@ def load(spark: SparkSession, data_dir: str, name: str, fields: Iterable[str] |
     return spark.read.schema(_narrowed(table.schema, [field.split(".") for field in fields])).parquet(path)
 
 
+def split_at(table: DataFrame, time: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """A table as its history before the ``cutoff`` and what came from then on. ``time`` must not be null."""
+    return table.where(table[time] < cutoff), table.where(table[time] >= cutoff)
+
+
 def _narrowed(kind: DataType, paths: list[list[str]]) -> DataType:
     if [] in paths:
         return kind

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidymill.plans.shaping import constant_frame
+
 # A quote inside a field is doubled, and a backslash is an ordinary character.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -24,8 +26,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_whole_files(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
     """One row per file below ``path``: its full ``file_name``, and its UTF-8 text as ``body``.
 
-    A byte order mark is dropped. Spark does not list files of zero bytes. ``where`` is a condition
-    on ``_metadata`` that keeps files from being opened at all.
+    A byte order mark is dropped. Spark reads no row from a file of zero bytes. ``where`` is a
+    condition on ``_metadata`` that keeps files from being opened at all.
     """
     text = F.col("value")
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
@@ -35,6 +37,12 @@ def read_whole_files(spark: SparkSession, path: str, where: Column | None = None
     return files.select(F.col("_metadata.file_path").alias("file_name"), body.alias("body"))
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of every file below ``path``, empty ones too, from the listing that Spark plans scans with."""
+    names = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return constant_frame(spark, [(name.replace(":///", ":/", 1),) for name in names], "file_name string")
+
+
 def read_csv(spark: SparkSession, path: str, multiline: bool = True, **options) -> DataFrame:
     """CSV files that share one header, all columns as text. Empty fields are null.
 

@@ -1,4 +1,4 @@
-"""DuckDB SQL for what each stream leaves behind once it has ended."""
+"""What each stream leaves behind, stated independently as DuckDB SQL. The tests compare the two."""
 
 from tidymill.finance.duckdb_sql import FILE_PARTS, TYPED_LEDGER
 from tidymill.functions.duckdb_sql import label, money

@@ -1,11 +1,14 @@
 """What all continuous jobs share: reading arrivals, starting, and resuming."""
 
+import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tidymill.plans.scratch import scratch_folder
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
@@ -14,6 +17,19 @@ def read_arrivals(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def replay(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
+    """A whole Parquet table as a stream of about so many ``batches``, to backfill a job from history.
+
+    A batch consists of whole files, so a table with too few is first copied into smaller ones.
+    """
+    table = spark.read.parquet(path)
+    if len(table.inputFiles()) < batches:
+        path, splits = f"{scratch_folder(spark, 'replay')}/rows", max(1, table.select().rdd.getNumPartitions())
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / (batches * splits))).parquet(path)
+        table = spark.read.schema(table.schema).parquet(path)
+    return read_arrivals(spark, path, table.schema, math.ceil(len(table.inputFiles()) / batches))
+
+
 class StreamJob(ABC):
     """A continuous job whose results and checkpoint lie in ``location``, on storage that all executors share."""
 

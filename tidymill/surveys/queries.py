@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tidymill.functions.columns import quoted
 from tidymill.operators import reshape
 from tidymill.operators.cleaning import fill_blanks
-from tidymill.sources.datasets import load
+from tidymill.plans.scratch import scratch_folder
+from tidymill.sources.datasets import load, split_at
 from tidymill.surveys import brand_models, long_form, respondent_models, responses, scores
 from tidymill.surveys.questionnaire import RESPONSE_FIELDS, Questionnaire, answer_columns, check_mapping, mapping_cells
 from tidymill.surveys.ratings import Ratings
@@ -112,6 +113,17 @@ def packed_traits(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.pack_columns(tagged_traits(spark, data_dir), ["row_id"], _TRAITS, "tags")
 
 
+# Storage
+
+
+def survey_response_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01") -> DataFrame:
+    """Store the responses as of the cutoff, merge in later exports, and list each response's latest version."""
+    store = responses.ResponseStore(spark, scratch_folder(spark, "responses"))
+    for delivery in split_at(_responses(spark, data_dir), "exported_at", cutoff):
+        store.upsert(delivery)
+    return store.overview()
+
+
 # Scores
 
 
