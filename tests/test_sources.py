@@ -73,9 +73,12 @@ def test_large_csv_files_are_cut_between_records(spark, tmp_path, monkeypatch, l
     rng, expected = random.Random(1), []
     for name, n_records, ending in [("a", 200, "\n"), ("b", 200, "\r\n"), ("small", 1, "\n")]:
         header = [name, "a header\nof two lines"]
-        records = [[str(i), rng.choice(["é", '"', 'a\n"b"\r\n\nc', "line\n" * 20, ","])] for i in range(n_records)]
+        values = ["é", '"', 'a\n"b"\r\n\nc', "line\n" * 20, ",", "\n", '24" rack']
+        records = [[rng.choice(values), str(i), rng.choice(values)] for i in range(n_records)]
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
             csv.writer(file, lineterminator=ending).writerows([[], header, *records])
+        # An inch mark in an unquoted field must not be taken for an opening quote.
+        (tmp_path / name).write_bytes((tmp_path / name).read_bytes().replace(b'"24"" rack"', b'24" rack'))
         expected += [(name, header, record) for record in records]
 
     session = spark.newSession()

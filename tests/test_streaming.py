@@ -1,7 +1,10 @@
 """Each continuous job, stopped in the middle of a batch and resumed, ends with the result of one batch run."""
 
+import os
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -91,6 +94,16 @@ def test_a_table_is_replayed_whole_in_several_batches(spark, data_dir, tmp_path)
     assert len(sizes) == 3 and sum(sizes) == load(spark, data_dir, "text_lines").count()
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_still_counts(spark, tmp_path):
+    arrivals, job = tmp_path / "arrivals", WordCounts(spark, f"{tmp_path}/job")
+    arrivals.mkdir()
+    for name, modified in [("recent", 1_700_000_000), ("old", 1_600_000_000)]:
+        pq.write_table(pa.table({"line_text": [name]}), arrivals / name)
+        os.utime(arrivals / name, (modified, modified))
+        job.catch_up(read_arrivals(spark, str(arrivals), "line_text string"))
+    assert_rows(job.read(), [("recent", 1), ("old", 1)])
+
+
 def test_long_answers_continue_with_new_arrivals_only(spark, awkward_dir, tmp_path):
     responses, arrivals = load(spark, awkward_dir, "survey_responses"), f"{tmp_path}/arrivals"
     job = LongAnswers(spark, f"{tmp_path}/job", load(spark, awkward_dir, "survey_mapping"))

@@ -15,6 +15,9 @@ from tidymill.functions.text import null_if_empty
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
+# A field that does not leave a quote open. A quote counts only at the start of a field, not as in 24" rack.
+_CLOSED_FIELD = r'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
+
 
 def header_record(body: ColumnOrName) -> Column:
     """The first record, or null if there is none. Empty lines are no records."""
@@ -27,6 +30,16 @@ def data_records(body: ColumnOrName) -> Column:
     return F.slice(F.regexp_extract_all(body, F.lit(_RECORD), 0), 2, F.octet_length(body))
 
 
+def ends_inside_quotes(lines: Column) -> Column:
+    """Whether whole lines, read from the start of a record, break off within a quoted field."""
+    return ~lines.rlike(rf"\A(?:{_CLOSED_FIELD}[,\r\n])*+\z")
+
+
+def first_record_length(lines: Column) -> Column:
+    """The length of the first record with its line break, or of all the text if that record does not end."""
+    return F.length(F.regexp_extract(lines, rf"(?s)\A(?:(?:{_CLOSED_FIELD},)*+{_CLOSED_FIELD}[\r\n]|.*)", 0))
+
+
 def _raw_fields(record: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.concat(as_column(record), F.lit(",")), F.lit(f"({_FIELD}),"), 1)
 

@@ -21,7 +21,7 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def measured_bytes(frame: DataFrame) -> int:
-    """The uncompressed size of a frame, measured from its rows."""
+    """The uncompressed size of a frame, measured from its rows. Nested values count four times their JSON text."""
     size = F.lit(16 * (len(frame.columns) + 1)).cast("long")
     for field in frame.schema:
         value = as_column(field.name)

@@ -1,15 +1,15 @@
 """CSV files with headers of their own, as rows of text of bounded size.
 
 Spark cannot split CSV that has quoted line breaks, since a task that starts in the middle of a
-file does not know whether it stands inside quotes. But that depends only on whether an odd number
-of quotes came before, which a running count over blocks of lines tells. A very large file is thus
-cut between records and shared among tasks, provided that its quotes are balanced.
+file does not know whether it stands inside quotes. Here each block of lines is read both ways, and
+a pass over just these outcomes settles which way is right. A very large file is thus cut between
+records and shared among tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidymill.functions.csv_text import header_record
+from tidymill.functions.csv_text import ends_inside_quotes, first_record_length, header_record
 from tidymill.operators.joins import lookup_join
 from tidymill.plans.scratch import materialize
 from tidymill.sources.files import read_whole_files
@@ -17,9 +17,6 @@ from tidymill.sources.files import read_whole_files
 WHOLE_FILE_BYTES = 64 << 20
 LINES_PER_BLOCK = 2_000
 
-# From inside a quoted field to the end of its record, or else to the end of the text.
-_REST_OF_RECORD = r'(?s)\A(?:[^"]*+"(?:[^"\n]++|"[^"]*+")*+\n|.*)'
-
 
 def read_csv_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name`` and ``body`` of the CSV files below a folder.
@@ -48,23 +45,38 @@ def _blocks(lines: DataFrame) -> DataFrame:
     return materialize(blocks.agg(_joined_in_order("line", F.concat("value", F.lit("\n")))))
 
 
+def _cuts(blocks: DataFrame) -> DataFrame:
+    """Per block, how many characters (``cut``) finish an earlier record, and the block that it was ``begun_in``."""
+    text = F.col("text")
+    from_inside = F.concat(F.lit('"'), text)
+    outcomes = blocks.select(
+        "file_name",
+        "block",
+        F.length(text).alias("length"),
+        (first_record_length(from_inside) - 1).alias("rest"),
+        ends_inside_quotes(text).cast("int").alias("opens"),
+        ends_inside_quotes(from_inside).cast("int").alias("stays_open"),
+    )
+    # A block that ends alike both ways fixes the state. Any other block flips it exactly if it opens a quote.
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    is_fixing = F.col("opens") == F.col("stays_open")
+    flips_until_fixed = F.last(F.when(is_fixing, F.col("flips")), ignorenulls=True).over(earlier)
+    starts_inside = (F.col("flips") - F.coalesce(flips_until_fixed, F.lit(0))) % 2 == 1
+    begins_a_record = F.col("cut") < F.col("length")
+    return (
+        outcomes.withColumn("flips", F.coalesce(F.sum("opens").over(earlier), F.lit(0)))
+        .withColumn("cut", F.when(starts_inside, F.col("rest")).otherwise(0))
+        .withColumn("begun_in", F.last(F.when(begins_a_record, F.col("block")), ignorenulls=True).over(earlier))
+        .select("file_name", "block", "cut", "begun_in")
+    )
+
+
 def _whole_records(blocks: DataFrame) -> DataFrame:
     """The blocks, with the end of each record that was cut moved back to the block in which it begins."""
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     text, cut = F.col("text"), F.col("cut")
-    cuts = (
-        blocks.select(
-            "file_name",
-            "block",
-            F.length(text).alias("length"),
-            (F.length(text) - F.length(F.replace(text, F.lit('"')))).alias("quotes"),
-            F.length(F.regexp_extract(text, _REST_OF_RECORD, 0)).alias("rest"),
-        )
-        .withColumn("cut", F.when(F.sum("quotes").over(earlier) % 2 == 1, F.col("rest")).otherwise(0))
-        .withColumn("begun_in", F.last(F.when(cut < F.col("length"), F.col("block")), ignorenulls=True).over(earlier))
-    )
     halves = F.stack(F.lit(2), "begun_in", F.left(text, cut), "block", F.substr(text, cut + 1)).alias("owner", "text")
-    parts = lookup_join(blocks, cuts, ["file_name", "block"]).select("file_name", "block", halves).where(text != "")
+    with_cuts = lookup_join(blocks, _cuts(blocks), ["file_name", "block"])
+    parts = with_cuts.select("file_name", "block", halves).where(text != "")
     return materialize(parts.groupBy("file_name", "owner").agg(_joined_in_order("block", text)))
 
 

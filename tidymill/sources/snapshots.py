@@ -60,6 +60,7 @@ class SnapshotTable:
         return self._manifest["partition_by"]
 
     def has_applied(self, delivery: Delivery | None) -> bool:
+        """Whether this delivery, or a later one of its source, is part of the table."""
         return delivery is not None and self._manifest["deliveries"].get(delivery.source, -1) >= delivery.number
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
@@ -97,7 +98,7 @@ class SnapshotTable:
             return
         self._check_columns(rows)
         write = f"write=w{uuid.uuid4().hex}"
-        arranged = rows.hint("rebalance", *self.partition_by) if rebalance else rows
+        arranged = rows.hint("rebalance", *self.partition_by) if rebalance and self.partition_by else rows
         arranged.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
 
         kept = [] if partitions is None else [f for f in self._manifest["folders"] if _partition(f) not in partitions]

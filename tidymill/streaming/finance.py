@@ -13,9 +13,9 @@ from tidymill.sources.snapshots import SnapshotTable
 from tidymill.streaming.job import StreamJob
 from tidymill.streaming.totals import batch_delivery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _ON_DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -24,6 +24,7 @@ class FileIngest(StreamJob):
     """Appends each arriving sales file's cleaned records, exactly once, to a table partitioned by year and month."""
 
     def records(self) -> SnapshotTable:
+        """The cleaned records, each with its ``file_id``."""
         return SnapshotTable(self.spark, f"{self.location}/records", PARTITION_FIELDS)
 
     def unusable(self) -> SnapshotTable:
@@ -76,6 +77,7 @@ class TopCountries(StreamJob):
         ranking.replace(None, rank_in_group(totals, ["sale_month"], "sales"), batch_delivery(batch_id))
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query copies the session's settings when it starts, so they are lent only for that moment.
         conf = stream.sparkSession.conf
         unset = {name: value for name, value in _ON_DISK_STATE.items() if conf.get(name, None) is None}
         for name, value in unset.items():

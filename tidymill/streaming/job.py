@@ -14,7 +14,9 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The Parquet files of a folder as a stream, oldest first, in batches of bounded size."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark would skip a late file whose modification time is over a week behind the newest.
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(folder)
 
 
 def replay(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
