@@ -64,28 +64,26 @@ def monthly_reports(prepared: DataFrame, countries: int = 3, products: int = 2)
         *(F.sum(name).alias(name) for name in ("units_sold", *MONEY_FIELDS)),
     )
 
-    is_country, sales, units, profit = map(F.col, ("is_country", "sales", "units_sold", "profit"))
-    quotient = F.col("quotient")
-    country_entries = F.array(
-        _entry("sales", sales, F.array(sales), countries), _entry("profit_ratio", quotient[0], quotient, countries)
-    )
-    product_entries = F.array(
-        _entry("units", units, F.array(units), products), _entry("low_profit", profit, F.array(-profit), products)
-    )
+    is_country, profit = F.col("is_country"), F.col("profit")
+    country_entries = F.array(_entry("sales", F.array("sales")), _entry("profit_ratio", F.col("quotient")))
+    product_entries = F.array(_entry("units", F.array("units_sold")), _entry("low_profit", F.array(-profit)))
     entries = sums.withColumn("quotient", exact_ratio(F.when(is_country, profit), "cogs")).select(
         "ym",
         F.coalesce("country", "product").alias("name"),
+        F.when(is_country, countries).otherwise(products).alias("k"),
         F.inline(F.when(is_country, country_entries).otherwise(product_entries)),
     )
-    ranked = top_k_per_group(entries, ["report", "ym"], "merit", max(countries, products))
-    return ranked.where(F.col("top") <= F.col("k")).select("report", "ym", "name", "value", "top")
+    # A double decides nearly all comparisons, far more cheaply than the exact merit that breaks its ties.
+    leading = F.col("merit")[0]
+    order = F.struct(leading.cast("double"), "merit")
+    value = two_decimals(F.when(F.col("report") == "low_profit", -leading).otherwise(leading))
+    ranked = top_k_per_group(entries, ["ym", "report"], order, max(countries, products))
+    return ranked.where(F.col("top") <= F.col("k")).select("report", "ym", "name", value.alias("value"), "top")
 
 
-def _entry(report: str, value: Column, merit: Column, k: int) -> Column:
-    """A group's entry in one report. ``merit`` sorts highest first, and is an array so that it can be a ratio."""
-    return F.struct(
-        F.lit(report).alias("report"), two_decimals(value).alias("value"), merit.alias("merit"), F.lit(k).alias("k")
-    )
+def _entry(report: str, merit: Column) -> Column:
+    """A group's entry in one report. ``merit`` ranks highest first, and is an array so that it can be a ratio."""
+    return F.struct(F.lit(report).alias("report"), merit.alias("merit"))
 
 
 def reports_from_folder(
