@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.operators.joins import lookup_join, salted_join
+from tidymill.operators.ordering import running_totals
 from tidymill.plans.scratch import materialize
 
-# Larger sets are never held in one row; their overlaps are counted by a join instead.
+# Larger sets are never held in one row; they are filtered and compared by joins instead.
 MAX_ARRAY_SIZE = 5_000
 
 # Signatures grow with prefix length times parts, so larger sets use the prefix filter alone.
@@ -74,14 +75,33 @@ def _side(frame: DataFrame, side: str, *names: str) -> DataFrame:
     return frame.withColumnsRenamed({name: f"{name}_{side}" for name in names})
 
 
+def _with_frequency(members: DataFrame) -> DataFrame:
+    return lookup_join(members, members.groupBy("element").agg(F.count("*").alias("frequency")), ["element"])
+
+
+def _prefix_length(threshold: Fraction, side: str) -> Column:
+    """Among how many of its rarest elements a set must share one. The smaller set, side a, shares more of itself."""
+    least_share = 2 * threshold / (1 + threshold) if side == "a" else threshold
+    return (F.col("size") - F.ceil(_times(F.col("size"), least_share)) + 1).cast("int")
+
+
 def _pairs_with_oversized(large: DataFrame, threshold: Fraction) -> DataFrame:
-    """The similar pairs whose larger set is oversized. Few sets are large enough to take part."""
-    large = materialize(large)
-    oversized = large.where(F.col("size") > MAX_ARRAY_SIZE)
+    """The similar pairs whose larger set is oversized, by the prefix filter on one row per member."""
+    ordered = running_totals(_with_frequency(large), ["owner"], ["frequency", "element"], {"position": F.lit(1)})
+    ordered = materialize(ordered)
+
+    def prefixes(members: DataFrame, side: str) -> DataFrame:
+        leading = members.where(F.col("position") <= _prefix_length(threshold, side))
+        return _side(leading.select("owner", "size", "element"), side, "owner", "size")
+
+    oversized = ordered.where(F.col("size") > MAX_ARRAY_SIZE)
+    meetings = salted_join(prefixes(ordered, "a"), prefixes(oversized, "b"), ["element"])
+    candidates = materialize(meetings.where(_sizes_fit(threshold, "owner")).drop("element").distinct())
+    members_a, members_b = (_side(ordered.select("owner", "element"), side, "owner") for side in "ab")
     overlaps = (
-        salted_join(_side(large, "a", "owner", "size"), _side(oversized, "b", "owner", "size"), ["element"])
-        .where(_sizes_fit(threshold, "owner"))
-        .groupBy("owner_a", "owner_b", "size_a", "size_b")
+        salted_join(candidates, members_a, ["owner_a"])
+        .join(members_b, ["owner_b", "element"], "left_semi")
+        .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))
     )
     return _keep_similar(overlaps, threshold, "owner_a", "owner_b")
@@ -89,9 +109,8 @@ def _pairs_with_oversized(large: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _pairs_of_arrays(members: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """The similar pairs of ordinary sets: candidates among the distinct sets, verified, then traced to their owners."""
-    frequencies = members.groupBy("element").agg(F.count("*").alias("frequency"))
     owners = materialize(
-        lookup_join(members, frequencies, ["element"])
+        _with_frequency(members)
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list(F.struct("frequency", "element")))["element"].alias("elements"))
         .withColumns({"size": F.size("elements"), "set": F.unhex(F.sha2(F.to_json("elements"), 256))})
@@ -118,13 +137,14 @@ def candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
     size = F.col("size")
 
     def parts_for(smaller_size: Column) -> Column:
+        """One more than two similar sets can differ by. Above ``_MAX_PARTS``, the set is not cut at all."""
         parts = (F.floor(_times(smaller_size, (1 - threshold) / threshold)) + 1).cast("int")
         return F.least(parts, F.lit(_MAX_PARTS + 1))
 
-    def signatures(side: str, least_shared: Column, layouts: Column) -> DataFrame:
+    def signatures(side: str, layouts: Column) -> DataFrame:
         parts, part = F.col("parts"), F.col("part")
         in_part = F.filter("elements", lambda element: F.pmod(F.xxhash64(element), parts) == part)
-        prefix = F.slice("elements", 1, (size - least_shared + 1).cast("int"))
+        prefix = F.slice("elements", 1, _prefix_length(threshold, side))
         signed = (
             sets.withColumn("parts", F.explode(layouts))
             .withColumn("part", F.explode_outer(F.when(parts <= _MAX_PARTS, F.sequence(F.lit(0), parts - 1))))
@@ -135,8 +155,8 @@ def candidate_pairs(sets: DataFrame, threshold: Fraction) -> DataFrame:
         return _side(signed, side, "set", "size")
 
     smallest_partner = F.ceil(_times(size, threshold))
-    as_smaller = signatures("a", F.ceil(_times(size, 2 * threshold / (1 + threshold))), F.array(parts_for(size)))
-    as_larger = signatures("b", smallest_partner, F.sequence(parts_for(smallest_partner), parts_for(size)))
+    as_smaller = signatures("a", F.array(parts_for(size)))
+    as_larger = signatures("b", F.sequence(parts_for(smallest_partner), parts_for(size)))
     return (
         salted_join(as_smaller, as_larger, ["signature"])
         .where(_sizes_fit(threshold, "set"))
