@@ -5,11 +5,12 @@ import random
 from bisect import bisect_left, bisect_right
 from decimal import Decimal
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, run_sql, stopping_before_publish, tuples
-from tidymill.finance import ingest, models, quality, queries, reports, sketches, totals
+from tidymill.finance import files, ingest, models, quality, queries, reports, sketches, totals
 from tidymill.finance.duckdb_sql import LABELLED_LEDGER, TYPED_LEDGER
 from tidymill.functions.duckdb_sql import money
 from tidymill.plans.shaping import constant_frame
@@ -65,6 +66,15 @@ def test_a_folder_is_loaded_cleaned_and_its_unusable_files_are_reported(spark, s
     assert_rows(spark.table(table).select(columns), expected * 2)
 
 
+def test_rare_further_columns_are_kept_in_a_map(spark):
+    header, record = "Country,Product,Units Sold,Sales,COGS,Profit,Date,Month Number,Year", "a,b,1,1,1,0,d,1,2022"
+    bodies = [f"{header},Common\n{record},x", f"{header},Rare (note),COMMON\n{record}, y ,z"]
+    delivery = constant_frame(spark, zip(bodies), "body string")
+    further = files.further_columns(files.check_headers(delivery), at_most=1)
+    records = files.clean_records(delivery, further=further)
+    assert_rows(records.select("common", files.OTHER_COLUMNS), [("x", None), ("z", [("rare", "y")])])
+
+
 def test_reports_agree_from_files_from_a_table_and_from_its_location(spark, sales_folder):
     table, location = scratch_table(spark, "financial")
     ingest.ingest_folder(spark, sales_folder, table, location)
@@ -142,6 +152,14 @@ def test_the_forecast_beats_the_baseline_on_months_it_has_not_seen(spark, sample
     assert_rows(blind.drop("actual"), tuples(forecast.drop("actual")))
 
 
+def test_the_market_curve_keeps_a_recurring_peak_and_ignores_a_single_one():
+    records = np.full(36, 100.0)
+    records[11::12] *= 3
+    records[4] *= 20
+    next_year = models.market_curve(records, records * 50, horizon=12)[36:]
+    assert next_year == pytest.approx([1] * 11 + [3])
+
+
 def test_the_forecast_reports_true_actuals_and_baselines(spark, data_dir):
     statement = f"""
         SELECT country, target, coalesce(sum(sales) FILTER (sale_month = target), 0),

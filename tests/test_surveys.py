@@ -1,6 +1,7 @@
 """Survey jobs on files and stored tables, and the models against brute force or held-out data."""
 
 from collections import Counter
+from datetime import datetime
 from itertools import permutations
 
 import numpy as np
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, run_sql, stopping_before_publish, tuples
 from tidymill.functions.columns import as_column
+from tidymill.plans.shaping import constant_frame
 from tidymill.sources.datasets import load
 from tidymill.sources.files import read_csv
 from tidymill.surveys import long_form, queries, respondent_models
-from tidymill.surveys.brand_models import bradley_terry
+from tidymill.surveys.brand_models import bradley_terry, key_drivers, perceptual_map, strengths
 from tidymill.surveys.duckdb_sql import SURVEY_PARTS
 from tidymill.surveys.questionnaire import Questionnaire
 from tidymill.surveys.ratings import Ratings
@@ -125,6 +127,24 @@ def test_strengths_make_expected_points_equal_actual_points(spark, data_dir, rat
         assert expected == pytest.approx(own.points + len(others), rel=1e-10)
 
 
+def test_models_cope_with_one_brand_and_no_complete_response(spark):
+    mapping = constant_frame(spark, [("quiet", "q"), ("again", "a")], "attribute string, only string")
+    rows = [(1, datetime(2023, 12, 1), "only", "4", None), (2, datetime(2023, 1, 1), "only", None, "2")]
+    schema = "row_id long, exported_at timestamp_ntz, preferred_brand string, q string, a string"
+    ratings = Ratings.of(constant_frame(spark, rows, schema), mapping)
+    assert_rows(strengths(ratings), [("only", 0.0, 1.0)])
+    assert_rows(perceptual_map(ratings), [("only", 0.0, 0.0)])
+    assert_rows(key_drivers(ratings, "again"), [])
+    assert_rows(respondent_models.segments(ratings), [])
+    assert_rows(respondent_models.predict_preferred_brand(ratings, CUTOFF), [(1, 1, "only", "only")])
+    expected = [(1, "only", "again", None, 2.0), (2, "only", "quiet", None, 4.0)]
+    assert_rows(respondent_models.impute_ratings(ratings), expected)
+
+    outcome_alone = Ratings(ratings.responses.where("row_id = 2"), ratings.questionnaire)
+    assert_rows(key_drivers(outcome_alone, "again"), [])
+    assert_rows(respondent_models.segments(outcome_alone), [(2, 1, 1, 0.0)])
+
+
 def test_strengths_of_a_lone_brand_and_of_very_unequal_ones():
     assert bradley_terry(np.zeros((1, 1))).tolist() == [1.0]
     assert bradley_terry(np.array([[0, 1e12], [1, 0]]))[1] == pytest.approx(1e-12, rel=1e-9, abs=0)
