@@ -32,13 +32,16 @@ def measured_bytes(frame: DataFrame) -> int:
     return frame.agg(F.sum(size)).first()[0] or 0
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", stored: bool = False
+) -> DataFrame:
     """Join facts to a lookup table of unknown size.
 
     The lookup is computed and measured first. Up to ``BROADCAST_BYTES`` it is broadcast and the
-    facts are not shuffled; beyond that, :func:`salted_join` gives the same rows.
+    facts are not shuffled; beyond that, :func:`salted_join` gives the same rows. A lookup that is
+    ``stored`` already, or cheaply derived from a stored table, is not written again.
     """
-    lookup = materialize(lookup)
+    lookup = lookup if stored else materialize(lookup)
     if measured_bytes(lookup) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
     return salted_join(facts, lookup, on, how)
