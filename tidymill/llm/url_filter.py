@@ -86,13 +86,12 @@ def mine_rules(
     postings = baskets.select("basket", "blocked", F.explode("tokens").alias("token"))
     singles = materialize(postings.groupBy("token").agg(*tallies).where(frequent & (F.col("n_urls") < n_labelled)))
     # A token that is a rule by itself could only add redundant ones.
-    combinable = lookup_join(postings.where("blocked"), singles.where(~confident), ["token"])
-    item = F.struct("n_urls", "token")
-    combinations = _frequent_sets(combinable.groupBy("basket").agg(F.collect_list(item).alias("items")), needed, max_tokens)
-    candidates = combinations.select(
-        F.array_min("items")["token"].alias("token"), F.sort_array("items.token").alias("items")
-    )
-    counted = _matches(baskets, candidates).groupBy("token", "items").agg(*tallies)
+    combinable = lookup_join(postings, singles.where(~confident), ["token"], stored=True).groupBy("basket", "blocked")
+    reduced = materialize(combinable.agg(F.collect_list(F.struct("n_urls", "token")).alias("items")))
+    rarest, items = F.array_min("items")["token"].alias("token"), F.sort_array("items.token").alias("items")
+    candidates = materialize(_frequent_sets(reduced.where("blocked"), needed, max_tokens).select(rarest, items))
+    matched = _matches(reduced.select("blocked", F.col("items.token").alias("tokens")), candidates)
+    counted = matched.groupBy("token", "items").agg(*tallies)
     strong = materialize(counted.unionByName(singles.withColumn("items", F.array("token"))).where(frequent & confident))
 
     parts = _matches(strong.select(F.col("items").alias("tokens")), strong).where(F.size("items") < F.size("tokens"))
@@ -111,20 +110,25 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     then the first by its items. All tokens of a URL of any length are matched, and a null or empty URL is
     allowed. Ids may be null or repeat, and each row keeps its own result. An empty table gives no rows.
     """
-    judged = apply_list(pages, listed)
-    open_urls = judged.where(F.col("verdict").isNull()).select("url", url_tokens(F.col("url")))
+    judged, mined, digest = apply_list(pages, listed), materialize(mined), F.sha2("url", 256).alias("digest")
+    open_urls = judged.where(F.col("verdict").isNull()).select(digest, url_tokens(F.col("url")))
+    # Only tokens that some rule has are carried into the match, however long a URL is.
+    in_rules = mined.select(F.explode("items").alias("token")).distinct()
+    postings = lookup_join(open_urls.select("digest", F.explode("tokens").alias("token")), in_rules, ["token"])
+    reduced = postings.groupBy("digest").agg(F.collect_set("token").alias("tokens"))
+
     strength = F.struct(-F.col("confidence"), -F.col("support"), F.col("items").alias("mined_rule"), "confidence")
-    best = _matches(open_urls, mined).groupBy("url").agg(F.min(strength).alias("best"))
+    best = _matches(reduced, mined).groupBy("digest").agg(F.min(strength).alias("best"))
     verdict = F.coalesce("verdict", F.when(F.col("best").isNull(), ALLOW).otherwise(BLOCK))
-    decided = lookup_join(judged, best, ["url"], "left").withColumn("verdict", verdict)
+    decided = lookup_join(judged.select("*", digest), best, ["digest"], "left").withColumn("verdict", verdict)
     return decided.select(*judged.columns, "best.mined_rule", "best.confidence")
 
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row with every rule whose ``items`` are all among its ``tokens``."""
+    """Each row with every stored rule whose ``items`` are all among its ``tokens``."""
     probes = baskets.withColumn("token", F.explode("tokens"))
     fits = F.forall("items", lambda item: F.array_contains("tokens", item))
-    return lookup_join(probes, rules, ["token"]).where(fits)
+    return lookup_join(probes, rules, ["token"], stored=True).where(fits)
 
 
 def _frequent_sets(baskets: DataFrame, needed: int, max_tokens: int) -> DataFrame:
