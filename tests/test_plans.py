@@ -92,6 +92,11 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    assert shared_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "/w"}, sparkContext=context)).startswith("/w/")
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

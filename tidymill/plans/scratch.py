@@ -1,7 +1,5 @@
 """Intermediate results in shared storage, where they outlive any executor."""
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidymill.sources.filesystem import Location
@@ -12,7 +10,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
 
-    A local session that names none is given a temporary one. A cluster must name its own, since
+    A local session that names none uses a folder in its warehouse. A cluster must name its own, since
     a folder on one machine is neither visible to the others nor safe from that machine's loss.
     """
     context = spark.sparkContext
@@ -21,8 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidymill-"))
-    return context.getCheckpointDir()
+    return f"{spark.conf.get('spark.sql.warehouse.dir')}/tidymill-scratch"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -10,20 +10,21 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tidymill.functions.columns import quoted
 from tidymill.plans.scratch import scratch_folder
 from tidymill.sources.filesystem import Location
+from tidymill.sources.partitions import restored, with_stand_ins
 
 
 def append_to_table(rows: DataFrame, name: str, partition_by: Sequence[str], location: str | None = None) -> None:
     """Create the table or append to it; loading the same rows again doubles them.
 
-    Columns are matched by name, ignoring case. New ones are added to the table, and those that
-    the rows lack are null. With a ``location``, the table also outlives a catalog that is kept
-    only in memory; see :func:`attach_table`.
+    Columns are matched by name, ignoring case, and keep their first spelling. New ones are added to
+    the table, and those that the rows lack are null. A new table lies in ``location``, by default in
+    the warehouse, where a later session finds it even if the catalog was kept only in memory.
     """
-    spark = rows.sparkSession
-    if location:
-        attach_table(spark, name, location, partition_by)
-    if spark.catalog.tableExists(name):
+    spark, rows = rows.sparkSession, with_stand_ins(rows, partition_by)
+    if attach_table(spark, name, partition_by, location):
         rows = _aligned_with_table(rows, name)
+    else:
+        location = location or _warehouse_location(spark, name)
     # Rebalancing gathers a small partition into one file and splits a large one among tasks.
     writer = rows.hint("rebalance", *partition_by).write.format("parquet").mode("append").partitionBy(*partition_by)
     if location:
@@ -31,6 +32,48 @@ def append_to_table(rows: DataFrame, name: str, partition_by: Sequence[str], loc
     writer.saveAsTable(name)
 
 
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table's rows as they were appended; see :mod:`tidymill.sources.partitions`."""
+    return restored(spark.table(name))
+
+
+def read_partitioned(spark: SparkSession, location: str, partition_by: Sequence[str]) -> DataFrame:
+    """:func:`read_table` from the table's folder."""
+    return restored(spark.read.schema(_stored_schema(spark, location, partition_by)).parquet(location))
+
+
+def attach_table(spark: SparkSession, name: str, partition_by: Sequence[str], location: str | None = None) -> bool:
+    """Register a table that an earlier session wrote, if the catalog lacks it. Returns whether the table exists."""
+    if spark.catalog.tableExists(name):
+        return True
+    folder = Location(spark, location or _warehouse_location(spark, name))
+    if not folder.last("*=*"):
+        return False
+    schema, wanted = _stored_schema(spark, folder.path, partition_by), {key.lower() for key in partition_by}
+    columns, keys = _column_list(schema), ", ".join(quoted(key) for key in schema.names if key.lower() in wanted)
+    statement = f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION :folder"
+    spark.sql(statement, args={"name": name, "folder": folder.uri()})
+    spark.catalog.recoverPartitions(name)
+    return True
+
+
+def scratch_table(spark: SparkSession, prefix: str) -> tuple[str, str]:
+    """An unused table name and a location for it, which lasts until the application ends."""
+    return f"{prefix}_{uuid.uuid4().hex}", f"{scratch_folder(spark, 'table')}/{prefix}"
+
+
+def _warehouse_location(spark: SparkSession, name: str) -> str:
+    database, _, table = name.replace("`", "").lower().rpartition(".")
+    warehouse, database = spark.conf.get("spark.sql.warehouse.dir"), database or spark.catalog.currentDatabase()
+    return f"{warehouse}/{table}" if database == "default" else f"{warehouse}/{database}.db/{table}"
+
+
+def _stored_schema(spark: SparkSession, location: str, partition_by: Sequence[str]) -> StructType:
+    """The columns of all files, with partition values as text; Spark would read ``03`` as 3."""
+    found, keys = spark.read.option("mergeSchema", True).parquet(location).schema, {k.lower() for k in partition_by}
+    return StructType([StructField(f.name, StringType()) if f.name.lower() in keys else f for f in found])
+
+
 def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 
@@ -45,28 +88,6 @@ def _aligned_with_table(rows: DataFrame, name: str) -> DataFrame:
     new = _column_list(absent(rows.schema, stored))
     if new:
         spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD COLUMNS ({new})", args={"name": name})
+    spelling = {column.lower(): column for column in stored.names}
+    rows = rows.toDF(*(spelling.get(column.lower(), column) for column in rows.columns))
     return rows.withColumns({field.name: F.lit(None).cast(field.dataType) for field in absent(stored, rows.schema)})
-
-
-def read_partitioned(spark: SparkSession, location: str, partition_by: Sequence[str]) -> DataFrame:
-    """Read a table's folder with its partition values as text; Spark would read ``03`` as 3."""
-    found = spark.read.option("mergeSchema", True).parquet(location).schema
-    schema = StructType([StructField(f.name, StringType()) if f.name in partition_by else f for f in found])
-    return spark.read.schema(schema).parquet(location)
-
-
-def attach_table(spark: SparkSession, name: str, location: str, partition_by: Sequence[str]) -> None:
-    """Register a table that an earlier session wrote, unless it is known already or has no data yet."""
-    folder = Location(spark, location)
-    if spark.catalog.tableExists(name) or not folder.glob(f"{partition_by[0]}=*"):
-        return
-    columns = _column_list(read_partitioned(spark, location, partition_by).schema)
-    keys = ", ".join(map(quoted, partition_by))
-    statement = f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION :folder"
-    spark.sql(statement, args={"name": name, "folder": folder.uri()})
-    spark.catalog.recoverPartitions(name)
-
-
-def scratch_table(spark: SparkSession, prefix: str) -> tuple[str, str]:
-    """An unused table name and a location for it, which lasts until the application ends."""
-    return f"{prefix}_{uuid.uuid4().hex}", f"{scratch_folder(spark, 'table')}/{prefix}"

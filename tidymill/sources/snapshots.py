@@ -19,10 +19,11 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidymill.functions.columns import quoted
 from tidymill.sources.filesystem import Location
+from tidymill.sources.partitions import folder_value, full_text_columns, restored, with_stand_ins
 
 Partition = tuple[str | None, ...]
 
@@ -67,7 +68,7 @@ class SnapshotTable:
         """The partitions that the rows belong to: one short entry per folder, like the manifest itself."""
         if not self.partition_by:
             return {()}
-        values = rows.select(*(F.col(name).cast("string") for name in self.partition_by)).distinct()
+        values = rows.select(*(folder_value(F.col(name).cast("string")) for name in self.partition_by)).distinct()
         return {tuple(value or None for value in row) for row in values.collect()}
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -76,8 +77,11 @@ class SnapshotTable:
             raise FileNotFoundError(f"no table has been published in {self._manifests.path}")
         schema = StructType.fromJson(self._manifest["schema"])
         folders = [f for f in self._manifest["folders"] if partitions is None or _partition(f) in partitions]
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*(f"{self._data.path}/{f}" for f in folders)).selectExpr(*map(quoted, schema.names))
+        full_texts = full_text_columns([(f.name, f.dataType.simpleString()) for f in schema], self.partition_by)
+        stored = StructType([*schema, *(StructField(name, StringType()) for name in full_texts.values())])
+        reader = self.spark.read.schema(stored).option("basePath", self._data.path)
+        rows = restored(reader.parquet(*(f"{self._data.path}/{f}" for f in folders)))
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Add rows, unless this delivery has been applied."""
@@ -98,7 +102,8 @@ class SnapshotTable:
             return
         self._check_columns(rows)
         write = f"write=w{uuid.uuid4().hex}"
-        arranged = rows.hint("rebalance", *self.partition_by) if rebalance and self.partition_by else rows
+        stored = with_stand_ins(rows, self.partition_by)
+        arranged = stored.hint("rebalance", *self.partition_by) if rebalance and self.partition_by else stored
         arranged.write.partitionBy(*self.partition_by).parquet(f"{self._data.path}/{write}")
 
         kept = [] if partitions is None else [f for f in self._manifest["folders"] if _partition(f) not in partitions]
