@@ -1,8 +1,10 @@
 """Sales jobs that store something, and those whose results are estimates."""
 
+import gzip
 import math
 import random
 from bisect import bisect_left, bisect_right
+from datetime import datetime
 from decimal import Decimal
 
 import numpy as np
@@ -14,8 +16,10 @@ from tidymill.finance import files, ingest, models, quality, queries, reports, s
 from tidymill.finance.duckdb_sql import LABELLED_LEDGER, TYPED_LEDGER
 from tidymill.functions.duckdb_sql import money
 from tidymill.plans.shaping import constant_frame
-from tidymill.sources.catalog import scratch_table
-from tidymill.sources.datasets import load
+from tidymill.sources.catalog import read_table, scratch_table
+from tidymill.sources.datasets import SCHEMAS, load
+
+HEADER = "Country,Product,Units Sold,Sales,COGS,Profit,Date,Month Number,Year"
 
 SALES_FILES = {
     "january.csv": (
@@ -54,9 +58,8 @@ def test_a_folder_is_loaded_cleaned_and_its_unusable_files_are_reported(spark, s
         ("Aland", "lamp", "1", "9", "x", "2", None),
     ]
     assert_rows(spark.table(table).select(columns), expected)
-    assert [
-        column.name for column in spark.catalog.listColumns(table) if column.isPartition
-    ] == ["year", "month_number"]
+    keys = [column.name for column in spark.catalog.listColumns(table) if column.isPartition]
+    assert keys == ["YEAR", "MONTH_NUMBER"] and "Discount_Band" in spark.table(table).columns
     for report in (unusable, spark.read.parquet(f"{tmp_path}/report")):
         reasons = report.select(F.url_decode(F.substring_index("file_name", "/", -1)), "status")
         assert_rows(reasons, [("no profit.csv", "missing_columns"), ("zero.csv", "empty")])
@@ -66,13 +69,85 @@ def test_a_folder_is_loaded_cleaned_and_its_unusable_files_are_reported(spark, s
     assert_rows(spark.table(table).select(columns), expected * 2)
 
 
-def test_rare_further_columns_are_kept_in_a_map(spark):
-    header, record = "Country,Product,Units Sold,Sales,COGS,Profit,Date,Month Number,Year", "a,b,1,1,1,0,d,1,2022"
-    bodies = [f"{header},Common\n{record},x", f"{header},Rare (note),COMMON\n{record}, y ,z"]
-    delivery = constant_frame(spark, zip(bodies), "body string")
-    further = files.further_columns(files.check_headers(delivery), at_most=1)
-    records = files.clean_records(delivery, further=further)
-    assert_rows(records.select("common", files.OTHER_COLUMNS), [("x", None), ("z", [("rare", "y")])])
+def test_every_further_column_becomes_a_table_column(spark, tmp_path):
+    table, location = scratch_table(spark, "financial")
+    for delivery, names in enumerate([["Zone"], [f"Extra {i}" for i in range(201)] + ["ZONE"]]):
+        body = f"{HEADER},{','.join(names)}\na,b,1,1,1,0,d,1,2022,{','.join(names)}"
+        (tmp_path / f"{delivery}.csv.gz").write_bytes(gzip.compress(body.encode("utf-8-sig")))
+        ingest.ingest_folder(spark, f"{tmp_path}/{delivery}.csv.gz", table, location)
+    stored = read_table(spark, table)
+    assert len(stored.columns) == 9 + 202 and {"Units_Sold", "Zone"} <= set(stored.columns)
+    assert_rows(stored.select("Zone", "Extra_200"), [("Zone", None), ("ZONE", "Extra 200")])
+
+
+def test_an_unclosed_quote_spoils_only_the_rest_of_its_own_file(spark, tmp_path):
+    (tmp_path / "below").mkdir()
+    # Broken on purpose.
+    (tmp_path / "broken.csv").write_text(f'{HEADER}\nbefore,b\nat,"never closed\nafter,b\n')
+    (tmp_path / "below/mixed.csv").write_bytes(f"\n\r\n{HEADER}\none,b\r\n\r\ntwo,b\n".encode())
+    assert_rows(files.from_folder(spark, str(tmp_path)).records(["country"]), zip(["before", "at", "one", "two"]))
+
+
+def test_a_folder_may_have_another_csv_dialect(spark, tmp_path):
+    header = HEADER.replace(",", ";").replace("Product", '"Product (a;\\"b\\")"')
+    (tmp_path / "sales.csv").write_text(f'{header}\na,b;"24\\"; rack";7\n')
+    records = files.from_folder(spark, str(tmp_path), sep=";", escape="\\").records(["country", "product", "units_sold"])
+    assert_rows(records, [("a,b", '24"; rack', "7")])
+
+
+def test_a_table_is_found_by_name_after_its_catalog_is_gone(spark, sales_folder):
+    table, _ = scratch_table(spark, "financial")
+    for loads in (1, 2):
+        ingest.ingest_folder(spark, sales_folder, table)
+        spark.sql(f"DROP TABLE {table}")
+        assert ingest.open_sales_table(spark, table).count() == 3 * loads
+        spark.sql(f"DROP TABLE {table}")
+
+
+def test_a_year_too_long_for_a_folder_name_is_kept_and_can_be_read_alone(spark, ledger):
+    year, (table, location) = "é/" * 150, scratch_table(spark, "financial")
+    rows = [(1, year, "3"), (2, year, "03"), (3, year + "x", "3"), (4, "2022", "3")]
+    late = constant_frame(spark, rows, "record_id long, sale_year string, month_number string")
+    ingest.store_ledger(ledger.limit(0).unionByName(late, allowMissingColumns=True), table, location)
+    assert_rows(read_table(spark, table).select(late.columns), rows)
+    period = ingest.read_period(spark, table, year, ["3"])
+    assert_rows(period.select("record_id", "year", "month"), rows[:1])
+    assert len(period.inputFiles()) == 1
+
+
+def test_an_unusable_first_delivery_does_not_name_the_columns(spark):
+    bodies = ["Country\nAland", f"{HEADER.upper()},Note\n", f"{HEADER}\n a ,  ,1"]
+    rows = [(i, "name", datetime(2023, 1, 1), body) for i, body in enumerate(bodies)]
+    deliveries = [constant_frame(spark, [row], SCHEMAS["ledger_files"]) for row in rows]
+    history = ingest.ingest_with_history(deliveries, *scratch_table(spark, "financial"))
+    expected = {("COUNTRY", 1, 2, 1, 0), ("PRODUCT", 1, 2, 0, 1), ("Note", 1, 1, 0, 1)}
+    assert history.count() == 10 and expected <= set(tuples(history))
+
+
+def test_single_precision_and_nulls_first_are_options_and_are_reconciled(spark):
+    sales = [("big", "1234567.89"), ("next", "20"), ("last", "10"), (None, "n/a")]
+    records = constant_frame(spark, sales, "country string, sales string").selectExpr(
+        "*", "'lamp' AS product", "'1' AS units_sold", "'0' AS cogs", "sales AS profit", "'2022' AS year"
+    )
+    records = records.withColumn("month_number", F.lit("1"))
+    assert_rows(
+        reports.reconciliation(records).where("report != 'profit_ratio'").drop("ym"),
+        [
+            ("sales", None, None, None, None, 1, "legacy_only"),
+            ("sales", "big", "1234567.89", 1, "1234567.88", 2, "rank"),
+            ("sales", "next", "20.00", 2, "20.00", 3, "rank"),
+            ("sales", "last", "10.00", 3, None, None, "exact_only"),
+            ("low_profit", "lamp", "1234597.89", 1, "1234597.88", 1, "value"),
+            ("units", "lamp", "4.00", 1, "4.00", 1, "none"),
+        ],
+    )
+    legacy = reports.prepare(records.withColumns({"cogs": F.lit("3"), "product": F.col("country")}), float32=True)
+    for report, second in [
+        (reports.top_countries_by_sales, ("big", "1234567.88", 2)),
+        (reports.top_countries_by_profit_ratio, ("big", "411522.63", 2)),
+        (reports.bottom_products_by_profit, ("last", "10.00", 2)),
+    ]:
+        assert_rows(report(legacy, 2, nulls_first=True, float32=True).drop("ym"), [(None, None, 1), second])
 
 
 def test_reports_agree_from_files_from_a_table_and_from_its_location(spark, sales_folder):
@@ -152,6 +227,12 @@ def test_the_forecast_beats_the_baseline_on_months_it_has_not_seen(spark, sample
     assert_rows(blind.drop("actual"), tuples(forecast.drop("actual")))
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    rows = [("Aland", "100", "1999", str(month)) for month in range(1, 13)]
+    old = constant_frame(spark, rows, "country string, net_sales string, sale_year string, month_number string")
+    assert_rows(models.sales_forecast(old, "2023-06").select("forecast"), [(100.0,)] * 6)
+
+
 def test_the_market_curve_keeps_a_recurring_peak_and_ignores_a_single_one():
     records = np.full(36, 100.0)
     records[11::12] *= 3

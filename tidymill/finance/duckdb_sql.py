@@ -179,7 +179,20 @@ FINANCIAL_PERIOD_READ = f"""
     SELECT record_id, {_REPORT_COLUMNS} FROM {LABELLED_LEDGER}
     WHERE sale_year = '2023' AND month_number IN ('10', '11', '12')"""
 
-LEDGER_CSV_EXPORT = "SELECT nullif(COLUMNS(* EXCLUDE (exported_at))::VARCHAR, '') FROM ledger_rows"
+LEDGER_CSV_EXPORT = """
+    SELECT nullif(COLUMNS(*)::VARCHAR, '')
+    FROM (SELECT * REPLACE (strftime(exported_at, '%Y-%m-%d %H:%M:%S.%f') AS exported_at) FROM ledger_rows)"""
+
+FINANCIAL_SCHEMA_HISTORY = f"""
+    WITH {FILE_PARTS},
+    uses AS (
+        SELECT file_id, received_at, cleaned_name, count_if(line_no > 1 AND {trimmed("field")} <> '') AS n_filled
+        FROM headers JOIN fields USING (file_id, field_no) JOIN statuses USING (file_id)
+        JOIN ledger_files USING (file_id) WHERE status = 'ok' GROUP BY ALL)
+    SELECT first(cleaned_name ORDER BY received_at, file_id) AS column_name,
+           first(file_id ORDER BY received_at, file_id) AS first_file_id, count(*) AS n_files,
+           sum(n_filled)::BIGINT AS n_filled, ((SELECT count(*) FROM file_records) - sum(n_filled))::BIGINT AS n_missing
+    FROM uses GROUP BY lower(cleaned_name)"""
 
 NORMALIZE_HEADERS = f"WITH {FILE_PARTS} SELECT * FROM headers"
 

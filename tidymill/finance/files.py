@@ -1,30 +1,30 @@
 """Sales CSV files, each with a header of its own: checking them and reading their records.
 
-Files come as rows with their text in ``body``, and are taken apart by the task that reads them.
+Files lie in a folder, which Spark's CSV reader streams, or come as rows with their text in ``body``.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymill.finance.records import FIELDS, PARTITION_FIELDS
-from tidymill.functions.columns import constant_texts, length_or_zero
-from tidymill.functions.csv_text import data_records, field_count, fields, header_record
+from tidymill.functions.columns import constant_texts, length_or_zero, quoted
+from tidymill.functions.csv_text import data_records, field_count, fields, fields_in_dialect, header_record
 from tidymill.functions.text import cleaned_name, trimmed
 from tidymill.operators.cleaning import dash_dates, label_columns
 from tidymill.operators.joins import lookup_join
 from tidymill.plans.scratch import materialize
 from tidymill.plans.shaping import evaluate_once
-from tidymill.sources.csv_bodies import read_csv_bodies
-from tidymill.sources.files import list_files
+from tidymill.sources.files import read_csv_headers, read_csv_records
 
 logger = logging.getLogger(__name__)
 
 REQUIRED_FIELDS = tuple(name for name in FIELDS if name not in ("segment", "remark"))
 
-# Holds, by name, whatever a file has beyond the columns of the table.
+# For a table of fixed columns: holds, by name, whatever else a file has.
 OTHER_COLUMNS = "other_columns"
 
 
@@ -37,8 +37,8 @@ def _comparable(raw_names: Column | str) -> Column:
     return F.transform(raw_names, lambda name: F.lower(cleaned_name(name)))
 
 
-def with_header_status(files: DataFrame) -> DataFrame:
-    """Add each file's cleaned, lower-case column ``names`` and its ``status``.
+def with_header_status(files: DataFrame, raw_names: Column | None = None) -> DataFrame:
+    """Add each file's cleaned column names, as ``spellings`` and as lower-case ``names``, and its ``status``.
 
     The status is ``empty`` without any record, ``bad_header`` if a name is empty or repeated,
     ``missing_columns`` if a required one is absent, and ``ok`` for a usable file.
@@ -50,7 +50,9 @@ def with_header_status(files: DataFrame) -> DataFrame:
         .when(F.size(F.array_except(constant_texts(REQUIRED_FIELDS), names)) > 0, "missing_columns")
         .otherwise("ok")
     )
-    return evaluate_once(files.withColumn("names", _comparable(_raw_names()))).withColumn("status", status)
+    spelled = files.withColumn("spellings", F.transform(_raw_names() if raw_names is None else raw_names, cleaned_name))
+    named = spelled.withColumn("names", F.transform("spellings", lambda name: F.lower(name)))
+    return evaluate_once(named).withColumn("status", status)
 
 
 def header_fields(files: DataFrame) -> DataFrame:
@@ -90,21 +92,39 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
 
 
-def check_headers(files: DataFrame) -> DataFrame:
-    """Read every header once, giving a small table of the files without their bodies."""
-    return materialize(with_header_status(files).drop("body"))
+class SalesFiles(NamedTuple):
+    """A delivery of files, whichever way it came."""
 
+    headers: DataFrame
+    """A stored table of the files with their header status."""
+    records: Callable[[Sequence[str]], DataFrame]
+    """Gives the named columns of the usable files' records, as :func:`clean_records` does."""
 
-def read_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The files below a folder, and their checked headers. Files of zero bytes appear in the latter only."""
-    files = read_csv_bodies(spark, folder)
-    headers = check_headers(files).join(list_files(spark, folder), "file_name", "full")
-    return files, headers.fillna({"status": "empty"})
+
+def from_rows(files: DataFrame) -> SalesFiles:
+    """Files that come as rows with a ``body``."""
+    headers = materialize(with_header_status(files).drop("body"))
+    return SalesFiles(headers, lambda columns: clean_records(files, columns=columns))
+
+
+def from_folder(spark: SparkSession, folder: str, **csv_options) -> SalesFiles:
+    """The files below a folder. ``csv_options`` go to Spark's CSV reader, such as ``sep``, ``escape`` or ``multiline``."""
+    header = F.btrim("header", F.lit("\r\n"))
+    raw_names = fields_in_dialect(header, csv_options.get("sep", ","), csv_options.get("escape", '"'))
+    headers = materialize(with_header_status(read_csv_headers(spark, folder, **csv_options), raw_names).drop("header"))
+
+    def records(columns: Sequence[str]) -> DataFrame:
+        usable = headers.where(F.col("status") == "ok")
+        rows = read_csv_records(spark, folder, usable.agg(F.max(F.size("names"))).first()[0] or 1, **csv_options)
+        layouts = usable.select("file_name", _positions(columns).alias("positions"))
+        return _cleaned(lookup_join(rows, layouts, ["file_name"], stored=True), columns)
+
+    return SalesFiles(headers, records)
 
 
 def unusable_files(headers: DataFrame) -> DataFrame:
     """The files that are left out of a load, with the reason as ``status``."""
-    return headers.where(F.col("status") != "ok").drop("body").distinct()
+    return headers.where(F.col("status") != "ok").drop("body", "spellings")
 
 
 def report_unusable(headers: DataFrame, report_folder: str | None = None) -> DataFrame:
@@ -117,35 +137,51 @@ def report_unusable(headers: DataFrame, report_folder: str | None = None) -> Dat
     return unusable
 
 
-def further_columns(headers: DataFrame, at_most: int = 200) -> list[str]:
-    """The most common non-standard columns of the usable files, which deserve a table column each."""
-    names = headers.where(F.col("status") == "ok").select(F.explode("names").alias("name"))
-    uses = names.where(~F.col("name").isin(*FIELDS, OTHER_COLUMNS)).groupBy("name").count()
-    return sorted(row.name for row in uses.orderBy(F.desc("count"), "name").limit(at_most).collect())
+def column_origins(headers: DataFrame) -> DataFrame:
+    """Each column ``name`` of the usable files, with its ``n_files`` and the ``first`` file's ``spelling`` of it.
+
+    Files are ordered by the time they were received and by id, or else by name.
+    """
+    arrival = [name for name in ("received_at", "file_id", "file_name") if name in headers.columns]
+    usable = headers.where(F.col("status") == "ok")
+    uses = usable.select(*arrival, F.posexplode("spellings").alias("position", "spelling"))
+    first = F.min(F.struct(*uses.columns)).alias("first")
+    return uses.groupBy(F.lower("spelling").alias("name")).agg(F.count("*").alias("n_files"), first)
+
+
+def table_columns(headers: DataFrame) -> list[str]:
+    """Every column of the usable files, in the order and spelling in which they first appear."""
+    return [first.spelling for first in sorted(row.first for row in column_origins(headers).collect())]
 
 
-def clean_records(files: DataFrame, keep: Sequence[str] = (), further: Sequence[str] = ()) -> DataFrame:
-    """One row per record of the usable files: ``keep``, ``FIELDS``, ``further`` and ``OTHER_COLUMNS``.
+def clean_records(
+    files: DataFrame, keep: Sequence[str] = (), columns: Sequence[str] = FIELDS, with_others: bool = False
+) -> DataFrame:
+    """One row per record of the usable files: ``columns``, ``keep`` and, if asked, ``OTHER_COLUMNS``.
 
     Fields are found by cleaned name, so column order, case and header notes do not matter. Values
     are trimmed and stay text, dates get dashes, and empty or missing fields are null. Year and
     month name partitions, so there blank text is null too.
     """
-    names = [*FIELDS, *further]
-    wanted = constant_texts(names)
-    # Per file, where each wanted column stands (-1 if nowhere), and where each of the others does.
-    positions = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
     position_by_name = F.map_from_arrays("names", F.sequence(F.lit(0), F.size("names") - 1))
-    other_positions = F.map_filter(position_by_name, lambda name, _: ~F.array_contains(wanted, name))
-    usable = with_header_status(files).where(F.col("status") == "ok")
-    layouts = usable.withColumns({"kept": F.struct(*keep), "positions": positions, "others": other_positions})
+    other_positions = F.map_filter(position_by_name, lambda _, position: ~F.array_contains("positions", position))
+    usable = with_header_status(files).where(F.col("status") == "ok").withColumn("positions", _positions(columns))
+    layouts = usable.withColumns({"kept": F.struct(*keep), "others": other_positions})
 
     records = layouts.select("kept", "positions", "others", F.explode(data_records("body")).alias("record"))
-    values = F.transform(fields("record"), lambda field: F.when(field != "", trimmed(field)))
     others = F.when(F.size("others") > 0, F.transform_values("others", lambda _, position: F.get("values", position)))
-    rows = records.withColumn("values", values).select(
-        "kept.*",
-        *(F.expr(f"get(values, positions[{i}])").alias(name) for i, name in enumerate(names)),
-        others.alias(OTHER_COLUMNS),
-    )
-    return label_columns(dash_dates(rows, ["date"]), PARTITION_FIELDS)
+    carried = ["kept.*", others.alias(OTHER_COLUMNS)] if with_others else ["kept.*"]
+    return _cleaned(records.withColumn("values", fields("record")), columns, *carried)
+
+
+def _positions(columns: Sequence[str]) -> Column:
+    """Where each of the columns stands in a file, or -1."""
+    return F.transform(constant_texts(columns), lambda name: (F.array_position("names", F.lower(name)) - 1).cast("int"))
+
+
+def _cleaned(records: DataFrame, columns: Sequence[str], *carried: Column | str) -> DataFrame:
+    values = F.transform("values", lambda field: F.when(field != "", trimmed(field)))
+    picked = (F.expr(f"get(values, positions[{i}]) AS {quoted(name)}") for i, name in enumerate(columns))
+    rows = records.withColumn("values", values).select(*picked, *carried)
+    dates, keys = ([name for name in columns if name.lower() in group] for group in (["date"], PARTITION_FIELDS))
+    return label_columns(dash_dates(rows, dates), keys)

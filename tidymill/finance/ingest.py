@@ -1,29 +1,35 @@
 """Loading sales into tables partitioned by year and month, and reading periods back."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymill.finance.files import check_headers, clean_records, further_columns, read_folder, report_unusable
-from tidymill.finance.records import LEDGER_PARTITION_FIELDS, PARTITION_FIELDS, with_field_names
+from tidymill.finance.files import SalesFiles, column_origins, from_folder, from_rows, report_unusable, table_columns
+from tidymill.finance.records import FIELDS, LEDGER_PARTITION_FIELDS, PARTITION_FIELDS, with_field_names
 from tidymill.finance.totals import partition_totals
+from tidymill.functions.columns import constant_texts
 from tidymill.operators.cleaning import dash_dates, label_columns
 from tidymill.operators.compaction import compact
 from tidymill.operators.merging import insert_missing
-from tidymill.sources.catalog import append_to_table, read_partitioned
+from tidymill.operators.reshape import stack_columns
+from tidymill.sources.catalog import append_to_table, attach_table, read_partitioned, read_table
+from tidymill.sources.partitions import folder_value, restored
 from tidymill.sources.snapshots import Delivery, SnapshotTable
 
+_ANY_PARTITION_FIELDS = (*PARTITION_FIELDS, *LEDGER_PARTITION_FIELDS)
+
 
 def ingest_files(
     files: DataFrame, table: str, location: str | None = None, report_folder: str | None = None
 ) -> DataFrame:
     """Append the cleaned records of sales files to a catalog table, and return the unusable files.
 
-    Columns beyond the standard ones pass through to the table. Loading a file twice doubles its
-    rows. Give a ``location`` to keep the table readable by sessions with another catalog.
+    Every column of a usable file becomes a column of the table, spelled as it first appears. Loading a
+    file twice doubles its rows. The table lies in ``location``, by default in the warehouse.
     """
-    return _ingest(files, check_headers(files), table, location, report_folder)
+    return _ingest(from_rows(files), table, location, report_folder)
 
 
 def ingest_folder(
@@ -32,19 +38,43 @@ def ingest_folder(
     table: str = "financial",
     location: str | None = None,
     report_folder: str | None = None,
+    **csv_options,
 ) -> DataFrame:
     """:func:`ingest_files` for all CSV files below a folder."""
-    return _ingest(*read_folder(spark, folder), table, location, report_folder)
+    return _ingest(from_folder(spark, folder, **csv_options), table, location, report_folder)
 
 
-def _ingest(
-    files: DataFrame, headers: DataFrame, table: str, location: str | None, report_folder: str | None
-) -> DataFrame:
-    unusable = report_unusable(headers, report_folder)
-    append_to_table(clean_records(files, further=further_columns(headers)), table, PARTITION_FIELDS, location)
+def _ingest(files: SalesFiles, table: str, location: str | None, report_folder: str | None) -> DataFrame:
+    unusable = report_unusable(files.headers, report_folder)
+    append_to_table(files.records(table_columns(files.headers) or FIELDS), table, PARTITION_FIELDS, location)
     return unusable
 
 
+def ingest_with_history(
+    deliveries: Sequence[DataFrame], table: str, location: str | None = None, report_folder: str | None = None
+) -> DataFrame:
+    """Load deliveries of file rows into a new table, and say where each of its columns came from and how full it is."""
+    spark, batches = deliveries[0].sparkSession, [from_rows(delivery) for delivery in deliveries]
+    for files in batches:
+        report_unusable(files.headers, report_folder)
+        # A delivery without a usable file must not settle how columns are spelled.
+        if columns := table_columns(files.headers):
+            append_to_table(files.records(columns), table, PARTITION_FIELDS, location)
+
+    stored = read_table(spark, table) if spark.catalog.tableExists(table) else batches[0].records(FIELDS)
+    is_filled = (F.col("value") != "").eqNullSafe(True)
+    counts = stack_columns(stored, [], stored.columns).groupBy("position")
+    filling = counts.agg(F.count_if(is_filled).alias("n_filled"), F.count_if(~is_filled).alias("n_missing"))
+    names = spark.range(1).select(F.posexplode(constant_texts(stored.columns)).alias("position", "column_name"))
+    origins = column_origins(reduce(DataFrame.union, (files.headers for files in batches)))
+    return (
+        names.join(origins, F.lower("column_name") == F.col("name"))
+        .join(filling, "position", "left")
+        .select("column_name", F.col("first.file_id").alias("first_file_id"), "n_files", "n_filled", "n_missing")
+        .fillna(0, ["n_filled", "n_missing"])
+    )
+
+
 def store_ledger(ledger: DataFrame, table: str, location: str | None = None) -> None:
     """Append ledger rows, every text as its label, to a catalog table."""
     append_to_table(label_columns(ledger), table, LEDGER_PARTITION_FIELDS, location)
@@ -53,21 +83,21 @@ def store_ledger(ledger: DataFrame, table: str, location: str | None = None) ->
 def open_sales_table(spark: SparkSession, table: str) -> DataFrame:
     """A loaded table under the standard field names, by its name or, if that holds a slash, its location."""
     if "/" in table:
-        return with_field_names(read_partitioned(spark, table, (*PARTITION_FIELDS, *LEDGER_PARTITION_FIELDS)))
-    return with_field_names(spark.table(table))
+        return with_field_names(read_partitioned(spark, table, _ANY_PARTITION_FIELDS))
+    attach_table(spark, table, _ANY_PARTITION_FIELDS)
+    return with_field_names(read_table(spark, table))
 
 
 def read_period(spark: SparkSession, table: str, year: str, months: Sequence[str]) -> DataFrame:
     """Some months of a stored ledger, spelled as stored. The other partitions are not read."""
-    return spark.sql(
-        """
-        SELECT record_id, country, product, units_sold, net_sales AS sales, cogs, profit,
-               sale_year AS year, month_number AS month
-        FROM IDENTIFIER(:table)
-        WHERE sale_year = :year AND array_contains(:months, month_number)
-        """,
-        args={"table": table, "year": year, "months": list(months)},
+    attach_table(spark, table, LEDGER_PARTITION_FIELDS)
+    stored_year, *stored_months = spark.range(1).select(*(folder_value(F.lit(text)) for text in (year, *months))).first()
+    period = spark.sql(
+        "SELECT * FROM IDENTIFIER(:table) WHERE sale_year = :year AND array_contains(:months, month_number)",
+        args={"table": table, "year": stored_year, "months": stored_months},
     )
+    columns = ["record_id", "country", "product", "units_sold", "sales", "cogs", "profit", "year"]
+    return with_field_names(restored(period)).select(*columns, F.col("month_number").alias("month"))
 
 
 def ledger_snapshots(spark: SparkSession, location: str) -> SnapshotTable:

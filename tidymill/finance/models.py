@@ -10,6 +10,8 @@ from tidymill.functions.numbers import TOTAL, ratio, total, total_or_zero
 from tidymill.operators.matrices import to_arrays
 from tidymill.plans.scratch import materialize
 
+_MAX_LOG_GROWTH = 50
+
 
 def market_curve(records: np.ndarray, sales: np.ndarray, horizon: int) -> np.ndarray:
     """The relative size of the whole market in each past month and ``horizon`` further ones.
@@ -31,44 +33,58 @@ def market_curve(records: np.ndarray, sales: np.ndarray, horizon: int) -> np.nda
         around = np.median(detrended[(active - month + 1) % 12 <= 2])
         season[month] = np.median([*detrended[active % 12 == month], around]) - np.median(detrended)
     steps = np.arange(len(records) + horizon)
-    return np.exp(season[steps % 12] + monthly_growth(sales) * steps)
+    # A stray record from a century ago must not compound growth beyond what a double holds.
+    trend = np.clip(monthly_growth(sales) * (steps - active.max(initial=0)), -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)
+    return np.exp(season[steps % 12] + trend)
 
 
-def sales_forecast(ledger: DataFrame, last_known: str, horizon: int = 6, memory: int = 36) -> DataFrame:
+def sales_forecast(ledger: DataFrame, last_known: str, horizon: int = 6, half_life: float = 36) -> DataFrame:
     """Each country's forecast for the ``horizon`` months after ``last_known``, beside what happened.
 
     Countries share the season and growth of the market, which the small ones have too few sales
-    to reveal. A country's level is the median of its sales relative to that curve over the last
-    ``memory`` months. ``baseline`` is the plain mean of its last twelve. Months after
-    ``last_known`` give ``actual`` only.
+    to reveal. A country's level is the weighted median of its sales relative to that curve, over
+    every known month. A month weighs as much as the market had records in it, and half as much
+    with every ``half_life`` months of age. ``baseline`` is the plain mean of the last twelve months.
+    Months after ``last_known`` give ``actual`` only.
     """
-    start = month_index(last_known) + 1 - memory
-    step, is_known = F.col("step"), F.col("step") < memory
-    monthly = materialize(
+    by_month = materialize(
         complete_sales(ledger, "country", "month", "sales")
-        .groupBy("country", (F.col("month") - start).alias("step"))
+        .groupBy("country", "month")
         .agg(F.count("*").alias("n_rows"), total("sales").alias("sales"))
     )
-    market = monthly.where(is_known & (step >= 0)).groupBy(step).agg(F.sum("n_rows"), total("sales").cast("double"))
-    records, sales = to_arrays(market, [memory])
-    curve = F.lit(market_curve(records, sales, horizon).tolist())
-    active_steps = F.lit(np.flatnonzero(records).tolist() or [0])
+    start = by_month.agg(F.least(F.min("month"), F.lit(month_index(last_known)))).first()[0]
+    # The calendar bounds this at 2,400.
+    n_known = month_index(last_known) + 1 - start
+    monthly = by_month.withColumn("step", F.col("month") - start)
+    step, is_known = F.col("step"), F.col("step") < n_known
+    market = monthly.where(is_known).groupBy(step).agg(F.sum("n_rows"), total("sales").cast("double"))
+    records, sales = to_arrays(market, [n_known])
+    curve = F.lit(market_curve(records, sales, horizon))
+    weights = records * 0.5 ** (np.arange(n_known)[::-1] / half_life)
 
     def sales_in(month):
         return F.coalesce(F.try_element_at("series", month), F.lit(0).cast(TOTAL))
 
-    levels = F.array_sort(F.transform(active_steps, lambda month: sales_in(month) / curve[month]))
+    def weighted(level, weight):
+        return F.struct(level.alias("level"), weight.alias("weight"))
+
+    def up_to_half(so_far, month):
+        further = weighted(month["level"], so_far["weight"] + month["weight"])
+        return F.when(so_far["weight"] <= float(weights.sum()) / 2, further).otherwise(so_far)
+
+    levels = F.transform(F.lit(weights), lambda weight, month: weighted(sales_in(month) / curve[month], weight))
+    median = F.aggregate(F.array_sort(levels), weighted(F.lit(0.0), F.lit(0.0)), up_to_half)["level"]
     return (
         monthly.groupBy("country")
         .agg(
             F.bool_or(is_known).alias("has_history"),
             # One entry per calendar month.
             F.map_from_entries(F.collect_list(F.struct(step, "sales"))).alias("series"),
-            total_or_zero(F.when(is_known & (step >= memory - 12), F.col("sales"))).alias("last_year"),
+            total_or_zero(F.when(is_known & (step >= n_known - 12), F.col("sales"))).alias("last_year"),
         )
         .where("has_history")
-        .withColumn("level", levels[(F.size(active_steps) / 2).cast("int")])
-        .withColumn("step", F.explode(F.sequence(F.lit(memory), F.lit(memory + horizon - 1))))
+        .withColumn("level", median)
+        .withColumn("step", F.explode(F.sequence(F.lit(n_known), F.lit(n_known + horizon - 1))))
         .select(
             "country",
             month_name(step + start).alias("sale_month"),

@@ -14,7 +14,7 @@ from tidymill.operators.ordering import full_ranking
 from tidymill.operators.reshape import union_tagged
 from tidymill.plans.scratch import scratch_folder
 from tidymill.plans.shaping import evaluate_once, spread
-from tidymill.sources.catalog import scratch_table
+from tidymill.sources.catalog import read_table, scratch_table
 from tidymill.sources.datasets import load, split_at
 from tidymill.sources.files import read_csv, write_csv
 
@@ -80,6 +80,11 @@ def financial_ingest_then_report(spark: SparkSession, data_dir: str, cutoff: str
     return reports.reports_from_table(spark, table)
 
 
+def financial_report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where rankings made with single-precision amounts and nulls first disagree with the exact ones."""
+    return reports.reconciliation(with_field_names(_ledger(spark, data_dir)))
+
+
 def monthly_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed sales per country and month as written."""
     return reports.monthly_sums(_prepared(spark, data_dir, signed=True), "country", sales="sales")
@@ -187,15 +192,15 @@ def sales_of_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger as a table partitioned by year and month, and return the table."""
-    return spark.table(_stored_ledger(spark, data_dir))
+    return read_table(spark, _stored_ledger(spark, data_dir))
 
 
 def stored_report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger, then select the eight report columns from the table in SQL."""
     statement = """
         SELECT country, product, units_sold, net_sales AS sales, cogs, profit, sale_year AS year, month_number AS month
-        FROM IDENTIFIER(:table)"""
-    return spark.sql(statement, args={"table": _stored_ledger(spark, data_dir)})
+        FROM {table}"""
+    return spark.sql(statement, table=stored_ledger(spark, data_dir))
 
 
 def financial_period_read(
@@ -205,6 +210,12 @@ def financial_period_read(
     return ingest.read_period(spark, _stored_ledger(spark, data_dir), year, months)
 
 
+def financial_schema_history(spark: SparkSession, data_dir: str, cutoff: str = "2023-01-01") -> DataFrame:
+    """Load the sales files in two deliveries, and show where each column came from and how well it is filled."""
+    deliveries = split_at(load(spark, data_dir, "ledger_files"), "received_at", cutoff)
+    return ingest.ingest_with_history(deliveries, *scratch_table(spark, "financial"), scratch_folder(spark, "unusable"))
+
+
 def financial_totals_merge(spark: SparkSession, data_dir: str, cutoff: str = "2023-07-01") -> DataFrame:
     """Store monthly totals as of the cutoff, merge in what was exported since, and show what that changed."""
     location = scratch_folder(spark, "totals")
@@ -225,7 +236,7 @@ def financial_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ledger's records as a CSV folder, and return what a reader of that folder gets."""
     folder = f"{scratch_folder(spark, 'export')}/ledger"
-    write_csv(_ledger(spark, data_dir).drop("exported_at"), folder)
+    write_csv(_ledger(spark, data_dir), folder)
     return read_csv(spark, folder)
 
 

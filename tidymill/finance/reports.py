@@ -3,25 +3,29 @@
 Months are taken as written, so ``2022-3`` and ``2022-03`` are ranked apart. Measures are summed and
 ranked exactly, and formatted last. By default money is read without its sign: ``(N)`` counts as
 plus N and ``-N`` as zero. ``signed=True`` counts losses and returns as negative.
+
+Two options reproduce the figures of older systems. ``float32`` holds money in single precision, both
+where it is read (:func:`prepare`) and where it is written. ``nulls_first`` ranks missing measures first.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymill.finance.files import clean_records, read_folder, report_unusable
+from tidymill.finance.files import REQUIRED_FIELDS, from_folder, report_unusable
 from tidymill.finance.ingest import open_sales_table
 from tidymill.finance.records import MONEY_FIELDS
 from tidymill.functions.dates import written_month
-from tidymill.functions.numbers import exact_ratio, two_decimals
+from tidymill.functions.numbers import exact_ratio, quotient_text, two_decimals
 from tidymill.operators.cleaning import format_two_decimals, label_columns, read_money, read_numbers
 from tidymill.operators.ranking import bottom_k_per_group, top_k_per_group
 
 
-def prepare(records: DataFrame, signed: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+def prepare(records: DataFrame, signed: bool = False, keep: tuple[str, ...] = (), float32: bool = False) -> DataFrame:
     """The typed columns and the month key ``ym`` that all rankings share."""
     ym = written_month("year", "month_number").alias("ym")
     needed = records.select(*keep, "country", "product", "units_sold", *MONEY_FIELDS, ym)
-    return read_money(read_numbers(label_columns(needed, ["country", "product"]), ["units_sold"]), MONEY_FIELDS, signed)
+    typed = read_numbers(label_columns(needed, ["country", "product"]), ["units_sold"])
+    return read_money(typed, MONEY_FIELDS, signed, float32)
 
 
 def monthly_sums(prepared: DataFrame, by: str, **measures: str) -> DataFrame:
@@ -29,32 +33,42 @@ def monthly_sums(prepared: DataFrame, by: str, **measures: str) -> DataFrame:
     return prepared.groupBy(by, "ym").agg(*(F.sum(column).alias(name) for name, column in measures.items()))
 
 
-def top_countries_by_sales(prepared: DataFrame, k: int = 3) -> DataFrame:
+def top_countries_by_sales(
+    prepared: DataFrame, k: int = 3, nulls_first: bool = False, float32: bool = False
+) -> DataFrame:
     """Per month, the countries ranked 1 to ``k`` by highest sales."""
-    ranked = top_k_per_group(monthly_sums(prepared, "country", sales_c="sales"), ["ym"], "sales_c", k)
-    return format_two_decimals(ranked, ["sales_c"])
+    ranked = top_k_per_group(monthly_sums(prepared, "country", sales_c="sales"), ["ym"], "sales_c", k, nulls_first)
+    return format_two_decimals(ranked, ["sales_c"], float32)
 
 
-def top_countries_by_profit_ratio(prepared: DataFrame, k: int = 3) -> DataFrame:
+def top_countries_by_profit_ratio(
+    prepared: DataFrame, k: int = 3, nulls_first: bool = False, float32: bool = False
+) -> DataFrame:
     """Per month, the countries ranked 1 to ``k`` by total profit over total cost."""
-    quotient = exact_ratio("profit", "cogs")
-    ranked = top_k_per_group(monthly_sums(prepared, "country", profit="profit", cogs="cogs"), ["ym"], quotient, k)
-    return ranked.select("country", "ym", two_decimals(quotient[0]).alias("profit_ratio"), "top")
+    sums, quotient = monthly_sums(prepared, "country", profit="profit", cogs="cogs"), exact_ratio("profit", "cogs")
+    measure = F.when(quotient[0].isNotNull(), quotient) if nulls_first else quotient
+    ranked = top_k_per_group(sums, ["ym"], measure, k, nulls_first)
+    return ranked.select("country", "ym", quotient_text(quotient, float32).alias("profit_ratio"), "top")
 
 
-def top_products_by_units(prepared: DataFrame, k: int = 2) -> DataFrame:
+def top_products_by_units(prepared: DataFrame, k: int = 2, nulls_first: bool = False) -> DataFrame:
     """Per month, the products ranked 1 to ``k`` by most units sold."""
-    ranked = top_k_per_group(monthly_sums(prepared, "product", units_sold_p="units_sold"), ["ym"], "units_sold_p", k)
+    sums = monthly_sums(prepared, "product", units_sold_p="units_sold")
+    ranked = top_k_per_group(sums, ["ym"], "units_sold_p", k, nulls_first)
     return ranked.withColumn("units_sold_p", F.col("units_sold_p").cast("double"))
 
 
-def bottom_products_by_profit(prepared: DataFrame, k: int = 2) -> DataFrame:
+def bottom_products_by_profit(
+    prepared: DataFrame, k: int = 2, nulls_first: bool = False, float32: bool = False
+) -> DataFrame:
     """Per month, the products ranked 1 to ``k`` by lowest profit."""
-    ranked = bottom_k_per_group(monthly_sums(prepared, "product", profit_p="profit"), ["ym"], "profit_p", k)
-    return format_two_decimals(ranked, ["profit_p"])
+    sums = monthly_sums(prepared, "product", profit_p="profit")
+    return format_two_decimals(bottom_k_per_group(sums, ["ym"], "profit_p", k, nulls_first), ["profit_p"], float32)
 
 
-def monthly_reports(prepared: DataFrame, countries: int = 3, products: int = 2) -> DataFrame:
+def monthly_reports(
+    prepared: DataFrame, countries: int = 3, products: int = 2, nulls_first: bool = False, float32: bool = False
+) -> DataFrame:
     """All four rankings as ``report``, ``ym``, ``name``, ``value`` and ``top``.
 
     One scan feeds one aggregation over both groupings, and one window ranks every report.
@@ -77,7 +91,12 @@ def monthly_reports(prepared: DataFrame, countries: int = 3, products: int = 2)
     leading = F.col("merit")[0]
     order = F.struct(leading.cast("double"), "merit")
     value = two_decimals(F.when(F.col("report") == "low_profit", -leading).otherwise(leading))
-    ranked = top_k_per_group(entries, ["ym", "report"], order, max(countries, products))
+    if float32:
+        measure = F.when(F.col("report") == "low_profit", F.array(-leading)).otherwise(F.col("merit"))
+        value = F.when(F.col("report") == "units", value).otherwise(quotient_text(measure, float32))
+    if nulls_first:
+        order = F.when(leading.isNotNull(), order)
+    ranked = top_k_per_group(entries, ["ym", "report"], order, max(countries, products), nulls_first)
     return ranked.where(F.col("top") <= F.col("k")).select("report", "ym", "name", value.alias("value"), "top")
 
 
@@ -86,15 +105,49 @@ def _entry(report: str, merit: Column) -> Column:
     return F.struct(F.lit(report).alias("report"), merit.alias("merit"))
 
 
+def reports_of(records: DataFrame, signed: bool = False, nulls_first: bool = False, float32: bool = False) -> DataFrame:
+    """All four rankings of raw records."""
+    return monthly_reports(prepare(records, signed, float32=float32), nulls_first=nulls_first, float32=float32)
+
+
 def reports_from_folder(
-    spark: SparkSession, folder: str, signed: bool = False, report_folder: str | None = None
+    spark: SparkSession,
+    folder: str,
+    signed: bool = False,
+    report_folder: str | None = None,
+    nulls_first: bool = False,
+    float32: bool = False,
+    **csv_options,
 ) -> DataFrame:
     """All four rankings straight from the CSV files below a folder. Unusable files are reported and left out."""
-    files, headers = read_folder(spark, folder)
-    report_unusable(headers, report_folder)
-    return monthly_reports(prepare(clean_records(files), signed))
+    files = from_folder(spark, folder, **csv_options)
+    report_unusable(files.headers, report_folder)
+    return reports_of(files.records(REQUIRED_FIELDS), signed, nulls_first, float32)
 
 
-def reports_from_table(spark: SparkSession, table: str = "financial", signed: bool = False) -> DataFrame:
+def reports_from_table(
+    spark: SparkSession,
+    table: str = "financial",
+    signed: bool = False,
+    nulls_first: bool = False,
+    float32: bool = False,
+) -> DataFrame:
     """All four rankings from a loaded sales table, given by name or location."""
-    return monthly_reports(prepare(open_sales_table(spark, table), signed))
+    return reports_of(open_sales_table(spark, table), signed, nulls_first, float32)
+
+
+def reconciliation(records: DataFrame) -> DataFrame:
+    """The exact rankings beside those in single precision with nulls first, and the first ``difference`` of each row."""
+    # As a struct, the key also matches where the name is null.
+    key = F.struct("report", "ym", "name").alias("key")
+    exact = reports_of(records).select(key, "value", "top")
+    legacy = reports_of(records, nulls_first=True, float32=True).select(key, "value", "top")
+    difference = (
+        F.when(F.col("legacy_top").isNull(), "exact_only")
+        .when(F.col("top").isNull(), "legacy_only")
+        .when(F.col("top") != F.col("legacy_top"), "rank")
+        .when(~F.col("value").eqNullSafe(F.col("legacy_value")), "value")
+        .otherwise("none")
+    )
+    both = exact.join(legacy.toDF("key", "legacy_value", "legacy_top"), "key", "full")
+    return both.select("key.*", "value", "top", "legacy_value", "legacy_top", difference.alias("difference"))

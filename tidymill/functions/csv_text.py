@@ -1,10 +1,12 @@
 """Records and fields of CSV text held in a column.
 
-Spark's CSV reader applies one header to all files, and ``from_csv`` needs a fixed layout. These
-expressions serve deliveries in which every file has its own. Commas separate fields, a field may
+Spark's CSV reader takes only files, and ``from_csv`` one record of a fixed layout. These expressions
+serve whole files that are delivered as rows, and headers. Commas separate fields, a field may
 stand in double quotes with inner quotes doubled, and a line break outside quotes ends a record.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,9 +17,6 @@ from tidymill.functions.text import null_if_empty
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
-# A field that does not leave a quote open. A quote counts only at the start of a field, not as in 24" rack.
-_CLOSED_FIELD = r'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
-
 
 def header_record(body: ColumnOrName) -> Column:
     """The first record, or null if there is none. Empty lines are no records."""
@@ -30,18 +29,11 @@ def data_records(body: ColumnOrName) -> Column:
     return F.slice(F.regexp_extract_all(body, F.lit(_RECORD), 0), 2, F.octet_length(body))
 
 
-def ends_inside_quotes(lines: Column) -> Column:
-    """Whether whole lines, read from the start of a record, break off within a quoted field."""
-    return ~lines.rlike(rf"\A(?:{_CLOSED_FIELD}[,\r\n])*+\z")
-
-
-def first_record_length(lines: Column) -> Column:
-    """The length of the first record with its line break, or of all the text if that record does not end."""
-    return F.length(F.regexp_extract(lines, rf"(?s)\A(?:(?:{_CLOSED_FIELD},)*+{_CLOSED_FIELD}[\r\n]|.*)", 0))
-
-
-def _raw_fields(record: ColumnOrName) -> Column:
-    return F.regexp_extract_all(F.concat(as_column(record), F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+def _raw_fields(record: ColumnOrName, separator: str = ",", escape: str = '"') -> Column:
+    ends, escapes = re.escape(separator), re.escape(escape)
+    quoted = '(?:"[^"]*+")*+' if escape == '"' else f'(?:"(?:[^"{escapes}]|{escapes}.)*+")?+'
+    field = rf"(?s)({quoted}[^{ends}\r\n]*+){ends}"
+    return F.regexp_extract_all(F.concat(as_column(record), F.lit(separator)), F.lit(field), 1)
 
 
 def field_count(record: ColumnOrName) -> Column:
@@ -51,9 +43,15 @@ def field_count(record: ColumnOrName) -> Column:
 
 def fields(record: ColumnOrName) -> Column:
     """An array of a record's fields without CSV quoting. Padding is kept."""
+    return fields_in_dialect(record, ",", '"')
+
+
+def fields_in_dialect(record: ColumnOrName, separator: str, escape: str) -> Column:
+    """:func:`fields` with another separator, or another sign before an inner quote."""
 
     def unquoted(field: Column) -> Column:
-        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        plain = F.regexp_replace(inner, f'{re.escape(escape)}(["{re.escape(escape)}])', "$1")
+        return F.when(field.startswith('"') & field.endswith('"'), plain).otherwise(field)
 
-    return F.transform(_raw_fields(record), unquoted)
+    return F.transform(_raw_fields(record, separator, escape), unquoted)

@@ -89,3 +89,11 @@ def exact_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
         dividend = dividend % divisor * _GROUP_BASE
         groups.append(F.call_function("div", dividend, divisor))
     return F.array(*groups)
+
+
+def quotient_text(quotient: Column, float32: bool = False) -> Column:
+    """:func:`two_decimals` of an :func:`exact_ratio`, or of an array of just one number."""
+    if not float32:
+        return two_decimals(quotient[0])
+    rest = F.coalesce(F.get(quotient, 1), F.lit(0)).cast("double") / _GROUP_BASE**2
+    return two_decimals(quotient[0].cast("double") + rest, float32)

@@ -33,14 +33,18 @@ def rank_in_group(
     return frame.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(order)))
 
 
-def top_k_per_group(frame: DataFrame, by: Sequence[str], measure: ColumnOrName, k: int) -> DataFrame:
-    """The rows ranked 1 to ``k`` by highest measure, nulls last, with their rank ``top``. Ties can give more."""
-    return rank_in_group(frame, by, measure).where(F.col("top") <= k)
+def top_k_per_group(
+    frame: DataFrame, by: Sequence[str], measure: ColumnOrName, k: int, nulls_first: bool = False
+) -> DataFrame:
+    """The rows ranked 1 to ``k`` by highest measure, with their rank ``top``. Ties can give more."""
+    return rank_in_group(frame, by, measure, nulls_first=nulls_first).where(F.col("top") <= k)
 
 
-def bottom_k_per_group(frame: DataFrame, by: Sequence[str], measure: ColumnOrName, k: int) -> DataFrame:
+def bottom_k_per_group(
+    frame: DataFrame, by: Sequence[str], measure: ColumnOrName, k: int, nulls_first: bool = False
+) -> DataFrame:
     """As :func:`top_k_per_group`, by lowest measure."""
-    return rank_in_group(frame, by, measure, descending=False).where(F.col("top") <= k)
+    return rank_in_group(frame, by, measure, descending=False, nulls_first=nulls_first).where(F.col("top") <= k)
 
 
 def first_k_per_group(frame: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: int) -> DataFrame:

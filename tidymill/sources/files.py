@@ -1,58 +1,108 @@
 """Text, CSV and JSON files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tidymill.plans.shaping import constant_frame
+from tidymill.functions.columns import text_array
+from tidymill.functions.text import null_if_empty
+from tidymill.operators.ranking import first_k_per_group
 
 # A quote inside a field is doubled, and a backslash is an ordinary character.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Left to itself, Spark takes a file's first line break for all, and rewrites those inside quotes. With these
+# options LF ends a record, an empty line of CRLF is skipped, and the CR of a record stays in its last field.
+_ANY_LINE_END = {"lineSep": "\n", "comment": "\r"}
+
 # CSV with quoted line breaks cannot be split, so output files stay small enough for one task to read.
 _CSV_RECORDS_PER_FILE = 2_000_000
 
 # Spark accepts single quotes and NaN unless told otherwise; JSON does not.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+MALFORMED = "malformed_text"
+
 _BYTE_ORDER_MARK = "\ufeff"
+_HEADING = "heading"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row ``line_text`` per line. LF, CR and CRLF end a line, and large files are split among tasks."""
-    return spark.read.text(path).toDF("line_text")
+    """One row ``line_text`` per line of the files below ``path``. LF, CR and CRLF end a line; large files are split."""
+    return spark.read.text(path, recursiveFileLookup=True).select(F.col("value").alias("line_text"))
 
 
-def read_whole_files(spark: SparkSession, path: str, where: Column | None = None) -> DataFrame:
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file below ``path``: its full ``file_name``, and its UTF-8 text as ``body``.
 
-    A byte order mark is dropped. Spark reads no row from a file of zero bytes. ``where`` is a
-    condition on ``_metadata`` that keeps files from being opened at all.
+    A byte order mark is dropped. Spark reads no row from a file of zero bytes.
     """
     text = F.col("value")
     body = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    if where is not None:
-        files = files.where(where)
-    return files.select(F.col("_metadata.file_path").alias("file_name"), body.alias("body"))
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(_file_name(), body.alias("body"))
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` of every file below ``path``, empty ones too, from the listing that Spark plans scans with."""
-    names = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    return constant_frame(spark, [(name.replace(":///", ":/", 1),) for name in names], "file_name string")
+def count_files(scan: DataFrame) -> int:
+    """The number of files that a scan reads. Their names stay in the JVM."""
+    return len(scan._jdf.inputFiles())
 
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = True, **options) -> DataFrame:
     """CSV files that share one header, all columns as text. Empty fields are null.
 
     A file with another header fails the job instead of filling the wrong columns. If no value
-    holds a line break, ``multiline=False`` lets Spark split large files among tasks.
+    holds a line break, ``multiline=False`` lets Spark split large files among tasks. A column whose
+    heading is empty, or repeats ignoring case, gets a name of its own; see :func:`headings`.
+    """
+    try:
+        table = _csv_reader(spark, multiline, **{"enforceSchema": False, **options}).csv(path)
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+    else:
+        # Spark renames such columns by adding their position.
+        stems = [name.removesuffix(str(i)).lower() for i, name in enumerate(table.columns) if name.endswith(str(i))]
+        if "_c" not in stems and len(set(stems)) == len(stems):
+            return table
+    return _read_csv_by_position(spark, path, multiline=multiline, **options)
+
+
+def headings(table: DataFrame) -> dict[str, str]:
+    """For each column, its heading as written in the CSV file, or else its name."""
+    return {field.name: field.metadata.get(_HEADING, field.name) for field in table.schema}
+
+
+def read_csv_headers(spark: SparkSession, path: str, **options) -> DataFrame:
+    """``file_name`` and ``header`` of every file below ``path``: its first record as written, or null if it has none."""
+    # Spark keeps the text of any record that does not fit the schema, as none of several fields does.
+    reader = _csv_reader(spark, **options).options(**_ANY_LINE_END, header=False, columnNameOfCorruptRecord="text")
+    scan = reader.csv(path, "first string, text string", recursiveFileLookup=True)
+    records = scan.select(_file_name(), F.monotonically_increasing_id().alias("line"), "first", "text")
+    # Numbers sort faster than long paths.
+    firsts = first_k_per_group(records.withColumn("hash", F.xxhash64("file_name")), ["hash", "file_name"], ["line"], 1)
+    only_field = F.concat_ws("", F.lit('"'), F.replace("first", F.lit('"'), F.lit('""')), F.lit('"'))
+    found = firsts.select("file_name", F.coalesce("text", only_field).alias("header"))
+    listed = _file_names(scan).unionByName(found, allowMissingColumns=True)
+    return listed.groupBy("file_name").agg(F.max("header").alias("header"))
+
+
+def read_csv_records(spark: SparkSession, path: str, width: int, **options) -> DataFrame:
+    """``file_name`` and the first ``width`` ``values`` of each record after the header, in every file below ``path``.
+
+    Headers and line ends may differ. Records are streamed, so a file may be of any size, and compressed.
     """
-    # Spark's header check also rejects repeated and empty names, so a single file is spared it.
-    is_single = len(spark.read.text(path).inputFiles()) == 1
-    settings = {**_CSV_DIALECT, "multiLine": multiline, "enforceSchema": is_single, **options}
-    return spark.read.options(**settings).csv(path)
+    # With one column unread, Spark picks fields by position and does not treat ragged records as errors.
+    names = [f"c{position}" for position in range(width + 1)]
+    schema = ", ".join(f"{name} string" for name in names)
+    scan = _csv_reader(spark, **options).options(**_ANY_LINE_END).csv(path, schema, recursiveFileLookup=True)
+
+    def without_line_end(value: Column) -> Column:
+        return F.when(value.endswith("\r"), null_if_empty(F.left(value, F.length(value) - 1))).otherwise(value)
+
+    return scan.select(_file_name(), F.transform(text_array(names[:width]), without_line_end).alias("values"))
 
 
 def write_csv(frame: DataFrame, path: str, **options) -> None:
@@ -60,15 +110,53 @@ def write_csv(frame: DataFrame, path: str, **options) -> None:
 
     The job fails if the folder exists. As always in CSV, empty text comes back as null.
     """
-    settings = {**_CSV_DIALECT, "maxRecordsPerFile": _CSV_RECORDS_PER_FILE, **options}
+    exact = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+    settings = {**_CSV_DIALECT, **exact, "maxRecordsPerFile": _CSV_RECORDS_PER_FILE, **options}
     frame.write.mode("errorifexists").options(**settings).csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """One row per JSON file, which may span lines. A malformed file gives a row of nulls.
+    """One row per JSON file, which may span lines. A malformed file has its text in the column ``MALFORMED``.
 
     A file that is a list of objects gives a row for each. Without a ``schema``, an extra pass over
-    all files infers one.
+    all files infers one, which has that column only if it is needed.
     """
+    if schema is not None:
+        given = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        schema = StructType([*given, StructField(MALFORMED, StringType())])
     reader = spark.read.options(**STRICT_JSON, multiLine=True, mode="PERMISSIVE", recursiveFileLookup=True)
-    return reader.json(path, schema)
+    return reader.json(path, schema, columnNameOfCorruptRecord=MALFORMED)
+
+
+def _file_name() -> Column:
+    return F.col("_metadata.file_path").alias("file_name")
+
+
+def _file_names(scan: DataFrame) -> DataFrame:
+    """The listing that Spark made for a scan, which unlike its rows includes files of zero bytes."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    listing = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
+    dealt = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing))
+    names = spark._jsparkSession.createDataset(dealt.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(names.toDF(), spark).select(F.regexp_replace("value", "^([^/]*):///", "$1:/").alias("file_name"))
+
+
+def _csv_reader(spark: SparkSession, multiline: bool = True, **options) -> DataFrameReader:
+    settings = {**_CSV_DIALECT, "multiLine": multiline, **options}
+    if settings["escape"] == '"':
+        # Unset, this option makes the parser drop NUL from quoted fields. U+FFFF is no character.
+        settings.setdefault("charToEscapeQuoteEscaping", "\uffff")
+    return spark.read.options(**settings)
+
+
+def _read_csv_by_position(spark: SparkSession, path: str, **options) -> DataFrame:
+    records = _csv_reader(spark, **options).csv(path, header=False)
+    if count_files(records) > 1 and read_csv_headers(spark, path, **options).agg(F.count_distinct("header")).first()[0] > 1:
+        raise ValueError(f"a CSV header does not conform to the others in {path}")
+    written = [heading or "" for heading in records.first()]
+    uses = Counter(heading.lower() for heading in written)
+    fields = [
+        StructField(text if text and uses[text.lower()] == 1 else f"{text} (column {i})", StringType(), True, {_HEADING: text})
+        for i, text in enumerate(written, 1)
+    ]
+    return _csv_reader(spark, **options).csv(path, StructType(fields))
