@@ -25,6 +25,7 @@ COUNTRIES = ["Aland", " Aland\t", "ALAND", "Île", "Île", " Aland", "\U0001f600
 PRODUCTS = ["lamp", "lamp ", "Lamp", '24" rack', "hinge, brass", "#1", "back\\slash", "", None]
 YEARS = ["2021", "2022", "2022", " 2022 ", "2023", "2023"]
 ODD_YEARS = ["1899", "2100", "22", "２０２２", "a/b=c", "%41", "{*}", "..", "", " ", None]
+ODD_YEARS += ["a remark that slipped into the year, " * 9, "__HIVE_DEFAULT_PARTITION__"]
 MONTHS = ["1", "01", "2", " 3", "03", "10", "11", "12"]
 ODD_MONTHS = ["0", "13", "003", "x", "", None]
 REMARKS = [
@@ -36,6 +37,8 @@ ANSWERS = [
 ]
 USERS = ["ann", "Ann", " ann", "bob", "cy", "dee", "eve", "lake", "", "\U0001f600", "\ufffd", None]
 SERVICES = ["lake", "Lake", "bus", "mart", "s5", "s6", "s7", "", None]
+SITES = ["", "hub", "hub", "Hub", *"abcdefgh"]
+KINDS = ["path", "path", "path", "schema", None]
 PATTERNS = [
     "*", "/*", "/", "", "/a", "/a/", "/a/*", "/ab", "/a/b", "/a//b", "/A/b", "/a/*/c", "/a/b/c", "a_*", "a_b", "axb",
     "%", None,
@@ -198,7 +201,7 @@ def _policy(rng: random.Random) -> dict:
 
     def resource():
         return {
-            "kind": rng.choice(["path", "path", "path", "schema", None]),
+            "kind": rng.choice(KINDS),
             "patterns": _some(rng, lambda: rng.choice(PATTERNS), 4),
             "is_excludes": rng.choice([True, False, False, False, None]),
             "is_recursive": flag(),
@@ -264,7 +267,7 @@ def tables(seed: int = 7) -> dict[str, pa.Table]:
         "policy_exports": [
             {
                 "export_id": 500 - i,
-                "site": rng.choice(["", "hub", "hub", "Hub", *"abcdefgh"]),
+                "site": rng.choice(SITES),
                 "exported_at": _moment(rng),
             }
             | {"policies": _some(rng, lambda: _policy(rng), 16)}
@@ -282,6 +285,16 @@ def tables(seed: int = 7) -> dict[str, pa.Table]:
             }
             for i in range(60)
         ],
+        "user_groups": [
+            {"membership_id": i, "site": rng.choice(SITES), "group_name": rng.choice(["team", "ann", "Team", None])}
+            | {"user_name": rng.choice(USERS)}
+            for i in range(120)
+        ],
+        "service_resources": [
+            {"resource_id": i, "site": rng.choice(SITES), "service": rng.choice(SERVICES + ["lake"] * 6)}
+            | {"parts": _some(rng, lambda: {"kind": rng.choice(KINDS), "name": rng.choice(PATTERNS)}, 3)}
+            for i in range(900)
+        ],
     }
     schemas = {name: pq.read_schema(f"{shared_tables('sf0.001')}/{name}.parquet") for name in rows}
     return {name: pa.Table.from_pylist(rows[name], schemas[name]) for name in rows} | _survey_tables(rng)

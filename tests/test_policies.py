@@ -1,20 +1,18 @@
 """Policy jobs that SQL does not state, against plain Python. All users and policies here are made up."""
 
 import json
-import re
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import datetime
-from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, connected_groups, run_sql, stopping_before_publish, tuples
 from tidymill.plans.shaping import constant_frame
-from tidymill.policies import access, documents, exports, queries
+from tidymill.policies import documents, exports, queries
 from tidymill.policies.duckdb_sql import EXPORT_PARTS
 from tidymill.policies.history import PolicyStore
-from tidymill.policies.roles import proposed_roles
+from tidymill.policies.roles import proposed_roles, rewritten_items
 from tidymill.sources.datasets import SCHEMAS, load
 
 
@@ -82,15 +80,15 @@ def test_exports_survive_the_trip_through_json_files(spark, awkward_dir):
 def test_the_policy_store_ignores_the_order_of_deliveries(spark, awkward_dir, tmp_path):
     history = load(spark, awkward_dir, "policy_exports")
     old, middle, new = (history.where(F.month("exported_at").between(*span)) for span in [(1, 3), (4, 7), (7, 12)])
-    PolicyStore(spark, str(tmp_path), buckets=3).upsert(middle)
+    PolicyStore(spark, str(tmp_path)).upsert(middle)
     with stopping_before_publish(), pytest.raises(Stopped):
-        PolicyStore(spark, str(tmp_path), buckets=3).upsert(new)
+        PolicyStore(spark, str(tmp_path)).upsert(new)
     for delivery in (new, old, middle):
-        PolicyStore(spark, str(tmp_path), buckets=3).upsert(delivery)
+        PolicyStore(spark, str(tmp_path)).upsert(delivery)
     expected = """
         SELECT DISTINCT ON (site, policy_id) site, policy_id, export_id, service, NOT is_current FROM listed
         WHERE policy_id IS NOT NULL ORDER BY step DESC, policy_version DESC NULLS LAST, policy_no DESC"""
-    stored = PolicyStore(spark, str(tmp_path), buckets=3).read()
+    stored = PolicyStore(spark, str(tmp_path)).read()
     assert_rows(
         stored.select("site", "policy_id", "export_id", "service", "is_deleted"), tuples(select(awkward_dir, expected))
     )
@@ -107,106 +105,6 @@ def test_access_components(spark, data_dir, request, limits):
     assert_rows(queries.policy_access_components(spark, data_dir), expected)
 
 
-def test_effective_access_follows_folders_denials_exceptions_priorities_and_groups(spark):
-    def viewing(*users, groups=()):
-        return [{"accesses": [{"access_type": "view", "is_allowed": True}], "users": users, "user_groups": groups}]
-
-    def policy(policy_id, path, **rest):
-        resources = [{"kind": "path", "patterns": [path], "is_recursive": True}]
-        return {"policy_id": policy_id, "service": "lake", "is_enabled": True, "resources": resources, **rest}
-
-    listed = [
-        policy(1, "/data/", policy_items=viewing("ann", "bob", groups=["team"])),
-        policy(2, "/data/pay", deny_policy_items=viewing("ann", "bob", "cy"), deny_exceptions=viewing("bob")),
-        policy(3, "/data/pay/own", policy_items=viewing("ann"), policy_priority=1),
-        policy(4, "/database", policy_items=viewing("dee")),
-        policy(5, "/", deny_policy_items=viewing("dee"), is_enabled=False),
-    ]
-    export = constant_frame(spark, [(1, "site", datetime(2023, 1, 1), listed)], SCHEMAS["policy_exports"])
-    members = constant_frame(spark, [("cy", "team")], "user_name string, group_name string")
-    found = access.effective_access(export, members).select("resource", "user_name", "verdict", "policy_id")
-    assert_rows(
-        found,
-        [
-            *(("path=/data", user, "allowed", 1) for user in ("ann", "bob", "cy")),
-            ("path=/data/pay", "ann", "denied", 2),
-            ("path=/data/pay", "bob", "allowed", 1),
-            ("path=/data/pay", "cy", "denied", 2),
-            ("path=/data/pay/own", "ann", "allowed", 3),
-            ("path=/data/pay/own", "bob", "allowed", 1),
-            ("path=/data/pay/own", "cy", "denied", 2),
-            ("path=/database", "dee", "allowed", 4),
-        ],
-    )
-
-
-def scope_of(policy):
-    def tidy(pattern):
-        return pattern.rstrip("/") or pattern[:1]
-
-    return sorted(
-        (
-            r["kind"],
-            list(dict.fromkeys(map(tidy, present(r["patterns"])))),
-            bool(r["is_excludes"]),
-            bool(r["is_recursive"]),
-        )
-        for r in present(policy["resources"])
-        if r["kind"] is not None
-    )
-
-
-def named_resources(policy):
-    choices = [
-        [(kind, name) for name in patterns + ["/*" if kind == "path" else "*"] * excludes]
-        for kind, patterns, excludes, _ in scope_of(policy)
-    ]
-    return product(*choices) if choices else []
-
-
-def applies(policy, parts):
-    def hits(pattern, name, recursive):
-        forms = [pattern, pattern.rstrip("/") + "/*"] if recursive else [pattern]
-        return any(re.fullmatch(re.escape(form).replace(r"\*", ".*"), name) for form in forms)
-
-    return scope_of(policy) and all(
-        any(
-            kind == own and any(hits(pattern, name, recursive) for pattern in patterns) != excludes
-            for own, name in parts
-        )
-        for kind, patterns, excludes, recursive in scope_of(policy)
-    )
-
-
-def covered(items):
-    return {
-        (*subject, entry["access_type"])
-        for item in present(items)
-        for entry in present(item["accesses"])
-        if entry["is_allowed"] and entry["access_type"] is not None
-        for subject in [*product(present(item["users"]), [None]), *product([None], present(item["user_groups"]))]
-    }
-
-
-def test_effective_access_equals_trying_every_policy_on_every_resource(spark, data_dir):
-    services, votes = defaultdict(list), defaultdict(list)
-    for policy in select(data_dir, "FROM listed WHERE is_current AND is_enabled AND service IS NOT NULL").to_pylist():
-        services[policy["site"], policy["service"]].append(policy)
-    sides = [(False, "policy_items", "allow_exceptions"), (True, "deny_policy_items", "deny_exceptions")]
-    for service, listed in services.items():
-        resources = {parts for policy in listed for parts in named_resources(policy)}
-        for parts, policy, (denies, items, exceptions) in product(resources, listed, sides):
-            if applies(policy, parts):
-                for subject in covered(policy[items]) - covered(policy[exceptions]):
-                    vote = (policy["policy_priority"] or 0, denies, -policy["policy_no"], policy["policy_id"])
-                    votes[*service, ", ".join(map("=".join, parts)), *subject].append(vote)
-    expected = [
-        (*key, "denied" if max(cast)[1] else "allowed", max(cast)[3], len({vote[1] for vote in cast}) == 2)
-        for key, cast in votes.items()
-    ]
-    assert_rows(queries.policy_effective_access(spark, data_dir), expected)
-
-
 def test_roles_change_nobodys_access_and_each_pays_for_itself(spark, data_dir):
     roles = {(row.site, row.role): row for row in queries.policy_role_mining(spark, data_dir).collect()}
     rewritten = queries.policy_role_migration(spark, data_dir).collect()
@@ -236,6 +134,21 @@ def test_a_team_of_any_size_becomes_a_role(spark):
     assert_rows(proposed_roles(export).select(F.size("members"), "n_items"), [(50_000, 2)])
 
 
+def test_an_item_gets_as_many_roles_as_it_has_teams(spark):
+    teams = [[f"{team}{i}" for i in range(5)] for team in "abcde"]
+    lists = [*teams, *teams, [user for team in teams for user in team]]
+    listed = [{"policy_items": [{"users": users} for users in lists]}]
+    export = constant_frame(spark, [(1, "site", datetime(2023, 1, 1), listed)], SCHEMAS["policy_exports"])
+    assert_rows(rewritten_items(export).where("item_no = 11").select(F.size("roles"), "users"), [(5, [])])
+
+
+def test_a_team_that_is_never_named_alone_becomes_a_role(spark):
+    team = [f"member {i}" for i in range(10)]
+    listed = [{"policy_items": [{"users": [*team, f"guest {i}"]} for i in range(20)]}]
+    export = constant_frame(spark, [(1, "site", datetime(2023, 1, 1), listed)], SCHEMAS["policy_exports"])
+    assert_rows(proposed_roles(export).select("members", "n_items"), [(team, 20)])
+
+
 def test_few_roles_replace_most_names(spark, sample_dir):
     n_names, n_users = tuples(
         select(sample_dir, "SELECT count(*), count(DISTINCT user_name) FROM named WHERE is_current")

@@ -3,41 +3,40 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymill.functions.columns import is_true
 from tidymill.operators.joins import salted_join
 from tidymill.plans.scratch import materialize
-from tidymill.policies.exports import enabled_policies, items
+from tidymill.policies.coverage import SERVICE, covering_policies
+from tidymill.policies.exports import current, enabled_policies, items, policies
 
-_POLICY = ("site", "service", "policy_no")
-_SUBJECT = ("user_name", "group_name")
+_POLICY = (*SERVICE, "policy_no")
 
 
-def _rulings(policy_rows: DataFrame, with_groups: bool = False, memberships: DataFrame | None = None) -> DataFrame:
-    """Per policy, user or group, and access type: whether the policy ``allows`` and whether it ``denies``.
+def _rulings(policy_rows: DataFrame, *keep: str, memberships: DataFrame | None = None) -> DataFrame:
+    """Per policy, user and access type: whether the policy ``allows`` and whether it ``denies``.
 
-    An exception list lifts only the matching list of its own policy.
+    An exception list lifts only the matching list of its own policy. With ``memberships``, an item
+    also reaches the members that its groups have at the policy's own site.
     """
     covered = (
-        items(policy_rows, *_POLICY)
+        items(policy_rows, *_POLICY, *keep)
         .select("*", F.inline("accesses"))
         .where(F.col("is_allowed") & F.isnotnull("access_type"))
     )
 
     def naming(names: str, subject: str) -> DataFrame:
-        named = covered.select(*_POLICY, "list_name", "access_type", F.explode(names).alias(subject))
+        named = covered.select(*_POLICY, *keep, "list_name", "access_type", F.explode(names).alias(subject))
         return named.dropna(subset=[subject])
 
-    subjects = naming("users", "user_name").withColumn("group_name", F.lit(None).cast("string"))
-    if with_groups:
-        groups = naming("user_groups", "group_name")
-        if memberships is not None:
-            groups = salted_join(groups, memberships.select(*_SUBJECT).dropna(), ["group_name"]).drop("group_name")
-        subjects = subjects.unionByName(groups, allowMissingColumns=True)
+    subjects = naming("users", "user_name")
+    if memberships is not None:
+        members = memberships.select("site", "group_name", "user_name").dropna().distinct()
+        reached = salted_join(naming("user_groups", "group_name"), members, ["site", "group_name"])
+        subjects = subjects.unionByName(reached.drop("group_name"))
 
     def listed(name: str) -> Column:
         return F.bool_or(F.col("list_name") == name)
 
-    rulings = subjects.groupBy(*_POLICY, *_SUBJECT, "access_type").agg(
+    rulings = subjects.groupBy(*_POLICY, *keep, "user_name", "access_type").agg(
         (listed("policy_items") & ~listed("allow_exceptions")).alias("allows"),
         (listed("deny_policy_items") & ~listed("deny_exceptions")).alias("denies"),
     )
@@ -55,107 +54,80 @@ def access_conflicts(exports: DataFrame) -> DataFrame:
     )
 
 
-def effective_access(exports: DataFrame, memberships: DataFrame | None = None) -> DataFrame:
-    """The final ``verdict`` for each user and access type on each resource that a policy in force names.
+def effective_access(exports: DataFrame, memberships: DataFrame, resources: DataFrame) -> DataFrame:
+    """The final ``verdict``, ``allowed`` or ``denied``, for each resource, user and access type.
 
-    A resource is one pattern per kind, such as ``relation=*, schema=sales``. A wildcard in it
-    stands for whatever it matches that no policy names more closely. A policy applies to a resource
-    if all of its own resources match: ``*`` matches any text, a recursive path also matches
-    everything below it, and an excluding resource matches all but its patterns.
-
-    Among the applying policies that rule on the user, the highest priority decides, and there a
-    denial beats a grant. ``policy_id`` is the deciding policy, and ``is_contested`` says that it
-    overruled another. Whatever has no row is not granted.
-
-    With ``memberships`` (``user_name``, ``group_name``), items that name a group count for its
-    members. Without, groups get rows of their own, with a ``group_name`` and no ``user_name``.
+    ``memberships`` has ``site``, ``group_name`` and ``user_name``; for ``resources`` see
+    :mod:`tidymill.policies.coverage`. Among the policies in force that cover the resource and rule on
+    the user, the highest priority decides, null counting as 0, and there a denial beats a grant.
+    ``policy_id`` is the deciding policy, and ``is_contested`` says that there were both grants and
+    denials. Whatever has no row is not granted.
     """
-    in_force = materialize(enabled_policies(exports).withColumn("resources", _tidy_resources()))
-    applying = materialize(_applying_policies(in_force.where(F.size("resources") > 0)))
-    rulings = _rulings(in_force, with_groups=True, memberships=memberships)
-    decision = F.max(F.struct("priority", "denies", (-F.col("policy_no")).alias("earliest"), "policy_id"))
-    return (
-        salted_join(applying, rulings, _POLICY)
-        .groupBy("site", "service", "resource", *_SUBJECT, "access_type")
-        .agg(
-            F.when(decision["denies"], "denied").otherwise("allowed").alias("verdict"),
-            decision["policy_id"].alias("policy_id"),
-            (F.bool_or("allows") & F.bool_or("denies")).alias("is_contested"),
-        )
+    covered, ballots = _ballots(exports, memberships, resources)
+    votes, deciding = F.col("votes"), F.col("votes")[0]
+    verdicts = ballots.select(
+        "profile",
+        "user_name",
+        "access_type",
+        F.when(deciding["denies"], "denied").otherwise("allowed").alias("verdict"),
+        deciding["policy_id"].alias("policy_id"),
+        (F.array_max(votes["allows"]) & F.array_max(votes["denies"])).alias("is_contested"),
     )
+    return salted_join(covered.drop("policy_nos"), materialize(verdicts), ["profile"]).drop("profile")
 
 
-def _tidy_resources() -> Column:
-    """A policy's resources sorted by kind, without nulls, and with no pattern ending in a slash but the root."""
-
-    def tidy(resource: Column) -> Column:
-        patterns = F.transform(
-            F.array_compact(resource["patterns"]), lambda pattern: F.regexp_replace(pattern, r"(?<!^)/+\z", "")
-        )
-        return F.struct(
-            resource["kind"].alias("kind"),
-            F.coalesce(F.array_distinct(patterns), F.array()).alias("patterns"),
-            is_true(resource["is_excludes"]).alias("is_excludes"),
-            is_true(resource["is_recursive"]).alias("is_recursive"),
-        )
-
-    return F.sort_array(F.transform(F.filter("resources", lambda resource: resource["kind"].isNotNull()), tidy))
-
-
-def _named_resources() -> Column:
-    """Every combination of one pattern per kind. An excluding resource also names "all the rest"."""
-
-    def choices(resource: Column) -> Column:
-        rest = F.array(F.when(resource["kind"] == "path", "/*").otherwise("*"))
-        patterns = resource["patterns"]
-        names = F.when(resource["is_excludes"], F.array_union(patterns, rest)).otherwise(patterns)
-        return F.transform(names, lambda name: F.struct(resource["kind"].alias("kind"), name.alias("name")))
-
-    def extended(combinations: Column, resource: Column) -> Column:
-        def with_each_choice(parts: Column) -> Column:
-            return F.transform(choices(resource), lambda part: F.array_append(parts, part))
-
-        return F.flatten(F.transform(combinations, with_each_choice))
+def removal_impact(exports: DataFrame, memberships: DataFrame, resources: DataFrame) -> DataFrame:
+    """Per current policy id: the resources it covers, and how :func:`effective_access` would change without it.
 
-    one_empty_combination = F.array(F.array()).cast("array<array<struct<kind: string, name: string>>>")
-    return F.aggregate("resources", one_empty_combination, extended)
-
-
-def _matches(resource: Column, part: Column) -> Column:
-    """Whether one resource of a policy takes in one kind and name."""
-
-    def hits(pattern: Column) -> Column:
-        like = F.replace(F.regexp_replace(pattern, r"[\\%_]", r"\\$0"), F.lit("*"), F.lit("%"))
-        below = F.concat(F.rtrim(like, F.lit("/")), F.lit("/%"))
-        return F.like(part["name"], like) | (resource["is_recursive"] & F.like(part["name"], below))
+    Only the removal of the deciding policy can change a verdict, and then the best vote of any other
+    decides. So one pass answers for all policies. ``status`` is ``disabled``, ``unused`` if it covers
+    nothing, ``redundant`` if nobody would lose or gain, or ``needed``.
+    """
+    covered, ballots = _ballots(exports, memberships, resources)
+    policy, deciding = ["site", "policy_id"], F.col("votes")[0]
+    other = F.get(F.filter("votes", lambda vote: ~vote["policy_id"].eqNullSafe(deciding["policy_id"])), 0)
+    changes = ballots.where(deciding["denies"] != F.coalesce(other["denies"], F.lit(True)))
+    effects = changes.groupBy("site", deciding["policy_id"].alias("policy_id")).agg(
+        F.sum(F.when(~deciding["denies"], F.col("n_resources"))).alias("n_lost"),
+        F.sum(F.when(deciding["denies"], F.col("n_resources"))).alias("n_gained"),
+        F.count_distinct("user_name").alias("n_users"),
+    )
 
-    return (part["kind"] == resource["kind"]) & (F.exists(resource["patterns"], hits) != resource["is_excludes"])
+    listed = policies(current(exports), "site").where(F.col("policy_id").isNotNull())
+    uses = _profiles(covered).join(listed, list(_POLICY)).select(*policy, "profile", "n_resources").distinct()
+    counts = ["n_resources", "n_lost", "n_gained", "n_users"]
+    status = (
+        F.when(~F.col("is_enabled").eqNullSafe(True), "disabled")
+        .when(F.col("n_resources") == 0, "unused")
+        .when(F.col("n_users") == 0, "redundant")
+        .otherwise("needed")
+    )
+    return (
+        listed.groupBy(*policy)
+        .agg(F.max("is_enabled").alias("is_enabled"))
+        .join(uses.groupBy(*policy).agg(F.sum("n_resources").alias("n_resources")), policy, "left")
+        .join(effects, policy, "left")
+        .fillna(0, counts)
+        .select(*policy, *counts, status.alias("status"))
+    )
 
 
-def _applying_policies(in_force: DataFrame) -> DataFrame:
-    """Each named ``resource`` with the policies that apply to it.
+def _ballots(exports: DataFrame, memberships: DataFrame, resources: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The covered resources with their ``profile``, and per profile, user and access type the ``votes``, best first.
 
-    Policies and resources are not all compared. They meet by an equi-join of the text before a
-    pattern's first wildcard with the prefixes of a name, and only those pairs are checked in full.
+    Resources under the same policies share a profile, so their verdicts are worked out once.
     """
-    service = ("site", "service")
-    named = in_force.select(*service, F.explode(_named_resources()).alias("parts")).distinct()
-    prefixes = (
-        named.select(*service, "parts", F.inline("parts"))
-        .withColumn("length", F.explode(F.sequence(F.lit(0), F.length("name"))))
-        .select(*service, "kind", F.left("name", "length").alias("prefix"), "parts")
-    )
-    leading = F.element_at("resources", -1)
-    stems = F.array_distinct(F.transform(leading["patterns"], lambda pattern: F.substring_index(pattern, "*", 1)))
-    anchored = in_force.select(
-        *_POLICY,
-        "policy_id",
-        F.coalesce("policy_priority", F.lit(0)).alias("priority"),
-        "resources",
-        leading["kind"].alias("kind"),
-        F.explode(F.when(leading["is_excludes"], F.array(F.lit(""))).otherwise(stems)).alias("prefix"),
-    )
-    applies = F.forall("resources", lambda resource: F.exists("parts", lambda part: _matches(resource, part)))
-    resource = F.concat_ws(", ", F.transform("parts", lambda part: F.concat_ws("=", part["kind"], part["name"])))
-    met = salted_join(prefixes, anchored, [*service, "kind", "prefix"])
-    return met.where(applies).select(*_POLICY, "policy_id", "priority", resource.alias("resource")).distinct()
+    in_force = materialize(enabled_policies(exports).fillna(0, ["policy_priority"]))
+    profile = F.sha2(F.to_json(F.struct("site", "policy_nos")), 256)
+    covered = materialize(covering_policies(in_force, resources).withColumn("profile", profile))
+    rulings = materialize(_rulings(in_force, "policy_id", "policy_priority", memberships=memberships))
+    vote = F.struct("policy_priority", "denies", (-F.col("policy_no")).alias("earliness"), "policy_id", "allows")
+    cast = salted_join(_profiles(covered), rulings, _POLICY)
+    ballots = cast.groupBy("site", "profile", "n_resources", "user_name", "access_type")
+    return covered, ballots.agg(F.sort_array(F.collect_list(vote), asc=False).alias("votes"))
+
+
+def _profiles(covered: DataFrame) -> DataFrame:
+    """One row per profile and policy in it, with the profile's ``n_resources``."""
+    profiles = covered.groupBy(*SERVICE, "profile", "policy_nos").agg(F.count("*").alias("n_resources"))
+    return profiles.withColumn("policy_no", F.explode("policy_nos")).drop("policy_nos")

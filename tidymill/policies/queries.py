@@ -1,4 +1,8 @@
-"""The policy jobs as queries over a data folder that holds ``policy_files`` and ``policy_exports``."""
+"""The policy jobs as queries over a data folder.
+
+It holds ``policy_files`` and ``policy_exports``, the members of groups in ``user_groups``, and what
+services hold in ``service_resources``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +13,7 @@ from tidymill.policies.exports import ITEM_LISTS, PAIR_FIELDS, load_exports, men
 from tidymill.sources.datasets import load, split_at
 
 _ADMIN_FIELDS = (*PAIR_FIELDS, "policy_items.delegate_admin")
+_ACCESS_TABLES = ("policy_exports", "user_groups", "service_resources")
 
 
 def _of_all_lists(*item_fields: str) -> list[str]:
@@ -125,7 +130,12 @@ def policy_access_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def policy_effective_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each user can really do on each resource once all current policies are applied together."""
-    return access.effective_access(load(spark, data_dir, "policy_exports"))
+    return access.effective_access(*(load(spark, data_dir, name) for name in _ACCESS_TABLES))
+
+
+def policy_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much access would be lost or gained without each current policy, to find those that can go."""
+    return access.removal_impact(*(load(spark, data_dir, name) for name in _ACCESS_TABLES))
 
 
 def policy_role_mining(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,11 @@ def _role_name(members: Column | str) -> Column:
     return F.concat(F.lit("role_"), _fingerprint(members).substr(1, 12))
 
 
-def _covered_items(exports: DataFrame, roles_per_item: int) -> DataFrame:
-    """Each current item that names users, with the member lists of its ``roles`` and the users ``left``."""
+def _covered_items(exports: DataFrame) -> DataFrame:
+    """Each current item that names users, with the member lists of its ``roles`` and the users ``left``.
+
+    An item gains at most one role per pass, and a site is carried into the next pass only if one of its items did.
+    """
     policy = ("site", "service", "policy_no", "policy_id")
     items = (
         policies(current(exports), "site")
@@ -40,21 +43,33 @@ def _covered_items(exports: DataFrame, roles_per_item: int) -> DataFrame:
         "roles": F.array_compact(F.array_append("roles", F.col("members"))),
         "left": F.coalesce(F.array_except("left", "members"), "left"),
     }
-    for _ in range(roles_per_item):
-        items = materialize(items.withColumn("list", _fingerprint("left")))
-        choices = _best_roles(materialize(_user_sets(items)))
-        items = items.join(choices, ["site", "list"], "left").withColumns(after_choice).drop("list", "members")
-    return items
+    items = materialize(items.withColumn("list", _fingerprint("left")))
+    settled = items.limit(0)
+    while not (choices := materialize(_best_roles(materialize(_user_sets(items))))).isEmpty():
+        changing = choices.select("site").distinct()
+        settled = settled.unionByName(items.join(changing, "site", "left_anti"))
+        chosen = items.join(changing, "site", "left_semi").join(choices, ["site", "list"], "left")
+        items = materialize(chosen.withColumns(after_choice).withColumn("list", _fingerprint("left")).drop("members"))
+    return settled.unionByName(items)
 
 
 def _user_sets(items: DataFrame) -> DataFrame:
-    """A site's candidate roles: the distinct lists of users left in its items, and the roles found so far."""
-    remaining = items.select("site", F.col("left").alias("members"), F.lit(False).alias("is_role"))
+    """A site's candidate roles: the lists of users left in its items, the roles so far, and inseparable users.
+
+    Those are users who are left in exactly the same lists. Every candidate is checked in full later, so a
+    hash of the lists is enough to find them.
+    """
+    entries = items.select("site", "list", "left").distinct().select("site", "list", F.explode("left").alias("user"))
+    whereabouts = entries.groupBy("site", "user").agg(F.bit_xor(F.xxhash64("list")).alias("lists"))
+    inseparable = whereabouts.groupBy("site", "lists").agg(F.sort_array(F.collect_list("user")).alias("members"))
+    origin = F.col("origin")
     return (
-        remaining.union(items.select("site", F.explode("roles"), F.lit(True)))
+        items.select("site", F.col("left").alias("members"), F.lit("item").alias("origin"))
+        .union(items.select("site", F.explode("roles"), F.lit("role")))
+        .union(inseparable.select("site", "members", F.lit("inseparable")))
         .where(F.size("members") > 1)
         .groupBy("site", "members")
-        .agg(F.count_if(~F.col("is_role")).alias("n_items"), F.bool_or("is_role").alias("is_role"))
+        .agg(F.count_if(origin == "item").alias("n_items"), F.bool_or(origin == "role").alias("is_role"))
         .withColumns({"role": _fingerprint("members"), "size": F.size("members")})
     )
 
@@ -83,23 +98,20 @@ def _fits(sets: DataFrame) -> DataFrame:
 
 
 def _best_roles(sets: DataFrame) -> DataFrame:
-    """For each ``list``, the ``members`` of the role inside it that saves its site most names.
-
-    Every window lies within one site, which is a single document.
-    """
+    """For each ``list``, the ``members`` of the role inside it that saves its site most names."""
     size = F.col("size")
     cost_to_define = F.when(F.col("is_role"), 0).otherwise(size)
     saving = F.sum("n_items").over(Window.partitionBy("site", "role")) * (size - 1) - cost_to_define
-    offers = _fits(sets).repartition("site").withColumn("saving", saving)
+    offers = _fits(sets).withColumn("saving", saving)
     chosen = first_k_per_group(offers, ["site", "list"], [F.desc("saving"), "role"], 1)
     # Counted again, since some of the lists that a role fits have chosen another.
     worthwhile = chosen.withColumn("saving", saving).where(F.col("saving") > 0)
     return worthwhile.join(sets, ["site", "role"]).select("site", "list", "members")
 
 
-def proposed_roles(exports: DataFrame, roles_per_item: int = 3) -> DataFrame:
+def proposed_roles(exports: DataFrame) -> DataFrame:
     """One row per role: its ``members``, where it would be used, and the ``names_saved`` net of its definition."""
-    uses = _covered_items(exports, roles_per_item).withColumn("members", F.explode("roles"))
+    uses = _covered_items(exports).withColumn("members", F.explode("roles"))
     size, n_items = F.size("members"), F.count("*")
     roles = uses.groupBy("site", "members").agg(
         F.sort_array(F.collect_set("service")).alias("services"),
@@ -110,9 +122,9 @@ def proposed_roles(exports: DataFrame, roles_per_item: int = 3) -> DataFrame:
     return roles.select("site", _role_name("members").alias("role"), *roles.columns[1:])
 
 
-def rewritten_items(exports: DataFrame, roles_per_item: int = 3) -> DataFrame:
+def rewritten_items(exports: DataFrame) -> DataFrame:
     """Each item as it would read with the proposed ``roles``, and the ``users`` that it would still name."""
-    return _covered_items(exports, roles_per_item).select(
+    return _covered_items(exports).select(
         "site",
         "service",
         "policy_no",

@@ -28,6 +28,9 @@ SCHEMAS = {
                 kind: string, patterns: array<string>, is_excludes: boolean, is_recursive: boolean>>,
             policy_items: {_ITEMS}, deny_policy_items: {_ITEMS},
             allow_exceptions: {_ITEMS}, deny_exceptions: {_ITEMS}>>""",
+    "user_groups": "membership_id bigint, site string, group_name string, user_name string",
+    "service_resources": """
+        resource_id bigint, site string, service string, parts array<struct<kind: string, name: string>>""",
     "text_lines": "line_id bigint, file_id bigint, written_at timestamp_ntz, line_text string",
     "documents": "doc_id bigint, text string, lang string",
 }
