@@ -2,22 +2,21 @@
 
 import csv
 import gzip
-import io
 import random
-from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, stopping_before_publish, tuples
+from tidymill.functions.csv_text import fields, header_record
 from tidymill.operators.compaction import compact
+from tidymill.operators.merging import FoldedLog
 from tidymill.plans.shaping import constant_frame
 from tidymill.sources import catalog, files
-from tidymill.sources.csv_bodies import read_csv_bodies
 from tidymill.sources.snapshots import Delivery, SnapshotTable
 
-PARTS = ["03", "3", None, "a/b=c", "%41", "{*}", "é"]
+PARTS = ["03", "3", None, "a/b=c", "%41", "{*}", "é", "long" * 100, "~", "nul\x00"]
 
 
 def parted(spark, parts=PARTS, n=0):
@@ -66,29 +65,28 @@ def test_whole_files_may_be_nested_compressed_or_marked(spark, tmp_path):
     assert_rows(files.read_whole_files(spark, str(tmp_path)).select("body"), [("a\r\nb",), ("é",)])
 
 
-@pytest.mark.parametrize("lines_per_block", [1, 7])
-def test_large_csv_files_are_cut_between_records(spark, tmp_path, monkeypatch, lines_per_block):
-    monkeypatch.setattr("tidymill.sources.csv_bodies.WHOLE_FILE_BYTES", 500)
-    monkeypatch.setattr("tidymill.sources.csv_bodies.LINES_PER_BLOCK", lines_per_block)
+def test_lines_are_read_from_nested_folders(spark, tmp_path):
+    (tmp_path / "day=1/late").mkdir(parents=True)
+    for name in ("top", "day=1/inside", "day=1/late/deep"):
+        (tmp_path / name).write_text(name)
+    assert_rows(files.read_lines(spark, str(tmp_path)), zip(["top", "day=1/inside", "day=1/late/deep"]))
+
+
+def test_csv_files_with_headers_of_their_own_are_read_record_by_record(spark, tmp_path):
     rng, expected = random.Random(1), []
     for name, n_records, ending in [("a", 200, "\n"), ("b", 200, "\r\n"), ("small", 1, "\n")]:
-        header = [name, "a header\nof two lines"]
         values = ["é", '"', 'a\n"b"\r\n\nc', "line\n" * 20, ",", "\n", '24" rack']
         records = [[rng.choice(values), str(i), rng.choice(values)] for i in range(n_records)]
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
-            csv.writer(file, lineterminator=ending).writerows([[], header, *records])
+            csv.writer(file, lineterminator=ending).writerows([[], [name, "a header\nof two lines"], *records])
         # An inch mark in an unquoted field must not be taken for an opening quote.
         (tmp_path / name).write_bytes((tmp_path / name).read_bytes().replace(b'"24"" rack"', b'24" rack'))
-        expected += [(name, header, record) for record in records]
+        expected += [(name, record) for record in records]
 
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    bodies, found = read_csv_bodies(session, str(tmp_path)).collect(), []
-    for file_name, body in bodies:
-        header, *records = filter(None, csv.reader(io.StringIO(body, newline="")))
-        found += [(Path(file_name).name, header, record) for record in records]
-    assert sorted(found) == sorted(expected)
-    assert max(len(row.body) for row in bodies) < 500
+    name = F.substring_index("file_name", "/", -1)
+    assert_rows(files.read_csv_records(spark, str(tmp_path), 3).select(name, "values"), expected)
+    headers = files.read_csv_headers(spark, str(tmp_path)).select(name, fields(header_record("header")))
+    assert_rows(headers, [(name, [name, "a header\nof two lines"]) for name in ("a", "b", "small")])
 
 
 def test_catalog_tables_gain_columns_and_outlive_their_catalog(spark):
@@ -97,7 +95,7 @@ def test_catalog_tables_gain_columns_and_outlive_their_catalog(spark):
     spark.sql(f"DROP TABLE {name}")
     catalog.append_to_table(parted(spark, n=1).withColumn("new.one", F.lit("y")), name, ["part"], location)
     expected = [(0, part, "x", None) for part in PARTS] + [(1, part, None, "y") for part in PARTS]
-    for table in (spark.table(name), catalog.read_partitioned(spark, location, ["part"])):
+    for table in (catalog.read_table(spark, name), catalog.read_partitioned(spark, location, ["part"])):
         assert_rows(table.select("n", "part", "old", "`new.one`"), expected)
 
 
@@ -127,6 +125,23 @@ def test_the_latest_of_many_versions_is_opened(spark, tmp_path):
     assert_rows(SnapshotTable(spark, str(tmp_path)).read(), [(11, "a")])
 
 
+def test_small_deliveries_leave_a_long_history_unread_and_unchanged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidymill.operators.merging.FOLD_EVERY", 2)
+    log = FoldedLog(spark, str(tmp_path), lambda rows: rows.groupBy("part").agg(F.sum("n").cast("int").alias("n")))
+    for number in range(4):
+        log.add(parted(spark, ["old"], n=1), Delivery("feed", number))
+    history = {path: path.read_bytes() for path in tmp_path.glob("data/*/tier=2/*.parquet")}
+    # Corrupted on purpose, so that any read of the history would fail.
+    for path, content in history.items():
+        path.write_bytes(content[::-1])
+    for number in (4, 5, 5, 6):
+        log.add(parted(spark, ["new"], n=1), Delivery("feed", number))
+    for path, content in history.items():
+        assert path.read_bytes() == content[::-1]
+        path.write_bytes(content)
+    assert history and tuples(log.read()) == [("new", 3), ("old", 4)]
+
+
 def test_snapshots_refuse_misuse(spark, tmp_path):
     first, second = SnapshotTable(spark, str(tmp_path), ["part"]), SnapshotTable(spark, str(tmp_path), ["part"])
     with pytest.raises(FileNotFoundError):

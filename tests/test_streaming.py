@@ -65,8 +65,8 @@ def word_windows(table, _):
     [
         (FileIngest, "ledger_files", 3, file_totals),
         (TopCountries, "ledger_rows", 1, top_countries),
-        (BrandScores, "survey_responses", 3, brand_scores),
-        (BrandScores, "survey_responses", 4, brand_scores),
+        (BrandScores, "survey_responses", 1, brand_scores),
+        (BrandScores, "survey_responses", 2, brand_scores),
         (PairRegister, "policy_exports", 1, pair_register),
         (WordCounts, "text_lines", 2, lambda table, _: count_tokens(table)),
         (WordWindows, "text_lines", 1, word_windows),
@@ -75,7 +75,7 @@ def word_windows(table, _):
 def test_a_stopped_job_resumes(
     spark, awkward_dir, tmp_path, monkeypatch, stopping, kind, name, changes_before_stop, in_one_batch
 ):
-    monkeypatch.setattr("tidymill.streaming.totals.FOLD_EVERY", 2)
+    monkeypatch.setattr("tidymill.operators.merging.FOLD_EVERY", 2)
     table, mapping = load(spark, awkward_dir, name), load(spark, awkward_dir, "survey_mapping")
 
     def run():

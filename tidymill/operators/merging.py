@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymill.operators.ranking import first_k_per_group
@@ -11,6 +11,8 @@ from tidymill.sources.snapshots import Delivery, SnapshotTable
 
 Fold = Callable[[DataFrame], DataFrame]
 
+FOLD_EVERY = 32
+
 
 def insert_missing(table: SnapshotTable, rows: DataFrame, key: Sequence[str]) -> None:
     """Store one row for each non-null key that the table lacks.
@@ -63,3 +65,31 @@ def upsert_latest(table: SnapshotTable, rows: DataFrame, key: Column, time: str,
     shrinking = table.partitions_of(losers)
     staying = matching(table.read(shrinking), losers, "left_anti")
     table.replace(shrinking, staying.unionByName(matching(rows, winners, "left_semi")))
+
+
+class FoldedLog:
+    """Deliveries that are appended as they come and merged by ``fold`` when read.
+
+    To keep reading cheap, every ``FOLD_EVERY`` deliveries are folded into one part of the next tier, and
+    so are every ``FOLD_EVERY`` parts of that tier. A row is thus rewritten only logarithmically often,
+    and an ordinary delivery reads nothing that is stored.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, fold: Fold):
+        self._table, self._fold = SnapshotTable(spark, location, ["tier"]), fold
+
+    def add(self, rows: DataFrame, delivery: Delivery) -> None:
+        """Add rows, unless this delivery has been added."""
+        tier = 0
+        while (self._table.version + 1) % FOLD_EVERY ** (tier + 1) == 0:
+            tier += 1
+        lower = [(str(number),) for number in range(tier)]
+        if lower:
+            rows = self._fold(self._table.read(lower).drop("tier").unionByName(rows))
+        self._table.replace(lower, rows.withColumn("tier", F.lit(tier)), delivery, rebalance=False)
+
+    def has_applied(self, delivery: Delivery) -> bool:
+        return self._table.has_applied(delivery)
+
+    def read(self) -> DataFrame:
+        return self._fold(self._table.read().drop("tier"))

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymill.operators.merging import fold_into
+from tidymill.operators.merging import FoldedLog
 from tidymill.operators.ordering import running_totals
 from tidymill.operators.ranking import latest_per_key
 from tidymill.plans.scratch import materialize
 from tidymill.policies.exports import EXPORT_ORDER, pairs, policies
-from tidymill.sources.snapshots import SnapshotTable
+from tidymill.sources.snapshots import Delivery
 
 _PAIR = ("site", "service", "user_name")
 
@@ -58,31 +58,25 @@ class PolicyStore:
 
     Beside the policies, the table holds one row without a policy id for each site's last export.
     That row lets an empty export delete everything, and keeps a late one from reviving anything.
-    Sites are hashed into ``buckets`` partitions, a number fixed for the life of the table, so that
-    a delivery from a few sites rewrites few partitions.
+    A delivery only appends its own latest states, which are resolved against the others on reading.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 16):
-        self._bucket = F.pmod(F.xxhash64("site"), F.lit(buckets)).alias(f"bucket_of_{buckets}")
-        self._table = SnapshotTable(spark, location, [f"bucket_of_{buckets}"])
+    def __init__(self, spark: SparkSession, location: str):
+        self._log = FoldedLog(spark, location, _latest_states)
 
     def upsert(self, exports: DataFrame) -> None:
         """Merge exports in. Repeating a delivery, or applying an older one later, changes nothing."""
+        n_exports, checksum = exports.agg(F.count("*"), F.sum(F.xxhash64("export_id").cast("decimal(38,0)"))).first()
         listed = policies(exports, "site", *EXPORT_ORDER).where(F.col("policy_id").isNotNull())
         rows = listed.unionByName(exports.select("site", *EXPORT_ORDER), allowMissingColumns=True)
-        fold_into(self._table, _latest_states(rows).select("*", self._bucket), _settled)
+        self._log.add(_latest_states(rows), Delivery(f"{n_exports} exports, checksum {checksum}"))
 
     def read(self) -> DataFrame:
-        return self._table.read().where(F.col("policy_id").isNotNull()).drop("policy_no", *self._table.partition_by)
+        states, is_policy = self._log.read(), F.col("policy_id").isNotNull()
+        last_exports = states.where(~is_policy).select("export_id", F.lit(False).alias("is_deleted"))
+        marked = states.where(is_policy).join(last_exports, "export_id", "left")
+        return marked.fillna({"is_deleted": True}).drop("policy_no")
 
 
 def _latest_states(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["site", "policy_id"], [*EXPORT_ORDER, "policy_version", "policy_no"])
-
-
-def _settled(rows: DataFrame) -> DataFrame:
-    """Stored and new rows reduced to the latest of each policy and site, with ``is_deleted`` worked out anew."""
-    rows = rows.drop("is_deleted")
-    site_rows = latest_per_key(rows.where(F.col("policy_id").isNull()), ["site"], EXPORT_ORDER)
-    last_exports = site_rows.select("export_id", F.lit(False).alias("is_deleted"))
-    return _latest_states(rows).join(last_exports, "export_id", "left").fillna({"is_deleted": True})

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from tidymill.finance.files import clean_records, unusable_files, with_header_status
 from tidymill.finance.records import PARTITION_FIELDS, complete_sales
@@ -10,15 +10,9 @@ from tidymill.functions.dates import month_name
 from tidymill.functions.numbers import money, total
 from tidymill.operators.ranking import rank_in_group
 from tidymill.sources.snapshots import SnapshotTable
-from tidymill.streaming.job import StreamJob
+from tidymill.streaming.job import StatefulJob, StreamJob
 from tidymill.streaming.totals import batch_delivery
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_ON_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class FileIngest(StreamJob):
     """Appends each arriving sales file's cleaned records, exactly once, to a table partitioned by year and month."""
@@ -36,7 +30,7 @@ class FileIngest(StreamJob):
 
     def _load(self, files: DataFrame, batch_id: int) -> None:
         self.unusable().append(unusable_files(with_header_status(files)), batch_delivery(batch_id))
-        self.records().append(clean_records(files, keep=["file_id"]), batch_delivery(batch_id))
+        self.records().append(clean_records(files, keep=["file_id"], with_others=True), batch_delivery(batch_id))
 
     def read(self) -> DataFrame:
         """Control totals of the table: records and signed sales per file, year and month."""
@@ -46,11 +40,10 @@ class FileIngest(StreamJob):
         )
 
 
-class TopCountries(StreamJob):
+class TopCountries(StatefulJob):
     """Keeps the three countries with the highest sales per month current while records arrive late and twice.
 
-    A repeat may come any time later, so every record id stays in the state store. Unless the
-    session has chosen a store, that is RocksDB, which keeps them on disk and not on the heap.
+    A repeat may come any time later, so every record id stays in the state store.
     """
 
     def _ranking(self) -> SnapshotTable:
@@ -76,17 +69,5 @@ class TopCountries(StreamJob):
         totals = amounts.groupBy("sale_month", "country").agg(total("sales").alias("sales"))
         ranking.replace(None, rank_in_group(totals, ["sale_month"], "sales"), batch_delivery(batch_id))
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # A query copies the session's settings when it starts, so they are lent only for that moment.
-        conf = stream.sparkSession.conf
-        unset = {name: value for name, value in _ON_DISK_STATE.items() if conf.get(name, None) is None}
-        for name, value in unset.items():
-            conf.set(name, value)
-        try:
-            return super().start(stream, every)
-        finally:
-            for name in unset:
-                conf.unset(name)
-
     def read(self, k: int = 3) -> DataFrame:
         return self._ranking().read().where(F.col("top") <= k)

@@ -8,6 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidymill.plans.scratch import scratch_folder
+from tidymill.sources.files import count_files
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_arrivals(
@@ -25,11 +32,11 @@ def replay(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
     A batch consists of whole files, so a table with too few is first copied into smaller ones.
     """
     table = spark.read.parquet(path)
-    if len(table.inputFiles()) < batches:
+    if count_files(table) < batches:
         path, splits = f"{scratch_folder(spark, 'replay')}/rows", max(1, table.select().rdd.getNumPartitions())
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / (batches * splits))).parquet(path)
         table = spark.read.schema(table.schema).parquet(path)
-    return read_arrivals(spark, path, table.schema, math.ceil(len(table.inputFiles()) / batches))
+    return read_arrivals(spark, path, table.schema, math.ceil(count_files(table) / batches))
 
 
 class StreamJob(ABC):
@@ -56,3 +63,19 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, and return the results."""
         self.start(stream).awaitTermination()
         return self.read()
+
+
+class StatefulJob(StreamJob):
+    """A job with state per key. Unless the session has chosen a store, RocksDB keeps it on disk and not on the heap."""
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        # A query copies the session's settings when it starts, so they are lent only for that moment.
+        conf = stream.sparkSession.conf
+        unset = {name: value for name, value in _ON_DISK_STATE.items() if conf.get(name, None) is None}
+        for name, value in unset.items():
+            conf.set(name, value)
+        try:
+            return super().start(stream, every)
+        finally:
+            for name in unset:
+                conf.unset(name)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidymill.policies.exports import EXPORT_ORDER, pairs
 from tidymill.streaming.job import StreamJob
-from tidymill.streaming.totals import StoredTotals
+from tidymill.streaming.totals import StoredTotals, batch_delivery
 
 _PAIR = ("service", "user_name")
 
@@ -24,7 +24,7 @@ class PairRegister(StreamJob):
     def _update(self, exports: DataFrame, batch_id: int) -> None:
         sightings = pairs(exports, *EXPORT_ORDER).distinct().groupBy(*_PAIR)
         seen = F.min("exported_at").alias("first_seen"), F.max("exported_at").alias("last_seen")
-        self._register().add(sightings.agg(*seen, F.count("*").alias("n_exports")), batch_id)
+        self._register().add(sightings.agg(*seen, F.count("*").alias("n_exports")), batch_delivery(batch_id))
 
     def read(self) -> DataFrame:
         return self._register().read()

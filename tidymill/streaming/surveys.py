@@ -1,16 +1,17 @@
 """Survey responses as they arrive, labelled from a fixed mapping sheet."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tidymill.functions.text import label
-from tidymill.operators.ranking import latest_per_key
-from tidymill.sources.snapshots import SnapshotTable
-from tidymill.streaming.job import StreamJob
-from tidymill.streaming.totals import StoredTotals, append_batch
-from tidymill.surveys.long_form import IDS, to_long
-from tidymill.surveys.questionnaire import Questionnaire
+from tidymill.streaming.job import StatefulJob, StreamJob
+from tidymill.streaming.totals import StoredTotals, batch_delivery
+from tidymill.surveys.long_form import to_long
+from tidymill.surveys.questionnaire import IDS, Questionnaire
 from tidymill.surveys.ratings import Ratings
 
 
@@ -34,12 +35,11 @@ class LongAnswers(SurveyJob):
         return self.spark.read.parquet(f"{self.location}/answers")
 
 
-class BrandScores(SurveyJob):
+class BrandScores(SurveyJob, StatefulJob):
     """Keeps mean ratings current while newer exports of a response replace older ones.
 
-    Each batch first logs the versions that it makes current, each with the ratings it withdraws,
-    and then adds the difference to the scores. The second step reads the log, so a stop between
-    the two is harmless. Every batch scans the log's compact rows once, so prefer large batches.
+    The state of a response is its current version. A batch looks up only its own responses, and adds
+    the difference between their new and their withdrawn ratings to the scores.
     """
 
     def _scores(self) -> StoredTotals:
@@ -49,38 +49,44 @@ class BrandScores(SurveyJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         key = label("response_id")
         ratings = Ratings.of(stream.where(key.isNotNull()), self.mapping)
-        rated = ratings.per_response(key.alias("response_id"), F.struct("exported_at", "row_id").alias("version"))
-
-        def update(batch: DataFrame, batch_id: int) -> None:
-            newest = _latest(batch).persist()
-            try:
-                self._scores().add(_differences(self._log_versions(newest, batch_id), ratings), batch_id)
-            finally:
-                newest.unpersist()
-
-        return rated.writeStream.foreachBatch(update)
-
-    def _log_versions(self, newest: DataFrame, batch_id: int) -> DataFrame:
-        """Log those of a batch's responses that are newer than any seen before, and return them from the log."""
-        log = SnapshotTable(self.spark, f"{self.location}/versions")
-        known = _latest(log.read().join(newest, "response_id", "left_semi")) if log.version else newest.limit(0)
-        old = known.select("response_id", F.col("version").alias("old_version"), F.col("grid").alias("withdrawn"))
-        accepted = (
-            newest.join(old, "response_id", "left")
-            .where(F.col("old_version").isNull() | (F.col("version") > F.col("old_version")))
-            .drop("old_version")
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        )
-        append_batch(log, accepted, batch_id, fold=_latest)
-        return log.read().where(F.col("batch_id") == batch_id)
+        time = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "exported_at").alias("time")
+        versions = ratings.per_response(key.alias("response_id"), time, "row_id")
+
+        def update(accepted: DataFrame, batch_id: int) -> None:
+            scores, delivery = self._scores(), batch_delivery(batch_id)
+            if scores.has_applied(delivery):
+                # The state store commits a replayed batch only if it is read.
+                accepted.count()
+            scores.add(_differences(accepted, ratings), delivery)
+
+        return _newer_versions(versions).writeStream.outputMode("update").foreachBatch(update)
 
     def read(self) -> DataFrame:
         scores = self._scores().read().where(F.col("n_ratings") > 0)
         return scores.withColumn("mean_rating", F.col("points") / F.col("n_ratings")).drop("points")
 
 
-def _latest(versions: DataFrame) -> DataFrame:
-    return latest_per_key(versions, ["response_id"], ["version"])
+def _newer_versions(versions: DataFrame) -> DataFrame:
+    """For each response that a batch renews, its new ``grid`` and the one ``withdrawn``."""
+    order = ["time", "row_id"]
+
+    def newest_of_each(batches):
+        """Before the shuffle, so that a response exported over and over is no hot key."""
+        for batch in batches:
+            keys = batch.select(["response_id", *order]).to_pandas()
+            yield batch.take(keys.sort_values(order).drop_duplicates("response_id", keep="last").index.to_numpy())
+
+    def renew(_, chunks, state):
+        rows = (row for chunk in chunks for row in zip(chunk["time"], chunk["row_id"], chunk["grid"]))
+        time, row_id, grid = max(rows, key=lambda row: row[:2])
+        if not state.exists or (time, row_id) > state.get[:2]:
+            withdrawn = np.frombuffer(state.get[2] if state.exists else b"", np.int8)
+            state.update((time, row_id, grid.tobytes()))
+            yield pd.DataFrame({"grid": [grid], "withdrawn": [withdrawn]})
+
+    renewals, current = "grid array<tinyint>, withdrawn array<tinyint>", "time long, row_id long, grid binary"
+    by_response = versions.mapInArrow(newest_of_each, versions.schema).groupBy("response_id")
+    return by_response.applyInPandasWithState(renew, renewals, current, "update", GroupStateTimeout.NoTimeout)
 
 
 def _differences(accepted: DataFrame, ratings: Ratings) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidymill.operators.ranking import first_k_per_group
 from tidymill.streaming.job import StreamJob
-from tidymill.streaming.totals import StoredTotals
+from tidymill.streaming.totals import StoredTotals, batch_delivery
 from tidymill.text.counting import count_tokens, word_uses
 
 
@@ -20,7 +20,7 @@ class WordCounts(StreamJob):
         return stream.writeStream.foreachBatch(self._count)
 
     def _count(self, lines: DataFrame, batch_id: int) -> None:
-        self._counts().add(count_tokens(lines), batch_id)
+        self._counts().add(count_tokens(lines), batch_delivery(batch_id))
 
     def read(self) -> DataFrame:
         return self._counts().read()
@@ -43,7 +43,8 @@ class WordWindows(StreamJob):
 
     def _count(self, lines: DataFrame, batch_id: int) -> None:
         uses = word_uses(lines, F.window("written_at", self.slide)["start"].alias("pane_start"))
-        self._panes().add(uses.groupBy("pane_start", "word").agg(F.count("*").alias("n_uses")), batch_id)
+        counts = uses.groupBy("pane_start", "word").agg(F.count("*").alias("n_uses"))
+        self._panes().add(counts, batch_delivery(batch_id))
 
     def read(self, k: int = 5) -> DataFrame:
         window_start = F.window("pane_start", self.length, self.slide)["start"].alias("window_start")

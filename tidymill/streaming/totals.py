@@ -4,10 +4,8 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tidymill.operators.merging import Fold
-from tidymill.sources.snapshots import Delivery, SnapshotTable
-
-FOLD_EVERY = 32
+from tidymill.operators.merging import FoldedLog
+from tidymill.sources.snapshots import Delivery
 
 
 def batch_delivery(batch_id: int) -> Delivery:
@@ -15,33 +13,14 @@ def batch_delivery(batch_id: int) -> Delivery:
     return Delivery("stream", batch_id)
 
 
-def append_batch(table: SnapshotTable, rows: DataFrame, batch_id: int, fold: Fold) -> None:
-    """Append a batch's rows once. Every ``FOLD_EVERY`` batches, the whole table is replaced by its ``fold``."""
-    if table.version and table.version % FOLD_EVERY == 0:
-        table.replace(None, fold(table.read().unionByName(rows)), batch_delivery(batch_id))
-    else:
-        table.append(rows, batch_delivery(batch_id))
-
-
-class StoredTotals:
+class StoredTotals(FoldedLog):
     """Per key, measures that each merge by an aggregate such as ``sum``, ``min`` or ``max``.
 
-    A batch appends its own partial totals, so it costs its own size and not the table's. Reading
-    merges the parts, and every ``FOLD_EVERY`` batches they are merged for good.
+    A batch adds its own partial totals, so it costs its own size and not the table's.
     """
 
     def __init__(
         self, spark: SparkSession, location: str, keys: Sequence[str], measures: Mapping[str, Callable[[str], Column]]
     ):
-        self._table = SnapshotTable(spark, location)
-        self._keys, self._measures = keys, measures
-
-    def add(self, partial: DataFrame, batch_id: int) -> None:
-        """Add a batch's totals, unless that batch has been added."""
-        append_batch(self._table, partial, batch_id, self._merged)
-
-    def read(self) -> DataFrame:
-        return self._merged(self._table.read())
-
-    def _merged(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*self._keys).agg(*(merge(name).alias(name) for name, merge in self._measures.items()))
+        merged = [merge(name).alias(name) for name, merge in measures.items()]
+        super().__init__(spark, location, lambda parts: parts.groupBy(*keys).agg(*merged))
