@@ -18,6 +18,7 @@ from tidymill.sources.files import read_csv
 from tidymill.surveys import long_form, queries, respondent_models
 from tidymill.surveys.brand_models import bradley_terry, key_drivers, perceptual_map, strengths
 from tidymill.surveys.duckdb_sql import SURVEY_PARTS
+from tidymill.surveys.frequencies import frequencies_from_csv
 from tidymill.surveys.questionnaire import Questionnaire
 from tidymill.surveys.ratings import Ratings
 from tidymill.surveys.responses import ResponseStore
@@ -61,9 +62,38 @@ def test_csv_responses_become_a_long_csv_folder(spark, tmp_path, caplog):
     assert_rows(long_form.long_from_csv(*inputs, ids, "null"), [[value or "null" for value in row] for row in expected])
 
 
-def test_a_large_table_is_not_taken_for_a_mapping_sheet(spark, sample_dir):
-    with pytest.raises(ValueError, match="swapped"):
-        Questionnaire.resolve(load(spark, sample_dir, "survey_responses"), load(spark, sample_dir, "survey_mapping"))
+@pytest.mark.parametrize("limits", ["monkeypatch", "small_limits"])
+def test_a_sheet_of_any_length_reshapes(spark, request, limits):
+    request.getfixturevalue(limits)
+    sheet = spark.range(4_000).selectExpr("string(id) AS statement", *(f"'q{i % 2}' AS brand{i}" for i in range(60)))
+    responses = constant_frame(spark, [("r1", None, "5")], "response_id string, end_date string, q1 string")
+    long = long_form.to_long(responses, Questionnaire.resolve(sheet, responses))
+    assert_rows(long.groupBy("value").agg(F.count_distinct("brand", "attribute"), F.count("*")), [("5", 120_000, 120_000)])
+
+
+@pytest.mark.parametrize("n_files", [1, 2])
+def test_headings_that_differ_only_in_case_stay_apart(spark, tmp_path, n_files):
+    (tmp_path / "sheet.csv").write_text("statement,Attribute,Acme,ACME\nquiet,Q12,Q1,q1\n")
+    (tmp_path / "wide").mkdir()
+    for number in range(n_files):
+        (tmp_path / f"wide/{number}.csv").write_text('ResponseId,EndDate,Q1,q1,Q12\nr,d,upper,"a \\"b\\"",third\n')
+    long = long_form.long_from_csv(spark, f"{tmp_path}/wide", f"{tmp_path}/sheet.csv", escape="\\", multiline=False)
+    answers = [("Attribute", "third"), ("Acme", "upper"), ("ACME", 'a "b"')]
+    assert_rows(long, [("r", "d", brand, "quiet", value) for brand, value in answers] * n_files)
+
+
+def test_answer_frequencies_count_rows_and_respondents(spark, tmp_path):
+    rows = ["r1,2023-04-01,yes", " r1,2023-04-09, yes", ",2023-04-02,yes", 'r2,2023-04-03,"a\\\\\nb"', "r3,2023-04-05,", "r1,,no"]
+    (tmp_path / "export.csv").write_text("\n".join(["ResponseId,EndDate,q", *rows]))
+    assert_rows(
+        frequencies_from_csv(spark, str(tmp_path), escape="\\"),
+        [
+            ("2023-04", "q", "yes", 3, 1, 0.75),
+            ("2023-04", "q", "a\\\nb", 1, 1, 0.25),
+            ("2023-04", "q", None, 1, 1, None),
+            (None, "q", "no", 1, 1, 1.0),
+        ],
+    )
 
 
 def test_only_mapped_columns_are_kept(spark, data_dir):
@@ -92,11 +122,10 @@ def test_the_store_keeps_the_latest_whole_version_in_any_order_of_delivery(spark
     assert_rows(store.quarantined(), [row for row in rows if not row[2]])
 
 
-def test_a_cross_table_too_large_for_memory_is_raked_to_the_same_weights(spark, awkward_dir, monkeypatch):
-    responses = load(spark, awkward_dir, "survey_responses")
-    in_memory = tuples(raking_weights(responses, passes=3))
-    monkeypatch.setattr("tidymill.surveys.weighting.IN_MEMORY_BYTES", 0)
-    assert_rows(raking_weights(responses, passes=3), in_memory)
+def test_one_raking_pass_scales_the_markets_and_then_the_age_bands(spark):
+    rows = [(1, "north", "young"), (2, "north", "young"), (3, "north", "old"), (4, "south", "old"), (5, " ", "old")]
+    responses = constant_frame(spark, rows, "row_id long, market string, age_band string")
+    assert_rows(raking_weights(responses, passes=1).select("row_id", "weight"), [(1, 1.0), (2, 1.0), (3, 0.5), (4, 1.5)])
 
 
 def test_the_score_matrix_has_the_shape_of_the_sheet(spark, data_dir, rated):
@@ -223,8 +252,9 @@ def test_withheld_ratings_are_estimated_well_without_peeking(spark, sample_dir):
         ((withheld.estimate - withheld.hidden_rating) ** 2).mean()
     ) < 0.8 * withheld.hidden_rating.std(ddof=0)
 
-    codes = {cell.question for cell in ratings.questionnaire.cells if cell.attribute == "runs quietly"}
-    codes -= {cell.question for cell in ratings.questionnaire.cells if cell.attribute != "runs quietly"}
+    cells = [cell for cell in ratings.questionnaire.cells.collect() if cell.question in ratings.questionnaire.columns]
+    codes = {cell.question for cell in cells if cell.attribute == "runs quietly"}
+    codes -= {cell.question for cell in cells if cell.attribute != "runs quietly"}
     reversed_scale = {
         code: F.when(F.col("exported_at") >= CUTOFF, F.translate(as_column(code), "12345", "54321"))
         .otherwise(as_column(code))

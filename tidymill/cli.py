@@ -23,7 +23,8 @@ from tidymill.streaming.policies import PairRegister
 from tidymill.streaming.surveys import BrandScores, LongAnswers, SurveyJob
 from tidymill.streaming.text import WordCounts, WordWindows
 from tidymill.surveys import queries as survey_queries
-from tidymill.surveys.long_form import IDS, export_long
+from tidymill.surveys.frequencies import frequencies_from_csv
+from tidymill.surveys.long_form import export_long
 from tidymill.surveys.responses import ResponseStore
 from tidymill.text import queries as text_queries
 from tidymill.text.counting import count_tokens_in_files
@@ -48,19 +49,25 @@ STREAM_JOBS = {
 
 def _ingest_sales(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the sales CSV files of a folder to a partitioned table, and list the unusable files."""
-    return ingest.ingest_folder(spark, args.folder, args.table, args.location)
+    return ingest.ingest_folder(spark, args.folder, args.table, args.location, **dict(args.csv))
 
 
 def _sales_reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Produce the four monthly rankings from CSV files or from a loaded table."""
+    style = {"signed": args.signed, "nulls_first": args.nulls_first, "float32": args.float32}
     if args.folder:
-        return reports.reports_from_folder(spark, args.folder, args.signed)
-    return reports.reports_from_table(spark, args.table, args.signed)
+        return reports.reports_from_folder(spark, args.folder, **style, **dict(args.csv))
+    return reports.reports_from_table(spark, args.table, **style)
 
 
 def _survey_long(spark: SparkSession, args: argparse.Namespace) -> None:
     """Reshape a wide CSV of responses into a new CSV folder with one row per brand and attribute."""
-    export_long(spark, args.responses, args.mapping, args.folder, args.ids, args.filler)
+    export_long(spark, args.responses, args.mapping, args.folder, args.ids, args.filler, **dict(args.csv))
+
+
+def _survey_frequencies(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Count each answer to every question of a CSV export, by month."""
+    return frequencies_from_csv(spark, args.responses, **dict(args.csv))
 
 
 def _policy_users(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -126,19 +133,34 @@ def build_parser() -> argparse.ArgumentParser:
             )
         return added
 
-    added = command("ingest-sales", _ingest_sales, "folder")
+    def csv_command(name: str, run: Callable, *positional: str, has_result: bool = True) -> argparse.ArgumentParser:
+        added = command(name, run, *positional, has_result=has_result)
+        added.add_argument(
+            "--csv",
+            action="append",
+            default=[],
+            type=lambda option: option.partition("=")[::2],
+            metavar="NAME=VALUE",
+            help="an option of Spark's CSV reader, such as sep, escape or multiLine; may be repeated",
+        )
+        return added
+
+    added = csv_command("ingest-sales", _ingest_sales, "folder")
     added.add_argument("--table", default="financial")
-    added.add_argument("--location", help="where the table's files lie; needed unless the catalog is persistent")
+    added.add_argument("--location", help="where the table's files lie; by default in the warehouse")
 
-    added = command("sales-reports", _sales_reports)
+    added = csv_command("sales-reports", _sales_reports)
     source = added.add_mutually_exclusive_group(required=True)
     source.add_argument("--folder", help="a folder of CSV files")
     source.add_argument("--table", help="a table's name, or its location as a path with a slash")
     added.add_argument("--signed", action="store_true", help="count losses and returns as negative")
+    added.add_argument("--nulls-first", action="store_true", help="rank missing measures first")
+    added.add_argument("--float32", action="store_true", help="hold money in single precision")
 
-    added = command("survey-long", _survey_long, "responses", "mapping", "folder", has_result=False)
-    added.add_argument("--ids", nargs="+", default=IDS, help="the response columns to carry along")
+    added = csv_command("survey-long", _survey_long, "responses", "mapping", "folder", has_result=False)
+    added.add_argument("--ids", nargs="+", help="the columns to carry along; by default the response's id and end")
     added.add_argument("--filler", help="text for blank ids and answers")
+    csv_command("survey-frequencies", _survey_frequencies, "responses")
 
     command("policy-users", _policy_users, "folder").add_argument("--by-user", action="store_true", help="users first")
     command("word-count", _word_count, "path")

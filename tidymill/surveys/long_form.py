@@ -5,15 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymill.functions.columns import as_column, constant_texts
+from tidymill.functions.columns import as_column
 from tidymill.operators.cleaning import fill_blanks
 from tidymill.operators.joins import lookup_join
 from tidymill.operators.reshape import stack_columns, unpivot
 from tidymill.plans.shaping import spread
 from tidymill.sources.files import read_csv, write_csv
-from tidymill.surveys.questionnaire import Questionnaire, answer_columns, mapping_cells
-
-IDS = ("response_id", "end_date")
+from tidymill.surveys.questionnaire import IDS, Questionnaire, answer_columns, id_columns, mapping_cells
 
 
 def mapped_columns(responses: DataFrame, questionnaire: Questionnaire, ids: Sequence[str] = IDS) -> DataFrame:
@@ -29,22 +27,27 @@ def to_long(
     Answers pass through whole and unchanged. A ``filler`` stands in for blank ids and answers.
     Works on streams too.
     """
-    cells, position = questionnaire.cells, F.col("position")
-    long = stack_columns(responses, ids, [cell.question for cell in cells]).select(
-        *map(as_column, ids),
-        constant_texts(cell.brand for cell in cells)[position].alias("brand"),
-        constant_texts(cell.attribute for cell in cells)[position].alias("attribute"),
-        "value",
-    )
+    stacked = stack_columns(responses, ids, questionnaire.questions)
+    long = questionnaire.labelled(stacked).select(*map(as_column, ids), "brand", "attribute", "value")
     return long if filler is None else fill_blanks(long, filler, [*ids, "value"])
 
 
 def long_from_csv(
-    spark: SparkSession, responses_path: str, mapping_path: str, ids: Sequence[str] = IDS, filler: str | None = None
+    spark: SparkSession,
+    responses_path: str,
+    mapping_path: str,
+    ids: Sequence[str] | None = None,
+    filler: str | None = None,
+    **csv_options,
 ) -> DataFrame:
-    """:func:`to_long` for a response export and a mapping sheet in CSV. Codes that name no column are logged."""
-    responses = read_csv(spark, responses_path)
-    questionnaire = Questionnaire.resolve(read_csv(spark, mapping_path), responses, ids)
+    """:func:`to_long` for a response export and a mapping sheet in CSV. Codes that name no column are logged.
+
+    Without ``ids``, the response's id and end are carried along under either of their usual headings.
+    ``csv_options`` apply to both inputs; ``multiline=False`` lets Spark split an export among tasks.
+    """
+    responses = read_csv(spark, responses_path, **csv_options)
+    ids = id_columns(responses) if ids is None else ids
+    questionnaire = Questionnaire.resolve(read_csv(spark, mapping_path, **csv_options), responses, ids)
     return to_long(spread(responses), questionnaire, ids, filler)
 
 
@@ -53,11 +56,12 @@ def export_long(
     responses_path: str,
     mapping_path: str,
     output_path: str,
-    ids: Sequence[str] = IDS,
+    ids: Sequence[str] | None = None,
     filler: str | None = None,
+    **csv_options,
 ) -> None:
-    """Write :func:`long_from_csv` as a CSV folder with headers. The job fails if the folder exists."""
-    write_csv(long_from_csv(spark, responses_path, mapping_path, ids, filler), output_path)
+    """Write :func:`long_from_csv` as a CSV folder with headers, in the same dialect. The job fails if it exists."""
+    write_csv(long_from_csv(spark, responses_path, mapping_path, ids, filler, **csv_options), output_path, **csv_options)
 
 
 def answers(responses: DataFrame, given_only: bool = True) -> DataFrame:

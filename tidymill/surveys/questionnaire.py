@@ -1,7 +1,7 @@
 """The mapping sheet, which says which question asks about which attribute of which brand.
 
-The sheet has one row per attribute and one column per brand. Each cell holds a question code, and
-is *mapped* if that code is exactly the name of an answer column of the responses.
+The first column of the sheet holds attributes, and every further one is a brand. A cell holds a question
+code, and is *mapped* if that code is exactly the name of an answer column of the responses.
 """
 
 from __future__ import annotations
@@ -9,14 +9,17 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import cached_property
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymill.functions.columns import ColumnOrName, as_column, constant_texts
 from tidymill.functions.text import null_if_empty
-from tidymill.operators.reshape import unpivot, value_columns
+from tidymill.operators import joins
+from tidymill.operators.reshape import stack_columns, value_columns
+from tidymill.sources.files import headings
 
 logger = logging.getLogger(__name__)
 
@@ -33,29 +36,37 @@ RESPONSE_FIELDS = (
     "panel_tags",
 )
 
-# The sheet decides which columns a plan reads, so it is fetched like a schema. A table with far
-# more cells than any response table has columns is not a sheet, and is refused.
-MAX_CELLS = 200_000
+# How the id and the end of a response are headed in stored tables, and in a survey tool's own exports.
+IDS = ("response_id", "end_date")
+_EXPORTED_IDS = ("ResponseId", "EndDate")
 
+_BYTES_PER_LABEL_ROW = 64
+_CODES_PER_WARNING = 1_000
 
-def answer_columns(responses: DataFrame, ids: Iterable[str] = ()) -> list[str]:
-    """The names of the answer columns, in table order."""
-    return value_columns(responses, without=[*RESPONSE_FIELDS, *ids])
+
+def id_columns(responses: DataFrame) -> list[str]:
+    """The names that a table has for the id and the end of a response."""
+    return [exported if exported in responses.columns else own for own, exported in zip(IDS, _EXPORTED_IDS)]
 
 
-def _sheet_columns(mapping: DataFrame) -> tuple[str, list[str]]:
-    """The attribute column, which is the one so named or else the first, and the brand columns."""
-    attribute = next((name for name in mapping.columns if name.lower() == "attribute"), mapping.columns[0])
-    return attribute, value_columns(mapping, without=[attribute])
+def answer_columns(responses: DataFrame, ids: Iterable[str] = ()) -> list[str]:
+    """The names of the answer columns, in table order."""
+    return value_columns(responses, without=[*RESPONSE_FIELDS, *_EXPORTED_IDS, *ids])
 
 
 def mapping_cells(mapping: DataFrame, drop_blanks: bool = False) -> DataFrame:
     """The sheet as rows of ``attribute``, ``brand`` and ``question``."""
-    attribute, brands = _sheet_columns(mapping)
-    cells = unpivot(mapping, [attribute], brands, "brand", "question").toDF("attribute", "brand", "question")
+    attribute, *brand_columns = mapping.columns
+    brand = constant_texts(_brands(mapping))[F.col("position")].alias("brand")
+    stacked = stack_columns(mapping, [as_column(attribute).alias("attribute")], brand_columns)
+    cells = stacked.select("attribute", brand, F.col("value").alias("question"))
     return cells.where(F.col("question") != "") if drop_blanks else cells
 
 
+def _brands(mapping: DataFrame) -> list[str]:
+    return list(headings(mapping).values())[1:]
+
+
 def check_mapping(mapping: DataFrame, responses: DataFrame) -> DataFrame:
     """Every cell with its ``status``: ``blank``, ``unknown`` code, code ``shared`` with another cell, or ``ok``."""
     question = F.col("question")
@@ -68,55 +79,71 @@ def check_mapping(mapping: DataFrame, responses: DataFrame) -> DataFrame:
     return mapping_cells(mapping).withColumn("status", status)
 
 
-class Cell(NamedTuple):
-    attribute: str | None
-    brand: str
-    question: str
-
-
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Questionnaire:
     """A mapping sheet resolved against the columns of a response table.
 
-    Its labels become constants of the plan, so reshaping responses needs no join and no shuffle.
+    The sheet stays in Spark. Reshaping fetches only its distinct codes, and rating only its distinct attributes.
     """
 
     brands: list[str]
     """In the order of the sheet's columns."""
-    attributes: list[str]
-    """Distinct, not null, and sorted."""
-    cells: list[Cell]
-    """The mapped cells."""
-    unknown_codes: list[str]
-    """The codes that name no answer column."""
+    cells: DataFrame
+    """See :func:`mapping_cells`."""
+    columns: dict[str, str]
+    """The name of the answer column for each code that is mapped if the sheet holds it."""
 
     @classmethod
     def resolve(cls, mapping: DataFrame, responses: DataFrame, ids: Iterable[str] = ()) -> Questionnaire:
-        """Read the sheet, and log the codes in it that name no column."""
-        max_rows = MAX_CELLS // len(mapping.columns)
-        rows = [row.asDict() for row in mapping.take(max_rows + 1)]
-        if len(rows) > max_rows:
-            raise ValueError(f"the mapping sheet has more than {MAX_CELLS} cells; are the two inputs swapped?")
-        attribute, brands = _sheet_columns(mapping)
-        answers = set(answer_columns(responses, ids))
-        cells = [Cell(row[attribute], brand, row[brand]) for row in rows for brand in brands if row[brand]]
-        unknown = sorted({cell.question for cell in cells} - answers)
-        if unknown:
-            logger.warning("codes in the mapping sheet that name no answer column: %s", unknown)
-        attributes = sorted({row[attribute] for row in rows} - {None})
-        return cls(brands, attributes, [cell for cell in cells if cell.question in answers], unknown)
+        heading = headings(responses)
+        columns = {heading[name]: name for name in reversed(answer_columns(responses, ids)) if heading[name]}
+        return cls(_brands(mapping), mapping_cells(mapping), columns)
 
     @property
     def questions(self) -> list[str]:
-        """The distinct mapped codes, sorted."""
-        return sorted({cell.question for cell in self.cells})
+        """The answer columns that the sheet names, in the order of their codes. Its other codes are logged."""
+        return [self.columns[code] for code in self._label_bytes]
+
+    @property
+    def attributes(self) -> list[str]:
+        """Distinct, not null, and sorted."""
+        return list(self._rating_codes)
 
     @property
     def grid(self) -> list[str | None]:
-        """The code that rates each brand on each attribute, brand after brand. Of several, the smallest counts."""
-        descending = sorted(self.cells, key=lambda cell: cell.question, reverse=True)
-        codes = {(cell.brand, cell.attribute): cell.question for cell in descending}
-        return [codes.get((brand, attribute)) for brand in self.brands for attribute in self.attributes]
+        """The column that rates each brand on each attribute, brand after brand. Of several codes, the smallest counts."""
+        return [self.columns.get(codes.get(brand)) for brand in self.brands for codes in self._rating_codes.values()]
+
+    def labelled(self, answers: DataFrame) -> DataFrame:
+        """Rows with a ``position`` in ``questions``, once for each cell of that code, with ``brand`` and ``attribute``."""
+        position = F.array_position(constant_texts(self._label_bytes), F.col("question")).cast("int") - 1
+        labels = self.cells.select(position.alias("position"), "brand", "attribute").where(F.col("position") >= 0)
+        if sum(self._label_bytes.values()) <= joins.BROADCAST_BYTES:
+            return answers.join(F.broadcast(labels), "position")
+        return answers.join(labels, "position") if answers.isStreaming else joins.salted_join(answers, labels, ["position"])
+
+    @cached_property
+    def _label_bytes(self) -> dict[str, int]:
+        """The mapped codes in order, each with the size of its cells' labels."""
+        size = F.sum(F.octet_length(F.concat_ws("", "brand", "attribute")) + _BYTES_PER_LABEL_ROW)
+        codes = self.cells.where(F.col("question") != "").groupBy("question").agg(size)
+        mapped = {}
+        for rows in batched(codes.toLocalIterator(), _CODES_PER_WARNING):
+            mapped |= {code: size for code, size in rows if code in self.columns}
+            if unknown := sorted(code for code, _ in rows if code not in self.columns):
+                logger.warning("codes in the mapping sheet that name no answer column: %s", unknown)
+        return dict(sorted(mapped.items()))
+
+    @cached_property
+    def _rating_codes(self) -> dict[str, dict[str, str]]:
+        """The attributes in order, each with its code by brand."""
+        code = F.when(F.array_contains(constant_texts(self.columns), F.col("question")), F.col("question"))
+        rated = self.cells.where(F.col("attribute").isNotNull()).select("attribute", "brand", code.alias("code"))
+        smallest = rated.groupBy("attribute", F.when(F.col("code").isNotNull(), F.col("brand"))).agg(F.min("code"))
+        codes = {}
+        for attribute, brand, question in smallest.collect():
+            codes.setdefault(attribute, {})[brand] = question
+        return dict(sorted(codes.items()))
 
     def brand_name(self, brand_no: ColumnOrName = "brand_no") -> Column:
         """The name of the brand at a position in ``brands``."""

@@ -1,17 +1,15 @@
 """Raking: weights under which all markets count equally, and so do all age bands."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymill.operators.cleaning import label_columns
-from tidymill.operators.joins import lookup_join, measured_bytes
+from tidymill.operators.joins import lookup_join
 from tidymill.plans.scratch import materialize
-from tidymill.plans.shaping import constant_frame
 
 MARGINS = ["market", "age_band"]
 
-# A cross table up to this size is scaled in memory; a larger one is scaled by joins.
-IN_MEMORY_BYTES = 16 << 20
+_PASSES_PER_PLAN = 5
 
 
 def raking_weights(responses: DataFrame, passes: int = 20) -> DataFrame:
@@ -22,25 +20,10 @@ def raking_weights(responses: DataFrame, passes: int = 20) -> DataFrame:
     """
     rows = label_columns(responses.select("row_id", *MARGINS)).dropna(subset=MARGINS)
     cells = materialize(rows.groupBy(*MARGINS).agg(F.count("*").alias("n")).withColumn("weight", F.lit(1.0)))
-    if measured_bytes(cells) <= IN_MEMORY_BYTES:
-        weighted = rows.join(F.broadcast(_rake_in_memory(cells, passes)), MARGINS)
-    else:
-        weighted = lookup_join(rows, _rake_by_joins(cells, passes), MARGINS)
-    return weighted.select("row_id", *MARGINS, "weight")
-
-
-def _rake_in_memory(cells: DataFrame, passes: int) -> DataFrame:
-    table = cells.toArrow().to_pandas()
-    for margin in MARGINS * passes:
-        totals = (table.n * table.weight).groupby(table[margin]).transform("sum")
-        table["weight"] *= table.n.sum() / (totals * table[margin].nunique())
-    return constant_frame(cells.sparkSession, table.itertuples(index=False), cells.schema.toDDL())
-
-
-def _rake_by_joins(cells: DataFrame, passes: int) -> DataFrame:
     targets = cells.agg(*((F.sum("n") / F.count_distinct(margin)).alias(margin) for margin in MARGINS)).first()
-    for margin in MARGINS * passes:
-        factors = cells.groupBy(margin).agg((targets[margin] / F.sum(F.col("n") * F.col("weight"))).alias("factor"))
-        scaled = lookup_join(cells, factors, [margin]).withColumn("weight", F.col("weight") * F.col("factor"))
-        cells = materialize(scaled.drop("factor"))
-    return cells
+    for done in range(0, passes, _PASSES_PER_PLAN):
+        for margin in MARGINS * min(_PASSES_PER_PLAN, passes - done):
+            total = F.sum(F.col("n") * F.col("weight")).over(Window.partitionBy(margin))
+            cells = cells.withColumn("weight", F.col("weight") * targets[margin] / total)
+        cells = materialize(cells)
+    return lookup_join(rows, cells, MARGINS, stored=True).select("row_id", *MARGINS, "weight")

@@ -56,9 +56,9 @@ def count_word_pairs(lines: DataFrame) -> DataFrame:
     n_pairs = F.greatest(F.size("words") - 1, F.lit(0))
     neighbours = F.arrays_zip(F.slice("words", 1, n_pairs), F.slice("words", 2, n_pairs))
     pairs = split.select(F.inline(neighbours).alias("first_word", "second_word"))
-    counts = pairs.groupBy("first_word", "second_word").agg(F.count("*").alias("n_uses"))
+    counts = materialize(pairs.groupBy("first_word", "second_word").agg(F.count("*").alias("n_uses")))
     # A window over the first word would send all followers of a frequent word to one task.
-    totals = pairs.groupBy("first_word").agg(F.count("*").alias("n_followers"))
+    totals = counts.groupBy("first_word").agg(F.sum("n_uses").alias("n_followers"))
     share = F.col("n_uses") / F.col("n_followers")
     return lookup_join(counts, totals, ["first_word"]).select(*counts.columns, share.alias("follow_share"))
 
