@@ -36,6 +36,15 @@ def test_unseen_texts_are_told_apart_and_a_passage_is_found_in_a_long_one(spark,
     assert_rows(scores.select("doc_id", "rejected"), [(i, i % 2 == 1) for i in range(42)])
 
 
+def test_a_crowd_of_toxic_near_copies_does_not_taint_their_other_words(spark):
+    rng = random.Random(2)
+    copied = text(rng, 200, 4) + " harmless garden lantern"
+    rows = [(i, text(rng, 150, 3 * (i % 5 == 0))) for i in range(300)] + [(i, f"{copied} {i}") for i in range(300, 500)]
+    labels = documents(spark, [(i, int(i % 5 == 0 or i >= 300)) for i in range(500)], LABELS)
+    unseen = documents(spark, [(1, "harmless garden lantern"), (2, "oaf lout knave")])
+    assert_rows(toxicity.drop_toxic(unseen, toxicity.train(documents(spark, rows), labels)).select("doc_id"), [(1,)])
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     staying = [(1, None), (2, ""), (None, "kalo"), (3, "?!"), (3, "?!")]
     docs = with_clashing_columns(documents(spark, [*staying, (4, "Oaf! Knave, lout."), (None, "grub wretch oaf")]))

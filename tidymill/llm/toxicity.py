@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymill.llm.corpus import bounded_sample, doc_id, whole_text
+from tidymill.llm.shingles import shingle_set
+from tidymill.operators.ranking import first_k_per_group
 from tidymill.plans.scratch import materialize
 from tidymill.plans.shaping import evaluate_once
 
@@ -68,9 +70,8 @@ def train(
     """
     known = materialize(labels.groupBy(doc_id()).agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")).dropna())
     toxic, ordinary = (bounded_sample(known.where(side), "doc_id", max_examples) for side in ("toxic", "NOT toxic"))
-    fold = F.pmod(F.hash("text"), F.lit(_FOLDS)).alias("fold")
     chosen = docs.select(doc_id(), whole_text()).join(F.broadcast(toxic.union(ordinary)), "doc_id")
-    examples = materialize(chosen.dropDuplicates(["doc_id"]).select("toxic", "text", fold))
+    examples = materialize(_without_near_copies(chosen))
     sampled, labelled = (dict(table.groupBy("toxic").count().collect()) for table in (examples, known))
     if len(sampled) < 2:
         return ToxicityModel(window_words=window_words)
@@ -152,6 +153,18 @@ def _window_gains(pairs: Sequence[Sequence[bytes]], window_words: int, pair: Col
     return window_gains(pair, text)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """``toxic``, ``text`` and ``fold`` of nearly only one example of each crowd of copies and near copies.
+
+    A crowd would make all its words look telling. Its texts mostly share their lowest and highest shingle hash.
+    """
+    shingled = examples.withColumn("shingles", shingle_set(F.col("text"), 5))
+    marked = shingled.withColumns({"low": F.array_min("shingles"), "high": F.array_max("shingles")}).drop("shingles")
+    for mark in ("low", "high"):
+        marked = first_k_per_group(marked, [mark, "toxic"], ["doc_id"], 1)
+    return marked.select("toxic", "text", F.pmod(F.hash("low"), F.lit(_FOLDS)).alias("fold"))
+
+
 def _telling_words(examples: DataFrame, max_words: int) -> dict[tuple[int, bool], dict[str, int]]:
     """The telling words with their numbers of examples, by left-out fold (``_FOLDS`` for none) and class."""
 
@@ -159,8 +172,7 @@ def _telling_words(examples: DataFrame, max_words: int) -> dict[tuple[int, bool]
     def distinct_words(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([pa.array([set(_words(text.as_py()))], pa.list_(pa.string())) for text in texts])
 
-    # Copies of one text would make all its words look telling.
-    uses = examples.distinct().select("toxic", "fold", F.explode(distinct_words("text")).alias("word"))
+    uses = examples.select("toxic", "fold", F.explode(distinct_words("text")).alias("word"))
     cases = [(left_out, side) for left_out in range(_FOLDS + 1) for side in (False, True)]
     names = {(left_out, side): f"{'toxic' if side else 'ordinary'}_{left_out}" for left_out, side in cases}
     tallies = (F.count_if((F.col("fold") != n) & (F.col("toxic") == side)).alias(names[n, side]) for n, side in cases)
