@@ -18,14 +18,16 @@ def vocabulary():
 
 
 def whole_text_ids(vocabulary: byte_bpe.Vocabulary):
-    encoding = tiktoken.Encoding("whole", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    ranks, pattern = vocabulary.ranks, vocabulary.pattern
+    encoding = tiktoken.Encoding("whole", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     return lambda text: np.array(encoding.encode_ordinary(text or ""), "<u4").tobytes()
 
 
 @pytest.mark.parametrize("pattern", [byte_bpe.SPLIT_PATTERN, r"\p{N}{1,3}| ?\p{L}+|\s+(?!\S)|\s+|."])
 def test_seams_anywhere_give_the_ids_of_the_whole_text(spark, vocabulary, pattern):
     vocabulary, rng = byte_bpe.Vocabulary(vocabulary.ranks, pattern), random.Random(0)
-    pieces = ["the", " a", "'ll", "'", "re", "!'s", " ", "  ", "\n", "\n\n", "12", "é", "😀", "\u00a0", "\x1c", "<|endoftext|>"]
+    pieces = ["the", " a", "'ll", "'", "re", "!'s", "12", "é", "😀", "<|endoftext|>"]
+    pieces += [" ", "  ", "\n", "\n\n", " ", "\x1c"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 200))) for _ in range(200)]
     texts += ["a " + "1234567" * 40 + " b c d e f", "go " * 30 + "z" * 100 + " on" * 30, " " * 200, "x" * 24, "y " * 24]
     ids_of = whole_text_ids(vocabulary)

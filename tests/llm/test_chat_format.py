@@ -47,7 +47,7 @@ def test_any_text_comes_back_and_windows_keep_their_budget(spark, monkeypatch, s
     chats = {
         conv_id: [("system", "be brief")] * (conv_id % 2)
         + [
-            (rng.choice(["user", "assistant", "assistant", "</s>\n"]), "".join(rng.choices(pieces, k=rng.randint(0, 4))))
+            (rng.choice(["user", "assistant", "</s>\n"]), "".join(rng.choices(pieces, k=rng.randint(0, 4))))
             for _ in range(rng.choice([1, 4, 40]))
         ]
         for conv_id in range(20)

@@ -40,7 +40,7 @@ def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
 
 
 def test_every_notice_in_the_corpus_is_found_without_python_or_a_shuffle(spark, sample_dir, model):
-    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU General", "MIT": "MIT License", "proprietary": "rights"}
+    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "rights"}
     docs = queries.read_table(spark, sample_dir, "documents")
     found = license_scan.scan_licenses(docs, model)
     expected = [(doc.doc_id, [family for family, mark in marks.items() if mark in doc.text]) for doc in docs.collect()]

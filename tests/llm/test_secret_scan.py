@@ -22,7 +22,8 @@ def spans_by_id(scanned) -> dict:
 
 def brute_force(text: str, rules) -> list[tuple]:
     matches = [(rule, match) for rule in rules for match in re.finditer(rule.pattern, text, re.ASCII)]
-    spans = [(rule.kind, *match.span(rule.group)) for rule, match in matches if len(match[rule.group]) >= rule.min_length]
+    long_enough = [(rule, match) for rule, match in matches if len(match[rule.group]) >= rule.min_length]
+    spans = [(rule.kind, *match.span(rule.group)) for rule, match in long_enough]
     return sorted(spans, key=lambda span: span[1])
 
 

@@ -41,21 +41,22 @@ def test_mined_rules_are_the_minimal_frequent_and_confident_combinations(spark):
 
     rows = [("http://h/" + "/".join(basket), "block" if bad else "allow") for basket, bad in zip(baskets, blocked)]
     mined = url_filter.mine_rules(documents(spark, rows, LABELLED), min_support=0.1)
-    expected = [([f"path:{token}" for token in items], hits[items] / 300, hits[items] / uses[items]) for items in minimal]
+    expected = [([f"path:{token}" for token in rule], hits[rule] / 300, hits[rule] / uses[rule]) for rule in minimal]
     assert_rows(mined.drop("token"), expected)
 
 
 def test_odd_rows_and_clashing_columns(spark, small_limits):
-    labelled = [("http://win.org/prize", "block"), ("http://win.org/news", "allow"), ("http://a.org/prize", "allow")] * 5
+    labelled = [("http://win.org/prize", "block"), ("http://win.org/news", "allow"), ("http://a.org/prize", "allow")]
+    labelled *= 5
     mined = url_filter.mine_rules(documents(spark, [*labelled, (None, "block"), ("http://a.org", None)], LABELLED))
     long = "http://win.org/" + "/".join(map(str, range(20_000))) + "/PRIZE"
     cases = [(None, long, "block"), (1, "http://win.org/", "allow"), (2, "http://win.com/prize", "allow")]
     cases += [(3, None, "allow"), (4, "", "allow"), (5, "http://m.win.io/prize", "block")] * 2
     pages = with_clashing_columns(documents(spark, [case[:2] for case in cases], PAGES), ["host", "verdict", "tokens"])
-    assert_rows(url_filter.judge_urls(pages, queries.URL_LIST, mined).select("page_id", "url", "verdict"), cases)
+    assert_rows(url_filter.filter_urls(pages, queries.URL_LIST, mined).select("page_id", "url", "verdict"), cases)
 
 
 def test_an_empty_table_gives_no_rows_and_no_plan_runs_python(spark, sample_dir):
     pages = documents(spark, [], PAGES)
-    assert url_filter.judge_urls(pages, [], url_filter.mine_rules(url_filter.apply_list(pages, []))).collect() == []
+    assert url_filter.filter_urls(pages, [], url_filter.mine_rules(url_filter.apply_list(pages, []))).collect() == []
     assert not any(node in plan_of(queries.url_verdicts(spark, sample_dir)) for node in ("Python", "Arrow"))

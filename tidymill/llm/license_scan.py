@@ -180,4 +180,5 @@ def _margin(logits: Column) -> Column:
 
 def _similarity(ngrams: Column | str, templates: Column) -> Column:
     """The largest share of any template's n-grams that are among those given."""
-    return F.array_max(F.transform(templates, lambda wanted: F.size(F.array_intersect(ngrams, wanted)) / F.size(wanted)))
+    shares = F.transform(templates, lambda wanted: F.size(F.array_intersect(ngrams, wanted)) / F.size(wanted))
+    return F.array_max(shares)

@@ -57,7 +57,8 @@ def plan_mix(
 
     # As a struct, the key also matches the null source.
     of_source = F.struct("source").alias("of_source")
-    placed = lookup_join(drawn.select("*", of_source), targets.select(of_source, "source_size", "target"), ["of_source"])
+    targets = targets.select(of_source, "source_size", "target")
+    placed = lookup_join(drawn.select("*", of_source), targets, ["of_source"])
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     in_fraction = F.col("words_so_far") - F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
     copies = epochs + in_fraction.cast("long")

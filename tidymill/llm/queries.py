@@ -125,8 +125,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed: by the written list, or else by rules mined from the pages that it labels."""
     pages = read_table(spark, data_dir, "pages")
     mined = url_filter.mine_rules(url_filter.apply_list(pages, URL_LIST))
-    judged = url_filter.judge_urls(pages, URL_LIST, mined).drop("url")
-    return judged.withColumn("mined_rule", F.array_join("mined_rule", " "))
+    decided = url_filter.filter_urls(pages, URL_LIST, mined).drop("url")
+    return decided.withColumn("mined_rule", F.array_join("mined_rule", " "))
 
 
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

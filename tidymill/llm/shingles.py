@@ -83,7 +83,7 @@ def find_loners(texts: DataFrame, total_bytes: int, shingle_words: int, min_perc
         owners = owners[owners != _SEVERAL]
         return pa.table(_pack((owners >> _SIZE_BITS) % n_buckets, owners))
 
-    def judge(bucket: pa.Table) -> pa.Table:
+    def prove(bucket: pa.Table) -> pa.Table:
         owners, n_own = np.unique(_unpack(bucket, np.int64), return_counts=True)
         sizes = owners & (1 << _SIZE_BITS) - 1
         alone = 100 * (sizes - n_own) < min_percent * sizes
@@ -91,7 +91,7 @@ def find_loners(texts: DataFrame, total_bytes: int, shingle_words: int, min_perc
 
     postings = texts.select(text_tag(F.col("text")), F.col("text").cast("binary")).mapInArrow(post, _PACKED)
     own = postings.groupBy("bucket").applyInArrow(return_own, _PACKED)
-    return own.groupBy("bucket").applyInArrow(judge, "tag long, n_shingles long")
+    return own.groupBy("bucket").applyInArrow(prove, "tag long, n_shingles long")
 
 
 def _run_starts(ordered: np.ndarray) -> np.ndarray:

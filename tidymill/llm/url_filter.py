@@ -1,4 +1,4 @@
-"""Judging URLs by a written list and by association rules, with DataFrame functions only.
+"""Filtering URLs by a written list and by association rules, with DataFrame functions only.
 
 Spark's FP-growth finds the combinations of tokens that are frequent among blocked URLs. Those with
 enough support and confidence become rules, unless a part of them already is one. Rules are matched
@@ -67,7 +67,11 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(
-    labelled: DataFrame, min_support: float = 0.005, min_confidence: float = 0.95, min_urls: int = 5, max_tokens: int = 3
+    labelled: DataFrame,
+    min_support: float = 0.005,
+    min_confidence: float = 0.95,
+    min_urls: int = 5,
+    max_tokens: int = 3,
 ) -> DataFrame:
     """Blocking rules from a table of ``url`` and ``verdict``: ``items``, ``support``, ``confidence`` and ``token``.
 
@@ -103,15 +107,15 @@ def mine_rules(
     )
 
 
-def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
+def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:
     """:func:`apply_list`, with the URLs that the list leaves open blocked if a mined rule fits, and else allowed.
 
     ``mined_rule`` and ``confidence`` give the rule that decided: the most confident, then the best supported,
     then the first by its items. All tokens of a URL of any length are matched, and a null or empty URL is
     allowed. Ids may be null or repeat, and each row keeps its own result. An empty table gives no rows.
     """
-    judged, mined, digest = apply_list(pages, listed), materialize(mined), F.sha2("url", 256).alias("digest")
-    open_urls = judged.where(F.col("verdict").isNull()).select(digest, url_tokens(F.col("url")))
+    ruled, mined, digest = apply_list(pages, listed), materialize(mined), F.sha2("url", 256).alias("digest")
+    open_urls = ruled.where(F.col("verdict").isNull()).select(digest, url_tokens(F.col("url")))
     # Only tokens that some rule has are carried into the match, however long a URL is.
     in_rules = mined.select(F.explode("items").alias("token")).distinct()
     postings = lookup_join(open_urls.select("digest", F.explode("tokens").alias("token")), in_rules, ["token"])
@@ -120,8 +124,8 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame)
     strength = F.struct(-F.col("confidence"), -F.col("support"), F.col("items").alias("mined_rule"), "confidence")
     best = _matches(reduced, mined).groupBy("digest").agg(F.min(strength).alias("best"))
     verdict = F.coalesce("verdict", F.when(F.col("best").isNull(), ALLOW).otherwise(BLOCK))
-    decided = lookup_join(judged.select("*", digest), best, ["digest"], "left").withColumn("verdict", verdict)
-    return decided.select(*judged.columns, "best.mined_rule", "best.confidence")
+    decided = lookup_join(ruled.select("*", digest), best, ["digest"], "left").withColumn("verdict", verdict)
+    return decided.select(*ruled.columns, "best.mined_rule", "best.confidence")
 
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
