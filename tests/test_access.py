@@ -69,7 +69,8 @@ def test_crossing_wildcards_and_kinds_that_a_resource_lacks(spark):
     found = access.effective_access(*tables(spark, listed, relations))
     assert_rows(
         found.select("resource_id", "user_name", "verdict", "is_contested"),
-        [(0, "ann", "allowed", False), (1, "ann", "denied", True), (0, "bob", "denied", True), (1, "bob", "denied", True)],
+        [(0, "ann", "allowed", False), (1, "ann", "denied", True)]
+        + [(0, "bob", "denied", True), (1, "bob", "denied", True)],
     )
 
 
@@ -85,7 +86,8 @@ def covers(entry, resource) -> bool:
             patterns = [pattern.rstrip("/") + below for pattern in patterns for below in ("", "/*")]
         if not names:
             return "*" in patterns and not excludes
-        return any(re.fullmatch(re.escape(text).replace(r"\*", ".*"), names[0], re.DOTALL) for text in patterns) != excludes
+        expressions = [re.escape(text).replace(r"\*", ".*") for text in patterns]
+        return any(re.fullmatch(expression, names[0], re.DOTALL) for expression in expressions) != excludes
 
     return bool(present(entry["resources"])) and all(map(fits, present(entry["resources"])))
 
@@ -128,7 +130,7 @@ def test_access_and_removals_equal_trying_everything(spark, data_dir):
             for found, more in zip(impact[resource["site"], policy_id], ([resource], before - after, after - before)):
                 found += more
 
-    found = queries.policy_effective_access(spark, data_dir).select("resource_id", "user_name", "access_type", "verdict")
+    found = queries.policy_effective_access(spark, data_dir).drop("site", "service", "policy_id", "is_contested")
     assert_rows(found, expected)
     assert_rows(
         queries.policy_removal_impact(spark, data_dir).drop("status"),

@@ -91,7 +91,8 @@ def test_an_unclosed_quote_spoils_only_the_rest_of_its_own_file(spark, tmp_path)
 def test_a_folder_may_have_another_csv_dialect(spark, tmp_path):
     header = HEADER.replace(",", ";").replace("Product", '"Product (a;\\"b\\")"')
     (tmp_path / "sales.csv").write_text(f'{header}\na,b;"24\\"; rack";7\n')
-    records = files.from_folder(spark, str(tmp_path), sep=";", escape="\\").records(["country", "product", "units_sold"])
+    delivery = files.from_folder(spark, str(tmp_path), sep=";", escape="\\")
+    records = delivery.records(["country", "product", "units_sold"])
     assert_rows(records, [("a,b", '24"; rack', "7")])
 
 

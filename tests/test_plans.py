@@ -94,7 +94,8 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
 
 def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
-    assert shared_folder(SimpleNamespace(conf={"spark.sql.warehouse.dir": "/w"}, sparkContext=context)).startswith("/w/")
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/warehouse"}, sparkContext=context)
+    assert shared_folder(session).startswith("/warehouse/")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

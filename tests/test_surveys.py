@@ -68,7 +68,8 @@ def test_a_sheet_of_any_length_reshapes(spark, request, limits):
     sheet = spark.range(4_000).selectExpr("string(id) AS statement", *(f"'q{i % 2}' AS brand{i}" for i in range(60)))
     responses = constant_frame(spark, [("r1", None, "5")], "response_id string, end_date string, q1 string")
     long = long_form.to_long(responses, Questionnaire.resolve(sheet, responses))
-    assert_rows(long.groupBy("value").agg(F.count_distinct("brand", "attribute"), F.count("*")), [("5", 120_000, 120_000)])
+    cells = long.groupBy("value").agg(F.count_distinct("brand", "attribute"), F.count("*"))
+    assert_rows(cells, [("5", 120_000, 120_000)])
 
 
 @pytest.mark.parametrize("n_files", [1, 2])
@@ -83,7 +84,8 @@ def test_headings_that_differ_only_in_case_stay_apart(spark, tmp_path, n_files):
 
 
 def test_answer_frequencies_count_rows_and_respondents(spark, tmp_path):
-    rows = ["r1,2023-04-01,yes", " r1,2023-04-09, yes", ",2023-04-02,yes", 'r2,2023-04-03,"a\\\\\nb"', "r3,2023-04-05,", "r1,,no"]
+    rows = ["r1,2023-04-01,yes", " r1,2023-04-09, yes", ",2023-04-02,yes", 'r2,2023-04-03,"a\\\\\nb"']
+    rows += ["r3,2023-04-05,", "r1,,no"]
     (tmp_path / "export.csv").write_text("\n".join(["ResponseId,EndDate,q", *rows]))
     assert_rows(
         frequencies_from_csv(spark, str(tmp_path), escape="\\"),
@@ -125,7 +127,8 @@ def test_the_store_keeps_the_latest_whole_version_in_any_order_of_delivery(spark
 def test_one_raking_pass_scales_the_markets_and_then_the_age_bands(spark):
     rows = [(1, "north", "young"), (2, "north", "young"), (3, "north", "old"), (4, "south", "old"), (5, " ", "old")]
     responses = constant_frame(spark, rows, "row_id long, market string, age_band string")
-    assert_rows(raking_weights(responses, passes=1).select("row_id", "weight"), [(1, 1.0), (2, 1.0), (3, 0.5), (4, 1.5)])
+    weights = raking_weights(responses, passes=1).select("row_id", "weight")
+    assert_rows(weights, [(1, 1.0), (2, 1.0), (3, 0.5), (4, 1.5)])
 
 
 def test_the_score_matrix_has_the_shape_of_the_sheet(spark, data_dir, rated):

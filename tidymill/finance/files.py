@@ -108,7 +108,7 @@ def from_rows(files: DataFrame) -> SalesFiles:
 
 
 def from_folder(spark: SparkSession, folder: str, **csv_options) -> SalesFiles:
-    """The files below a folder. ``csv_options`` go to Spark's CSV reader, such as ``sep``, ``escape`` or ``multiline``."""
+    """The files below a folder. ``csv_options``, such as ``sep`` or ``escape``, go to Spark's CSV reader."""
     header = F.btrim("header", F.lit("\r\n"))
     raw_names = fields_in_dialect(header, csv_options.get("sep", ","), csv_options.get("escape", '"'))
     headers = materialize(with_header_status(read_csv_headers(spark, folder, **csv_options), raw_names).drop("header"))

@@ -91,7 +91,8 @@ def open_sales_table(spark: SparkSession, table: str) -> DataFrame:
 def read_period(spark: SparkSession, table: str, year: str, months: Sequence[str]) -> DataFrame:
     """Some months of a stored ledger, spelled as stored. The other partitions are not read."""
     attach_table(spark, table, LEDGER_PARTITION_FIELDS)
-    stored_year, *stored_months = spark.range(1).select(*(folder_value(F.lit(text)) for text in (year, *months))).first()
+    as_stored = (folder_value(F.lit(text)) for text in (year, *months))
+    stored_year, *stored_months = spark.range(1).select(*as_stored).first()
     period = spark.sql(
         "SELECT * FROM IDENTIFIER(:table) WHERE sale_year = :year AND array_contains(:months, month_number)",
         args={"table": table, "year": stored_year, "months": stored_months},

@@ -137,7 +137,7 @@ def reports_from_table(
 
 
 def reconciliation(records: DataFrame) -> DataFrame:
-    """The exact rankings beside those in single precision with nulls first, and the first ``difference`` of each row."""
+    """The exact rankings beside those in single precision with nulls first, with each row's ``difference``."""
     # As a struct, the key also matches where the name is null.
     key = F.struct("report", "ym", "name").alias("key")
     exact = reports_of(records).select(key, "value", "top")

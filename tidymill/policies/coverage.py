@@ -54,7 +54,7 @@ def _tidy(element: Column) -> Column:
 
 
 def _anchors(scope: Column) -> Column:
-    """The ``kind`` and each ``stem`` of the element whose shortest stem is longest, or one blank pair that meets all."""
+    """The ``kind`` and each ``stem`` of the element whose shortest stem is longest, or blanks that meet all."""
 
     def ranked(element: Column) -> Column:
         stems = F.array_distinct(F.transform(element["patterns"], lambda pattern: F.substring_index(pattern, "*", 1)))
@@ -74,4 +74,5 @@ def _name(kind: Column) -> Column:
 def _fits(element: Column) -> Column:
     name, excludes = _name(element["kind"]), element["is_excludes"]
     is_open = F.array_contains(element["patterns"], "*") & ~excludes
-    return F.when(name.isNull(), is_open).otherwise(F.exists(element["likes"], lambda like: F.like(name, like)) != excludes)
+    is_matched = F.exists(element["likes"], lambda like: F.like(name, like))
+    return F.when(name.isNull(), is_open).otherwise(is_matched != excludes)

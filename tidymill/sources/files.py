@@ -76,7 +76,7 @@ def headings(table: DataFrame) -> dict[str, str]:
 
 
 def read_csv_headers(spark: SparkSession, path: str, **options) -> DataFrame:
-    """``file_name`` and ``header`` of every file below ``path``: its first record as written, or null if it has none."""
+    """``file_name`` and ``header`` of every file below ``path``: its first record as written, or null."""
     # Spark keeps the text of any record that does not fit the schema, as none of several fields does.
     reader = _csv_reader(spark, **options).options(**_ANY_LINE_END, header=False, columnNameOfCorruptRecord="text")
     scan = reader.csv(path, "first string, text string", recursiveFileLookup=True)
@@ -151,12 +151,12 @@ def _csv_reader(spark: SparkSession, multiline: bool = True, **options) -> DataF
 
 def _read_csv_by_position(spark: SparkSession, path: str, **options) -> DataFrame:
     records = _csv_reader(spark, **options).csv(path, header=False)
-    if count_files(records) > 1 and read_csv_headers(spark, path, **options).agg(F.count_distinct("header")).first()[0] > 1:
-        raise ValueError(f"a CSV header does not conform to the others in {path}")
+    if count_files(records) > 1:
+        headers = read_csv_headers(spark, path, **options).select(F.btrim("header", F.lit("\r\n"))).dropna()
+        if headers.distinct().count() > 1:
+            raise ValueError(f"a CSV header does not conform to the others in {path}")
     written = [heading or "" for heading in records.first()]
     uses = Counter(heading.lower() for heading in written)
-    fields = [
-        StructField(text if text and uses[text.lower()] == 1 else f"{text} (column {i})", StringType(), True, {_HEADING: text})
-        for i, text in enumerate(written, 1)
-    ]
+    names = [text if text and uses[text.lower()] == 1 else f"{text} (column {i})" for i, text in enumerate(written, 1)]
+    fields = [StructField(name, StringType(), metadata={_HEADING: text}) for name, text in zip(names, written)]
     return _csv_reader(spark, **options).csv(path, StructType(fields))

@@ -61,7 +61,8 @@ def export_long(
     **csv_options,
 ) -> None:
     """Write :func:`long_from_csv` as a CSV folder with headers, in the same dialect. The job fails if it exists."""
-    write_csv(long_from_csv(spark, responses_path, mapping_path, ids, filler, **csv_options), output_path, **csv_options)
+    long = long_from_csv(spark, responses_path, mapping_path, ids, filler, **csv_options)
+    write_csv(long, output_path, **csv_options)
 
 
 def answers(responses: DataFrame, given_only: bool = True) -> DataFrame:

@@ -111,16 +111,18 @@ class Questionnaire:
 
     @property
     def grid(self) -> list[str | None]:
-        """The column that rates each brand on each attribute, brand after brand. Of several codes, the smallest counts."""
+        """The column that rates each brand on each attribute, brand after brand: that of the smallest code."""
         return [self.columns.get(codes.get(brand)) for brand in self.brands for codes in self._rating_codes.values()]
 
     def labelled(self, answers: DataFrame) -> DataFrame:
-        """Rows with a ``position`` in ``questions``, once for each cell of that code, with ``brand`` and ``attribute``."""
+        """Rows with a ``position`` in ``questions``, once per cell of that code, with its brand and attribute."""
         position = F.array_position(constant_texts(self._label_bytes), F.col("question")).cast("int") - 1
         labels = self.cells.select(position.alias("position"), "brand", "attribute").where(F.col("position") >= 0)
         if sum(self._label_bytes.values()) <= joins.BROADCAST_BYTES:
             return answers.join(F.broadcast(labels), "position")
-        return answers.join(labels, "position") if answers.isStreaming else joins.salted_join(answers, labels, ["position"])
+        if answers.isStreaming:
+            return answers.join(labels, "position")
+        return joins.salted_join(answers, labels, ["position"])
 
     @cached_property
     def _label_bytes(self) -> dict[str, int]:
