@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidymill.functions.columns import as_column
 from tidymill.operators.cleaning import fill_blanks
