@@ -3,8 +3,8 @@
 import random
 from collections import Counter
 
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING, documents, with_clashing_columns
 from tests.support import assert_rows
@@ -12,10 +12,11 @@ from tidymill.llm import exact_dedup
 
 
 @pytest.mark.parametrize("keep, best", [("smallest", min), ("largest", max)])
-def test_groups_are_whole_across_range_and_batch_borders(spark, small_batches, keep, best):
+def test_groups_are_whole_across_range_borders(spark, keep, best):
     rng = random.Random(1)
     opening = "the same long opening, " * 5
-    texts = [opening + "hot"] * 300 + [opening + str(rng.randrange(60)) for _ in range(150)] + ["é", "e\u0301", "a\0", "a"]
+    texts = [opening + "hot"] * 300 + [opening + str(rng.randrange(60)) for _ in range(150)]
+    texts += ["é", "é", "a\0", "a"]
     rng.shuffle(texts)
     kept = {text: best(i for i, other in enumerate(texts) if other == text) for text in set(texts)}
     sizes = Counter(texts)
@@ -41,11 +42,15 @@ def test_a_normaliser_decides_what_is_equal(spark):
     assert_rows(exact_dedup.drop_copies(docs, exact_dedup.fold_case_and_spacing).select("doc_id"), [(1,), (3,)])
 
 
-def test_texts_with_one_hash_stay_apart_and_all_reach_the_border():
-    columns = {"doc_id": [7, 8, 9], "text_hash": [0] * 3, "hash": [5] * 3, "content": [b"a", b"b", b"b"]}
-    marked = pa.Table.from_batches(exact_dedup._mark_runs([pa.record_batch({**columns, "place": [0, 1, 2]})]))
-    assert marked["keep_id"].to_pylist() == [7, 8, 8, 7, 8]
-    assert marked["border_text"].to_pylist() == [None, None, None, b"a", b"b"]
+def test_texts_with_one_hash_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_text_key", lambda content: F.left(content, F.lit(1)))
+    found = exact_dedup.find_copies(documents(spark, [(i, f"a{i % 3}") for i in range(90)]))
+    assert_rows(found.drop("text_hash"), [(i, i % 3, 30, i < 3) for i in range(90)])
+
+
+def test_a_huge_group_of_copies_is_shared_among_all_ranges(spark):
+    copies = spark.range(4_000).select(F.col("id").alias("doc_id"), F.lit("same").alias("content"))
+    assert max(row["count"] for row in exact_dedup._in_ranges(copies).groupBy("range").count().collect()) < 1_500
 
 
 def test_an_empty_table_gives_no_rows(spark):

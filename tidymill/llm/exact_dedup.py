@@ -4,27 +4,26 @@ Sampled splitters cut the normalised bytes into ranges, Spark's external sort pu
 by side, and each row is compared in full with the one before it. No hash ever decides equality.
 
 A splitter is short whatever the texts' length: the leading bytes, a hash that parts texts with a
-common opening, and the id. So it can also fall inside a huge group of copies, which is then shared
+common opening, and a salt. So it can also fall inside a huge group of copies, which is then shared
 among tasks. The runs that touch a border are compared once more, in full, and stitched together.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidymill.llm.corpus import apply_copies, doc_id, text_hash, whole_text
+from tidymill.functions.columns import constant_texts
+from tidymill.llm.corpus import apply_copies, bounded_sample, doc_id, text_hash, whole_text
 from tidymill.operators.joins import lookup_join
 from tidymill.plans.scratch import materialize
+from tidymill.plans.shaping import shuffle_width
 
 Normalizer = Callable[[Column], Column]
 
-_SPLITTER_BYTES = 32
+_LEADING_BYTES = 24
+_SAMPLES_PER_RANGE = 50
 _ID_ORDERS = {"smallest": F.asc_nulls_last, "largest": F.desc_nulls_last}
-_RUNS = "doc_id long, text_hash long, place long, run long, keep_id long, border_text binary"
 
 
 def fold_case_and_spacing(text: Column) -> Column:
@@ -42,30 +41,9 @@ def find_copies(docs: DataFrame, normalize: Normalizer | None = None, keep: str
     """
     if keep not in _ID_ORDERS:
         raise ValueError(f"keep must be one of {tuple(_ID_ORDERS)}, not {keep!r}")
-    content = (normalize(whole_text()) if normalize else whole_text()).cast("binary").alias("content")
-    rows = docs.select(doc_id(), text_hash(), content).withColumns(
-        {
-            "lead": F.substring("content", 1, _SPLITTER_BYTES),
-            "hash": F.xxhash64("content"),
-            "split": F.spark_partition_id(),
-        }
-    )
-    by_id = _ID_ORDERS[keep]("doc_id")
-    in_order = (
-        rows.repartitionByRange("lead", "hash", by_id, "split")
-        .sortWithinPartitions("lead", "hash", "content", by_id)
-        .select("doc_id", "text_hash", "hash", "content", F.monotonically_increasing_id().alias("place"))
-    )
-    members = _stitched(materialize(in_order.mapInArrow(_mark_runs, _RUNS)))
-
-    sizes = members.groupBy("run").agg(F.count("*").alias("group_size")).where(F.col("group_size") > 1)
-    return lookup_join(members, sizes, ["run"], "left").select(
-        "doc_id",
-        "keep_id",
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.col("place") == F.col("run")).alias("kept"),
-        "text_hash",
-    )
+    content = (normalize(whole_text()) if normalize else whole_text()).alias("content")
+    rows = docs.select(doc_id(), text_hash(), content)
+    return _stitched(materialize(_runs(_in_ranges(rows), _ID_ORDERS[keep])), _ID_ORDERS[keep])
 
 
 def drop_copies(docs: DataFrame, normalize: Normalizer | None = None, keep: str = "smallest") -> DataFrame:
@@ -73,45 +51,63 @@ def drop_copies(docs: DataFrame, normalize: Normalizer | None = None, keep: str
     return apply_copies(docs, find_copies(docs, normalize, keep), F.max("kept"))
 
 
-def _stitched(runs: DataFrame) -> DataFrame:
-    """Let a run that continues across a border take the first row of its earliest part."""
-    at_border = F.col("border_text").isNotNull()
-    # A text has at most one border row per range.
-    earliest = F.min(F.struct("run", "keep_id")).over(Window.partitionBy("border_text"))
-    continued = runs.where(at_border).select("run", earliest.alias("first")).where(F.col("run") != F.col("first.run"))
-    return (
-        lookup_join(runs.where(~at_border), continued, ["run"], "left")
-        .withColumn("first", F.coalesce("first", F.struct("run", "keep_id")))
-        .select("doc_id", "text_hash", "place", "first.*")
-    )
+def _text_key(content: Column) -> Column:
+    """Text of fixed width that sorts as the content's leading bytes do, and is equal for equal contents."""
+    leading = F.rpad(F.hex(F.substring(content.cast("binary"), 1, _LEADING_BYTES)), 2 * _LEADING_BYTES, "0")
+    return F.concat(leading, F.lpad(F.hex(F.xxhash64(content)), 16, "0"))
 
 
-def _mark_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each sorted row the place and id of the first row of its run of equal texts.
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    """The rows partitioned by ``range``, with their ``text_key`` and whether a splitter has it too (``at_border``)."""
+    n_ranges = shuffle_width(rows.sparkSession)
+    # The partition id parts even repeated rows and, unlike a random number, is the same on a retry.
+    salted = F.concat("text_key", F.hex(F.xxhash64("doc_id", F.spark_partition_id())))
+    keyed = rows.withColumn("text_key", _text_key(F.col("content"))).withColumn("key", salted)
+    drawn = bounded_sample(keyed.select("key"), "key", _SAMPLES_PER_RANGE * n_ranges)
+    sample = sorted(row.key for row in drawn.collect())
+    splitters = constant_texts(sample[len(sample) * number // n_ranges] for number in range(1, n_ranges) if sample)
 
-    The runs that another range may continue, those with this range's first or last hash, follow
-    as extra rows with their text.
-    """
+    def halve(passed: Column, step: Column) -> Column:
+        return F.when(F.get(splitters, passed + step - 1) <= F.col("key"), passed + step).otherwise(passed)
+
+    steps = F.lit([1 << bit for bit in reversed(range(n_ranges.bit_length()))])
+    below, above = (F.get(splitters, F.col("range") + side).startswith(F.col("text_key")) for side in (-1, 0))
+    ranged = keyed.withColumn("range", F.aggregate(steps, F.lit(0), halve)).withColumn("at_border", below | above)
+    return ranged.drop("key").repartitionById(n_ranges, "range")
 
-    def described(rows: pa.Table, heads, border_text) -> pa.Table:
-        of_head = {"run": rows["place"].take(heads), "keep_id": rows["doc_id"].take(heads)}
-        own = {name: rows[name] for name in ("doc_id", "text_hash", "place")}
-        return pa.table({**own, **of_head, "border_text": border_text})
-
-    open_run = borders = first_hash = None
-    for batch in filter(len, batches):
-        rows = pa.Table.from_batches([batch])
-        if open_run is None:
-            open_run, borders, first_hash = rows.slice(0, 0), rows.slice(0, 0), rows["hash"][0].as_py()
-        rows = pa.concat_tables([open_run, rows])
-        content, hashes, indexes = rows["content"], rows["hash"].to_numpy(), np.arange(len(rows))
-        starts = np.append(True, pc.not_equal(content[1:], content[:-1]).to_numpy())
-        heads = np.maximum.accumulate(indexes * starts)
-        yield from described(rows, heads, pa.nulls(len(rows), content.type)).slice(len(open_run)).to_batches()
-
-        outer = [first_hash, int(hashes[-1])]
-        new_borders = rows.filter(starts & (indexes >= len(open_run)) & np.isin(hashes, outer))
-        borders = pa.concat_tables([borders.filter(pc.is_in(borders["hash"], pa.array(outer))), new_borders])
-        open_run = rows.filter(indexes == heads[-1])
-    if borders is not None:
-        yield from described(borders, np.arange(len(borders)), borders["content"]).to_batches()
+
+def _runs(ranged: DataFrame, best_first: Callable[[str], Column]) -> DataFrame:
+    """The verdicts within each run of equal neighbours. A run at a border is named, and its kept row has the text."""
+    in_order = Window.partitionBy("range", "text_key").orderBy("content", best_first("doc_id"))
+    same_run = Window.partitionBy("range", "text_key", "run_no")
+    return (
+        ranged.withColumn("kept", ~F.lag("content").over(in_order).eqNullSafe(F.col("content")))
+        .withColumn("run_no", F.count_if("kept").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("content", F.when(F.col("at_border") & F.col("kept"), F.col("content")))
+        .select(
+            "doc_id",
+            F.max(F.when(F.col("kept"), F.col("doc_id"))).over(same_run).alias("keep_id"),
+            F.count("*").over(same_run).alias("group_size"),
+            "kept",
+            "text_hash",
+            F.when(F.col("at_border"), F.struct("range", "text_key", "run_no")).alias("border_run"),
+            "content",
+        )
+    )
+
+
+def _stitched(runs: DataFrame, best_first: Callable[[str], Column]) -> DataFrame:
+    """Merge the verdicts of runs of the same text on either side of a border. A text has at most one per range."""
+    same_text = Window.partitionBy("content")
+    in_order = same_text.orderBy(best_first("keep_id"), "border_run")
+    whole = F.struct(
+        F.first("keep_id").over(in_order).alias("keep_id"),
+        F.sum("group_size").over(same_text).alias("group_size"),
+        (F.row_number().over(in_order) == 1).alias("is_best"),
+    )
+    merged = runs.where(F.col("content").isNotNull()).select("border_run", whole.alias("whole"))
+    own = F.struct("keep_id", "group_size", F.lit(True).alias("is_best"))
+    joined = lookup_join(runs.drop("content"), merged, ["border_run"], "left")
+    joined = joined.withColumn("whole", F.coalesce("whole", own))
+    kept = (F.col("kept") & F.col("whole.is_best")).alias("kept")
+    return joined.select("doc_id", "whole.keep_id", "whole.group_size", kept, "text_hash")
