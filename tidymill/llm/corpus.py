@@ -54,7 +54,7 @@ def apply_copies(docs: DataFrame, decisions: DataFrame, copies: Column) -> DataF
     changes = materialize(pooled.where(F.col("rows") != F.col("copies")))
 
     keyed = docs.select(F.struct(doc_id(), text_hash()).alias("document"), F.struct("*").alias("row"))
-    marked = lookup_join(keyed, changes, ["document"], "left").fillna(1, ["rows", "copies"])
+    marked = lookup_join(keyed, changes, ["document"], "left", stored=True).fillna(1, ["rows", "copies"])
     repeated = (F.col("rows") > 1) & (F.col("copies") > 0)
     if not changes.where(repeated).isEmpty():
         marked = marked.where(~repeated).unionByName(marked.where(repeated).dropDuplicates(["document"]))

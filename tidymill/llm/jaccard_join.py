@@ -12,6 +12,9 @@ So a huge group of near copies costs work in proportion to its size, and no pair
 Shingles are compared as 64-bit hashes, and whole texts by SHA-256.
 """
 
+import math
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 from tidymill.llm.corpus import apply_copies, doc_id, text_hash, whole_text
 from tidymill.llm.set_trie import merge_similar
 from tidymill.llm.shingles import find_loners, shingle_set, text_tag
-from tidymill.operators.components import connected_components
+from tidymill.operators.components import LINKS_PER_TASK, connected_components
 from tidymill.operators.joins import lookup_join
 from tidymill.plans.scratch import materialize
 from tidymill.plans.shaping import shuffle_width
@@ -52,18 +55,19 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     members = materialize(texts.select("doc_id", text_hash(), text_tag(text), digest, F.octet_length(text).alias("n")))
 
     total_bytes = members.agg(F.sum("n")).first()[0] or 0
-    tags = members.groupBy("tag").agg((F.count_distinct("digest") == 1).alias("is_sure"))
+    tags = members.groupBy("tag").agg((F.min("digest") == F.max("digest")).alias("is_sure"))
     proven = tags.join(find_loners(texts, total_bytes, shingle_words, min_percent).hint("merge"), "tag", "left")
     screened = materialize(proven.select("tag", F.when(F.col("is_sure"), F.col("n_shingles")).alias("loner_size")))
 
     open_tags = screened.where(F.col("loner_size").isNull()).select("tag")
-    open_texts = lookup_join(texts.select(text, text_tag(text)), open_tags, ["tag"], "left_semi").distinct()
+    tagged = texts.select(text, text_tag(text))
+    open_texts = lookup_join(tagged, open_tags, ["tag"], "left_semi", stored=True).distinct()
     shingled = open_texts.select(digest, shingle_set(text, shingle_words).alias("shingles"))
     nodes = materialize(shingled.withColumns({"node": F.monotonically_increasing_id(), "size": F.size("shingles")}))
     groups = nodes.join(_join(_ordered(nodes, min_percent), min_percent), "node", "left")
 
-    placed = lookup_join(members, groups.select("digest", "size", "group"), ["digest"], "left")
-    return _named_groups(lookup_join(placed, screened, ["tag"]))
+    placed = _skewed_join(members, groups.select("digest", "size", "group"), "digest", "left")
+    return _named_groups(placed.join(screened.hint("merge"), "tag"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
@@ -73,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent: i
 
 
 def _named_groups(members: DataFrame) -> DataFrame:
-    """Name each group by its smallest id. Outside the joined groups, only copies of a text with words belong together."""
+    """Name each group by its smallest id. Outside the joined groups, only copies of a text with words are one."""
     n_shingles = F.coalesce("size", "loner_size").cast("long")
     alone = F.when(F.col("group").isNull(), F.col("digest")).alias("digest")
     key = F.struct("group", alone, F.when(n_shingles == 0, F.col("doc_id")).alias("blank")).alias("key")
@@ -177,16 +181,21 @@ def _merged(nodes: DataFrame, assignments: DataFrame, sets: DataFrame, min_perce
     def link(block: pa.Table) -> pa.Table:
         paths, before = [path.values.to_numpy() for path in block["path"]], block["group"].to_numpy()
         after = merge_similar(paths, block["size"].to_numpy(), before, min_percent)
-        return pa.table({"a": before[before != after], "b": after[before != after]})
+        moved, first = np.unique(before[before != after], return_index=True)
+        return pa.table({"a": moved, "b": after[before != after][first]})
 
     blocks = lookup_join(sets, assignments, ["node"]).repartition(shuffle_width(sets.sparkSession), "task")
-    links = blocks.groupBy("task").applyInArrow(link, "a long, b long")
-    roots = connected_components(links.distinct().select(F.col("a").cast("string"), F.col("b").cast("string")))
+    links = materialize(blocks.groupBy("task").applyInArrow(link, "a long, b long"))
+    n_links = links.count()
+    if not n_links:
+        return nodes
+    packed = links.selectExpr("string(a)", "string(b)").coalesce(math.ceil(n_links / LINKS_PER_TASK))
+    roots = connected_components(packed)
     moved = roots.select(F.col("node").cast("long").alias("group"), F.col("root").cast("long"))
     joined = lookup_join(nodes, moved, ["group"], "left")
     return materialize(joined.withColumn("group", F.coalesce("root", "group")).drop("root"))
 
 
-def _skewed_join(postings: DataFrame, totals: DataFrame, key: str) -> DataFrame:
-    """Join postings to their totals. With the totals stored, adaptive execution can split a hot key's postings."""
-    return postings.join(materialize(totals).hint("merge"), key)
+def _skewed_join(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to their totals. With the totals stored, adaptive execution can split the rows of a hot key."""
+    return rows.join(materialize(totals).hint("merge"), key, how)
