@@ -95,7 +95,7 @@ def test_catalog_tables_gain_columns_and_outlive_their_catalog(spark):
     spark.sql(f"DROP TABLE {name}")
     catalog.append_to_table(parted(spark, n=1).withColumn("new.one", F.lit("y")), name, ["part"], location)
     expected = [(0, part, "x", None) for part in PARTS] + [(1, part, None, "y") for part in PARTS]
-    for table in (catalog.read_table(spark, name), catalog.read_partitioned(spark, location, ["part"])):
+    for table in (catalog.read_table(spark, name), catalog.read_partitioned(spark, location)):
         assert_rows(table.select("n", "part", "old", "`new.one`"), expected)
 
 

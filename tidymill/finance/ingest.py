@@ -18,8 +18,6 @@ from tidymill.sources.catalog import append_to_table, attach_table, read_partiti
 from tidymill.sources.partitions import folder_value, restored
 from tidymill.sources.snapshots import Delivery, SnapshotTable
 
-_ANY_PARTITION_FIELDS = (*PARTITION_FIELDS, *LEDGER_PARTITION_FIELDS)
-
 
 def ingest_files(
     files: DataFrame, table: str, location: str | None = None, report_folder: str | None = None
@@ -83,14 +81,14 @@ def store_ledger(ledger: DataFrame, table: str, location: str | None = None) ->
 def open_sales_table(spark: SparkSession, table: str) -> DataFrame:
     """A loaded table under the standard field names, by its name or, if that holds a slash, its location."""
     if "/" in table:
-        return with_field_names(read_partitioned(spark, table, _ANY_PARTITION_FIELDS))
-    attach_table(spark, table, _ANY_PARTITION_FIELDS)
+        return with_field_names(read_partitioned(spark, table))
+    attach_table(spark, table)
     return with_field_names(read_table(spark, table))
 
 
 def read_period(spark: SparkSession, table: str, year: str, months: Sequence[str]) -> DataFrame:
     """Some months of a stored ledger, spelled as stored. The other partitions are not read."""
-    attach_table(spark, table, LEDGER_PARTITION_FIELDS)
+    attach_table(spark, table)
     as_stored = (folder_value(F.lit(text)) for text in (year, *months))
     stored_year, *stored_months = spark.range(1).select(*as_stored).first()
     period = spark.sql(

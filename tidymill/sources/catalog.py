@@ -21,7 +21,7 @@ def append_to_table(rows: DataFrame, name: str, partition_by: Sequence[str], loc
     the warehouse, where a later session finds it even if the catalog was kept only in memory.
     """
     spark, rows = rows.sparkSession, with_stand_ins(rows, partition_by)
-    if attach_table(spark, name, partition_by, location):
+    if attach_table(spark, name, location):
         rows = _aligned_with_table(rows, name)
     else:
         location = location or _warehouse_location(spark, name)
@@ -37,20 +37,20 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return restored(spark.table(name))
 
 
-def read_partitioned(spark: SparkSession, location: str, partition_by: Sequence[str]) -> DataFrame:
+def read_partitioned(spark: SparkSession, location: str) -> DataFrame:
     """:func:`read_table` from the table's folder."""
-    return restored(spark.read.schema(_stored_schema(spark, location, partition_by)).parquet(location))
+    return restored(spark.read.schema(_stored_schema(Location(spark, location))).parquet(location))
 
 
-def attach_table(spark: SparkSession, name: str, partition_by: Sequence[str], location: str | None = None) -> bool:
+def attach_table(spark: SparkSession, name: str, location: str | None = None) -> bool:
     """Register a table that an earlier session wrote, if the catalog lacks it. Returns whether the table exists."""
     if spark.catalog.tableExists(name):
         return True
     folder = Location(spark, location or _warehouse_location(spark, name))
-    if not folder.last("*=*"):
+    keys = ", ".join(map(quoted, _partition_keys(folder)))
+    if not keys:
         return False
-    schema, wanted = _stored_schema(spark, folder.path, partition_by), {key.lower() for key in partition_by}
-    columns, keys = _column_list(schema), ", ".join(quoted(key) for key in schema.names if key.lower() in wanted)
+    columns = _column_list(_stored_schema(folder))
     statement = f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION :folder"
     spark.sql(statement, args={"name": name, "folder": folder.uri()})
     spark.catalog.recoverPartitions(name)
@@ -68,10 +68,17 @@ def _warehouse_location(spark: SparkSession, name: str) -> str:
     return f"{warehouse}/{table}" if database == "default" else f"{warehouse}/{database}.db/{table}"
 
 
-def _stored_schema(spark: SparkSession, location: str, partition_by: Sequence[str]) -> StructType:
+def _partition_keys(folder: Location) -> list[str]:
+    keys = []
+    while level := folder.last("/".join(["*=*"] * (len(keys) + 1))):
+        keys.append(level.path.rpartition("/")[2].partition("=")[0])
+    return keys
+
+
+def _stored_schema(folder: Location) -> StructType:
     """The columns of all files, with partition values as text; Spark would read ``03`` as 3."""
-    found, keys = spark.read.option("mergeSchema", True).parquet(location).schema, {k.lower() for k in partition_by}
-    return StructType([StructField(f.name, StringType()) if f.name.lower() in keys else f for f in found])
+    found, keys = folder.spark.read.option("mergeSchema", True).parquet(folder.path).schema, _partition_keys(folder)
+    return StructType([StructField(field.name, StringType()) if field.name in keys else field for field in found])
 
 
 def _column_list(fields: Iterable[StructField]) -> str:
