@@ -24,6 +24,7 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidymill.llm.corpus import doc_id, text_hash, whole_text
 
@@ -52,12 +53,18 @@ class Vocabulary:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}, pattern)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap_chars: int = 256) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = 32_768,
+    overlap_chars: int = 256,
+    round_trip: bool = False,
+) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``token_ids`` and ``n_tokens``.
 
     The ids are those of encoding the whole text at once, without special tokens, whatever the size of
     the chunks. A null or empty text has no token. Repeated rows and rows without an id each give their
-    own row, and an empty table gives none.
+    own row, and an empty table gives none. ``round_trip`` also applies :func:`decode`, in the same process.
     """
     if not _END_MARGIN < overlap_chars <= chunk_chars:
         raise ValueError(f"overlap_chars must be over {_END_MARGIN} and at most chunk_chars")
@@ -77,7 +84,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, o
     )
     texts = docs.where(~is_long).select(doc_id(), whole_text(), nothing_yet).union(stitched)
     n_tokens = (F.octet_length("token_ids") / np.dtype(_ID).itemsize).cast("long")
-    return _finish(texts, ranks, vocabulary.pattern).withColumn("n_tokens", n_tokens)
+    return _finish(texts, ranks, vocabulary.pattern, round_trip).withColumn("n_tokens", n_tokens)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -86,23 +93,29 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They are valid UTF-8 only if the ids stand for whole characters. Null ids count as none, and an id
     outside the vocabulary, such as a special token, gives no bytes.
     """
-    tokens = [b""] * (max(vocabulary.ranks.values()) + 2)
-    for token, rank in vocabulary.ranks.items():
-        tokens[rank] = token
-    table = encoded.sparkSession.sparkContext.broadcast(pa.array(tokens, pa.binary()))
+    ranks, given = encoded.sparkSession.sparkContext.broadcast(dict(vocabulary.ranks)), encoded.drop("decoded")
+    return given.mapInArrow(lambda batches: _decoded(batches, ranks), _with_bytes(given.schema, "decoded"))
 
-    def concatenated(rows: pa.Array) -> pa.Array:
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+    by_id = {rank: token for token, rank in ranks.value.items()}
+    unknown = max(by_id) + 1
+    tokens = pa.array([by_id.get(rank, b"") for rank in range(unknown + 1)], pa.binary())
+    for some in _in_slices(batches):
+        rows = some["token_ids"].fill_null(b"")
         ids = np.frombuffer(b"".join(rows.to_pylist()), _ID)
         ends = np.cumsum(pc.binary_length(rows).to_numpy()) // ids.itemsize
-        pieces = table.value.take(np.minimum(ids, len(table.value) - 1))
-        return pc.binary_join(pa.ListArray.from_arrays(np.append(0, ends), pieces), pa.scalar(b""))
+        pieces = pa.ListArray.from_arrays(np.append(0, ends), tokens.take(np.minimum(ids, unknown)))
+        yield some.append_column("decoded", pc.binary_join(pieces, pa.scalar(b"")))
+
+
+def _with_bytes(schema: StructType, name: str) -> StructType:
+    return StructType(list(schema)).add(name, "binary")
 
-    @F.arrow_udf("binary")
-    def token_bytes(rows: pa.Array) -> pa.Array:
-        starts = range(0, len(rows), _ROWS_AT_ONCE)
-        return pa.concat_arrays([concatenated(rows.slice(start, _ROWS_AT_ONCE).fill_null(b"")) for start in starts])
 
-    return encoded.withColumn("decoded", token_bytes("token_ids"))
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few rows at a time, so that no result of a whole batch is ever held."""
+    return (batch.slice(start, _ROWS_AT_ONCE) for batch in batches for start in range(0, len(batch), _ROWS_AT_ONCE))
 
 
 def _chunks(docs: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
@@ -155,21 +168,21 @@ def _boundaries(chunk: str, pattern: str, chunk_chars: int, overlap_chars: int)
     return head, [at - chunk_chars for at in tail]
 
 
-def _finish(rows: DataFrame, ranks: Broadcast, pattern: str) -> DataFrame:
+def _finish(rows: DataFrame, ranks: Broadcast, pattern: str, round_trip: bool = False) -> DataFrame:
     """Replace ``encoded``, the ids of earlier pieces, and the ``text`` that follows them by their ``token_ids``."""
-    result = rows.drop("encoded", "text").withColumn("token_ids", F.lit(None).cast("binary"))
+    schema = _with_bytes(rows.drop("encoded", "text").schema, "token_ids")
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = None
-        for batch in batches:
+        for some in _in_slices(batches):
             ids_of = ids_of or _encoder(ranks.value, pattern)
-            for start in range(0, len(batch), _ROWS_AT_ONCE):
-                some = batch.slice(start, _ROWS_AT_ONCE)
-                parts = zip(some["encoded"].to_pylist(), some["text"].to_pylist())
-                token_ids = pa.array([b"".join([*encoded, ids_of(text)]) for encoded, text in parts], pa.binary())
-                yield some.drop_columns(["encoded", "text"]).append_column("token_ids", token_ids)
+            parts = zip(some["encoded"].to_pylist(), some["text"].to_pylist())
+            token_ids = pa.array([b"".join([*encoded, ids_of(text)]) for encoded, text in parts], pa.binary())
+            yield some.drop_columns(["encoded", "text"]).append_column("token_ids", token_ids)
 
-    return rows.mapInArrow(finish, result.schema)
+    if round_trip:
+        return rows.mapInArrow(lambda batches: _decoded(finish(batches), ranks), _with_bytes(schema, "decoded"))
+    return rows.mapInArrow(finish, schema)
 
 
 def _encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[str], bytes]:

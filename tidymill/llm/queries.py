@@ -132,9 +132,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that these decode to."""
     vocabulary = byte_bpe.Vocabulary.read(RANK_FILE, tokenizer_dir)
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
+    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, round_trip=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    return byte_bpe.decode(encoded, vocabulary).select("doc_id", "n_tokens", *digests)
+    return encoded.select("doc_id", "n_tokens", *digests)
 
 
 def chat_digests(turns: DataFrame, template: chat_format.Template = chat_format.Template(), **settings) -> DataFrame:
