@@ -6,6 +6,7 @@ lack an id, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidymill.llm import byte_bpe, exact_dedup, jaccard_join, mixing, queries, toxicity
 from tidymill.plans.scratch import materialize
@@ -32,8 +33,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids`` and ``n_tokens`` for every row, repeats included. An empty text has no token."""
-    return byte_bpe.encode(docs, byte_bpe.Vocabulary.read(queries.RANK_FILE))
+    """The token ids of every row, repeats included, and a digest of what they decode to. An empty text has none."""
+    encoded = byte_bpe.encode(docs, byte_bpe.Vocabulary.read(queries.RANK_FILE), round_trip=True)
+    return encoded.select("doc_id", "token_ids", "n_tokens", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
