@@ -124,8 +124,9 @@ def filter_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame
     strength = F.struct(-F.col("confidence"), -F.col("support"), F.col("items").alias("mined_rule"), "confidence")
     best = _matches(reduced, mined).groupBy("digest").agg(F.min(strength).alias("best"))
     verdict = F.coalesce("verdict", F.when(F.col("best").isNull(), ALLOW).otherwise(BLOCK))
-    decided = lookup_join(ruled.select("*", digest), best, ["digest"], "left").withColumn("verdict", verdict)
-    return decided.select(*ruled.columns, "best.mined_rule", "best.confidence")
+    # With both sides stored, adaptive execution can split the rows of a URL that repeats very often.
+    decided = ruled.select("*", digest).join(materialize(best).hint("merge"), "digest", "left")
+    return decided.withColumn("verdict", verdict).select(*ruled.columns, "best.mined_rule", "best.confidence")
 
 
 def _matches(baskets: DataFrame, rules: DataFrame) -> DataFrame:
