@@ -88,8 +88,8 @@ def format_chats(
 
     A window has ``conv_id``, the ``position`` from 0 of its first new turn, the number of turns repeated
     before that (``n_repeated``), ``n_tokens``, the formatted ``text``, and ``loss_spans``: where its new
-    assistant texts ``start`` and ``end``, in code points from 0. Later windows leave ``history_tokens``
-    free for up to ``history_turns`` earlier turns.
+    assistant texts ``start`` and ``end``, in code points from 0. ``is_whole`` marks a window that is its
+    entire conversation. Later windows leave ``history_tokens`` free for up to ``history_turns`` earlier turns.
 
     No turn is cut: one that is too long gets a window of its own, the only kind that exceeds the budget.
     Null roles and texts count as empty, and rows without ``conv_id`` are one conversation. Rows without
@@ -123,7 +123,8 @@ def _sections(rows: DataFrame, history_turns: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
 
     def as_single_sections(short: DataFrame) -> DataFrame:
-        return short.groupBy("conv_id").agg(F.lit(0).cast("long").alias("offset"), F.lit(0).alias("n_copied"), in_order)
+        fixed = {"offset": F.lit(0).cast("long"), "n_copied": F.lit(0), "is_whole": F.lit(True)}
+        return short.groupBy("conv_id").agg(in_order).withColumns(fixed)
 
     if long_ones.isEmpty():
         return as_single_sections(rows)
@@ -135,6 +136,7 @@ def _sections(rows: DataFrame, history_turns: int) -> DataFrame:
         numbered.withColumn("offset", F.explode(offsets))
         .groupBy("conv_id", "offset")
         .agg(F.count_if(position < F.col("offset")).cast("int").alias("n_copied"), in_order)
+        .withColumn("is_whole", F.lit(False))
     )
     return sections.unionByName(as_single_sections(lookup_join(keyed, long_ones, ["conversation"], "left_anti")))
 
@@ -168,7 +170,8 @@ def _windows(sections: DataFrame, budget: int, history_turns: int, history_token
             F.concat(F.slice("turns", 1, n_retained), F.slice("turns", first + 1, stop - first)).alias("turns"),
         )
 
-    return cut.select("conv_id", F.inline(F.transform("starts", window)))
+    is_whole = (F.col("is_whole") & (F.size("starts") == 1)).alias("is_whole")
+    return cut.select("conv_id", is_whole, F.inline(F.transform("starts", window)))
 
 
 def _rendered(windows: DataFrame, template: Template) -> DataFrame:
@@ -182,10 +185,9 @@ def _rendered(windows: DataFrame, template: Template) -> DataFrame:
         span = F.struct((end - F.length(turn["text"])).alias("start"), end.alias("end"))
         return F.when((turn["role"] == "assistant") & (number >= F.col("n_repeated")), span)
 
-    text, loss_spans = F.array_join("written", ""), F.array_compact(F.transform("turns", loss_span))
-    return laid_out.select(
-        "conv_id", "position", "n_repeated", "n_tokens", text.alias("text"), loss_spans.alias("loss_spans")
-    )
+    text = F.array_join("written", "").alias("text")
+    loss_spans = F.array_compact(F.transform("turns", loss_span)).alias("loss_spans")
+    return laid_out.select("conv_id", "position", "n_repeated", "n_tokens", text, loss_spans, "is_whole")
 
 
 def _prefix_sums(values: Column) -> Column:

@@ -141,26 +141,31 @@ def chat_digests(turns: DataFrame, template: chat_format.Template = chat_format.
     """Format conversations, and digest what can be read back from each: its turns and the text under its mask.
 
     A digest needs its whole input at once, so here, unlike in formatting, a conversation becomes one row.
+    A conversation of one window is digested before the shuffle.
     """
     written = template.read_turns(F.col("text"))
     windows = chat_format.format_chats(turns, template=template, **settings).withColumn("turns", written)
     new_turns = F.slice("turns", F.col("n_repeated") + 1, F.size("turns"))
     lines = F.transform(new_turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     targets = template.read_targets(F.col("text"), F.col("loss_spans"))
-    part = F.struct("position", F.array_join(lines, "").alias("lines"), F.array_join(targets, "").alias("targets"))
-    conversations = windows.groupBy("conv_id").agg(
+    texts = windows.withColumns({"lines": F.array_join(lines, ""), "targets": F.array_join(targets, "")})
+
+    def to_shuffle(name: str) -> Column:
+        return F.when(F.col("is_whole"), F.sha2(name, 256)).otherwise(F.col(name)).alias(name)
+
+    def digest(name: str) -> Column:
+        joined = F.array_join(F.col("parts")[name], "")
+        return F.when(F.col("is_whole"), joined).otherwise(F.sha2(joined, 256))
+
+    part = F.struct("position", to_shuffle("lines"), to_shuffle("targets"))
+    conversations = texts.groupBy("conv_id", "is_whole").agg(
         F.sum(F.size(new_turns)).alias("n_turns"),
         F.sort_array(F.collect_list(part)).alias("parts"),
+        F.sum(F.length("targets")).alias("loss_chars"),
         F.sum(F.length("text")).alias("formatted_chars"),
         F.count("*").alias("n_windows"),
     )
-    under_mask = F.array_join("parts.targets", "")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
-        F.length(under_mask).cast("long").alias("loss_chars"),
-        F.sha2(under_mask, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_windows",
+    digested = conversations.withColumns({"turns_sha256": digest("lines"), "loss_sha256": digest("targets")})
+    return digested.select(
+        "conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_windows"
     )
