@@ -50,7 +50,7 @@ def plan_mix(
         weighted = sized.withColumn("weight", F.lit(1.0))
     else:
         best = quality.groupBy(doc_id()).agg(F.max(F.col("weight").cast("double")).alias("weight"))
-        weighted = lookup_join(sized, best, ["doc_id"], "left").fillna(1.0, ["weight"])
+        weighted = sized.join(materialize(best).hint("merge"), "doc_id", "left").fillna(1.0, ["weight"])
     key = F.when(F.col("weight") > 0, -F.ln(uniform(F.lit(seed), "doc_id", "text_hash")) / F.col("weight"))
     order = [F.asc_nulls_last("key"), "doc_id", "text_hash"]
     drawn = running_totals(weighted.withColumn("key", key), ["source"], order, {"words_so_far": F.col("size")})
