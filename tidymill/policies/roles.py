@@ -25,7 +25,7 @@ def _role_name(members: Column | str) -> Column:
 def _covered_items(exports: DataFrame) -> DataFrame:
     """Each current item that names users, with the member lists of its ``roles`` and the users ``left``.
 
-    An item gains at most one role per pass, and a site is carried into the next pass only if one of its items did.
+    Passes repeat until no item gains a role. A site is carried into the next only if one of its items did.
     """
     policy = ("site", "service", "policy_no", "policy_id")
     items = (
@@ -39,37 +39,48 @@ def _covered_items(exports: DataFrame) -> DataFrame:
         )
         .where(F.size("left") > 0)
     )
-    after_choice = {
-        "roles": F.array_compact(F.array_append("roles", F.col("members"))),
-        "left": F.coalesce(F.array_except("left", "members"), "left"),
-    }
     items = materialize(items.withColumn("list", _fingerprint("left")))
     settled = items.limit(0)
     while not (choices := materialize(_best_roles(materialize(_user_sets(items))))).isEmpty():
         changing = choices.select("site").distinct()
         settled = settled.unionByName(items.join(changing, "site", "left_anti"))
         chosen = items.join(changing, "site", "left_semi").join(choices, ["site", "list"], "left")
-        items = materialize(chosen.withColumns(after_choice).withColumn("list", _fingerprint("left")).drop("members"))
-    return settled.unionByName(items)
+        items = materialize(_with_teams(chosen).withColumn("list", _fingerprint("left")))
+    return _with_inseparable_users(settled.unionByName(items))
+
+
+def _with_inseparable_users(items: DataFrame) -> DataFrame:
+    """Make a role of users who are left in exactly the same items. Such teams never overlap, so all apply at once."""
+    item, size = ["site", "policy_no", "item_no"], F.size("members")
+    items = materialize(items)
+    entries = items.select(*item, F.explode("left").alias("user"))
+    places = _fingerprint(F.sort_array(F.collect_list(F.struct("policy_no", "item_no")))).alias("places")
+    teams = (
+        entries.groupBy("site", "user")
+        .agg(places, F.count("*").alias("n_items"))
+        .groupBy("site", "places", "n_items")
+        .agg(F.min("user").alias("user"), F.sort_array(F.collect_list("user")).alias("members"))
+        .where(F.col("n_items") * (size - 1) > size)
+    )
+    gains = entries.join(teams, ["site", "user"]).groupBy(item).agg(F.collect_list("members").alias("teams"))
+    return _with_teams(items.join(gains, item, "left"))
 
 
-def _user_sets(items: DataFrame) -> DataFrame:
-    """A site's candidate roles: the lists of users left in its items, the roles so far, and inseparable users.
+def _with_teams(items: DataFrame) -> DataFrame:
+    """Move each item's ``teams``, if it has any, from the users left to its roles."""
+    gained = F.coalesce(F.sort_array("teams"), F.array())
+    moved = {"roles": F.concat("roles", gained), "left": F.array_except("left", F.flatten(gained))}
+    return items.withColumns(moved).drop("teams")
 
-    Those are users who are left in exactly the same lists. Every candidate is checked in full later, so a
-    hash of the lists is enough to find them.
-    """
-    entries = items.select("site", "list", "left").distinct().select("site", "list", F.explode("left").alias("user"))
-    whereabouts = entries.groupBy("site", "user").agg(F.bit_xor(F.xxhash64("list")).alias("lists"))
-    inseparable = whereabouts.groupBy("site", "lists").agg(F.sort_array(F.collect_list("user")).alias("members"))
-    origin = F.col("origin")
+
+def _user_sets(items: DataFrame) -> DataFrame:
+    """A site's candidate roles: the distinct lists of users left in its items, and the roles found so far."""
+    remaining = items.select("site", F.col("left").alias("members"), F.lit(False).alias("is_role"))
     return (
-        items.select("site", F.col("left").alias("members"), F.lit("item").alias("origin"))
-        .union(items.select("site", F.explode("roles"), F.lit("role")))
-        .union(inseparable.select("site", "members", F.lit("inseparable")))
+        remaining.union(items.select("site", F.explode("roles"), F.lit(True)))
         .where(F.size("members") > 1)
         .groupBy("site", "members")
-        .agg(F.count_if(origin == "item").alias("n_items"), F.bool_or(origin == "role").alias("is_role"))
+        .agg(F.count_if(~F.col("is_role")).alias("n_items"), F.bool_or("is_role").alias("is_role"))
         .withColumns({"role": _fingerprint("members"), "size": F.size("members")})
     )
 
@@ -98,15 +109,17 @@ def _fits(sets: DataFrame) -> DataFrame:
 
 
 def _best_roles(sets: DataFrame) -> DataFrame:
-    """For each ``list``, the ``members`` of the role inside it that saves its site most names."""
+    """For each ``list``, as ``teams``, the roles inside it that save their site more names than any they overlap."""
     size = F.col("size")
     cost_to_define = F.when(F.col("is_role"), 0).otherwise(size)
     saving = F.sum("n_items").over(Window.partitionBy("site", "role")) * (size - 1) - cost_to_define
-    offers = _fits(sets).withColumn("saving", saving)
-    chosen = first_k_per_group(offers, ["site", "list"], [F.desc("saving"), "role"], 1)
+    offers = _fits(sets).withColumn("saving", saving).where(F.col("saving") > 0)
+    claims = offers.join(sets.select("site", "role", F.explode("members").alias("user")), ["site", "role"])
+    won = first_k_per_group(claims, ["site", "list", "user"], [F.desc("saving"), "role"], 1)
+    chosen = won.groupBy("site", "role", "size", "is_role", "list", "n_items").count().where(F.col("count") == size)
     # Counted again, since some of the lists that a role fits have chosen another.
     worthwhile = chosen.withColumn("saving", saving).where(F.col("saving") > 0)
-    return worthwhile.join(sets, ["site", "role"]).select("site", "list", "members")
+    return worthwhile.join(sets, ["site", "role"]).groupBy("site", "list").agg(F.collect_list("members").alias("teams"))
 
 
 def proposed_roles(exports: DataFrame) -> DataFrame:
