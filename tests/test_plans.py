@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tests.support import plan_of
 from tidymill.cli import QUERIES
 from tidymill.operators.cleaning import label_columns
-from tidymill.plans.scratch import CHECKPOINT_SETTING, materialize, shared_folder
+from tidymill.plans.scratch import CHECKPOINT_SETTING, materialize, release, shared_folder, stored_step
 from tidymill.plans.shaping import evaluate_once, spread
 from tidymill.sources.datasets import load
+from tidymill.sources.filesystem import Location
 
 
 @pytest.mark.parametrize(
@@ -92,6 +93,44 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def is_on_disk(table) -> bool:
+    return Location(table.sparkSession, table.inputFiles()[0]).exists()
+
+
+def test_a_step_leaves_only_its_result(spark):
+    tables = {"given": materialize(spark.range(5))}
+
+    @stored_step
+    def doubled(numbers):
+        tables["inner"] = materialize(numbers)
+        return tables["inner"].selectExpr("2 * id AS id")
+
+    @stored_step
+    def job():
+        tables["doubled"] = doubled(tables["given"])
+        assert is_on_disk(tables["doubled"]) and not is_on_disk(tables["inner"])
+        tables["result"] = materialize(tables["doubled"].where("id > 4"))
+        return tables["result"]
+
+    assert sorted(job().collect()) == [(6,), (8,)]
+    assert [name for name, table in tables.items() if is_on_disk(table)] == ["given", "result"]
+
+
+def test_a_step_can_release_only_what_it_stored_itself(spark):
+    given = materialize(spark.range(5))
+
+    @stored_step
+    def job():
+        own = materialize(given)
+        release(own)
+        release(given)
+        assert not is_on_disk(own)
+        return given
+
+    release(given)
+    assert job().count() == 5 and is_on_disk(given)
+
+
 def test_a_local_session_without_a_shared_folder_uses_its_warehouse():
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "/warehouse"}, sparkContext=context)

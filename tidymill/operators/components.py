@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.operators.joins import lookup_join
-from tidymill.plans.scratch import materialize
+from tidymill.plans.scratch import materialize, stored_step
 
 LINKS_PER_TASK = 1_000_000
 
@@ -50,6 +50,7 @@ def _oriented(links: DataFrame, seed: int) -> DataFrame:
     return links.withColumns({f"order_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
 
 
+@stored_step
 def _contract(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``root`` in one block of links, and its ``other_roots`` in the other blocks."""
     block_size = LINKS_PER_TASK

@@ -1,11 +1,18 @@
 """Intermediate results in shared storage, where they outlive any executor."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidymill.sources.filesystem import Location
+from tidymill.sources.filesystem import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The tables stored so far by the innermost running step.
+_step_tables: ContextVar[dict[DataFrame, TemporaryFolder]] = ContextVar("step_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for intermediate data.
@@ -24,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared one. It lasts until the application ends."""
-    return Location(spark, shared_folder(spark)).temporary_child(purpose).path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -34,6 +41,43 @@ def materialize(frame: DataFrame) -> DataFrame:
     real size.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    folder = _new_folder(spark, "step")
+    path = f"{folder.path}/rows"
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _step_tables.get({})[stored] = folder
+    return stored
+
+
+def stored_step(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store its result, and then remove the other tables that it has materialized.
+
+    So a long job needs room for its largest step and not for all of them. A result that
+    :func:`materialize` has just given is not written again.
+    """
+
+    @wraps(step)
+    def run(*args, **kwargs) -> DataFrame:
+        tables = {}
+        outer = _step_tables.set(tables)
+        try:
+            result = step(*args, **kwargs)
+            result = result if result in tables else materialize(result)
+        finally:
+            _step_tables.reset(outer)
+        _step_tables.get({})[result] = tables.pop(result)
+        for folder in tables.values():
+            folder.remove()
+        return result
+
+    return run
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that the running :func:`stored_step` has stored and is done with. Any other is left alone."""
+    if folder := _step_tables.get({}).pop(table, None):
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(Location(spark, shared_folder(spark)), purpose)

@@ -55,9 +55,16 @@ class Location:
         if target.exists() or not self._system.rename(draft._path, target._path):
             raise FileExistsError(f"{target.path} was written by another job")
 
-    def temporary_child(self, prefix: str) -> Location:
-        """Make a new, uniquely named folder in this one, which goes when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(child._path)
-        self._system.deleteOnExit(child._path)
-        return child
+
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``, which goes when the application ends at the latest."""
+
+    def __init__(self, parent: Location, prefix: str):
+        self._made = parent / f"{prefix}-{uuid.uuid4().hex}"
+        self._made._system.mkdirs(self._made._path)
+        self._made._system.deleteOnExit(self._made._path)
+        self.path = self._made.path
+
+    def remove(self) -> None:
+        self._made._system.delete(self._made._path, True)
+        self._made._system.cancelDeleteOnExit(self._made._path)

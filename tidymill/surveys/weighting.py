@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidymill.operators.cleaning import label_columns
 from tidymill.operators.joins import lookup_join
-from tidymill.plans.scratch import materialize
+from tidymill.plans.scratch import materialize, release, stored_step
 
 MARGINS = ["market", "age_band"]
 
@@ -19,11 +19,18 @@ def raking_weights(responses: DataFrame, passes: int = 20) -> DataFrame:
     and age band share a weight, so the passes work on the cross table and not on the responses.
     """
     rows = label_columns(responses.select("row_id", *MARGINS)).dropna(subset=MARGINS)
+    return lookup_join(rows, _raked_cells(rows, passes), MARGINS, stored=True).select("row_id", *MARGINS, "weight")
+
+
+@stored_step
+def _raked_cells(rows: DataFrame, passes: int) -> DataFrame:
     cells = materialize(rows.groupBy(*MARGINS).agg(F.count("*").alias("n")).withColumn("weight", F.lit(1.0)))
     targets = cells.agg(*((F.sum("n") / F.count_distinct(margin)).alias(margin) for margin in MARGINS)).first()
     for done in range(0, passes, _PASSES_PER_PLAN):
+        before = cells
         for margin in MARGINS * min(_PASSES_PER_PLAN, passes - done):
             total = F.sum(F.col("n") * F.col("weight")).over(Window.partitionBy(margin))
             cells = cells.withColumn("weight", F.col("weight") * targets[margin] / total)
         cells = materialize(cells)
-    return lookup_join(rows, cells, MARGINS, stored=True).select("row_id", *MARGINS, "weight")
+        release(before)
+    return cells
