@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_rows, run_sql, stopping_before_publish, tuples
+from tests.support import Stopped, assert_rows, plan_of, run_sql, stopping_before_publish, tuples
 from tidymill.functions.columns import as_column
 from tidymill.plans.shaping import constant_frame
 from tidymill.sources.datasets import load
@@ -200,6 +200,12 @@ def test_the_map_shows_the_first_two_principal_components(spark, data_dir, rated
     assert_rows(queries.brand_perceptual_map(spark, data_dir), zip(means.index, *scores.T.tolist()))
 
 
+@pytest.mark.parametrize("features", [respondent_models.attribute_means, respondent_models.brand_candidates])
+def test_the_features_of_a_response_need_no_shuffle(spark, sample_dir, features):
+    ratings = Ratings.of(load(spark, sample_dir, "survey_responses"), load(spark, sample_dir, "survey_mapping"))
+    assert "Exchange" not in plan_of(features(ratings))
+
+
 def test_segments_are_tight_and_stable(spark, data_dir, rated):
     profiles = rated.pivot_table(index="row_id", columns="attribute", values="rating").dropna()
     found = queries.respondent_segments(spark, data_dir).toPandas().set_index("row_id").sort_index()

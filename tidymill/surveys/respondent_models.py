@@ -7,14 +7,14 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidymill.functions.columns import is_true
+from tidymill.functions.columns import constant_texts, is_true
 from tidymill.functions.text import label
 from tidymill.operators.matrices import pairwise_moments, to_arrays
 from tidymill.plans.scratch import materialize
-from tidymill.plans.shaping import constant_frame
+from tidymill.plans.shaping import constant_frame, evaluate_once
 from tidymill.surveys.ratings import BEST, WORST, Ratings
 
 
@@ -22,6 +22,27 @@ def _sum(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
+def _n_given(ratings: Column | str) -> Column:
+    return F.size(F.array_remove(ratings, 0))
+
+
+def _mean(ratings: Column | str) -> Column:
+    """The mean of the ratings that are given, or null."""
+    return F.try_divide(_sum(ratings), _n_given(ratings))
+
+
+def attribute_means(ratings: Ratings) -> DataFrame:
+    """Per response, ``row_id``, ``n_ratings`` and its mean on each attribute as ``mean_0``, ``mean_1`` and so on."""
+    width, brands = ratings.shape[1], constant_texts(ratings.questionnaire.brands)
+
+    def mean_on(_: Column, attribute_no: Column) -> Column:
+        return _mean(F.transform(brands, lambda _, brand_no: F.get("grid", brand_no * width + attribute_no)))
+
+    means = F.transform(constant_texts(ratings.questionnaire.attributes), mean_on).alias("means")
+    profiles = ratings.per_response("row_id").select("row_id", _n_given("grid").alias("n_ratings"), means)
+    return profiles.select("row_id", "n_ratings", *(F.get("means", i).alias(f"mean_{i}") for i in range(width)))
+
+
 def segments(ratings: Ratings, k: int = 4, seed: int = 1) -> DataFrame:
     """Cluster responses by their mean rating per attribute, with k-means.
 
@@ -29,10 +50,7 @@ def segments(ratings: Ratings, k: int = 4, seed: int = 1) -> DataFrame:
     profile to the mean profile of its ``segment``.
     """
     spark, attribute_nos = ratings.responses.sparkSession, range(ratings.shape[1])
-    means = [F.avg(F.when(F.col("attribute_no") == i, F.col("rating"))).alias(f"mean_{i}") for i in attribute_nos]
-    profiles = materialize(
-        ratings.long("row_id").groupBy("row_id").agg(F.count("*").cast("int").alias("n_ratings"), *means)
-    )
+    profiles = materialize(attribute_means(ratings)).where(F.col("n_ratings") > 0)
     counts = profiles.agg(*(F.count(name).alias(name) for name in profiles.columns)).first()
     in_use = [f"mean_{i}" for i in attribute_nos if counts[f"mean_{i}"]]
     complete = profiles.dropna(subset=["row_id", *in_use])
@@ -49,36 +67,48 @@ def segments(ratings: Ratings, k: int = 4, seed: int = 1) -> DataFrame:
     )
 
 
-def predict_preferred_brand(ratings: Ratings, new_from: str) -> DataFrame:
-    """For responses exported from ``new_from`` on, the rated brand that the respondent most likely prefers.
+def brand_candidates(ratings: Ratings) -> DataFrame:
+    """One row per response and rated ``brand``, with ``features`` that compare it with the response's other brands.
 
-    A logistic regression, fitted to earlier responses that prefer a brand they rated, scores each
-    candidate by how its ratings compare with the respondent's other candidates.
+    ``is_stated`` marks the preferred brand, and ``is_labelled`` every candidate of a response that has one.
     """
-    given = F.filter("ratings", lambda rating: rating > 0)
-    keep = ("row_id", (F.col("exported_at") >= new_from).alias("is_new"), label("preferred_brand").alias("stated"))
-    rated = ratings.named(ratings.per_brand(*keep)).withColumns(
-        {"mean": _sum(given) / F.size(given), "is_stated": is_true(F.col("brand") == F.col("stated"))}
-    )
-    # A response has at most one candidate per brand.
-    response, mean = Window.partitionBy("row_id"), F.col("mean")
+    width = ratings.shape[1]
+
+    def candidate(brand: Column, brand_no: Column) -> Column:
+        own = F.slice("grid", brand_no * width + 1, width)
+        is_stated = is_true(brand == F.col("stated")).alias("is_stated")
+        return F.struct(brand.alias("brand"), is_stated, own.alias("ratings"), _mean(own).alias("mean"))
+
+    brands = F.transform(constant_texts(ratings.questionnaire.brands), candidate)
+    rated = F.filter(brands, lambda brand: brand["mean"].isNotNull()).alias("rated")
+    responses = ratings.per_response("row_id", "exported_at", label("preferred_brand").alias("stated"))
+    candidates = evaluate_once(responses.select("row_id", "exported_at", rated)).select("*", F.inline("rated"))
+
+    mean, means = F.col("mean"), F.col("rated.mean")
     standing = F.array(
-        mean - F.avg(mean).over(response),
-        mean - F.max(mean).over(response),
-        F.ln(F.count("*").over(response)),
-        F.size(given) / F.size("ratings"),
+        mean - _sum(means) / F.size(means),
+        mean - F.array_max(means),
+        F.ln(F.size(means)),
+        _n_given("ratings") / F.size("ratings"),
     )
     emphasis = F.transform("ratings", lambda rating: F.when(rating > 0, rating - mean).otherwise(0.0))
-    candidates = materialize(
-        rated.select(
-            "row_id",
-            "is_new",
-            "brand",
-            "is_stated",
-            F.bool_or("is_stated").over(response).alias("is_labelled"),
-            F.concat(standing, emphasis).alias("features"),
-        )
+    return candidates.select(
+        "row_id",
+        "exported_at",
+        "brand",
+        "is_stated",
+        F.array_contains("rated.is_stated", True).alias("is_labelled"),
+        F.concat(standing, emphasis).alias("features"),
     )
+
+
+def predict_preferred_brand(ratings: Ratings, new_from: str) -> DataFrame:
+    """For responses exported from ``new_from`` on, the rated brand that the respondent most likely prefers.
+
+    A logistic regression, fitted to earlier responses that prefer a brand they rated, scores each
+    candidate by how its ratings compare with the respondent's other candidates.
+    """
+    candidates = materialize(brand_candidates(ratings)).withColumn("is_new", F.col("exported_at") >= new_from)
     return (
         candidates.where("is_new")
         .withColumn("score", _fitted_score(candidates.where(F.col("is_labelled") & ~F.col("is_new"))))
