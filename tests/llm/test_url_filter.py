@@ -45,6 +45,17 @@ def test_mined_rules_are_the_minimal_frequent_and_confident_combinations(spark):
     assert_rows(mined.drop("token"), expected)
 
 
+def test_a_blocked_folder_does_not_condemn_the_unlabelled_rest_of_its_domain(spark):
+    urls = ["http://a.net/fr/", "http://a.com/fr/", "http://a.com/en/"] * 6 + ["http://a.net/en/"] * 20
+    pages = documents(spark, enumerate([*urls, "http://a.net/old/fr/"]), PAGES)
+    labelled = url_filter.apply_list(pages, queries.URL_LIST)
+    assert_rows(url_filter.mine_rules(labelled, min_coverage=0).select("items"), [(["host:net"],)])
+
+    decided = url_filter.filter_urls(pages, queries.URL_LIST, url_filter.mine_rules(labelled))
+    expected = [("http://a.net/en/", "allow", None), ("http://a.net/old/fr/", "block", ["host:net", "path:fr"])]
+    assert_rows(decided.where("rule IS NULL").select("url", "verdict", "mined_rule").distinct(), expected)
+
+
 def test_odd_rows_and_clashing_columns(spark, small_limits):
     labelled = [("http://win.org/prize", "block"), ("http://win.org/news", "allow"), ("http://a.org/prize", "allow")]
     labelled *= 5

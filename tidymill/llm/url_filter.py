@@ -72,23 +72,34 @@ def mine_rules(
     min_confidence: float = 0.95,
     min_urls: int = 5,
     max_tokens: int = 3,
+    min_coverage: float = 0.5,
 ) -> DataFrame:
     """Blocking rules from a table of ``url`` and ``verdict``: ``items``, ``support``, ``confidence`` and ``token``.
 
     A rule has up to ``max_tokens`` items and is indexed under ``token``. At least ``min_urls`` blocked URLs
     and ``min_support`` of all labelled ones have its items, and at least ``min_confidence`` of those that
-    have them are blocked. Rows without a verdict are ignored and repeated rows count each time.
+    have them are blocked. Repeated rows count each time.
+
+    Labels are seldom a fair sample: a list that blocks two folders of a site says nothing about its other
+    pages. So at least ``min_coverage`` of all rows that a rule fits must have a verdict. Where labels were
+    drawn at random, set it to 0 or leave out the rows without one.
     """
     blocked = (F.col("verdict") == BLOCK).alias("blocked")
-    rows = labelled.where(F.col("verdict").isNotNull()).select(url_tokens(F.col("url")), blocked)
+    rows = labelled.select(url_tokens(F.col("url")), blocked)
     baskets = materialize(rows.withColumn("basket", F.monotonically_increasing_id()))
-    n_labelled = baskets.count()
-    needed = max(min_urls, math.ceil(min_support * n_labelled), 1)
-    tallies = [F.count("*").alias("n_urls"), F.count_if("blocked").alias("n_blocked")]
-    frequent, confident = F.col("n_blocked") >= needed, F.col("n_blocked") >= min_confidence * F.col("n_urls")
+    n_urls, n_labelled, n_blocked = F.col("n_urls"), F.col("n_labelled"), F.col("n_blocked")
+    tallies = [
+        F.count("*").alias("n_urls"),
+        F.count("blocked").alias("n_labelled"),
+        F.count_if("blocked").alias("n_blocked"),
+    ]
+    total = baskets.agg(*tallies).first()
+    needed = max(min_urls, math.ceil(min_support * total.n_labelled), 1)
+    frequent = n_blocked >= needed
+    confident = (n_blocked >= min_confidence * n_labelled) & (n_labelled >= min_coverage * n_urls)
 
     postings = baskets.select("basket", "blocked", F.explode("tokens").alias("token"))
-    singles = materialize(postings.groupBy("token").agg(*tallies).where(frequent & (F.col("n_urls") < n_labelled)))
+    singles = materialize(postings.groupBy("token").agg(*tallies).where(frequent & (n_urls < total.n_urls)))
     # A token that is a rule by itself could only add redundant ones.
     combinable = lookup_join(postings, singles.where(~confident), ["token"], stored=True).groupBy("basket", "blocked")
     reduced = materialize(combinable.agg(F.collect_list(F.struct("n_urls", "token")).alias("items")))
@@ -101,8 +112,8 @@ def mine_rules(
     parts = _matches(strong.select(F.col("items").alias("tokens")), strong).where(F.size("items") < F.size("tokens"))
     return strong.join(parts.select(F.col("tokens").alias("items")), "items", "left_anti").select(
         "items",
-        (F.col("n_blocked") / max(n_labelled, 1)).alias("support"),
-        (F.col("n_blocked") / F.col("n_urls")).alias("confidence"),
+        (n_blocked / max(total.n_labelled, 1)).alias("support"),
+        (n_blocked / n_labelled).alias("confidence"),
         "token",
     )
 
