@@ -47,6 +47,12 @@ def test_the_merge_for_huge_pieces_agrees_with_tiktoken(vocabulary):
         assert np.array(byte_bpe._merged(word.encode(), vocabulary.ranks), "<u4").tobytes() == ids_of(word)
 
 
+def test_ordinary_text_after_a_lost_seam_avoids_the_slow_merge(vocabulary, monkeypatch):
+    monkeypatch.delattr(byte_bpe, "_merged")
+    rest = "z" * 1_000 + " many short words," * 20_000
+    assert byte_bpe._encoder(vocabulary.ranks, vocabulary.pattern)(rest) == whole_text_ids(vocabulary)(rest)
+
+
 def test_odd_rows_and_clashing_columns(spark, vocabulary):
     long = "many short words, " * 20_000
     rows = [(1, None), (2, ""), (None, "a\0b"), (3, "twice"), (3, "twice"), (4, long), (4, long), (4, long + "!")]

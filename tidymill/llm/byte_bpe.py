@@ -34,8 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ID = "<u4"
 # A boundary this close to the end of a chunk may be due to the cut.
 _END_MARGIN = 8
-# Beyond this length, one run of white space could exhaust the stack of tiktoken's own pre-tokeniser.
-_LONGEST_DIRECT_PIECE = 100_000
+# A longer run of white space could exhaust the stack of tiktoken's pre-tokeniser, and a longer word stall its merges.
+_LONGEST_DIRECT_RUN = 100_000
+_LONG_RUN = r"\s{64,}|\S{64,}"
 _ROWS_AT_ONCE = 256
 
 
@@ -189,7 +190,7 @@ def _encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[str], bytes]:
     encoding = tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def ids_of(piece: str) -> bytes:
-        if len(piece) <= _LONGEST_DIRECT_PIECE:
+        if not _has_huge_run(piece):
             return np.array(encoding.encode_ordinary(piece), _ID).tobytes()
         pre_tokens = (match[0].encode() for match in regex.finditer(pattern, piece))
         return np.fromiter((rank for pre_token in pre_tokens for rank in _merged(pre_token, ranks)), _ID).tobytes()
@@ -197,6 +198,12 @@ def _encoder(ranks: dict[bytes, int], pattern: str) -> Callable[[str], bytes]:
     return ids_of
 
 
+def _has_huge_run(piece: str) -> bool:
+    if len(piece) <= _LONGEST_DIRECT_RUN:
+        return False
+    return any(run.end() - run.start() > _LONGEST_DIRECT_RUN for run in regex.finditer(_LONG_RUN, piece))
+
+
 def _merged(data: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids of one pre-token of any length: merge the neighbours of lowest rank, leftmost first, while any can."""
     if data in ranks:
