@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -69,6 +70,13 @@ def test_the_prefix_tree_takes_more_sets_than_one_walk_probes():
     assert labels.tolist() == [0] * 700 + [700] * 500
 
 
+def test_slicing_a_batch_keeps_every_text_whole():
+    texts = [b"", b"a b", b"long " * (shingles.BYTES_PER_SLICE // 2), b"c", b""]
+    batch = pa.record_batch({"utf8": texts})
+    slices = list(shingles._in_slices([batch.slice(0, 0), batch]))
+    assert len(slices) > 1 and pa.Table.from_batches(slices)["utf8"].to_pylist() == texts
+
+
 def test_unrelated_texts_and_mere_copies_never_reach_the_join(spark):
     rng = random.Random(0)
     texts = [" ".join(invented_words(rng, 400)) for _ in range(20)]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidymill.llm.corpus import apply_copies, doc_id, text_hash, whole_text
 from tidymill.llm.set_trie import merge_similar
-from tidymill.llm.shingles import find_loners, shingle_set, text_tag
+from tidymill.llm.shingles import find_loners, text_tag, with_shingles
 from tidymill.operators.components import LINKS_PER_TASK, connected_components
 from tidymill.operators.joins import lookup_join
 from tidymill.plans.scratch import materialize
@@ -62,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     open_tags = screened.where(F.col("loner_size").isNull()).select("tag")
     tagged = texts.select(text, text_tag(text))
     open_texts = lookup_join(tagged, open_tags, ["tag"], "left_semi", stored=True).distinct()
-    shingled = open_texts.select(digest, shingle_set(text, shingle_words).alias("shingles"))
+    shingled = with_shingles(open_texts, text, shingle_words, digest)
     nodes = materialize(shingled.withColumns({"node": F.monotonically_increasing_id(), "size": F.size("shingles")}))
     groups = nodes.join(_join(_ordered(nodes, min_percent), min_percent), "node", "left")
 

@@ -7,14 +7,18 @@ all others go on to the join.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 POSTINGS_PER_BUCKET = 1_000_000
+BYTES_PER_SLICE = 8 << 20
 
 _FEWEST_BUCKETS = 256
 # The share of shingles that is examined beyond what a text may miss.
@@ -38,15 +42,16 @@ def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     return hashes[_run_starts(hashes)]
 
 
-def shingle_set(text: Column, shingle_words: int) -> Column:
-    """:func:`shingle_hashes` as an array of longs."""
+def with_shingles(rows: DataFrame, text: Column, shingle_words: int, *keep: Column | str) -> DataFrame:
+    """``keep``, and the :func:`shingle_hashes` of a non-null text as ``shingles``, an array of longs."""
 
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        sets = [shingle_hashes(text.as_py(), shingle_words).view(np.int64) for text in texts]
-        return pa.array(sets, pa.list_(pa.int64()))
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _in_slices(batches):
+            sets = [shingle_hashes(text.as_py(), shingle_words).view(np.int64) for text in some["utf8"]]
+            yield some.drop_columns(["utf8"]).append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
 
-    return shingles(text.cast("binary"))
+    given = rows.select(*keep, text.cast("binary").alias("utf8"))
+    return given.mapInArrow(shingled, StructType(list(given.schema)[:-1]).add("shingles", ArrayType(LongType())))
 
 
 def text_tag(text: Column) -> Column:
@@ -66,9 +71,9 @@ def find_loners(texts: DataFrame, total_bytes: int, shingle_words: int, min_perc
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         highest = np.uint64(min(int(share * 2**64), 2**64 - 1))
-        for batch in filter(len, batches):
+        for batch in _in_slices(batches):
             sizes, samples = [], []
-            for text in batch["text"]:
+            for text in batch["utf8"]:
                 hashes = shingle_hashes(text.as_py(), shingle_words)
                 sizes.append(len(hashes))
                 samples.append(hashes[(hashes <= highest) & (len(hashes) < 1 << _SIZE_BITS)])
@@ -89,11 +94,20 @@ def find_loners(texts: DataFrame, total_bytes: int, shingle_words: int, min_perc
         alone = 100 * (sizes - n_own) < min_percent * sizes
         return pa.table({"tag": owners[alone] >> _SIZE_BITS, "n_shingles": sizes[alone]})
 
-    postings = texts.select(text_tag(F.col("text")), F.col("text").cast("binary")).mapInArrow(post, _PACKED)
+    text = F.col("text")
+    postings = texts.select(text_tag(text), text.cast("binary").alias("utf8")).mapInArrow(post, _PACKED)
     own = postings.groupBy("bucket").applyInArrow(return_own, _PACKED)
     return own.groupBy("bucket").applyInArrow(prove, "tag long, n_shingles long")
 
 
+def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Whole rows with about ``BYTES_PER_SLICE`` of ``utf8`` at a time, since hashes outgrow their text."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["utf8"]).to_numpy())
+        for start, stop in pairwise([*_run_starts(ends // BYTES_PER_SLICE), len(batch)]):
+            yield batch.slice(start, stop - start)
+
+
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
     starts = np.ones(len(ordered), bool)
     starts[1:] = ordered[1:] != ordered[:-1]

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymill.llm.corpus import bounded_sample, doc_id, whole_text
-from tidymill.llm.shingles import shingle_set
+from tidymill.llm.shingles import with_shingles
 from tidymill.operators.ranking import first_k_per_group
 from tidymill.plans.scratch import materialize
 from tidymill.plans.shaping import evaluate_once
@@ -158,7 +158,7 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
     A crowd would make all its words look telling. Its texts mostly share their lowest and highest shingle hash.
     """
-    shingled = examples.withColumn("shingles", shingle_set(F.col("text"), 5))
+    shingled = with_shingles(examples, F.col("text"), 5, "*")
     marked = shingled.withColumns({"low": F.array_min("shingles"), "high": F.array_max("shingles")}).drop("shingles")
     for mark in ("low", "high"):
         marked = first_k_per_group(marked, [mark, "toxic"], ["doc_id"], 1)
