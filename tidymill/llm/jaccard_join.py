@@ -24,7 +24,7 @@ from tidymill.llm.set_trie import merge_similar
 from tidymill.llm.shingles import find_loners, text_tag, with_shingles
 from tidymill.operators.components import LINKS_PER_TASK, connected_components
 from tidymill.operators.joins import lookup_join
-from tidymill.plans.scratch import materialize
+from tidymill.plans.scratch import materialize, stored_step
 from tidymill.plans.shaping import shuffle_width
 
 BLOCK_SHINGLES = 400_000
@@ -62,11 +62,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, min_percent:
     open_tags = screened.where(F.col("loner_size").isNull()).select("tag")
     tagged = texts.select(text, text_tag(text))
     open_texts = lookup_join(tagged, open_tags, ["tag"], "left_semi", stored=True).distinct()
-    shingled = with_shingles(open_texts, text, shingle_words, digest)
-    nodes = materialize(shingled.withColumns({"node": F.monotonically_increasing_id(), "size": F.size("shingles")}))
-    groups = nodes.join(_join(_ordered(nodes, min_percent), min_percent), "node", "left")
+    groups = _grouped_sets(with_shingles(open_texts, text, shingle_words, digest), min_percent)
 
-    placed = _skewed_join(members, groups.select("digest", "size", "group"), "digest", "left")
+    placed = members.join(groups.hint("merge"), "digest", "left")
     return _named_groups(placed.join(screened.hint("merge"), "tag"))
 
 
@@ -96,6 +94,15 @@ def _named_groups(members: DataFrame) -> DataFrame:
     )
 
 
+@stored_step
+def _grouped_sets(shingled: DataFrame, min_percent: int) -> DataFrame:
+    """The ``size`` of each ``digest``'s set, and its ``group`` if it might have a partner."""
+    nodes = materialize(shingled.withColumns({"node": F.monotonically_increasing_id(), "size": F.size("shingles")}))
+    groups = _join(_ordered(nodes, min_percent), min_percent)
+    return nodes.join(groups, "node", "left").select("digest", "size", "group")
+
+
+@stored_step
 def _ordered(nodes: DataFrame, min_percent: int) -> DataFrame:
     """Each node's ``path``: the shingles it shares with any other, rarest first. Nodes with too few are left out."""
     postings = nodes.select("node", F.explode("shingles").alias("shingle"))
