@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidymill.llm import byte_bpe, exact_dedup, jaccard_join, mixing, queries, toxicity
-from tidymill.plans.scratch import materialize
+from tidymill.plans.scratch import release, stored_step
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,9 +47,14 @@ STAGES = [
 ]
 
 
+@stored_step
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read again."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read again.
+
+    Once a stage's result is written, its intermediate tables and the result before it are removed.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        given, docs = docs, stored_step(stage)(spark, docs, sf_dir)
+        release(given)
     return docs
