@@ -77,6 +77,71 @@ RESPONSES = {
 }
 
 EXPECTED = {
+    "clean_money_columns": [
+        (1, 20.0, 10.0, -5.0),
+        (2, 30.0, 10.0, -1.0),
+        (3, 30.0, 10.0, -1.0),
+        (4, 25.0, 10.0, 4.0),
+        (5, -10.0, 10.0, -2.0),
+        (6, 5.0, 10.0, 1.0),
+    ],
+    "financial_prepare": [
+        (1, "A", "lamp", 2.0, 20.0, 10.0, 5.0, "2021-12"),
+        (2, "A", "lamp", 3.0, 30.0, 10.0, 0.0, "2022-1"),
+        (3, "A", "lamp", 3.0, 30.0, 10.0, 0.0, "2022-01"),
+        (4, "B", "desk", 1.0, 25.0, 10.0, 4.0, "2021-12"),
+        (5, "B", "desk", -1.0, 10.0, 10.0, 0.0, "2022-2"),
+        (6, "B", "hook", 5.0, 5.0, 10.0, 1.0, "2022-1"),
+    ],
+    "financial_rollup": [
+        (0, None, None, None, None, 6, 13.0, 100.0, 60.0, -4.0, -4 / 60),
+        (1, 2021, None, None, None, 2, 3.0, 45.0, 20.0, -1.0, -0.05),
+        (1, 2022, None, None, None, 4, 10.0, 55.0, 40.0, -3.0, -0.075),
+        (2, 2021, "2021-12", None, None, 2, 3.0, 45.0, 20.0, -1.0, -0.05),
+        (2, 2022, "2022-01", None, None, 3, 11.0, 65.0, 30.0, -1.0, -1 / 30),
+        (2, 2022, "2022-02", None, None, 1, -1.0, -10.0, 10.0, -2.0, -0.2),
+        (3, 2021, "2021-12", "A", None, 1, 2.0, 20.0, 10.0, -5.0, -0.5),
+        (3, 2021, "2021-12", "B", None, 1, 1.0, 25.0, 10.0, 4.0, 0.4),
+        (3, 2022, "2022-01", "A", None, 2, 6.0, 60.0, 20.0, -2.0, -0.1),
+        (3, 2022, "2022-01", "B", None, 1, 5.0, 5.0, 10.0, 1.0, 0.1),
+        (3, 2022, "2022-02", "B", None, 1, -1.0, -10.0, 10.0, -2.0, -0.2),
+        (4, 2021, "2021-12", "A", "lamp", 1, 2.0, 20.0, 10.0, -5.0, -0.5),
+        (4, 2021, "2021-12", "B", "desk", 1, 1.0, 25.0, 10.0, 4.0, 0.4),
+        (4, 2022, "2022-01", "A", "lamp", 2, 6.0, 60.0, 20.0, -2.0, -0.1),
+        (4, 2022, "2022-01", "B", "hook", 1, 5.0, 5.0, 10.0, 1.0, 0.1),
+        (4, 2022, "2022-02", "B", "desk", 1, -1.0, -10.0, 10.0, -2.0, -0.2),
+    ],
+    "sales_report_preview": [
+        (1, "2022-01", "A", "lamp", 60.0),
+        (2, "2021-12", "B", "desk", 25.0),
+        (3, "2021-12", "A", "lamp", 20.0),
+        (4, "2022-01", "B", "hook", 5.0),
+        (5, "2022-02", "B", "desk", -10.0),
+    ],
+    "financial_totals_merge": [
+        ("2021-12", "A", "lamp", 1, 20.0, 10.0, -5.0, "kept"),
+        ("2021-12", "B", "desk", 1, 25.0, 10.0, 4.0, "kept"),
+        ("2022-01", "A", "lamp", 2, 60.0, 20.0, -2.0, "kept"),
+        ("2022-01", "B", "hook", 1, 5.0, 10.0, 1.0, "kept"),
+        ("2022-02", "B", "desk", 1, -10.0, 10.0, -2.0, "kept"),
+    ],
+    "unpivot_mapping": [
+        ("fast", "X", "fx", "ok"),
+        ("fast", "Y", "fy", "ok"),
+        ("quiet", "X", "qx", "ok"),
+        ("quiet", "Y", None, "blank"),
+    ],
+    "survey_answers_labelled": [
+        (1, "fx", "X", "fast", "2"),
+        (1, "qx", "X", "quiet", "1"),
+        (1, "fy", "Y", "fast", "2"),
+        (2, "fx", "X", "fast", "5"),
+        (2, "qx", "X", "quiet", "4"),
+        (3, "fx", "X", "fast", " 4"),
+        (3, "qx", "X", "quiet", "n/a"),
+        (4, "fx", "X", "fast", "3"),
+        (4, "fy", "Y", "fast", "5"),
+    ],
     "monthly_top_countries_by_sales": [
         ("B", "2021-12", "25.00", 1),
         ("A", "2021-12", "20.00", 2),
