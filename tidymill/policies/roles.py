@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidymill.operators.ranking import first_k_per_group
-from tidymill.plans.scratch import materialize
+from tidymill.plans.scratch import materialize, stored_step
 from tidymill.policies.exports import current, policies
 
 
@@ -41,7 +41,7 @@ def _covered_items(exports: DataFrame) -> DataFrame:
     )
     items = materialize(items.withColumn("list", _fingerprint("left")))
     settled = items.limit(0)
-    while not (choices := materialize(_best_roles(materialize(_user_sets(items))))).isEmpty():
+    while not (choices := _best_roles(items)).isEmpty():
         changing = choices.select("site").distinct()
         settled = settled.unionByName(items.join(changing, "site", "left_anti"))
         chosen = items.join(changing, "site", "left_semi").join(choices, ["site", "list"], "left")
@@ -108,9 +108,10 @@ def _fits(sets: DataFrame) -> DataFrame:
     )
 
 
-def _best_roles(sets: DataFrame) -> DataFrame:
+@stored_step
+def _best_roles(items: DataFrame) -> DataFrame:
     """For each ``list``, as ``teams``, the roles inside it that save their site more names than any they overlap."""
-    size = F.col("size")
+    sets, size = materialize(_user_sets(items)), F.col("size")
     cost_to_define = F.when(F.col("is_role"), 0).otherwise(size)
     saving = F.sum("n_items").over(Window.partitionBy("site", "role")) * (size - 1) - cost_to_define
     offers = _fits(sets).withColumn("saving", saving).where(F.col("saving") > 0)
