@@ -72,9 +72,15 @@ def test_lines_are_read_from_nested_folders(spark, tmp_path):
     assert_rows(files.read_lines(spark, str(tmp_path)), zip(["top", "day=1/inside", "day=1/late/deep"]))
 
 
+def test_a_header_may_be_longer_than_the_parser_buffer(spark, tmp_path):
+    names = [f"column {number} of a very wide export" for number in range(4_000)]
+    (tmp_path / "wide.csv").write_text(",".join(names) + "\n1,2\n")
+    assert_rows(files.read_csv_headers(spark, str(tmp_path)).select(fields(header_record("header"))), [(names,)])
+
+
 def test_csv_files_with_headers_of_their_own_are_read_record_by_record(spark, tmp_path):
     rng, expected = random.Random(1), []
-    for name, n_records, ending in [("a", 200, "\n"), ("b", 200, "\r\n"), ("small", 1, "\n")]:
+    for name, n_records, ending in [("a", 40_000, "\n"), ("b", 40_000, "\r\n"), ("small", 1, "\n")]:
         values = ["é", '"', 'a\n"b"\r\n\nc', "line\n" * 20, ",", "\n", '24" rack']
         records = [[rng.choice(values), str(i), rng.choice(values)] for i in range(n_records)]
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:

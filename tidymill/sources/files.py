@@ -18,6 +18,9 @@ _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # options LF ends a record, an empty line of CRLF is skipped, and the CR of a record stays in its last field.
 _ANY_LINE_END = {"lineSep": "\n", "comment": "\r"}
 
+# For every file the parser allocates a buffer, by default of a million characters, which dwarfs a small file.
+_CSV_BUFFER_CHARS = 1 << 15
+
 # CSV with quoted line breaks cannot be split, so output files stay small enough for one task to read.
 _CSV_RECORDS_PER_FILE = 2_000_000
 
@@ -80,13 +83,12 @@ def read_csv_headers(spark: SparkSession, path: str, **options) -> DataFrame:
     # Spark keeps the text of any record that does not fit the schema, as none of several fields does.
     reader = _csv_reader(spark, **options).options(**_ANY_LINE_END, header=False, columnNameOfCorruptRecord="text")
     scan = reader.csv(path, "first string, text string", recursiveFileLookup=True)
-    records = scan.select(_file_name(), F.monotonically_increasing_id().alias("line"), "first", "text")
-    # Numbers sort faster than long paths.
-    firsts = first_k_per_group(records.withColumn("hash", F.xxhash64("file_name")), ["hash", "file_name"], ["line"], 1)
     only_field = F.concat_ws("", F.lit('"'), F.replace("first", F.lit('"'), F.lit('""')), F.lit('"'))
-    found = firsts.select("file_name", F.coalesce("text", only_field).alias("header"))
-    listed = _file_names(scan).unionByName(found, allowMissingColumns=True)
-    return listed.groupBy("file_name").agg(F.max("header").alias("header"))
+    header, line = F.coalesce("text", only_field).alias("header"), F.monotonically_increasing_id().alias("line")
+    records = scan.select(_file_name(), header, line).unionByName(_file_names(scan), allowMissingColumns=True)
+    # Numbers sort faster than long paths.
+    hashed = records.withColumn("hash", F.xxhash64("file_name"))
+    return first_k_per_group(hashed, ["hash", "file_name"], [F.asc_nulls_last("line")], 1).select("file_name", "header")
 
 
 def read_csv_records(spark: SparkSession, path: str, width: int, **options) -> DataFrame:
@@ -142,7 +144,7 @@ def _file_names(scan: DataFrame) -> DataFrame:
 
 
 def _csv_reader(spark: SparkSession, multiline: bool = True, **options) -> DataFrameReader:
-    settings = {**_CSV_DIALECT, "multiLine": multiline, **options}
+    settings = {**_CSV_DIALECT, "multiLine": multiline, "inputBufferSize": _CSV_BUFFER_CHARS, **options}
     if settings["escape"] == '"':
         # Unset, this option makes the parser drop NUL from quoted fields. U+FFFF is no character.
         settings.setdefault("charToEscapeQuoteEscaping", "\uffff")
