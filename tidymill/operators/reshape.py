@@ -1,4 +1,4 @@
-"""Between wide, long and packed forms of a table. None of these operators shuffles."""
+"""Between wide, long and packed forms of a table. None of these operators shuffles unless asked to."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidymill.functions.columns import ColumnOrName, as_column, constant_texts, quoted, text_array
+from tidymill.plans.shaping import spread
 
 
 def value_columns(frame: DataFrame, start: int = 0, without: Iterable[str] = (), lacking: str = "") -> list[str]:
@@ -15,14 +16,18 @@ def value_columns(frame: DataFrame, start: int = 0, without: Iterable[str] = (),
     return [name for name in frame.columns[start:] if name not in excluded and not (lacking and lacking in name)]
 
 
-def stack_columns(frame: DataFrame, keep: Sequence[ColumnOrName], columns: Sequence[str | None]) -> DataFrame:
+def stack_columns(
+    frame: DataFrame, keep: Sequence[ColumnOrName], columns: Sequence[str | None], deal_out: bool = False
+) -> DataFrame:
     """One row per input row and listed text column: ``keep``, ``position`` (from 0) and ``value``.
 
     ``DataFrame.unpivot`` plans one projection per column, which is several times slower at
     hundreds of columns. Here they are first packed into one array, so that everything after the
-    scan is narrow enough for whole-stage code generation.
+    scan is narrow enough for whole-stage code generation. With ``deal_out``, a scan of too few splits
+    is shared among all cores at that point, where its rows are narrow and not yet multiplied.
     """
     packed = frame.select(*map(as_column, keep), text_array(columns).alias("_values"))
+    packed = spread(packed) if deal_out else packed
     return packed.select("*", F.posexplode("_values").alias("position", "value")).drop("_values")
 
 

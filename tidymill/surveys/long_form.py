@@ -8,7 +8,6 @@ from tidymill.functions.columns import as_column
 from tidymill.operators.cleaning import fill_blanks
 from tidymill.operators.joins import lookup_join
 from tidymill.operators.reshape import stack_columns, unpivot
-from tidymill.plans.shaping import spread
 from tidymill.sources.files import read_csv, write_csv
 from tidymill.surveys.questionnaire import IDS, Questionnaire, answer_columns, id_columns, mapping_cells
 
@@ -26,7 +25,7 @@ def to_long(
     Answers pass through whole and unchanged. A ``filler`` stands in for blank ids and answers.
     Works on streams too.
     """
-    stacked = stack_columns(responses, ids, questionnaire.questions)
+    stacked = stack_columns(responses, ids, questionnaire.questions, deal_out=True)
     long = questionnaire.labelled(stacked).select(*map(as_column, ids), "brand", "attribute", "value")
     return long if filler is None else fill_blanks(long, filler, [*ids, "value"])
 
@@ -47,7 +46,7 @@ def long_from_csv(
     responses = read_csv(spark, responses_path, **csv_options)
     ids = id_columns(responses) if ids is None else ids
     questionnaire = Questionnaire.resolve(read_csv(spark, mapping_path, **csv_options), responses, ids)
-    return to_long(spread(responses), questionnaire, ids, filler)
+    return to_long(responses, questionnaire, ids, filler)
 
 
 def export_long(
