@@ -223,6 +223,7 @@ def test_the_predicted_brand_is_one_of_the_rated_ones(spark, data_dir, rated):
     candidates = new.groupby("row_id").brand.agg(set)
     stated = new[new.brand == new.preferred_brand].groupby("row_id").brand.first()
     found = queries.preferred_brand_model(spark, data_dir)
+    assert "Exchange" not in plan_of(found)
     assert_rows(found.drop("predicted_brand"), [(i, len(brands), stated.get(i)) for i, brands in candidates.items()])
     assert all(row.predicted_brand in candidates[row.row_id] for row in found.collect())
 

@@ -68,9 +68,10 @@ def segments(ratings: Ratings, k: int = 4, seed: int = 1) -> DataFrame:
 
 
 def brand_candidates(ratings: Ratings) -> DataFrame:
-    """One row per response and rated ``brand``, with ``features`` that compare it with the response's other brands.
+    """One row per response that rates a brand: ``row_id``, ``exported_at`` and its ``candidates``.
 
-    ``is_stated`` marks the preferred brand, and ``is_labelled`` every candidate of a response that has one.
+    A candidate is a rated ``brand``, with ``features`` that compare it with the response's other brands.
+    ``is_stated`` marks the preferred one.
     """
     width = ratings.shape[1]
 
@@ -79,27 +80,22 @@ def brand_candidates(ratings: Ratings) -> DataFrame:
         is_stated = is_true(brand == F.col("stated")).alias("is_stated")
         return F.struct(brand.alias("brand"), is_stated, own.alias("ratings"), _mean(own).alias("mean"))
 
+    def compared(brand: Column) -> Column:
+        own, mean, means = brand["ratings"], brand["mean"], F.col("rated.mean")
+        standing = F.array(
+            mean - _sum(means) / F.size(means),
+            mean - F.array_max(means),
+            F.ln(F.size(means)),
+            _n_given(own) / F.size(own),
+        )
+        emphasis = F.transform(own, lambda rating: F.when(rating > 0, rating - mean).otherwise(0.0))
+        return brand.withField("features", F.concat(standing, emphasis)).dropFields("ratings", "mean")
+
     brands = F.transform(constant_texts(ratings.questionnaire.brands), candidate)
     rated = F.filter(brands, lambda brand: brand["mean"].isNotNull()).alias("rated")
     responses = ratings.per_response("row_id", "exported_at", label("preferred_brand").alias("stated"))
-    candidates = evaluate_once(responses.select("row_id", "exported_at", rated)).select("*", F.inline("rated"))
-
-    mean, means = F.col("mean"), F.col("rated.mean")
-    standing = F.array(
-        mean - _sum(means) / F.size(means),
-        mean - F.array_max(means),
-        F.ln(F.size(means)),
-        _n_given("ratings") / F.size("ratings"),
-    )
-    emphasis = F.transform("ratings", lambda rating: F.when(rating > 0, rating - mean).otherwise(0.0))
-    return candidates.select(
-        "row_id",
-        "exported_at",
-        "brand",
-        "is_stated",
-        F.array_contains("rated.is_stated", True).alias("is_labelled"),
-        F.concat(standing, emphasis).alias("features"),
-    )
+    raters = evaluate_once(responses.select("row_id", "exported_at", rated)).where(F.size("rated") > 0)
+    return raters.select("row_id", "exported_at", F.transform("rated", compared).alias("candidates"))
 
 
 def predict_preferred_brand(ratings: Ratings, new_from: str) -> DataFrame:
@@ -108,28 +104,28 @@ def predict_preferred_brand(ratings: Ratings, new_from: str) -> DataFrame:
     A logistic regression, fitted to earlier responses that prefer a brand they rated, scores each
     candidate by how its ratings compare with the respondent's other candidates.
     """
-    candidates = materialize(brand_candidates(ratings)).withColumn("is_new", F.col("exported_at") >= new_from)
-    return (
-        candidates.where("is_new")
-        .withColumn("score", _fitted_score(candidates.where(F.col("is_labelled") & ~F.col("is_new"))))
-        .groupBy("row_id")
-        .agg(
-            F.count("*").cast("int").alias("n_candidates"),
-            F.max(F.when(F.col("is_stated"), F.col("brand"))).alias("actual_brand"),
-            F.max(F.struct("score", "brand"))["brand"].alias("predicted_brand"),
-        )
+    responses, is_new = materialize(brand_candidates(ratings)), F.col("exported_at") >= new_from
+    labelled = responses.where(F.array_contains("candidates.is_stated", True) & ~is_new)
+    score = _fitted_score(labelled.select(F.inline("candidates")))
+    scored = F.transform("candidates", lambda each: F.struct(score(each["features"]), each["brand"].alias("brand")))
+    stated = F.filter("candidates", lambda each: each["is_stated"])
+    return responses.where(is_new).select(
+        "row_id",
+        F.size("candidates").alias("n_candidates"),
+        F.array_max(stated["brand"]).alias("actual_brand"),
+        F.array_max(scored)["brand"].alias("predicted_brand"),
     )
 
 
-def _fitted_score(examples: DataFrame) -> Column:
-    """The linear score of ``features``; with no passed-over candidate to learn from, the best-rated one wins."""
+def _fitted_score(examples: DataFrame) -> Callable[[Column], Column]:
+    """The linear score of a candidate's features; with no passed-over one to learn from, the best-rated one wins."""
     if examples.where(~F.col("is_stated")).isEmpty():
-        return F.col("features")[0]
+        return lambda features: features[0]
     training = examples.select(
         array_to_vector("features").alias("features"), F.col("is_stated").cast("double").alias("label")
     )
-    weights = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training).coefficients.toArray()
-    return _sum(F.zip_with("features", F.lit(weights.tolist()), lambda feature, weight: feature * weight))
+    weights = F.lit(LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training).coefficients.tolist())
+    return lambda features: _sum(F.zip_with(features, weights, lambda feature, weight: feature * weight))
 
 
 def impute_ratings(ratings: Ratings, hide_attribute: str | None = None, hide_from: str | None = None) -> DataFrame:
