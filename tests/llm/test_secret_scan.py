@@ -2,11 +2,12 @@
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 
 from tests.llm.corpora import documents, with_clashing_columns
-from tests.support import plan_of
+from tests.support import assert_rows, plan_of
 from tidymill.llm import queries, secret_scan, trigram_index
 from tidymill.llm.secret_scan import Rule
 
@@ -23,7 +24,7 @@ def spans_by_id(scanned) -> dict:
 def brute_force(text: str, rules) -> list[tuple]:
     matches = [(rule, match) for rule in rules for match in re.finditer(rule.pattern, text, re.ASCII)]
     long_enough = [(rule, match) for rule, match in matches if len(match[rule.group]) >= rule.min_length]
-    spans = [(rule.kind, *match.span(rule.group)) for rule, match in long_enough]
+    spans = [(rule.kind, *match.span(0 if rule.whole_match else rule.group)) for rule, match in long_enough]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -52,7 +53,7 @@ def test_only_the_hex_rule_needs_a_full_scan(rule):
 
 def test_odd_rows_and_clashing_columns(spark):
     cases = {
-        None: ("😀 Token='" + "ab" * 12, [("assign", 9, 33), ("hex", 9, 33)]),
+        None: ("😀 Token='" + "ab" * 12, [("assign", 2, 33), ("hex", 9, 33)]),
         1: (None, []),
         2: ("", []),
         # The first match is too short, and has used up the second keyword.
@@ -66,6 +67,18 @@ def test_odd_rows_and_clashing_columns(spark):
     assert secret_scan.scan_secrets(documents(spark, [])).collect() == []
 
 
+def test_an_assignment_spans_its_keyword_but_is_measured_by_its_value(spark, tmp_path):
+    cases = [
+        ("password=abcdef", (1, 0, 0), "assign:0:15"),
+        ("password = 'abcde'", (0, 0, 0), ""),
+        ('😀 "API_Key" : "AKIA' + "Q" * 16 + '"', (1, 1, 0), "assign:3:35,access:15:35"),
+        ("0" * 23 + "apikey=uvwxyz", (1, 0, 1), "hex:0:24,assign:23:36"),
+    ]
+    documents(spark, enumerate(text for text, _, _ in cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(i, *counts, sha256(spans.encode()).hexdigest(), spans) for i, (_, counts, spans) in enumerate(cases)]
+    assert_rows(queries.secret_spans(spark, str(tmp_path)), expected)
+
+
 def test_the_corpus_is_scanned_whole_and_without_a_shuffle(spark, sample_dir):
     result = queries.secret_spans(spark, sample_dir)
     expected = {

@@ -20,13 +20,15 @@ class Rule:
     """A kind of secret, as a Python pattern whose classes and case folding are ASCII.
 
     Matches are leftmost and do not overlap. The secret is the match's ``group``; if that is shorter
-    than ``min_length`` the match is dropped, and the search goes on after it.
+    than ``min_length`` the match is dropped, and the search goes on after it. A span covers the secret,
+    or with ``whole_match`` all of the match, such as an assignment from its keyword on.
     """
 
     kind: str
     pattern: str
     min_length: int = 1
     group: int = 0
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -35,6 +37,7 @@ BASE_RULES = (
         r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         min_length=6,
         group=2,
+        whole_match=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]+", 24),
@@ -83,7 +86,7 @@ def _verified(rules: Sequence[Rule], text: Column, suspected: Column) -> Column:
 
     def spans(text: str, flags: list[bool]) -> list[tuple[str, int, int]]:
         found = [
-            (rule.kind, *match.span(rule.group))
+            (rule.kind, *match.span(0 if rule.whole_match else rule.group))
             for (rule, pattern), flag in zip(compiled, flags)
             if flag
             for match in pattern.finditer(text)
