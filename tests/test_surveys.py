@@ -62,6 +62,25 @@ def test_csv_responses_become_a_long_csv_folder(spark, tmp_path, caplog):
     assert_rows(long_form.long_from_csv(*inputs, ids, "null"), [[value or "null" for value in row] for row in expected])
 
 
+def test_the_long_folder_is_compressed_unless_plain_text_is_asked_for(spark, tmp_path):
+    codes, ids = [f"q{number}" for number in range(200)], [f"response-{number}" for number in range(20)]
+    (tmp_path / "sheet.csv").write_text("\n".join(["Attribute,Acme", *(f"about {code},{code}" for code in codes)]))
+    wide = [["ResponseId", "EndDate", *codes], *([name, "2020-03-01 10:30:00", *"5" * len(codes)] for name in ids)]
+    (tmp_path / "wide.csv").write_text("\n".join(map(",".join, wide)))
+    inputs = (spark, f"{tmp_path}/wide.csv", f"{tmp_path}/sheet.csv")
+    long_form.export_long(*inputs, f"{tmp_path}/default")
+    long_form.export_long(*inputs, f"{tmp_path}/plain", compression="none")
+
+    default, plain = list(tmp_path.glob("default/part-*")), list(tmp_path.glob("plain/part-*.csv"))
+    assert 5 * sum(file.stat().st_size for file in default) < sum(file.stat().st_size for file in plain)
+    expected = [(name, "2020-03-01 10:30:00", "Acme", f"about {code}", "5") for name in ids for code in codes]
+    assert_rows(read_csv(spark, f"{tmp_path}/default"), expected)
+    for files in (default, plain):
+        rows = pd.concat(pd.read_csv(file, dtype=str) for file in files)
+        assert list(rows.columns) == ["ResponseId", "EndDate", "brand", "attribute", "value"]
+        assert sorted(rows.itertuples(index=False, name=None)) == sorted(expected)
+
+
 @pytest.mark.parametrize("limits", ["monkeypatch", "small_limits"])
 def test_a_sheet_of_any_length_reshapes(spark, request, limits):
     request.getfixturevalue(limits)

@@ -24,6 +24,9 @@ _CSV_BUFFER_CHARS = 1 << 15
 # CSV with quoted line breaks cannot be split, so output files stay small enough for one task to read.
 _CSV_RECORDS_PER_FILE = 2_000_000
 
+# Most CSV readers open gzip. On repetitive text its fastest level saves as much room as the default one.
+FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # Spark accepts single quotes and NaN unless told otherwise; JSON does not.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

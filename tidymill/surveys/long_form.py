@@ -8,7 +8,7 @@ from tidymill.functions.columns import as_column
 from tidymill.operators.cleaning import fill_blanks
 from tidymill.operators.joins import lookup_join
 from tidymill.operators.reshape import stack_columns, unpivot
-from tidymill.sources.files import read_csv, write_csv
+from tidymill.sources.files import FAST_GZIP, read_csv, write_csv
 from tidymill.surveys.questionnaire import IDS, Questionnaire, answer_columns, id_columns, mapping_cells
 
 
@@ -58,9 +58,13 @@ def export_long(
     filler: str | None = None,
     **csv_options,
 ) -> None:
-    """Write :func:`long_from_csv` as a CSV folder with headers, in the same dialect. The job fails if it exists."""
+    """Write :func:`long_from_csv` as a CSV folder with headers, in the same dialect. The job fails if it exists.
+
+    Every row repeats its ids and labels, which makes the text many times as large as the export. So the
+    files are gzipped, unless ``compression`` names another codec or ``none``.
+    """
     long = long_from_csv(spark, responses_path, mapping_path, ids, filler, **csv_options)
-    write_csv(long, output_path, **csv_options)
+    write_csv(long, output_path, **{**FAST_GZIP, **csv_options})
 
 
 def answers(responses: DataFrame, given_only: bool = True) -> DataFrame:
