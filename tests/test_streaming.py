@@ -1,6 +1,7 @@
 """Each continuous job, stopped in the middle of a batch and resumed, ends with the result of one batch run."""
 
 import os
+from datetime import datetime
 from decimal import Decimal
 
 import pyarrow as pa
@@ -67,6 +68,8 @@ def word_windows(table, _):
         (TopCountries, "ledger_rows", 1, top_countries),
         (BrandScores, "survey_responses", 1, brand_scores),
         (BrandScores, "survey_responses", 2, brand_scores),
+        (BrandScores, "survey_responses", 3, brand_scores),
+        (BrandScores, "survey_responses", 5, brand_scores),
         (PairRegister, "policy_exports", 1, pair_register),
         (WordCounts, "text_lines", 2, lambda table, _: count_tokens(table)),
         (WordWindows, "text_lines", 1, word_windows),
@@ -87,6 +90,30 @@ def test_a_stopped_job_resumes(
     assert_rows(run(), tuples(in_one_batch(table, mapping)))
 
 
+def test_scores_follow_responses_through_many_exports_without_python_state(spark, tmp_path):
+    schema = "row_id long, exported_at timestamp_ntz, response_id string, q1 string"
+    sheet = constant_frame(spark, [("quiet", "q1")], "attribute string, North string")
+    job, arrivals = BrandScores(spark, f"{tmp_path}/job", sheet), f"{tmp_path}/arrivals"
+
+    def score_after(*exports):
+        rows = [(row_id, datetime(2023, 1, day), *rest) for row_id, day, *rest in exports]
+        constant_frame(spark, rows, schema).coalesce(1).write.mode("append").parquet(arrivals)
+        query = job.start(read_arrivals(spark, arrivals, schema))
+        query.awaitTermination()
+        assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
+        return tuples(job.read().select("n_ratings", "mean_rating"))
+
+    # The responses are made up for the test: row id, day of export, response id and answer.
+    assert score_after((1, 2, "a", "1"), (1, 2, "a", "1"), (2, 2, "b", "2"), (3, 2, None, "5")) == [(2, 1.5)]
+    assert score_after((4, 3, "a", "5"), (5, 3, " a ", "3"), (6, 1, "b", "5"), (7, 3, " ", "5")) == [(2, 2.5)]
+    assert score_after() == [(2, 2.5)]
+    assert score_after((5, 3, "a", "3"), (8, 4, "b", "4")) == [(2, 3.5)]
+    assert score_after((9, 5, "a", None)) == [(1, 4.0)]
+    with stopping_after_publish(), pytest.raises(StreamingQueryException, match="Stopped"):
+        score_after((10, 6, "a", "1"), (11, 6, "b", "not sure"))
+    assert score_after() == [(1, 1.0)]
+
+
 def test_a_table_is_replayed_whole_in_several_batches(spark, data_dir, tmp_path):
     stream, sizes = replay(spark, table_path(data_dir, "text_lines")), []
     writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))

stream_brand_scores: keep response state in a Spark aggregation

Symptom: stream_brand_scores took 7324 CPU seconds a GB on 40,000 responses, 5637 of them in Python.
Evidence: The three stages with Python state took 75 of 90 task seconds, because pandas frames were built and pickled once for every response.
Fix: A built-in streaming aggregation holds each response's current and first version, and responses that come again are stored per batch so that a later export can withdraw them. The state format changes, so an existing job must start again in a new folder.
Effect: at 1 GB of input CPU 1682 -> 917 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.15 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6433 -> 1501 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.87 GB, longest task 39 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1679 -> 971 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.15 GB, longest task 16 -> 21 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,13 +1,14 @@
 """Survey responses as they arrive, labelled from a fixed mapping sheet."""
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidymill.functions.text import label
+from tidymill.sources.snapshots import SnapshotTable
 from tidymill.streaming.job import StatefulJob, StreamJob
 from tidymill.streaming.totals import StoredTotals, batch_delivery
 from tidymill.surveys.long_form import to_long
@@ -38,26 +39,40 @@ class LongAnswers(SurveyJob):
 class BrandScores(SurveyJob, StatefulJob):
     """Keeps mean ratings current while newer exports of a response replace older ones.
 
-    The state of a response is its current version. A batch looks up only its own responses, and adds
-    the difference between their new and their withdrawn ratings to the scores.
+    A batch looks up only its own responses, and adds the difference between their new and their withdrawn
+    ratings to the scores. The state of a response holds its current version and that of its first batch.
+    Each further batch that brings it stores the version then current, for the next one to withdraw.
     """
 
     def _scores(self) -> StoredTotals:
         measures = {"n_ratings": F.sum, "points": F.sum}
         return StoredTotals(self.spark, f"{self.location}/scores", ["brand", "attribute"], measures)
 
+    def _repeats(self) -> SnapshotTable:
+        """Per batch, the responses that it brought again, each with the grid that counted after it."""
+        return SnapshotTable(self.spark, f"{self.location}/repeats", ["batch"])
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         key = label("response_id")
         ratings = Ratings.of(stream.where(key.isNotNull()), self.mapping)
         time = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "exported_at").alias("time")
         versions = ratings.per_response(key.alias("response_id"), time, "row_id")
 
-        def update(accepted: DataFrame, batch_id: int) -> None:
+        def update(seen: DataFrame, batch_id: int) -> None:
             scores, delivery = self._scores(), batch_delivery(batch_id)
             if scores.has_applied(delivery):
                 # The state store commits a replayed batch only if it is read.
-                accepted.count()
-            scores.add(_differences(accepted, ratings), delivery)
+                seen.count()
+                return
+            seen.persist(StorageLevel.DISK_ONLY)
+            try:
+                repeats = self._repeats()
+                repeats.append(seen.where("is_repeat").select("response_id", "batch", "grid", "replaces"), delivery)
+                accepted = seen.where("is_newer").select("grid", "withdrawn")
+                changes = accepted.unionByName(_replaced_repeats(repeats, batch_id), allowMissingColumns=True)
+                scores.add(_differences(changes, ratings), delivery)
+            finally:
+                seen.unpersist()
 
         return _newer_versions(versions).writeStream.outputMode("update").foreachBatch(update)
 
@@ -67,26 +82,49 @@ class BrandScores(SurveyJob, StatefulJob):
 
 
 def _newer_versions(versions: DataFrame) -> DataFrame:
-    """For each response that a batch renews, its new ``grid`` and the one ``withdrawn``."""
+    """For each response of a ``batch``, its current ``grid`` and whether that ``is_newer`` than all earlier ones.
+
+    A response ``is_repeat`` if an earlier batch brought it too. A newer version in its second batch comes with
+    the grid ``withdrawn``, and one in any later batch with the number of the batch whose grid it ``replaces``.
+    """
     order = ["time", "row_id"]
 
-    def newest_of_each(batches):
+    def newest_of_each(chunks):
         """Before the shuffle, so that a response exported over and over is no hot key."""
-        for batch in batches:
-            keys = batch.select(["response_id", *order]).to_pandas()
-            yield batch.take(keys.sort_values(order).drop_duplicates("response_id", keep="last").index.to_numpy())
-
-    def renew(_, chunks, state):
-        rows = (row for chunk in chunks for row in zip(chunk["time"], chunk["row_id"], chunk["grid"]))
-        time, row_id, grid = max(rows, key=lambda row: row[:2])
-        if not state.exists or (time, row_id) > state.get[:2]:
-            withdrawn = np.frombuffer(state.get[2] if state.exists else b"", np.int8)
-            state.update((time, row_id, grid.tobytes()))
-            yield pd.DataFrame({"grid": [grid], "withdrawn": [withdrawn]})
-
-    renewals, current = "grid array<tinyint>, withdrawn array<tinyint>", "time long, row_id long, grid binary"
-    by_response = versions.mapInArrow(newest_of_each, versions.schema).groupBy("response_id")
-    return by_response.applyInPandasWithState(renew, renewals, current, "update", GroupStateTimeout.NoTimeout)
+        batch_id = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+        for chunk in chunks:
+            keys = chunk.select(["response_id", *order]).to_pandas()
+            newest = chunk.take(keys.sort_values(order).drop_duplicates("response_id", keep="last").index.to_numpy())
+            yield newest.append_column("batch", pa.repeat(batch_id, newest.num_rows))
+
+    arrivals = versions.mapInArrow(newest_of_each, StructType([*versions.schema, StructField("batch", LongType())]))
+    earliness = -F.col("batch")
+    # Shuffled first, because the aggregation would otherwise sort all grids of a file in the task that reads it.
+    by_response = arrivals.repartition("response_id").groupBy("response_id")
+    state = by_response.agg(
+        F.max(F.struct(*order, earliness, "batch", "grid")).alias("current"),
+        F.max(F.struct(earliness, *order, "grid")).alias("first"),
+        F.sort_array(F.collect_set("batch"), asc=False).alias("batches"),
+    )
+    batch, n_batches = F.get("batches", 0), F.size("batches")
+    is_newer = F.col("current.batch") == batch
+    return state.select(
+        "response_id",
+        batch.alias("batch"),
+        "current.grid",
+        is_newer.alias("is_newer"),
+        (n_batches > 1).alias("is_repeat"),
+        F.when(is_newer & (n_batches == 2), F.col("first.grid")).alias("withdrawn"),
+        F.when(is_newer & (n_batches > 2), F.get("batches", 1)).alias("replaces"),
+    )
+
+
+def _replaced_repeats(repeats: SnapshotTable, batch_id: int) -> DataFrame:
+    """The stored grids that are ``withdrawn`` by a batch. Only the earlier batches that hold one are read."""
+    replacing = repeats.read([(str(batch_id),)]).where(F.col("replaces").isNotNull())
+    wanted = replacing.select("response_id", F.col("replaces").alias("batch"))
+    replaced = repeats.read(repeats.partitions_of(wanted)).join(wanted, wanted.columns, "left_semi")
+    return replaced.select(F.col("grid").alias("withdrawn"))
 
 
 def _differences(accepted: DataFrame, ratings: Ratings) -> DataFrame:
