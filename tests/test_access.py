@@ -4,10 +4,13 @@ import re
 from collections import defaultdict
 from datetime import datetime
 from itertools import product
+from unittest.mock import patch
 
-from tests.support import assert_rows, run_sql
+import pytest
+
+from tests.support import assert_rows, plan_of, run_sql
 from tidymill.plans.shaping import constant_frame
-from tidymill.policies import access, queries
+from tidymill.policies import access, coverage, queries
 from tidymill.policies.duckdb_sql import EXPORT_PARTS
 from tidymill.sources.datasets import SCHEMAS
 
@@ -74,6 +77,37 @@ def test_crossing_wildcards_and_kinds_that_a_resource_lacks(spark):
     )
 
 
+@pytest.mark.parametrize("n_ahead, copies", [(0, 1), (coverage._FILED_TOGETHER - 2, 2)])
+def test_one_copy_of_a_resource_meets_the_first_policies_of_its_site(spark, n_ahead, copies):
+    paths = ["/a", "/other", "/a/b/c/d"]
+    listed = [None] * n_ahead + [policy(i, {"path": path}, policy_items=viewing(path)) for i, path in enumerate(paths)]
+    with patch.object(coverage, "salted_join", wraps=coverage.salted_join) as join:
+        impact = access.removal_impact(*tables(spark, listed, [{"path": "/a/b/c/d"}]))
+    assert_rows(impact.select("policy_id", "status"), [(0, "needed"), (1, "unused"), (2, "needed")])
+    assert join.call_args.args[0].count() == copies
+
+
+def test_removals_with_nulls_and_repeats_shuffle_neither_whole_exports_nor_profile_hashes(spark):
+    listed = [
+        policy(1, {"path": "/a"}, policy_items=viewing("ann", None, groups=["team", "team", None])),
+        policy(1, {"path": "/"}, policy_items=viewing("ann")),
+        None,
+        policy(None, {"path": "/a"}, policy_items=viewing("bob")),
+        policy(2, {"path": "/a"}, policy_items=viewing("dee"), service=None),
+        policy(3, {"path": "/a"}, policy_items=viewing("dee"), is_enabled=None),
+        policy(4, {"schema": "%"}, policy_items=viewing("dee")),
+        policy(5, {}, policy_items=viewing("dee")),
+    ]
+    members = [("site", "team", user) for user in ("bob", "cy", "cy", None)] + [("site", None, "eve")]
+    impact = access.removal_impact(*tables(spark, listed, [{"path": "/a"}] * 2 + [{"path": None}, {}], members))
+    plan = plan_of(impact)
+    assert_rows(
+        impact.drop("site"),
+        [(1, 2, 4, 0, 2, "needed"), (3, 0, 0, 0, 0, "disabled")] + [(i, 0, 0, 0, 0, "unused") for i in (2, 4, 5)],
+    )
+    assert plan.count("Window [") == 1 and "profile#" not in plan
+
+
 def present(values):
     return [value for value in values or [] if value is not None]
 

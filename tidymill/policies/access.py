policy_removal_impact: shuffle only what the next step uses

Symptom: policy_removal_impact wrote 377 MB and read 382 MB of shuffle for 0.02 GB of input.
Evidence: Whole exports crossed three exchanges, a resource was sent once per stem length (985,076 rows and 79 MB into that join), and every vote carried names and a 64-character profile hash (38 MB).
Fix: Policies are listed from their id and flag alone, one copy of a resource meets a site's first policies, rulings and votes travel under stored numbers, and profiles and memberships are no longer regrouped for each use. No broadcast is added.
Effect: at 1 GB of input CPU 1257 -> 740 s, shuffle 5.13 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.59 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 238 -> 235 MB; at 6 GB of input CPU 3488 -> 2498 s, shuffle 32.22 -> 14.68 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 3.80 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 875 -> 875 MB; with hot keys, at 1 GB of input CPU 1093 -> 852 s, shuffle 4.93 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.58 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 238 -> 235 MB.

@@ -5,38 +5,41 @@ from pyspark.sql import functions as F
 
 from tidymill.operators.joins import salted_join
 from tidymill.plans.scratch import materialize
+from tidymill.plans.shaping import shuffle_width
 from tidymill.policies.coverage import SERVICE, covering_policies
-from tidymill.policies.exports import current, enabled_policies, items, policies
+from tidymill.policies.exports import EXPORT_ORDER, current, enabled_policies, items, policies
 
 _POLICY = (*SERVICE, "policy_no")
 
 
-def _rulings(policy_rows: DataFrame, *keep: str, memberships: DataFrame | None = None) -> DataFrame:
-    """Per policy, user and access type: whether the policy ``allows`` and whether it ``denies``.
+def _rulings(policy_rows: DataFrame, *key: str, memberships: DataFrame | None = None) -> DataFrame:
+    """Per policy ``key``, user and access type: whether the policy ``allows`` and whether it ``denies``.
 
     An exception list lifts only the matching list of its own policy. With ``memberships``, an item
     also reaches the members that its groups have at the policy's own site.
     """
     covered = (
-        items(policy_rows, *_POLICY, *keep)
+        items(policy_rows, *dict.fromkeys(["site", *key]))
         .select("*", F.inline("accesses"))
         .where(F.col("is_allowed") & F.isnotnull("access_type"))
     )
 
-    def naming(names: str, subject: str) -> DataFrame:
-        named = covered.select(*_POLICY, *keep, "list_name", "access_type", F.explode(names).alias(subject))
+    def naming(names: str, subject: str, *keep: str) -> DataFrame:
+        named = covered.select(
+            *dict.fromkeys([*keep, *key]), "list_name", "access_type", F.explode(names).alias(subject)
+        )
         return named.dropna(subset=[subject])
 
     subjects = naming("users", "user_name")
     if memberships is not None:
-        members = memberships.select("site", "group_name", "user_name").dropna().distinct()
-        reached = salted_join(naming("user_groups", "group_name"), members, ["site", "group_name"])
-        subjects = subjects.unionByName(reached.drop("group_name"))
+        members = memberships.select("site", "group_name", "user_name").dropna()
+        reached = salted_join(naming("user_groups", "group_name", "site"), members, ["site", "group_name"])
+        subjects = subjects.unionByName(reached.select(subjects.columns))
 
     def listed(name: str) -> Column:
         return F.bool_or(F.col("list_name") == name)
 
-    rulings = subjects.groupBy(*_POLICY, *keep, "user_name", "access_type").agg(
+    rulings = subjects.groupBy(*key, "user_name", "access_type").agg(
         (listed("policy_items") & ~listed("allow_exceptions")).alias("allows"),
         (listed("deny_policy_items") & ~listed("deny_exceptions")).alias("denies"),
     )
@@ -48,7 +51,7 @@ def access_conflicts(exports: DataFrame) -> DataFrame:
     allows, denies = F.bool_or("allows"), F.bool_or("denies")
     verdict = F.when(allows & denies, "conflict").when(allows, "allowed").otherwise("denied")
     return (
-        _rulings(enabled_policies(exports))
+        _rulings(enabled_policies(exports), *_POLICY)
         .groupBy("site", "service", "user_name", "access_type")
         .agg(verdict.alias("verdict"))
     )
@@ -63,7 +66,7 @@ def effective_access(exports: DataFrame, memberships: DataFrame, resources: Data
     ``policy_id`` is the deciding policy, and ``is_contested`` says that there were both grants and
     denials. Whatever has no row is not granted.
     """
-    covered, ballots = _ballots(exports, memberships, resources)
+    covered, _, ballots = _ballots(exports, memberships, resources, "profile")
     votes, deciding = F.col("votes"), F.col("votes")[0]
     verdicts = ballots.select(
         "profile",
@@ -83,7 +86,7 @@ def removal_impact(exports: DataFrame, memberships: DataFrame, resources: DataFr
     decides. So one pass answers for all policies. ``status`` is ``disabled``, ``unused`` if it covers
     nothing, ``redundant`` if nobody would lose or gain, or ``needed``.
     """
-    covered, ballots = _ballots(exports, memberships, resources)
+    _, voters, ballots = _ballots(exports, memberships, resources, "profile_no", "site", "n_resources")
     policy, deciding = ["site", "policy_id"], F.col("votes")[0]
     other = F.get(F.filter("votes", lambda vote: ~vote["policy_id"].eqNullSafe(deciding["policy_id"])), 0)
     changes = ballots.where(deciding["denies"] != F.coalesce(other["denies"], F.lit(True)))
@@ -93,8 +96,11 @@ def removal_impact(exports: DataFrame, memberships: DataFrame, resources: DataFr
         F.count_distinct("user_name").alias("n_users"),
     )
 
-    listed = policies(current(exports), "site").where(F.col("policy_id").isNotNull())
-    uses = _profiles(covered).join(listed, list(_POLICY)).select(*policy, "profile", "n_resources").distinct()
+    # Spark would shuffle whole exports to find the current ones, although only two fields of a policy are used.
+    switches = F.arrays_zip(*(F.col("policies")[name].alias(name) for name in ("policy_id", "is_enabled")))
+    outlines = exports.select("site", *EXPORT_ORDER, switches.alias("policies"))
+    listed = policies(current(outlines), "site").where(F.col("policy_id").isNotNull())
+    uses = voters.select(*policy, "profile_no", "n_resources").distinct()
     counts = ["n_resources", "n_lost", "n_gained", "n_users"]
     status = (
         F.when(~F.col("is_enabled").eqNullSafe(True), "disabled")
@@ -112,22 +118,33 @@ def removal_impact(exports: DataFrame, memberships: DataFrame, resources: DataFr
     )
 
 
-def _ballots(exports: DataFrame, memberships: DataFrame, resources: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The covered resources with their ``profile``, and per profile, user and access type the ``votes``, best first.
+def _ballots(
+    exports: DataFrame, memberships: DataFrame, resources: DataFrame, key: str, *keep: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The covered resources with their ``profile``, the policies of each profile, and their ballots.
 
-    Resources under the same policies share a profile, so their verdicts are worked out once.
+    Resources under the same policies share a profile, so their verdicts are worked out once. A ballot holds the
+    ``votes`` on a user and access type, best first. There are far more ballots than profiles, so they carry
+    only the column of :func:`_profiles` named as ``key`` and those to ``keep``.
     """
-    in_force = materialize(enabled_policies(exports).fillna(0, ["policy_priority"]))
+    enabled = enabled_policies(exports).fillna(0, ["policy_priority"])
+    # Generated numbers are stored before they are used, so that a retry cannot change them.
+    in_force = materialize(enabled.withColumn("policy_key", F.monotonically_increasing_id()))
     profile = F.sha2(F.to_json(F.struct("site", "policy_nos")), 256)
     covered = materialize(covering_policies(in_force, resources).withColumn("profile", profile))
-    rulings = materialize(_rulings(in_force, "policy_id", "policy_priority", memberships=memberships))
+    listings = materialize(_profiles(covered)).join(in_force.hint("merge"), list(_POLICY))
+    voters = materialize(listings.select(key, *keep, "policy_key", "policy_no", "policy_id", "policy_priority"))
+    rulings = materialize(_rulings(in_force, "policy_key", memberships=memberships))
     vote = F.struct("policy_priority", "denies", (-F.col("policy_no")).alias("earliness"), "policy_id", "allows")
-    cast = salted_join(_profiles(covered), rulings, _POLICY)
-    ballots = cast.groupBy("site", "profile", "n_resources", "user_name", "access_type")
-    return covered, ballots.agg(F.sort_array(F.collect_list(vote), asc=False).alias("votes"))
+    # The votes of a ballot come from different tasks, so collecting them before the shuffle would only wrap each one.
+    cast = salted_join(voters, rulings, ["policy_key"])
+    dealt = cast.repartition(shuffle_width(cast.sparkSession), key, "user_name")
+    ballots = dealt.groupBy(key, *keep, "user_name", "access_type")
+    return covered, voters, ballots.agg(F.sort_array(F.collect_list(vote), asc=False).alias("votes"))
 
 
 def _profiles(covered: DataFrame) -> DataFrame:
-    """One row per profile and policy in it, with the profile's ``n_resources``."""
+    """One row per ``profile`` and policy in it, with the profile's ``n_resources`` and a unique ``profile_no``."""
     profiles = covered.groupBy(*SERVICE, "profile", "policy_nos").agg(F.count("*").alias("n_resources"))
-    return profiles.withColumn("policy_no", F.explode("policy_nos")).drop("policy_nos")
+    numbered = profiles.withColumn("profile_no", F.monotonically_increasing_id())
+    return numbered.withColumn("policy_no", F.explode("policy_nos")).drop("policy_nos")

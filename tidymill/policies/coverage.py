@@ -15,16 +15,30 @@ from tidymill.plans.scratch import materialize
 
 SERVICE = ("site", "service")
 
+# Comparing a name with the stems of this many policies costs less than shuffling its resource once for each length.
+_FILED_TOGETHER = 32
+
 
 def covering_policies(policy_rows: DataFrame, resources: DataFrame) -> DataFrame:
     """``site``, ``service`` and ``resource_id`` of each covered resource, with the sorted ``policy_nos`` that cover it.
 
     Policies and resources are not all compared. A policy is filed under the text before the first wildcard of
     its most selective element. A name is cut only at the lengths filed for its service, and the pairs that meet
-    in that equi-join are checked in full.
+    in that equi-join are checked in full. The first few policies of a site are all filed under a blank, so that
+    one copy of a resource meets them all. They keep their ``anchors``, which are compared after the join.
     """
     scoped = policy_rows.select(*SERVICE, "policy_no", F.transform(F.array_compact("resources"), _tidy).alias("scope"))
-    filed = materialize(scoped.where(F.size("scope") > 0).select("*", F.inline(_anchors(F.col("scope")))))
+    anchored = scoped.where(F.size("scope") > 0).withColumn("anchors", _anchors(F.col("scope")))
+    together = F.col("policy_no") <= _FILED_TOGETHER
+    filed = materialize(
+        anchored.select(
+            *SERVICE,
+            "policy_no",
+            F.transform("scope", lambda element: element.dropFields("patterns")).alias("scope"),
+            F.when(together, F.col("anchors")).alias("anchors"),
+            F.inline(F.when(together, _blank()).otherwise(F.col("anchors"))),
+        )
+    )
     cuts = filed.groupBy(*SERVICE).agg(F.collect_set(F.struct("kind", F.length("stem").alias("length"))).alias("cuts"))
 
     name = F.coalesce(_name(F.col("kind")), F.lit(""))
@@ -34,7 +48,8 @@ def covering_policies(policy_rows: DataFrame, resources: DataFrame) -> DataFrame
         .where(F.length(name) >= F.col("length"))
         .withColumn("stem", F.left(name, "length"))
     )
-    covered = salted_join(stems, filed, [*SERVICE, "kind", "stem"]).where(F.forall("scope", _fits))
+    pairs = salted_join(stems, filed, [*SERVICE, "kind", "stem"])
+    covered = pairs.where((F.isnull("anchors") | F.exists("anchors", _meets)) & F.forall("scope", _fits))
     return covered.groupBy(*SERVICE, "resource_id").agg(F.sort_array(F.collect_set("policy_no")).alias("policy_nos"))
 
 
@@ -62,8 +77,16 @@ def _anchors(scope: Column) -> Column:
         shortest = F.array_min(F.transform(stems, lambda stem: F.length(stem)))
         return F.when(~element["is_excludes"] & (shortest > 0), F.struct(shortest, anchors.alias("anchors")))
 
-    blank = F.array(F.struct(F.lit("").alias("kind"), F.lit("").alias("stem")))
-    return F.coalesce(F.array_max(F.transform(scope, ranked))["anchors"], blank)
+    return F.coalesce(F.array_max(F.transform(scope, ranked))["anchors"], _blank())
+
+
+def _blank() -> Column:
+    return F.array(F.struct(F.lit("").alias("kind"), F.lit("").alias("stem")))
+
+
+def _meets(anchor: Column) -> Column:
+    """Whether a resource's name starts with an anchor's stem, which is far cheaper to tell than whether it fits."""
+    return F.startswith(F.coalesce(_name(anchor["kind"]), F.lit("")), anchor["stem"])
 
 
 def _name(kind: Column) -> Column:
@@ -73,6 +96,6 @@ def _name(kind: Column) -> Column:
 
 def _fits(element: Column) -> Column:
     name, excludes = _name(element["kind"]), element["is_excludes"]
-    is_open = F.array_contains(element["patterns"], "*") & ~excludes
+    is_open = F.array_contains(element["likes"], "%") & ~excludes
     is_matched = F.exists(element["likes"], lambda like: F.like(name, like))
     return F.when(name.isNull(), is_open).otherwise(is_matched != excludes)
