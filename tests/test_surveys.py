@@ -11,10 +11,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.support import Stopped, assert_rows, plan_of, run_sql, stopping_before_publish, tuples
-from tidymill.functions.columns import as_column
+from tidymill.functions.columns import as_column, quoted
 from tidymill.plans.shaping import constant_frame
 from tidymill.sources.datasets import load
 from tidymill.sources.files import read_csv
+from tidymill.sources.snapshots import SnapshotTable
 from tidymill.surveys import long_form, queries, respondent_models
 from tidymill.surveys.brand_models import bradley_terry, key_drivers, perceptual_map, strengths
 from tidymill.surveys.duckdb_sql import SURVEY_PARTS
@@ -143,6 +144,38 @@ def test_the_store_keeps_the_latest_whole_version_in_any_order_of_delivery(spark
     assert_rows(store.quarantined(), [row for row in rows if not row[2]])
 
 
+def exported(spark, *rows):
+    """Responses made up for the test: row id, month of export, response id and two answers."""
+    texts = "response_id string, `q.1` string, response string, end_date string"
+    schema = f"row_id long, exported_at timestamp_ntz, {texts}"
+    return constant_frame(spark, [(no, datetime(2023, month, 1), *rest, None) for no, month, *rest in rows], schema)
+
+
+def test_the_store_moves_responses_whole_and_lists_them_without_reading_answers(spark, tmp_path):
+    first = exported(spark, (1, 1, "a", "1", "2"), (2, 1, "b", "", None), (3, 1, None, "3", None))
+    second = exported(spark, (4, 8, " a ", None, None), *[(5, 8, "c", "4", "5")] * 2, (6, 8, " ", None, None))
+    store = ResponseStore(spark, str(tmp_path))
+    for delivery in (exported(spark), first, second.select(*map(quoted, reversed(second.columns))), first):
+        store.upsert(delivery)
+
+    assert_rows(store.overview(), [("a", 4, None, 0), ("b", 2, None, 1), *[("c", 5, None, 2)] * 2])
+    assert store.latest().columns == store.quarantined().columns == first.columns
+    answers = ["row_id", "`q.1`", "response"]
+    assert_rows(store.latest().select(answers), [(4, None, None), (2, "", None), *[(5, "4", "5")] * 2])
+    assert_rows(store.quarantined().select(answers), [(3, "3", None), (6, None, None)])
+    assert "q.1" not in plan_of(store.overview())
+    assert "q.1" not in SnapshotTable(spark, str(tmp_path)).read().columns
+
+
+def test_a_store_with_its_columns_at_the_top_level_takes_further_deliveries(spark, tmp_path):
+    stored = exported(spark, (1, 1, "a", "1", "2"), (2, 1, "b", "3", None))
+    SnapshotTable(spark, str(tmp_path), ["shelf"]).append(stored.withColumn("shelf", F.lit("2023-Q1")))
+    store = ResponseStore(spark, str(tmp_path))
+    store.upsert(exported(spark, (3, 8, "a", None, None)))
+    assert_rows(store.overview(), [("a", 3, None, 0), ("b", 2, None, 1)])
+    assert store.latest().columns == stored.columns
+
+
 def test_one_raking_pass_scales_the_markets_and_then_the_age_bands(spark):
     rows = [(1, "north", "young"), (2, "north", "young"), (3, "north", "old"), (4, "south", "old"), (5, " ", "old")]
     responses = constant_frame(spark, rows, "row_id long, market string, age_band string")

survey_response_upsert: store each response as one struct

Symptom: survey_response_upsert took 6175 CPU seconds a GB on 40,000 responses, nearly all in the JVM.
Evidence: Every operator copied 893 columns one by one; writing the second delivery took 10 JVM seconds, and reading all answers back only to count them took 9.
Fix: A new store keeps the delivered columns as fields of one struct, each still its own Parquet column, with the number of answers beside it. latest() and quarantined() return the same columns, and existing flat tables keep working.
Effect: at 1 GB of input CPU 1347 -> 849 s, shuffle 0.66 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.29 GB, longest task 44 -> 29 s, peak JVM execution memory of a task 472 -> 472 MB; at 6 GB of input CPU 3525 -> 2735 s, shuffle 3.94 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 1.74 GB, longest task 73 -> 72 s, peak JVM execution memory of a task 472 -> 472 MB; with hot keys, at 1 GB of input CPU 1129 -> 946 s, shuffle 0.66 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.29 GB, longest task 29 -> 41 s, peak JVM execution memory of a task 472 -> 472 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidymill.functions.columns import is_true, text_array
+from tidymill.functions.columns import is_true, quoted, text_array
 from tidymill.functions.numbers import number
 from tidymill.functions.text import label
 from tidymill.operators.merging import upsert_latest
@@ -55,6 +55,10 @@ class ResponseStore:
     The table is partitioned by quarter of export. A response is exported again soon after its
     first version, so a delivery rewrites recent quarters only. The quarantine is one more
     partition, which makes a delivery one pass over its wide rows and one atomic change.
+
+    Spark copies a row field by field in every join, projection and write, but a struct as one block.
+    So the delivered columns are stored as the fields of ``response``, each still a Parquet column of
+    its own. Beside it stand the few values that a merge and an overview need.
     """
 
     _QUARANTINE = "quarantine"
@@ -68,19 +72,36 @@ class ResponseStore:
         quarter = F.concat_ws("-Q", F.year("exported_at"), F.quarter("exported_at"))
         shelf = F.when(response_id.isNull(), self._QUARANTINE).otherwise(quarter)
         rows = delivery.withColumns({"response_id": response_id, "shelf": shelf})
+        rows = _nested(rows) if self._is_nested() else rows
         # A row without an id is a version of nothing but itself.
         key = F.struct("response_id", F.when(F.isnull("response_id"), F.col("row_id")))
         upsert_latest(self._table, rows, key, time="exported_at", row_id="row_id")
 
     def latest(self) -> DataFrame:
         """One row per response id."""
-        return self._table.read().where(F.col("shelf") != self._QUARANTINE).drop("shelf")
+        return self._flat(self._table.read().where(F.col("shelf") != self._QUARANTINE))
 
     def quarantined(self) -> DataFrame:
         """The rows that came without a response id."""
-        return self._table.read().where(F.col("shelf") == self._QUARANTINE).drop("shelf")
+        return self._flat(self._table.read().where(F.col("shelf") == self._QUARANTINE))
 
     def overview(self) -> DataFrame:
         """Which row stands for each response, and how many answers it gives."""
-        latest = self.latest()
-        return latest.select("response_id", "row_id", "end_date", F.size(given_answers(latest)).alias("n_answers"))
+        latest = self._table.read().where(F.col("shelf") != self._QUARANTINE)
+        latest = latest if self._is_nested() else _nested(latest)
+        return latest.select("response_id", "row_id", "response.end_date", "n_answers")
+
+    def _is_nested(self) -> bool:
+        """A table that was begun with all its columns at the top level stays that way."""
+        return not self._table.version or dict(self._table.read(()).dtypes).get("response", "").startswith("struct")
+
+    def _flat(self, stored: DataFrame) -> DataFrame:
+        return stored.select("response.*") if self._is_nested() else stored.drop("shelf")
+
+
+def _nested(shelved: DataFrame) -> DataFrame:
+    """Responses with their ``shelf``, in the form that :class:`ResponseStore` stores."""
+    responses = shelved.drop("shelf")
+    whole = F.expr(f"struct({', '.join(map(quoted, responses.columns))})").alias("response")
+    n_answers = F.size(given_answers(responses)).alias("n_answers")
+    return shelved.select("row_id", "exported_at", "response_id", n_answers, whole, "shelf")
